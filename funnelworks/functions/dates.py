@@ -10,7 +10,7 @@ TOTAL = "total"
 GRAINS_AND_TOTAL = (*GRAINS, TOTAL)
 
 _TRUNCATION_UNITS = {"weekly": "week", "monthly": "month", "quarterly": "quarter", "annually": "year"}
-_MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2} [A-Za-z]{3} (?!0000)[0-9]{4}\z"
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
@@ -39,6 +39,11 @@ def local_date(ts: ColumnOrName, zone: str) -> Column:
     return F.to_date(local_time(ts, zone))
 
 
+def date_parts(ts: ColumnOrName, *parts: str) -> list[Column]:
+    """Named parts of a time, such as 'year', 'month', 'hour' and 'minute', each under its own name."""
+    return [F.extract(F.lit(part), ts).alias(part) for part in parts]
+
+
 def shift_date(day: ColumnOrName, unit: str, count: int) -> Column:
     """Move a date by days or months; a day that the target month lacks becomes its last day."""
     shifts = {"day": F.date_add, "month": F.add_months}
@@ -52,8 +57,9 @@ def clock_seconds(ts: ColumnOrName) -> Column:
     return (as_column(ts) - F.expr(_ORIGIN)).cast("long")
 
 
-def from_clock_seconds(seconds: Column) -> Column:
-    return F.expr(_ORIGIN) + seconds * F.expr("INTERVAL '1' SECOND")
+def clock_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since the year 1."""
+    return ((as_column(ts) - F.expr(_ORIGIN)).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def clock_slot(ts: ColumnOrName, seconds: int) -> Column:
@@ -66,12 +72,11 @@ def time_bucket(ts: ColumnOrName, minutes: int) -> Column:
     if not 1 <= minutes <= 60:
         raise ValueError("a bucket spans 1 to 60 minutes")
     seconds = clock_seconds(ts)
-    return from_clock_seconds(seconds - seconds % 3600 % (60 * minutes))
+    return F.expr(_ORIGIN) + (seconds - seconds % 3600 % (60 * minutes)) * F.expr("INTERVAL '1' SECOND")
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read a date written like ``2 May 2008``; any other text, or a day that never was, gives null."""
-    parts = F.split(text, " ")
-    month = F.array_position(F.lit(_MONTH_NAMES), F.lower(parts[1])).cast("string")
-    iso_text = F.concat_ws("-", parts[2], month, parts[0])
+    month = F.find_in_set(F.lower(F.substring(text, -8, 3)), F.lit(_MONTH_NAMES)).cast("string")
+    iso_text = F.concat_ws("-", F.substring(text, -4, 4), month, F.substring_index(text, " ", 1))
     return F.when(as_column(text).rlike(_DAY_MONTH_YEAR), iso_text.try_cast("date"))

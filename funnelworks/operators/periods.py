@@ -14,7 +14,8 @@ from funnelworks.functions.columns import sums
 from funnelworks.functions.dates import GRAINS, TOTAL, period_start
 from funnelworks.functions.numbers import safe_ratio
 from funnelworks.operators.filters import filter_as_of
-from funnelworks.operators.spines import date_spine, densify
+from funnelworks.operators.reshape import union_all
+from funnelworks.operators.spines import date_spine
 
 
 def by_grain(rows: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -68,26 +69,38 @@ def period_averages(
     return totals.select("date", *keys, "grain", safe_ratio("_sum", "_count").alias(value))
 
 
-def return_visits(facts: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """How many distinct ``members`` appear on a ``date`` having last appeared on ``previous_date``.
+def return_visits(facts: DataFrame, keys: Sequence[str], member: str, measures: Sequence[str] = ()) -> DataFrame:
+    """One row per key, member and ``date``, with the ``previous_date`` on which that member appeared.
 
-    Distinct counts do not add up across days, but these do: a member is new to a period exactly when its
-    previous date is null or lies before the period. Null members count for nothing.
+    Distinct counts do not add up across days, but first visits do: a member is new to a period exactly
+    when its previous date is null or lies before the period. ``members`` is 1, or 0 for a null member.
     """
-    days = facts.select(member, *keys, "date").distinct()
-    previous = F.lag("date").over(Window.partitionBy(member, *keys).orderBy("date"))
-    visits = days.withColumn("previous_date", previous)
-    return visits.groupBy(*keys, "date", "previous_date").agg(F.count(member).alias("members"))
+    is_member = F.expr(f"int(`{member}` IS NOT NULL) AS members")
+    days = facts.groupBy(member, *keys, "date").agg(is_member, *sums(measures))
+    return days.withColumn("previous_date", F.lag("date").over(Window.partitionBy(member, *keys).orderBy("date")))
 
 
 def period_distinct(
-    facts: DataFrame, keys: Sequence[str], member: str, grains: Sequence[str] = GRAINS
+    facts: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    grains: Sequence[str] = GRAINS,
+    to_date: Sequence[str] = (),
 ) -> DataFrame:
-    """The exact number of distinct ``members`` in the whole period; for 'total', in all days so far."""
+    """The exact number of distinct ``members`` in the whole period; for 'total', in all days so far.
+
+    The ``to_date`` measures are summed from the period's start through the date in the same pass.
+    """
+    returns = (
+        return_visits(facts, keys, member, to_date)
+        .groupBy(*keys, "date", "previous_date")
+        .agg(*sums(["members", *to_date]))
+    )
     newcomers = F.expr("sum(if(previous_date >= period_start, 0, members)) AS members")
-    visits = by_grain(return_visits(facts, keys, member), grains)
-    daily = visits.groupBy(*keys, "grain", "period_start", "date").agg(newcomers)
-    return _sum_over(daily, _whole_period(keys), keys, ["members"])
+    daily = by_grain(returns, grains).groupBy(*keys, "grain", "period_start", "date").agg(newcomers, *sums(to_date))
+    members = F.sum("members").over(_whole_period(keys)).alias("members")
+    so_far = [F.sum(name).over(_period_so_far(keys)).alias(name) for name in to_date]
+    return daily.select("date", *keys, "grain", members, *so_far)
 
 
 def running_distinct(facts: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
@@ -113,10 +126,16 @@ def totals_as_known(
     visible_from = F.greatest("known_on", F.lit(first)).alias("date")
     daily = (
         filter_as_of(changes, "known_on", last)
-        .withColumnRenamed("date", "_restated")
-        .groupBy(*keys, "_restated", visible_from)
+        .groupBy(*keys, F.col("date").alias("_restated"), visible_from)
         .agg(*sums(measures))
     )
-    in_open_period = by_grain(daily, grains).where("_restated >= period_start")
-    dense = densify(by_grain(date_spine(dimensions, first, last), grains), in_open_period, measures)
+    spine = date_spine(dimensions, first, last).selectExpr("*", "date AS _restated", "true AS _on_spine")
+    # The calendar now bounds a key's rows, so one shuffle by key serves every later step, the caller's too.
+    dense = (
+        by_grain(union_all(daily, spine).repartition(*keys), grains)
+        .where("_restated >= period_start")
+        .groupBy(*keys, "grain", "period_start", "date")
+        .agg(*sums(measures), F.max("_on_spine").alias("_on_spine"))
+        .where("_on_spine")
+    )
     return _sum_over(dense, _period_so_far(keys), keys, measures)

@@ -14,6 +14,10 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_distinct(*frames: DataFrame) -> DataFrame:
+    return union_all(*frames).distinct()
+
+
 def order_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last. End on a unique column so that a busy key can span partitions."""
     return rows.orderBy(*map(F.asc_nulls_last, columns))

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import clock_slot, from_clock_seconds
+from funnelworks.functions.dates import clock_micros, clock_slot, month_of
 
 SLICE_SECONDS = 6 * 3600
 SLICES_PER_PARTITION = 4
 _UNDATED_SLICES_START = 1 << 60
 _UNDATED_SLICE_BITS = 20
+_RANGES_PER_BLOCK = 4
 
 
 def clock_slices(ts: str, row_id: str) -> Column:
@@ -48,7 +49,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
     return rows.withColumn("_slice", slices).repartition(*keys, "_slice")
 
 
-def with_previous(
+def previous_values(
     rows: DataFrame, keys: Sequence[str], order: tuple[str, str], carry: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``carry`` columns of the key's preceding row, null on its first.
@@ -96,7 +97,7 @@ def value_runs(rows: DataFrame, key: str, order: tuple[str, str], value: str) ->
     rows and lasts from ``valid_from`` until the next run begins at ``valid_to``.
     """
     ts, row_id = order
-    steps = with_previous(rows.select(key, *order, value), [key], order, [value])
+    steps = previous_values(rows.select(key, *order, value), [key], order, [value])
     opens = F.isnull("previous") | ~F.col(f"previous.{value}").eqNullSafe(F.col(value))
     marked = steps.select(key, ts, row_id, value, opens.alias("_opens"))
     numbered = running_count(marked, [key], order, clock_slices(*order), F.col("_opens"), "_run")
@@ -116,38 +117,24 @@ def value_runs(rows: DataFrame, key: str, order: tuple[str, str], value: str) ->
 def neighbour_counts(rows: DataFrame, key: str, ts: str, days: int) -> DataFrame:
     """Count the key's rows in [ts - days, ts) as ``rows_before`` and in [ts, ts + days] as ``rows_after``.
 
-    A sliding frame would recount its rows at every step. Instead, time is cut into blocks of ``days`` and
-    each row leaves a marker in the two blocks beside its own. A row's range then ends at its own offset
-    in those blocks, so running counts over one sort of the block give both numbers. A task sees three
-    blocks of a key at most.
+    Time is cut into blocks, and a row near an edge is lent to the block next door, so that each block can
+    be counted alone. The counts are differences of running counts: a sliding frame would recount its
+    rows at every step.
     """
-    span = days * 86400
-    others = [name for name in rows.columns if name != key]
-    block = clock_slot(ts, span)
-    placed = rows.withColumns({"_block": block, "_offset": F.col(ts) - from_clock_seconds(block * span)})
-    spread = placed.withColumn("_shift", F.expr("explode(array(-1, 0, 1))")).selectExpr(
-        f"`{key}`",
-        "_block + _shift AS _block",
-        "_offset",
-        "_shift",
-        *[f"if(_shift = 0, `{name}`, NULL) AS `{name}`" for name in others],
-    )
-    # At an equal offset, markers of the next block (-1) sort before the rows and those of the last after.
-    in_block = f"PARTITION BY `{key}`, _block ORDER BY _offset, _shift"
-    whole_block = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    counted = spread.selectExpr(
-        "*",
-        f"count_if(_shift = 1) OVER ({whole_block}) AS _last_block",
-        f"count_if(_shift = 0) OVER ({whole_block}) AS _this_block",
-        f"count_if(_shift = 1) OVER ({in_block}) AS _expired",
-        f"count_if(_shift = -1) OVER ({in_block}) AS _reached",
-        f"rank() OVER ({in_block}) - 1 AS _passed",
-    ).where("_shift = 0")
-    earlier_in_block = "(_passed - _expired - _reached)"
-    return counted.selectExpr(
+    reach = days * 86400 * 1_000_000
+    block = _RANGES_PER_BLOCK * reach
+    blocks = f"explode(sequence((_at - {reach}) div {block}, (_at + {reach}) div {block})) AS _block"
+    timeline = Window.partitionBy(key, "_block").orderBy("_at")
+    ends = {"_expired": -reach - 1, "_earlier": -1, "_reached": reach}
+    running = {
+        name: F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, end))
+        for name, end in ends.items()
+    }
+    counted = rows.withColumn("_at", clock_micros(ts)).selectExpr("*", blocks).withColumns(running)
+    return counted.where(f"_block = _at div {block}").selectExpr(
         *[f"`{name}`" for name in rows.columns],
-        f"_last_block - _expired + {earlier_in_block} AS rows_before",
-        f"_this_block - {earlier_in_block} + _reached AS rows_after",
+        "_earlier - _expired AS rows_before",
+        "_reached - _earlier AS rows_after",
     )
 
 
@@ -156,8 +143,8 @@ def ordered_path(
 ) -> DataFrame:
     """Per key, each of the ``texts`` columns joined in order, and the number of ``steps``.
 
-    Slices are sorted and joined in parallel. Only their finished text meets in the key's single result
-    row, so the size of that row is the one limit.
+    ``order`` is a non-null time and a unique id. Months are sorted and joined in parallel, and only their
+    finished text meets in the key's single result row, so the size of that row is the one limit.
     """
 
     def joined(parts: DataFrame, group: Sequence[str], position: Sequence[str]) -> DataFrame:
@@ -166,5 +153,5 @@ def ordered_path(
         paths = [F.array_join(f"_parts.{text}", separator).alias(text) for text in texts]
         return grouped.select(*group, *paths, "steps")
 
-    steps = rows.withColumns({"_slice": clock_slices(*order), "steps": F.lit(1)})
+    steps = rows.withColumns({"_slice": month_of(order[0]), "steps": F.lit(1)})
     return joined(joined(steps, [*keys, "_slice"], order), keys, ["_slice"])

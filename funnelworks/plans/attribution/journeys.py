@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when, flag
 from funnelworks.functions.labels import join_labels, normalize_label
-from funnelworks.operators.filters import live_rows
+from funnelworks.operators.filters import having, live_rows
 from funnelworks.operators.joins import before_cutoff
 from funnelworks.operators.ranking import BURST_MINUTES, dedup_bursts, latest_per_key, per_party
 from funnelworks.operators.sequences import ordered_path
@@ -16,60 +16,74 @@ LOSS_TYPES = ("loss_1", "loss_2")
 # The longest journey that each band holds; anything longer is '8+'.
 LENGTH_BANDS = {"1": 1, "2-3": 3, "4-7": 7}
 
-_ENTITY = ("entity_id", "kind", "org_id", "vertical")
-_DEAL = ("enrollment_date", "amount", "pod")
+_JOURNEY = ("entity_id", "kind")
 
 
-def journey_steps(
-    touches: DataFrame, parties: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES
-) -> DataFrame:
-    """One row per step of a known party's journey, with the party's attributes and enrollment deal.
+def _first_of_each_burst(touches: DataFrame, minutes: int) -> DataFrame:
+    candidates = per_party(live_rows(touches, "ts", "channel")).selectExpr(
+        *_JOURNEY,
+        *TOUCH_ORDER,
+        "lower(channel) AS channel",
+        "if(kind = 'account', lower(subchannel), NULL) AS subchannel",
+    )
+    steps = dedup_bursts(candidates, [*_JOURNEY, "channel", "subchannel"], TOUCH_ORDER, minutes, "earliest")
+    return steps.drop("bucket", "subchannel")
+
+
+def journey_steps(touches: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
+    """One row per step of each lead's and account's journey.
 
     A step is the first touch of a burst on one channel, and for accounts on one subchannel. A touch that
     names a lead and an account is a step of both. An account's journey ends on the day it enrolled.
     """
-    used = live_rows(touches, "ts", "channel").select(*TOUCH_ORDER, "lead_id", "account_id", "channel", "subchannel")
-    candidates = per_party(used).selectExpr(
-        "entity_id",
-        "kind",
-        *TOUCH_ORDER,
-        "lower(channel) AS channel",
-        "if(kind = 'account', lower(subchannel), NULL) AS subchannel",
+    endings = deals.selectExpr("account_id AS entity_id", "'account' AS kind", "enrollment_date AS cutoff")
+    return before_cutoff(_first_of_each_burst(touches, minutes), endings, _JOURNEY)
+
+
+def account_steps(
+    touches: DataFrame, parties: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES
+) -> DataFrame:
+    """The journey steps of known accounts, with whether a deal ``won`` the account and for what ``amount``."""
+    accounts = (
+        parties.where("kind = 'account'")
+        .join(deals, F.col("party_id") == F.col("account_id"), "left")
+        .selectExpr("party_id AS entity_id", "enrollment_date AS cutoff", "account_id IS NOT NULL AS won", "amount")
     )
-    burst = ["entity_id", "kind", "channel", "subchannel"]
-    steps = dedup_bursts(candidates, burst, TOUCH_ORDER, minutes, keep="earliest").drop("bucket", "subchannel")
-    entities = (
-        parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical")
-        .join(deals.withColumnRenamed("account_id", "entity_id"), "entity_id", "left")
-        .withColumn("cutoff", F.expr("if(kind = 'account', enrollment_date, NULL)"))
+    steps = _first_of_each_burst(having(touches, "account_id"), minutes).where("kind = 'account'")
+    return before_cutoff(steps.drop("kind"), accounts, ["entity_id"], "inner")
+
+
+def _weighted(journeys: DataFrame, parties: DataFrame, *texts: str) -> DataFrame:
+    known = parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical")
+    return known.join(journeys, list(_JOURNEY)).selectExpr(
+        *known.columns, *texts, "steps AS touch_count", "1 / steps AS path_weight"
     )
-    return before_cutoff(steps, entities, ["entity_id", "kind"], "inner")
 
 
-def account_steps(touches: DataFrame, parties: DataFrame, deals: DataFrame) -> DataFrame:
-    """The steps of account journeys, with whether the journey was ``won`` by an enrollment."""
-    steps = journey_steps(touches.where("account_id IS NOT NULL"), parties, deals).where("kind = 'account'")
-    return steps.withColumn("won", F.isnotnull("enrollment_date"))
+def journey_lengths(steps: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each known party with the number of its steps and the equal weight of each."""
+    return _weighted(steps.groupBy(*_JOURNEY).agg(F.count("*").alias("steps")), parties)
 
 
-def touch_paths(steps: DataFrame) -> DataFrame:
-    """Each journey written out whole, without and with dates, and the equal weight of its steps."""
+def touch_paths(steps: DataFrame, parties: DataFrame) -> DataFrame:
+    """``journey_lengths`` with each journey written out whole, without and with dates."""
     texts = {"path": F.col("channel"), "dated_path": join_labels("channel", F.to_date("ts"))}
-    paths = ordered_path(steps.withColumns(texts), _ENTITY, TOUCH_ORDER, list(texts), PATH_SEPARATOR)
-    return paths.selectExpr(*_ENTITY, *texts, "steps AS touch_count", "1 / steps AS path_weight")
+    paths = ordered_path(steps.withColumns(texts), _JOURNEY, TOUCH_ORDER, list(texts), PATH_SEPARATOR)
+    return _weighted(paths, parties, *texts)
 
 
-def entity_funnel(steps: DataFrame, demos: DataFrame) -> DataFrame:
-    """Each journey's length beside its own demo, enrollment and loss; no path is built for this."""
-    journeys = steps.groupBy(*_ENTITY, *_DEAL, "loss_type").agg(F.count("*").alias("touch_count"))
+def entity_funnel(journeys: DataFrame, deals: DataFrame, demos: DataFrame) -> DataFrame:
+    """Add to each journey its entity's own demo, enrollment and loss; a lead inherits none from its account."""
     one_demo_each = latest_per_key(demos, ["entity_id"], ["activity_id"])
-    return journeys.join(one_demo_each, "entity_id", "left").select(
-        *_ENTITY,
-        "touch_count",
-        (1 / F.col("touch_count")).alias("path_weight"),
+    enrollments = deals.withColumnRenamed("account_id", "entity_id")
+    reached = journeys.join(one_demo_each, "entity_id", "left").join(enrollments, "entity_id", "left")
+    return reached.select(
+        *journeys.columns,
         "booked_date",
         "attended_date",
-        *_DEAL,
+        "enrollment_date",
+        "amount",
+        "pod",
         *[flag(F.lower("loss_type") == loss).alias(loss) for loss in LOSS_TYPES],
     )
 

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.dates import GRAINS_AND_TOTAL
+from funnelworks.functions.labels import normalize_label
+from funnelworks.functions.numbers import round_metric
 from funnelworks.operators.filters import live_rows
+from funnelworks.operators.periods import period_averages
 from funnelworks.operators.ranking import latest_per_entity, latest_per_key
 
 SALES_DEMO = "Sales Demo"
@@ -41,3 +45,13 @@ def latest_enrollment(
         .selectExpr("account_id", "opportunity_id", "close_date AS enrollment_date", "amount", "pod", "loss_type")
     )
     return latest_per_key(deals, ["account_id"], ["enrollment_date", "opportunity_id"])
+
+
+def average_deal_size(deals: DataFrame) -> DataFrame:
+    """Per sales pod, day with a deal and grain, the mean whole-unit amount of the period's deals."""
+    sizes = deals.select(
+        F.col("enrollment_date").alias("date"),
+        normalize_label("pod", "unknown").alias("pod"),
+        round_metric("amount").alias("deal_size"),
+    )
+    return period_averages(sizes, ["pod"], "deal_size", GRAINS_AND_TOTAL)

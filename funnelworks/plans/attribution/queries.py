@@ -22,7 +22,7 @@ def marketing_performance(spark: SparkSession, data_dir: str, output_dir: str |
 def collapse_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution report per day and channel, without multiplying the spend that its touches repeat."""
     tables = Tables(spark, data_dir)
-    return report.channel_day_summary(report.marketing_performance(tables, report.all_journey_steps(tables)))
+    return report.channel_day_summary(report.marketing_performance(tables, report.funnel_of(tables)))
 
 
 def dedup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +47,17 @@ def latest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole channel journey of every lead and account."""
-    return journeys.touch_paths(report.all_journey_steps(Tables(spark, data_dir)))
+    return report.paths_of(Tables(spark, data_dir))
 
 
 def entity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journey's length with its demo, enrollment and loss milestones."""
-    tables = Tables(spark, data_dir)
-    demos = milestones.latest_demo(tables.crm_activities)
-    return journeys.entity_funnel(report.all_journey_steps(tables), demos)
+    return report.funnel_of(Tables(spark, data_dir))
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far marketed accounts got, by vertical and journey length, with subtotals."""
-    tables = Tables(spark, data_dir)
-    demos = milestones.latest_demo(tables.crm_activities)
-    return journeys.funnel_conversion(journeys.entity_funnel(_account_steps(tables), demos))
+    return journeys.funnel_conversion(entity_funnel(spark, data_dir))
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +108,32 @@ def spend_response(spark: SparkSession, data_dir: str, calendar: Calendar = CALE
     return spend.spend_response(tables.touches, tables.ad_spend, calendar)
 
 
+def spend_pacing(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Whether each channel is spending faster or slower than it had by this day of last month."""
+    return spend.spend_pacing(Tables(spark, data_dir).ad_spend, calendar)
+
+
+def average_deal_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean enrollment deal of each sales pod, per period and to date."""
+    return milestones.average_deal_size(latest_enrollment(spark, data_dir))
+
+
+def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel's audience of distinct leads and accounts has grown, day by day."""
+    return reach.channel_reach(Tables(spark, data_dir).touches)
+
+
+def touch_hours(spark: SparkSession, data_dir: str, zone: str = "America/Los_Angeles") -> DataFrame:
+    """At which local hours each channel's touches come in, for staffing and scheduling."""
+    return reach.touch_hours(Tables(spark, data_dir).touches, zone)
+
+
+def touch_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tier each touched organization had that day, which tells acquisition from marketing to customers."""
+    tables = Tables(spark, data_dir)
+    return reach.touch_tiers(tables.touches, tables.crm_parties, tables.plan_history)
+
+
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated leads and accounts that each two channels both reach."""
     return reach.channel_overlap(Tables(spark, data_dir).touches)

@@ -1,18 +1,49 @@
-"""Estimates of whom the channels reach, from mergeable sketches of bounded size."""
+"""Whom the channels reach and when. The estimates come from mergeable sketches of bounded size."""
 
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import month_of
+from funnelworks.functions.dates import date_parts, local_date, local_time, month_of
 from funnelworks.operators.filters import having, live_rows
+from funnelworks.operators.joins import asof_join, enrich
+from funnelworks.operators.periods import running_distinct
 from funnelworks.plans.leads.touches import with_entity
+from funnelworks.plans.subscriptions.events import HISTORY_ORDER, tier_label
 
 # 2^15 retained hashes: 256 KB per channel, with a standard error of 0.55%.
 REACH_SKETCH_BITS = 15
 
 
+def channel_reach(touches: DataFrame) -> DataFrame:
+    """Per channel and day with touches, the exact number of leads and accounts it has reached so far."""
+    reached = with_entity(live_rows(touches, "ts", "channel")).selectExpr(
+        "entity_id", "to_date(ts) AS date", "lower(channel) AS channel"
+    )
+    return running_distinct(reached, ["channel"], "entity_id").withColumnRenamed("members", "entities")
+
+
+def touch_hours(touches: DataFrame, zone: str) -> DataFrame:
+    """Live touches per channel, month and hour on the clock of ``zone``, with the days that had any."""
+    once = live_rows(touches, "ts", "channel").select("touch_id", "ts", "channel").distinct()
+    clock = date_parts(local_time("ts", zone), "year", "month", "hour")
+    return once.groupBy(F.lower("channel").alias("channel"), *clock).agg(
+        F.count("*").alias("touch_count"), F.count_distinct(local_date("ts", zone)).alias("active_days")
+    )
+
+
+def touch_tiers(touches: DataFrame, parties: DataFrame, history: DataFrame) -> DataFrame:
+    """Each live touch of a known organization with the tier it had that day, null before its first plan."""
+    owners = having(parties, "org_id").selectExpr("party_id AS entity_id", "org_id")
+    once = with_entity(live_rows(touches, "ts")).selectExpr(
+        "touch_id", "entity_id", "to_date(ts) AS date", "lower(channel) AS channel"
+    )
+    owned = enrich(once.distinct(), owners, ["entity_id"], "inner")
+    tiers = history.select("org_id", *HISTORY_ORDER, tier_label())
+    return asof_join(owned, tiers, "org_id", HISTORY_ORDER).select("touch_id", "org_id", "date", "channel", "tier")
+
+
 def channel_overlap(touches: DataFrame) -> DataFrame:
     """Estimated distinct entities of each channel, and those that each two channels share.
 

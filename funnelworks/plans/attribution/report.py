@@ -8,7 +8,13 @@ from funnelworks.functions.labels import join_labels
 from funnelworks.operators.filters import having
 from funnelworks.operators.joins import enrich, prior_period
 from funnelworks.operators.reshape import collapse_fanout
-from funnelworks.plans.attribution.journeys import LOSS_TYPES, entity_funnel, journey_steps, touch_paths
+from funnelworks.plans.attribution.journeys import (
+    LOSS_TYPES,
+    entity_funnel,
+    journey_lengths,
+    journey_steps,
+    touch_paths,
+)
 from funnelworks.plans.attribution.milestones import latest_demo, latest_enrollment
 from funnelworks.plans.attribution.spend import average_eltv, channel_days
 from funnelworks.plans.attribution.weights import distinct_touches, window_weights
@@ -26,14 +32,22 @@ def funnel_flags(touches: DataFrame) -> DataFrame:
     return touches.withColumns({name: flag(F.col("date") <= F.col(day)) for name, day in MILESTONES.items()})
 
 
-def all_journey_steps(tables: Tables) -> DataFrame:
-    return journey_steps(tables.touches, tables.crm_parties, latest_enrollment(tables.opportunities))
+def funnel_of(tables: Tables, journeys: DataFrame | None = None) -> DataFrame:
+    """Every entity's journey length and milestones, from ``journeys`` if those are already at hand."""
+    deals = latest_enrollment(tables.opportunities)
+    if journeys is None:
+        journeys = journey_lengths(journey_steps(tables.touches, deals), tables.crm_parties)
+    return entity_funnel(journeys, deals, latest_demo(tables.crm_activities))
 
 
-def marketing_performance(tables: Tables, steps: DataFrame) -> DataFrame:
+def paths_of(tables: Tables) -> DataFrame:
+    steps = journey_steps(tables.touches, latest_enrollment(tables.opportunities))
+    return touch_paths(steps, tables.crm_parties)
+
+
+def marketing_performance(tables: Tables, funnel: DataFrame) -> DataFrame:
     """One row per distinct touch with a channel. A missing match gives nulls and never drops a touch."""
     weighted = having(window_weights(distinct_touches(tables.touches)), "channel")
-    funnel = entity_funnel(steps, latest_demo(tables.crm_activities))
     spend = channel_days(tables.ad_spend)
     daily = spend.join(average_eltv(tables.orgs), ["date", "channel"], "full")
 
@@ -68,9 +82,8 @@ def write_marketing_performance(tables: Tables, output_dir: str) -> DataFrame:
     Paths have a table of their own, keyed by ``entity_id``: repeating one on each of its touches would
     grow with the square of its length.
     """
-    steps = all_journey_steps(tables)
-    publish(touch_paths(steps).select("entity_id", "path", "dated_path"), output_dir, "entity_paths")
-    return publish(marketing_performance(tables, steps), output_dir, "marketing_performance")
+    paths = publish(paths_of(tables), output_dir, "entity_paths")
+    return publish(marketing_performance(tables, funnel_of(tables, paths)), output_dir, "marketing_performance")
 
 
 def channel_day_summary(report: DataFrame) -> DataFrame:

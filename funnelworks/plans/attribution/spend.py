@@ -9,6 +9,7 @@ from funnelworks.functions.numbers import money
 from funnelworks.operators import spines
 from funnelworks.operators.filters import filter_as_of, having, live_rows
 from funnelworks.operators.joins import prior_period
+from funnelworks.operators.periods import period_to_date
 from funnelworks.operators.reshape import union_all
 from funnelworks.reporting_calendar import Calendar
 
@@ -112,3 +113,13 @@ def channel_return(ad_spend: DataFrame, orgs: DataFrame) -> DataFrame:
             "value_to_cost": F.expr("if(spend > 0, double(lifetime_value) / spend, NULL)"),
         }
     )
+
+
+def spend_pacing(ad_spend: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each channel's month-to-date spend on every calendar day, beside the same point of the month before."""
+    lines = _cost_lines(ad_spend)
+    spine = spines.date_spine(lines.select("channel").distinct(), calendar.start, calendar.report_date)
+    so_far = period_to_date(spines.densify(spine, lines, ["spend"]), ["channel"], ["spend"], ["monthly"])
+    paced = so_far.select("date", "channel", money("spend").alias("month_to_date"))
+    pace = F.expr("if(prior_month_to_date > 0, double(month_to_date) / prior_month_to_date, NULL)")
+    return prior_period(paced, paced, ["channel"], "month_to_date").withColumn("pace", pace)

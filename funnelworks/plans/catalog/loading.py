@@ -12,7 +12,7 @@ from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, movies, parse_re
 from funnelworks.sources.files import child
 from funnelworks.sources.flat_files import append_new, read_csv, read_key_list
 from funnelworks.sources.stored import SnapshotTable, publish
-from funnelworks.sources.workspace import materialize
+from funnelworks.sources.workspace import materialize, work_folder
 
 
 def catalog_table(spark: SparkSession, catalog_dir: str) -> SnapshotTable:
@@ -31,11 +31,13 @@ def merge_movies(batch: DataFrame, catalog_dir: str) -> DataFrame:
     return merged
 
 
-def unpack_key_files(feed: DataFrame, folder: str) -> None:
-    """Write the title lists that a feed holds back out as text files."""
+def unpack_key_files(feed: DataFrame) -> str:
+    """Write the title lists that a feed holds back out as text files, and return their working folder."""
+    folder = child(work_folder(feed.sparkSession, "titles"), "lists")
     lists = having(feed.where("kind = 'keys'"), "body")
     # The blank first line keeps a leading byte-order mark from being taken for the file's own.
     lists.select(F.concat(F.lit("\n"), "body")).write.text(folder)
+    return folder
 
 
 def ingest_catalog(key_files: str, feed: DataFrame, catalog_dir: str) -> DataFrame:

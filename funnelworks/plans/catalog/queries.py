@@ -8,7 +8,7 @@ from funnelworks.operators.filters import split_at
 from funnelworks.plans.catalog import loading, responses
 from funnelworks.reporting_calendar import LOAD_CUTOVER
 from funnelworks.sources.files import child
-from funnelworks.sources.flat_files import stage_csv
+from funnelworks.sources.flat_files import read_key_list, stage_csv
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
@@ -23,12 +23,17 @@ def ingest_catalog(
 ) -> DataFrame:
     """Upsert the listed titles' responses into the stored catalog; by default the feed's own title lists."""
     feed = Tables(spark, data_dir).catalog_feed
-    if key_files is None:
-        key_files = child(work_folder(spark, "titles"), "lists")
-        loading.unpack_key_files(feed, key_files)
+    key_files = key_files or loading.unpack_key_files(feed)
     return loading.ingest_catalog(key_files, feed, output_dir or work_folder(spark, "catalog"))
 
 
+def pending_lookups(spark: SparkSession, data_dir: str, key_files: str | None = None) -> DataFrame:
+    """The listed titles to look up next, because no usable response has landed for them."""
+    feed = Tables(spark, data_dir).catalog_feed
+    titles = read_key_list(spark, key_files or loading.unpack_key_files(feed))
+    return responses.pending_lookups(titles, responses.parse_responses(feed))
+
+
 def upsert_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = LOAD_CUTOVER
 ) -> DataFrame:

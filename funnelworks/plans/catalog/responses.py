@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when
 from funnelworks.functions.dates import parse_date
+from funnelworks.functions.labels import request_key
 from funnelworks.functions.numbers import parse_number
 from funnelworks.functions.payloads import parse_json
 
@@ -55,3 +56,15 @@ def rejects(responses: DataFrame) -> DataFrame:
     """The invalid responses and why. A title that was simply not found is no fault."""
     invalid = responses.where("outcome NOT IN ('ok', 'not_found')")
     return invalid.selectExpr("seq", "request_key", "outcome AS reason")
+
+
+def pending_lookups(titles: DataFrame, responses: DataFrame) -> DataFrame:
+    """The listed titles that still lack a usable response, with their ``attempts`` and ``last_outcome``."""
+    wanted = titles.groupBy(request_key("key").alias("request_key")).agg(F.min("key").alias("title"))
+    tried = responses.groupBy("request_key").agg(
+        F.count("*").alias("attempts"),
+        F.max_by("outcome", "seq").alias("last_outcome"),
+        F.bool_or(F.col("outcome") == "ok").alias("answered"),
+    )
+    unanswered = wanted.join(tried, "request_key", "left").where("answered IS NOT TRUE")
+    return unanswered.drop("answered").fillna(0, "attempts")

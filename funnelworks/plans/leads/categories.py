@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.labels import normalize_label
 from funnelworks.operators.filters import having
 from funnelworks.operators.joins import map_category
+from funnelworks.operators.reshape import union_distinct
 from funnelworks.operators.spines import literal_dimension
 
 DEFAULT_CATEGORY = "Organic Other"
@@ -17,21 +19,21 @@ def categorize(rows: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def touched_channels(touches: DataFrame) -> DataFrame:
-    """Every lower-cased ``channel`` that a touch has ever named, null included."""
-    return touches.select(F.lower("channel").alias("channel")).distinct()
+    """Every ``channel`` label among the touches; ``is_named`` is false if it only stands for no channel."""
+    label = normalize_label("channel", NO_CHANNEL).alias("channel")
+    return touches.groupBy(label).agg(F.bool_or(F.isnotnull("channel")).alias("is_named"))
 
 
 def _with_default(categories: DataFrame) -> DataFrame:
     default = literal_dimension(categories.sparkSession, "category", [DEFAULT_CATEGORY])
-    return default.union(categories).distinct()
+    return union_distinct(default, categories)
 
 
 def lead_categories(touches: DataFrame, channels: DataFrame) -> DataFrame:
     """The categories that lead reports list: those of any touch, and the default."""
-    labels = touched_channels(touches).fillna(NO_CHANNEL)
-    return _with_default(categorize(labels, channels).select("category"))
+    return _with_default(categorize(touched_channels(touches), channels).select("category"))
 
 
 def mapped_categories(channels: DataFrame) -> DataFrame:
     """The categories that the mapping knows, and the default."""
-    return _with_default(having(channels, "super_group").select("super_group"))
+    return _with_default(having(channels, "super_group").selectExpr("super_group AS category"))

@@ -28,7 +28,7 @@ def category_spend(
         .groupBy(F.col("spend_date").alias("date"), F.lower("channel").alias("channel"))
         .agg(F.sum("spend").alias("lead_spend"))
     )
-    return categorize(filter_by_dimension(daily, touched_channels(touches), ["channel"]), channels)
+    return categorize(filter_by_dimension(daily, touched_channels(touches), ["channel"], "is_named"), channels)
 
 
 def with_efficiency(totals: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from funnelworks.operators.filters import filter_as_of, having
 from funnelworks.operators.joins import asof_join_daily
 from funnelworks.operators.periods import period_distinct, period_to_date, return_visits, running_totals
 from funnelworks.operators.ranking import top_per_key
-from funnelworks.operators.reshape import union_all
 from funnelworks.operators.spines import date_spine, densify, literal_dimension
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER, tier_label
 from funnelworks.reporting_calendar import Calendar
@@ -44,10 +43,6 @@ def methods(payments: DataFrame) -> DataFrame:
     return literal_dimension(payments.sparkSession, "method", list(METHODS))
 
 
-def daily_volume(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("date", "method").agg(F.sum("amount").alias("amount"))
-
-
 def with_payment_metrics(totals: DataFrame) -> DataFrame:
     """Turn a period's distinct ``members`` and exact ``amount`` into the reported, rounded metrics."""
     rounded = totals.withColumns({"fin_tech_attached": F.col("members"), "fin_tech_gmv": round_metric("amount")})
@@ -57,10 +52,8 @@ def with_payment_metrics(totals: DataFrame) -> DataFrame:
 def payment_metrics(payments: DataFrame, as_of: date) -> DataFrame:
     """Per method, grain and day with payments: organizations in the whole period, and volume so far."""
     payments = filter_as_of(payments, "date", as_of)
-    payers = period_distinct(payments, ["method"], "org_id", GRAINS_AND_TOTAL)
-    volume = period_to_date(daily_volume(payments), ["method"], ["amount"], GRAINS_AND_TOTAL)
-    keys = ["date", "method", "grain"]
-    return with_payment_metrics(payers.join(volume, keys)).select(*keys, *PAYMENT_METRICS)
+    totals = period_distinct(payments, ["method"], "org_id", GRAINS_AND_TOTAL, to_date=["amount"])
+    return with_payment_metrics(totals).drop("members", "amount")
 
 
 def payment_changes(payments: DataFrame) -> DataFrame:
@@ -68,10 +61,11 @@ def payment_changes(payments: DataFrame) -> DataFrame:
 
     A payer counts on the day of its latest payment alone, so each return withdraws its previous day.
     """
-    payers = return_visits(payments, ["method"], "org_id").selectExpr(
-        "method", "date AS known_on", "stack(2, date, members, previous_date, -members) AS (date, members)"
+    return return_visits(payments, ["method"], "org_id", ["amount"]).selectExpr(
+        "method",
+        "date AS known_on",
+        "stack(2, date, members, amount, previous_date, -members, NULL) AS (date, members, amount)",
     )
-    return union_all(payers, daily_volume(payments).withColumn("known_on", F.col("date")))
 
 
 def rolling_active_payers(payments: DataFrame, calendar: Calendar, days: int = 30) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.dates import GRAINS_AND_TOTAL, TOTAL, month_of
 from funnelworks.functions.numbers import safe_ratio
 from funnelworks.operators.filters import exclude_values
+from funnelworks.operators.joins import opening_balance
 from funnelworks.operators.periods import period_totals
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.spines import date_spine, densify
@@ -134,6 +135,13 @@ def with_all_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
+def account_growth(balances: DataFrame) -> DataFrame:
+    """Each day's ending accounts per tier beside the month's opening balance, and the growth since then."""
+    accounts = balances.selectExpr("date", "tier", "saas_ending_accounts AS accounts")
+    compared = opening_balance(accounts, ["tier"], "accounts")
+    return compared.withColumn("growth", F.col("accounts") - F.zeroifnull("opening_accounts"))
+
+
 def with_loss_rates(months: DataFrame) -> DataFrame:
     """Add a month's churn as a percentage of its ``opening_accounts``, and its lit exits of its starts."""
     return months.withColumns(

@@ -93,6 +93,11 @@ def ending_accounts(spark: SparkSession, data_dir: str, calendar: Calendar = CAL
     return _tier_report(Tables(spark, data_dir), calendar, metrics.ENDING_METRICS, [TOTAL]).drop("grain")
 
 
+def account_growth(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """How many paying accounts each tier has gained so far this month, on every day."""
+    return metrics.account_growth(ending_accounts(spark, data_dir, calendar))
+
+
 def loss_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Monthly churn against opening accounts and early exits against starts, per tier."""
     tables = Tables(spark, data_dir)

@@ -73,7 +73,7 @@ def feature_bundles(
     needed = max(min_orgs, math.ceil(min_share * total))
     # Half a basket below the threshold, so that floating point cannot move it.
     miner = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / total))
-    bundles = miner.fit(holdings.select(catalog.names_in("held").alias("items"))).freqItemsets
+    bundles = miner.fit(holdings.select(F.split(catalog.names_in("held"), ",").alias("items"))).freqItemsets
 
     share_of = F.map_from_arrays(catalog.as_array(), F.lit([count / total for count in counts]))
     by_chance = F.aggregate("items", F.lit(float(total)), lambda expected, name: expected * share_of[name])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.labels import contains_text
 from funnelworks.functions.payloads import parse_json
-from funnelworks.operators.sequences import with_previous
+from funnelworks.operators.sequences import previous_values
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER
 
 # The add-on features that billing sells, in the order in which reports list them.
@@ -67,9 +67,9 @@ class FeatureCatalog:
         return F.posexplode(self.as_array()).alias("bit", "feature")
 
     def names_in(self, bits: str) -> Column:
-        """The names in a bit set, in catalog order."""
-        listed = F.filter(self.as_array(), lambda _, bit: F.getbit(bits, bit) == 1)
-        return F.when(F.col(bits) != 0, listed).otherwise(F.array())
+        """The names in a bit set, in catalog order and joined by commas."""
+        listed = ", ".join(f"if({bits} & {1 << bit}L = 0, NULL, '{name}')" for bit, name in enumerate(self.names))
+        return F.expr(f"if({bits} = 0, '', concat_ws(',', {listed}))")
 
     def flags(self) -> list[Column]:
         """One ``<name>_flag`` column per feature."""
@@ -149,28 +149,27 @@ def feature_match_audit(history: DataFrame, catalog: FeatureCatalog = CATALOG) -
     return verdicts.groupBy("feature", "exact_state", "substring_state").agg(F.sum("count").alias("history_rows"))
 
 
+def count_deltas(paid: Column) -> dict[str, Column]:
+    """The move in billing's own feature count, the ``paid`` changes behind it, and what those leave over."""
+    moved = F.expr("featurecount - if(previous IS NULL, 0, previous.featurecount)")
+    return {"count_delta": moved, "paid_delta": paid, "free_delta": F.abs(moved) - paid}
+
+
 def changed_features(
     history: DataFrame, catalog: FeatureCatalog = CATALOG, match: str = "exact", carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Compare each history row with the organization's row before it.
+    """Compare each history row with the organization's row before it, and add the ``count_deltas``.
 
-    ``changed`` lists the tracked features whose flag differs and is not now free, and ``paid_delta`` counts
-    them. ``count_delta`` follows billing's own feature count, and ``free_delta`` is what that leaves over.
-    The ``carry`` columns of the earlier row are kept in ``previous``.
+    ``changed`` lists the tracked features whose flag differs and is not now free. The ``carry`` columns of
+    the earlier row are kept in ``previous``. Rows without an organization have no earlier row.
     """
     states = with_feature_sets(history, catalog, match)
-    steps = with_previous(states, ["org_id"], HISTORY_ORDER, ["held", "free", "featurecount", *carry])
-    steps = steps.withColumn("previous", F.when(F.isnotnull("org_id"), F.col("previous")))
-    differing = "((held ^ previous.held) | (free ^ previous.free))"
-    deltas = steps.selectExpr(
-        "*",
-        f"coalesce({differing} & ~free & ~{catalog.bits(catalog.untracked)}L, 0) AS changed_bits",
-        "featurecount - if(previous IS NULL, 0, previous.featurecount) AS count_delta",
+    steps = previous_values(states, ["org_id"], HISTORY_ORDER, ["held", "free", "featurecount", *carry])
+    differing = "(held ^ previous.held) | (free ^ previous.free)"
+    changed_bits = F.expr(f"coalesce(({differing}) & ~free & ~{catalog.bits(catalog.untracked)}L, 0)")
+    return (
+        steps.withColumn("previous", F.when(F.isnotnull("org_id"), F.col("previous")))
+        .withColumn("changed_bits", changed_bits)
+        .withColumns({"changed": catalog.names_in("changed_bits"), **count_deltas(F.bit_count("changed_bits"))})
+        .drop("changed_bits")
     )
-    return deltas.withColumns(
-        {
-            "changed": F.array_join(catalog.names_in("changed_bits"), ","),
-            "paid_delta": F.bit_count("changed_bits"),
-            "free_delta": F.abs("count_delta") - F.bit_count("changed_bits"),
-        }
-    ).drop("changed_bits")

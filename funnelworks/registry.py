@@ -17,6 +17,7 @@ _PACKAGES = (
     "plans.todos",
     "plans.upkeep",
     "plans.text",
+    "models",
     "streaming",
 )
 

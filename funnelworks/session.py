@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Split a join's oversized partitions early, even when that costs the next step another shuffle.
-SKEW_SETTINGS = {
+QUERY_SETTINGS = {
+    # Split a join's oversized partitions early, even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The JVM never compiles a longer method, so wide report rows must not be fused into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Streams accept rows however late they are, so their state belongs on disk rather than on the heap.
@@ -41,10 +43,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # The reports have wide plans, which are quicker to build and compile this way.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             **(settings or {}),
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, QUERY_SETTINGS)
     return spark

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelworks.session import SKEW_SETTINGS, apply_defaults
+from funnelworks.session import QUERY_SETTINGS, apply_defaults
 from funnelworks.sources.files import child, parquet_columns
 from funnelworks.sources.schemas import SCHEMAS
 
@@ -31,7 +31,7 @@ def _require_columns(spark: SparkSession, path: str, name: str) -> None:
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, and stop if a declared column is missing."""
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, QUERY_SETTINGS)
     path = child(data_dir, f"{name}.parquet")
     _require_columns(spark, path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -41,7 +41,7 @@ def stream_table(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream of the table ``name``."""
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, QUERY_SETTINGS)
     _require_columns(spark, landing_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:

@@ -3,3 +3,21 @@
 None of the streams has a watermark: CRM and billing rows come weeks late and still have to count. Whatever
 the arrival order and batch size, a table ends up as if all rows had been there from the start.
 """
+
+from funnelworks.streaming.billing import ExitMatches, FeatureDeltas, PaymentTotals
+from funnelworks.streaming.catalog import LiveCatalog
+from funnelworks.streaming.live_table import LiveTable
+from funnelworks.streaming.todos import TodoLists
+from funnelworks.streaming.touches import CategoryTouches, FirstAndLastTouch, TouchBursts, TouchSessions
+
+LIVE_TABLES: dict[str, type[LiveTable]] = {
+    "touch_bursts": TouchBursts,
+    "last_touch": FirstAndLastTouch,
+    "category_touches": CategoryTouches,
+    "touch_sessions": TouchSessions,
+    "payment_totals": PaymentTotals,
+    "feature_deltas": FeatureDeltas,
+    "exit_matching": ExitMatches,
+    "catalog_upsert": LiveCatalog,
+    "todo_lists": TodoLists,
+}

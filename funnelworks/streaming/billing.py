@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelworks.functions.numbers import money
 from funnelworks.operators.filters import having
 from funnelworks.operators.reshape import union_all
-from funnelworks.operators.sequences import with_previous
+from funnelworks.operators.sequences import previous_values
 from funnelworks.plans.payments.volume import method_payments
 from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, HISTORY_ORDER
 from funnelworks.sources.files import child
@@ -65,7 +65,7 @@ class FeatureDeltas(KeyedLiveTable):
         with cached(batch):
             self.log.write_batch(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
             history = self.log.read(matching=batch.select("org_id"))
-            steps = with_previous(history, ["org_id"], HISTORY_ORDER, ["featurecount", "featuresum", "arrived_in"])
+            steps = previous_values(history, ["org_id"], HISTORY_ORDER, ["featurecount", "featuresum", "arrived_in"])
             count_delta = F.col("featurecount") - F.zeroifnull("previous.featurecount")
             restated = steps.where(F.greatest("arrived_in", "previous.arrived_in") == batch_id).withColumns(
                 {

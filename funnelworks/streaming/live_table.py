@@ -17,9 +17,11 @@ class LiveTable(ABC):
     """A result under ``output_dir`` fed by a stream of the input table ``source``.
 
     The checkpoint lies beside the result, so a new instance on the same folder resumes where one stopped.
+    ``static`` names the input tables, if any, that a subclass takes as further constructor arguments.
     """
 
     source: ClassVar[str]
+    static: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark

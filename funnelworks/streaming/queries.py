@@ -11,11 +11,10 @@ from funnelworks.streaming.todos import TodoLists
 from funnelworks.streaming.touches import CategoryTouches, FirstAndLastTouch, TouchBursts, TouchSessions
 
 
-def _replayed(
-    kind: type[LiveTable], spark: SparkSession, data_dir: str, output_dir: str | None, *static: DataFrame
-) -> DataFrame:
+def _replayed(kind: type[LiveTable], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    static = [scan_table(spark, data_dir, name) for name in kind.static]
     table = kind(spark, output_dir or work_folder(spark, "stream"), *static)
-    return table.replay(scan_table(spark, data_dir, table.source))
+    return table.replay(scan_table(spark, data_dir, kind.source))
 
 
 def stream_touch_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +29,7 @@ def stream_last_touch(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_category_touches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily touch counts per category, with past days corrected by late touches."""
-    return _replayed(CategoryTouches, spark, data_dir, output_dir, scan_table(spark, data_dir, "channels"))
+    return _replayed(CategoryTouches, spark, data_dir, output_dir)
 
 
 def stream_touch_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

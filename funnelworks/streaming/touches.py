@@ -66,6 +66,7 @@ class CategoryTouches(KeyedLiveTable):
     """Daily touch counts per category of the static ``channels`` mapping."""
 
     source = "touches"
+    static = ("channels",)
     schema = "date date, category string, touch_count bigint, account_touches bigint"
     keys = ("date", "category")
 

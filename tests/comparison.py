@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from funnelworks.sources.schemas import SCHEMAS
 from funnelworks.sql_definitions import definition
@@ -37,12 +36,10 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any row order; floats may differ in their last digits."""
-    actual = result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows
