@@ -15,13 +15,17 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     """
     # On its own, from_json salvages the start of a broken text and ignores what follows a value.
     # A marker placed behind the value is only reached when all of the text was valid.
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    decoded = F.from_json(envelope, f"value {schema}, complete boolean", _STANDARD_JSON)
-    mixed_list = F.try_variant_get(F.try_parse_json(text), "$", schema)
-    # The one-element array lets both fields be read from a single parse.
-    return F.transform(
-        F.array(decoded), lambda one: F.when(one["complete"], F.coalesce(one["value"], mixed_list))
-    )[0]
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    decoded = F.from_json(envelope, f"values array<{schema}>, complete boolean", _STANDARD_JSON)
+    # from_json gives up on a list whose entries are of mixed kinds; the slower variant parser does not.
+    tolerant = F.try_variant_get(F.try_parse_json(envelope), "$.values", f"array<{schema}>")
+
+    def only_value(parsed: Column) -> Column:
+        values = F.coalesce(parsed["values"], tolerant)
+        return F.when(parsed["complete"].eqNullSafe(True) & (F.array_size(values) == 1), values[0])
+
+    # The one-element array lets all fields be read from a single parse.
+    return F.transform(F.array(decoded), only_value)[0]
 
 
 def json_payload(**fields: ColumnOrName) -> Column:

@@ -123,15 +123,15 @@ def neighbour_counts(rows: DataFrame, key: str, ts: str, days: int) -> DataFrame
     """
     reach = days * 86400 * 1_000_000
     block = _RANGES_PER_BLOCK * reach
-    blocks = f"explode(sequence((_at - {reach}) div {block}, (_at + {reach}) div {block})) AS _block"
-    timeline = Window.partitionBy(key, "_block").orderBy("_at")
+    blocks = F.expr(f"explode(sequence((_at - {reach}) div {block}, (_at + {reach}) div {block}))")
+    timeline = Window.partitionBy(key, "_slice").orderBy("_at")
     ends = {"_expired": -reach - 1, "_earlier": -1, "_reached": reach}
     running = {
         name: F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, end))
         for name, end in ends.items()
     }
-    counted = rows.withColumn("_at", clock_micros(ts)).selectExpr("*", blocks).withColumns(running)
-    return counted.where(f"_block = _at div {block}").selectExpr(
+    counted = _sliced(rows.withColumn("_at", clock_micros(ts)), [key], blocks).withColumns(running)
+    return counted.where(f"_slice = _at div {block}").selectExpr(
         *[f"`{name}`" for name in rows.columns],
         "_earlier - _expired AS rows_before",
         "_reached - _earlier AS rows_after",

@@ -10,7 +10,7 @@ from funnelworks.functions.labels import normalize_label
 from funnelworks.functions.numbers import money, round_metric, safe_ratio
 from funnelworks.operators.filters import filter_as_of, having
 from funnelworks.operators.joins import asof_join_daily
-from funnelworks.operators.periods import period_distinct, period_to_date, return_visits, running_totals
+from funnelworks.operators.periods import period_distinct, return_visits, running_totals
 from funnelworks.operators.ranking import top_per_key
 from funnelworks.operators.spines import date_spine, densify, literal_dimension
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER, tier_label

@@ -34,8 +34,10 @@ _SPACE = r" \t\n\r\f"
 _ATTRIBUTES = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+))*+"""
 _COMMENT = r"!--(?:[^-]++|-(?!->))*+"
 _NAME = rf"/?[a-z][^{_SPACE}/>]*+"
-_SCRIPT_OR_STYLE = rf"(?:script|style)(?=[{_SPACE}/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\1[{_SPACE}/>]))*+"
-_TAG = f"(?=({_NAME}))(?:{_SCRIPT_OR_STYLE}|{_NAME}{_ATTRIBUTES}>)"
+# The empty group 2 takes part only in a script or style tag, whose raw text then goes with the tag.
+_RAW_NAME = rf"(?:script|style)(?=[{_SPACE}/>])()"
+_RAW_TEXT = rf"\2(?:[^<]++|<(?!/\1[{_SPACE}/>]))*+"
+_TAG = f"({_RAW_NAME}|{_NAME}){_ATTRIBUTES}>(?:{_RAW_TEXT})?"
 # Group 1 is a tag's name, after '/' for an end tag. It is empty for a comment and for a cut-off tag.
 _MARKUP = f"(?is)<(?:{_COMMENT}|{_TAG}|{_NAME}.*+)"
 

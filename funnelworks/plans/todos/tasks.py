@@ -69,7 +69,8 @@ def list_summaries(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("verb") == "add").alias("adds"),
         F.max("request_id").alias("last_request_id"),
     )
-    remaining = replay(requests).groupBy("list_id").agg(F.count("*").alias("tasks"), F.count_if("complete").alias("done"))
+    tasks = replay(requests)
+    remaining = tasks.groupBy("list_id").agg(F.count("*").alias("tasks"), F.count_if("complete").alias("done"))
     return activity.join(remaining, "list_id", "left").selectExpr(
         "list_id",
         "coalesce(tasks - done, 0) AS open_tasks",

@@ -1,18 +1,18 @@
 """Text, CSV and JSON files, and appending to plain Parquet tables."""
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelworks.sources.files import child, matching_paths
+from funnelworks.sources.files import child, literal_path, matching_paths
 
 # RFC 4180 quoting, with no character of a value trimmed or translated.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     """Read staged files exactly as written, and stop at a row that does not fit the schema."""
     # With a null marker that occurs in no file, a bare empty field is null and a quoted one stays empty.
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-    return reader.option("enforceSchema", False).schema(schema).csv(folder)
+    return reader.option("enforceSchema", False).schema(schema).csv(literal_path(folder))
 
 
 def write_outbox(payloads: DataFrame, column: str, outbox_dir: str) -> str:
@@ -54,8 +54,8 @@ def append_new(rows: DataFrame, table_dir: str, key: str, partition: str | None
     spark = rows.sparkSession
     partitions = [partition] if partition else []
     fresh = rows
-    if matching_paths(spark, child(table_dir, "[^_.]*")):
-        stored = spark.read.schema(rows.schema).parquet(table_dir)
+    if matching_paths(spark, table_dir, "[^_.]*"):
+        stored = spark.read.schema(rows.schema).parquet(literal_path(table_dir))
         if partition:
             lowest, highest = rows.agg(F.min(partition), F.max(partition)).first()
             stored = stored.where(F.col(partition).between(lowest, highest) | F.isnull(partition))
@@ -64,4 +64,4 @@ def append_new(rows: DataFrame, table_dir: str, key: str, partition: str | None
         # Few files per partition, while an oversized partition is still shared between tasks.
         fresh = fresh.hint("rebalance", partition)
     fresh.write.mode("append").partitionBy(*partitions).parquet(table_dir)
-    return spark.read.schema(rows.schema).parquet(table_dir).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(literal_path(table_dir)).select(*rows.columns)

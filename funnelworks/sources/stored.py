@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.sources.files import child, matching_paths
+from funnelworks.sources.files import child, literal_path, matching_paths
 
 WITHDRAWN = "withdrawn"
 
@@ -33,7 +33,7 @@ class _Versions:
 
     def versions(self, label: str = "version") -> dict[int, str]:
         """The folder of every finished write, oldest first."""
-        markers = matching_paths(self.spark, child(self.path, f"{label}-*", "_SUCCESS"))
+        markers = matching_paths(self.spark, self.path, f"{label}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
@@ -48,7 +48,7 @@ class _Versions:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
-            return self._reader().parquet(*folders)
+            return self._reader().parquet(*map(literal_path, folders))
         if self.schema is None:
             raise FileNotFoundError(f"{self.path} holds no finished version")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -65,7 +65,7 @@ class SnapshotTable(_Versions):
         """Store the rows, which may be derived from the current version, and return them as stored."""
         folder = self._new_folder(self._next_version())
         rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
     def superseded(self) -> list[str]:
         return list(self.versions().values())[:-1]
@@ -77,7 +77,7 @@ class DatedTable(_Versions):
     def _date_folders(self) -> list[tuple[str, str]]:
         """Every finished (date, folder), oldest write first."""
         finished = set(self.versions().values())
-        folders = matching_paths(self.spark, child(self.path, "version-*", "date=*"))
+        folders = matching_paths(self.spark, self.path, "version-*/date=*")
         parts = [re.fullmatch(r"(.*)/date=([^/]*)", folder) for folder in folders]
         return [(part[2], part[0]) for part in parts if part[1] in finished]
 
@@ -90,7 +90,7 @@ class DatedTable(_Versions):
         for folder in self.dates().values():
             by_version[folder.rsplit("/", 1)[0]].append(folder)
         parts = [
-            self._reader().option("basePath", version).parquet(*folders)
+            self._reader().option("basePath", version).parquet(*map(literal_path, folders))
             for version, folders in by_version.items()
         ]
         rows = reduce(DataFrame.unionByName, parts) if parts else self._scan([])
@@ -101,7 +101,7 @@ class DatedTable(_Versions):
         folder = self._new_folder(self._next_version())
         by_date = rows.repartition("date").sortWithinPartitions("date", *order)
         by_date.write.partitionBy("date").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder)).select(*rows.columns)
 
     def superseded(self) -> list[str]:
         current = set(self.dates().values())

@@ -34,7 +34,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark, QUERY_SETTINGS)
     path = child(data_dir, f"{name}.parquet")
     _require_columns(spark, path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared_columns(name))
 
 
 def stream_table(

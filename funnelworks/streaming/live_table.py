@@ -53,10 +53,10 @@ class LiveTable(ABC):
         Later deliveries to that folder continue from there with ``catch_up``.
         """
         landing_dir = child(self.output_dir, "landing")
-        if not matching_paths(self.spark, child(landing_dir, "_SUCCESS")):
+        if not matching_paths(self.spark, landing_dir, "_SUCCESS"):
             rows_per_batch = math.ceil(history.count() / batches)
             history.write.option("maxRecordsPerFile", rows_per_batch).parquet(landing_dir)
-        files = len(matching_paths(self.spark, child(landing_dir, "*.parquet")))
+        files = len(matching_paths(self.spark, landing_dir, "*.parquet"))
         return self.catch_up(landing_dir, max(1, round(files / batches)))
 
 

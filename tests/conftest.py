@@ -4,12 +4,20 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase
+from hypothesis import settings as hypothesis_settings
 
 from funnelworks import build_session
 from funnelworks.sources.workspace import CHECKPOINT_SETTING
 from tests.inputs import write_tables
 from tests.messy import messy_tables
 
+# Every generated example is a Spark job, so examples are few and large, and failures are not shrunk.
+hypothesis_settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate]
+)
+hypothesis_settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,7 +4,7 @@ from datetime import timedelta
 from itertools import groupby
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,7 +12,6 @@ from funnelworks.operators import sequences
 from tests.inputs import at, values
 
 ORDER = ("ts", "id")
-few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 # Times sit on and right beside the edges of slices and of 30-day ranges.
 times = st.builds(
@@ -42,7 +41,6 @@ def timelines(rows):
     return [list(group) for _, group in groupby(in_order, key=lambda row: row[0])]
 
 
-@few_examples
 @given(events(st.sampled_from(["a", "a", None]), st.none() | times))
 def test_previous_values_cross_slices_and_put_undated_rows_last(spark, rows):
     expected = [
@@ -54,7 +52,6 @@ def test_previous_values_cross_slices_and_put_undated_rows_last(spark, rows):
     assert values(result, "id", "previous") == sorted(expected)
 
 
-@few_examples
 @given(dated_events)
 def test_running_count_over_quantile_slices(spark, rows):
     expected = [(n, sum(k == key and m <= n and v == "x" for k, _, m, v in rows)) for key, _, n, _ in rows]
@@ -64,7 +61,6 @@ def test_running_count_over_quantile_slices(spark, rows):
     assert values(result, "id", "seen") == expected
 
 
-@few_examples
 @given(dated_events)
 def test_value_runs_tile_each_timeline(spark, rows):
     expected = []
@@ -76,7 +72,6 @@ def test_value_runs_tile_each_timeline(spark, rows):
     assert values(sequences.value_runs(frame(spark, rows), "key", ORDER, "value")) == expected
 
 
-@few_examples
 @given(dated_events)
 def test_neighbour_counts_include_both_ends_of_the_range(spark, rows):
     reach = timedelta(days=30)
@@ -92,7 +87,6 @@ def test_neighbour_counts_include_both_ends_of_the_range(spark, rows):
     assert values(result, "id", "rows_before", "rows_after") == expected
 
 
-@few_examples
 @given(dated_events)
 def test_ordered_path_joins_months_in_order(spark, rows):
     expected = [(line[0][0], ">".join(row[3] or "" for row in line), len(line)) for line in timelines(rows)]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -85,7 +85,6 @@ def test_key_lists_end_lines_any_way_and_trim_nothing(spark, tmp_path):
     assert values(flat_files.read_key_list(spark, str(tmp_path))) == [" Two ", "Four", "One", "Three"]
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | st.text(alphabet="a,\"'\\#\r\n\t \0\ufeffé🎬", max_size=6), min_size=150, max_size=200))
 @example(["", None, " ", "#x", '""', '"', "\\", '\\"', "a\r", "\r\n", "\n", "id", "null", "\\N", "x" * 100_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
