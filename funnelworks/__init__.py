@@ -2,6 +2,7 @@
 
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.session import build_session
+from funnelworks.sources.stored import read_result
 from funnelworks.sources.tables import Tables
 
-__all__ = ["CALENDAR", "Calendar", "Tables", "build_session"]
+__all__ = ["CALENDAR", "Calendar", "Tables", "build_session", "read_result"]

@@ -1,4 +1,4 @@
-"""Bulk inserts, updates and deletes. Each returns the table's next state and leaves its input alone."""
+"""Bulk inserts, updates and deletes. Each returns the rows to store and leaves its input alone."""
 
 from collections.abc import Mapping, Sequence
 
@@ -26,18 +26,17 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Se
     return merged.select("winner.*", "effect")
 
 
-def append_rows(
+def rows_to_append(
     target: DataFrame, rows: DataFrame, order: str, defaults: Mapping[str, object], id_column: str = "id"
 ) -> DataFrame:
-    """Add rows with consecutive ids after the table's greatest, in the order of a unique numeric column.
+    """New rows in the table's shape, with consecutive ids after its greatest.
 
-    ``defaults`` fill the columns that the rows lack.
+    Ids follow ``order``, a unique numeric column. ``defaults`` fill the columns that the rows lack.
     """
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in rows.columns}
     numbered = running_count(rows, [], [order], quantile_slices(rows, order), F.lit(True), id_column)
     last_id = target.agg(F.zeroifnull(F.max(id_column))).scalar()
-    added = numbered.withColumns({id_column: F.col(id_column) + last_id, **missing})
-    return target.unionByName(added.select(*target.columns))
+    return numbered.withColumns({id_column: F.col(id_column) + last_id, **missing}).select(*target.columns)
 
 
 def update_by_key(target: DataFrame, keys: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -14,6 +14,7 @@ from funnelworks.functions.dates import clock_micros, clock_slot, month_of
 
 SLICE_SECONDS = 6 * 3600
 SLICES_PER_PARTITION = 4
+MAX_QUANTILE_SLICES = 8192
 _UNDATED_SLICES_START = 1 << 60
 _UNDATED_SLICE_BITS = 20
 _RANGES_PER_BLOCK = 4
@@ -31,10 +32,10 @@ def quantile_slices(rows: DataFrame, column: str) -> Column:
     Reads the column once to place the cuts, a few per shuffle partition. They become constants of the
     plan, so a retried task slices its rows as the lost one did.
     """
-    count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = ", ".join(f"{step / count!r}D" for step in range(1, count))
-    quantiles = f"percentile_approx(double(`{column}`), array({shares}), {10 * count})"
-    cuts = sorted(set(rows.selectExpr(quantiles).first()[0] or [0.0]))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(SLICES_PER_PARTITION * partitions, MAX_QUANTILE_SLICES)
+    shares = [step / count for step in range(1, count)]
+    cuts = sorted(set(rows.approxQuantile(column, shares, relativeError=0.2 / count) or [0.0]))
     cut_list = ", ".join(f"{cut!r}D" for cut in cuts)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     # A binary search for the number of cuts at or below the value.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.dates import date_parts, local_date, local_time, month_of
@@ -11,9 +11,11 @@ from funnelworks.operators.joins import asof_join, enrich
 from funnelworks.operators.periods import running_distinct
 from funnelworks.plans.leads.touches import with_entity
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER, tier_label
+from funnelworks.sources.workspace import materialize
 
 # 2^15 retained hashes: 256 KB per channel, with a standard error of 0.55%.
 REACH_SKETCH_BITS = 15
+MERGE_LANES = 512
 
 
 def channel_reach(touches: DataFrame) -> DataFrame:
@@ -44,42 +46,63 @@ def touch_tiers(touches: DataFrame, parties: DataFrame, history: DataFrame) -> D
     return asof_join(owned, tiers, "org_id", HISTORY_ORDER).select("touch_id", "org_id", "date", "channel", "tier")
 
 
+def _merged_sketches(rows: DataFrame, group: Column, build: Column, merge: Column) -> DataFrame:
+    """One ``sketch`` and ``row_count`` per group.
+
+    With few groups, a single task would have to merge a sketch from every input task, so the input tasks
+    are first merged in lanes.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+    partial = laned.groupBy(group, "_lane").agg(build.alias("sketch"), F.count("*").alias("row_count"))
+    return partial.groupBy(partial.columns[0]).agg(merge.alias("sketch"), F.sum("row_count").alias("row_count"))
+
+
 def channel_overlap(touches: DataFrame) -> DataFrame:
     """Estimated distinct entities of each channel, and those that each two channels share.
 
     Touches reduce to one theta sketch per channel. Only the sketches are compared, never the entities.
     """
-    sketches = (
-        with_entity(live_rows(touches, "channel"))
-        .groupBy(F.lower("channel").alias("channel"))
-        .agg(F.theta_sketch_agg("entity_id", REACH_SKETCH_BITS).alias("entities"))
-        .withColumn("position", F.row_number().over(Window.orderBy("channel")))
+    audiences = _merged_sketches(
+        with_entity(live_rows(touches, "channel")),
+        F.lower("channel").alias("channel"),
+        F.theta_sketch_agg("entity_id", REACH_SKETCH_BITS),
+        F.theta_union_agg("sketch", REACH_SKETCH_BITS),
     )
-    first = sketches.selectExpr("position", "channel AS channel_a", "entities AS entities_a")
-    second = sketches.where("position > 1").selectExpr(
-        "explode(sequence(1, position - 1)) AS position", "channel AS channel_b", "entities AS entities_b"
+    sketches = materialize(audiences, "audiences")
+    later_names = Window.orderBy("channel").rowsBetween(1, Window.unboundedFollowing)
+    rows = (
+        sketches.select(F.col("channel").alias("channel_a"), F.collect_list("channel").over(later_names).alias("later"))
+        .select("channel_a", F.explode("later").alias("channel_b"))
+        .repartition(touches.sparkSession.sparkContext.defaultParallelism, "channel_a")
     )
-    return first.join(second, "position").select(
+    for side in ("a", "b"):
+        rows = rows.join(sketches.selectExpr(f"channel AS channel_{side}", f"sketch AS {side}"), f"channel_{side}")
+    return rows.select(
         "channel_a",
         "channel_b",
-        F.theta_sketch_estimate("entities_a").alias("reach_a"),
-        F.theta_sketch_estimate("entities_b").alias("reach_b"),
-        F.theta_sketch_estimate(F.theta_intersection("entities_a", "entities_b")).alias("shared"),
+        F.theta_sketch_estimate("a").alias("reach_a"),
+        F.theta_sketch_estimate("b").alias("reach_b"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared"),
     )
 
 
 def heavy_entities(touches: DataFrame, share: float = 0.0015, tolerance: float = 0.0005) -> DataFrame:
     """Entities with about ``share`` or more of a month's delivered rows, by a frequent-items sketch.
 
-    Counts are off by less than ``tolerance`` of the month's rows. Each task sends one sketch per month.
+    Counts are off by less than ``tolerance`` of the month's rows. Only sketches are shuffled.
     """
     # The sketch's error is at most 3.5 / (items tracked) of the rows it has seen.
     tracked = math.ceil(3.5 / tolerance)
     candidates = min(tracked, math.ceil(1 / (share - tolerance)))
-    months = (
-        with_entity(having(touches, "ts"))
-        .groupBy(month_of("ts").alias("month"))
-        .agg(F.expr(f"approx_top_k(entity_id, {candidates}, {tracked}) AS top"), F.count("*").alias("month_rows"))
+    months = _merged_sketches(
+        with_entity(having(touches, "ts")),
+        month_of("ts").alias("month"),
+        F.expr(f"approx_top_k_accumulate(entity_id, {tracked})"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
+    estimates = months.selectExpr(
+        "month",
+        f"inline(approx_top_k_estimate(sketch, {candidates})) AS (entity_id, touch_rows)",
+        "row_count AS month_rows",
     )
-    estimates = months.selectExpr("month", "inline(top) AS (entity_id, touch_rows)", "month_rows")
     return estimates.where(F.col("touch_rows") >= share * F.col("month_rows"))

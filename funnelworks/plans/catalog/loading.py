@@ -8,7 +8,7 @@ from funnelworks.operators.changes import upsert
 from funnelworks.operators.constraints import enforce_constraints, required_rules
 from funnelworks.operators.filters import having
 from funnelworks.operators.joins import filter_by_dimension
-from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, movies, parse_responses, rejects
+from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, decode_responses, movies, parse_responses, rejects
 from funnelworks.sources.files import child
 from funnelworks.sources.flat_files import append_new, read_csv, read_key_list
 from funnelworks.sources.stored import SnapshotTable, publish
@@ -22,15 +22,21 @@ def catalog_table(spark: SparkSession, catalog_dir: str) -> SnapshotTable:
 def merge_movies(batch: DataFrame, catalog_dir: str) -> DataFrame:
     """Upsert a batch by title into the stored catalog, and return every row with the merge's ``effect``.
 
-    The merged rows become the catalog only once titles are found unique and no value is missing.
+    The merged rows become the catalog only once titles are found unique and no value is missing. That
+    check reads the batch a second time, so pass one that is stored rather than still to be parsed.
     """
     table = catalog_table(batch.sparkSession, catalog_dir)
-    merged = materialize(upsert(table.read(), batch, ["movie_name"], ["seq"]), "catalog")
+    merged = upsert(table.read(), batch, ["movie_name"], ["seq"])
     enforce_constraints(merged, ["movie_name"], required_rules(table.schema.names))
     table.replace(merged.drop("effect"))
     return merged
 
 
+def merge_lookups(feed: DataFrame, catalog_dir: str) -> DataFrame:
+    """``merge_movies`` for every usable response of a feed, whether or not its title was listed."""
+    return merge_movies(materialize(movies(decode_responses(feed)), "movies"), catalog_dir)
+
+
 def unpack_key_files(feed: DataFrame) -> str:
     """Write the title lists that a feed holds back out as text files, and return their working folder."""
     folder = child(work_folder(feed.sparkSession, "titles"), "lists")

@@ -40,8 +40,8 @@ def upsert_catalog(
     """Store the lookups landed before the cutover, merge in the rest, and show what that did to each title."""
     output_dir = output_dir or work_folder(spark, "catalog")
     earlier, later = split_at(Tables(spark, data_dir).catalog_feed, "landed_at", cutover)
-    loading.merge_movies(responses.movies(responses.decode_responses(earlier)), output_dir)
-    return loading.merge_movies(responses.movies(responses.decode_responses(later)), output_dir).drop("seq")
+    loading.merge_lookups(earlier, output_dir)
+    return loading.merge_lookups(later, output_dir).drop("seq")
 
 
 def stage_and_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

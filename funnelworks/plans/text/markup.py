@@ -73,7 +73,8 @@ def _spans(html: str, wanted: str) -> Iterator[tuple[int, int]]:
         elif name:
             if name in _ENDED_BY_SIBLING and depths[name]:
                 sibling = depths[name][-1]
-                if not any(depths[box] and depths[box][-1] > sibling for box in _ENDED_BY_SIBLING[name]):
+                # The wanted element also shields its content: only an end tag cuts it short from outside.
+                if not any(depths[box] and depths[box][-1] > sibling for box in (*_ENDED_BY_SIBLING[name], wanted)):
                     close_down_to(sibling, token.start(), token.start())
             depths[name].append(len(open_elements))
             open_elements.append((name, token.start()))

@@ -8,11 +8,12 @@ was first completed, and when its list was last cleared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.changes import append_rows, delete_by_key, delete_where
+from funnelworks.operators.changes import delete_by_key, delete_where, rows_to_append
 from funnelworks.operators.constraints import check_constraints, passes, text_rules
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.sequences import quantile_slices, running_count
-from funnelworks.sources.stored import SnapshotTable
+from funnelworks.sources.stored import BatchLog
+from funnelworks.sources.workspace import materialize
 
 MAX_TASK_LENGTH = 40
 TASK_TABLE_SCHEMA = "id bigint, request_id bigint, list_id bigint, task_text string, complete boolean"
@@ -86,8 +87,8 @@ def insert_tasks(requests: DataFrame, table_dir: str) -> DataFrame:
 
     A request that the table already holds is skipped, so a batch can be sent again.
     """
-    table = SnapshotTable(requests.sparkSession, table_dir, TASK_TABLE_SCHEMA)
+    table = BatchLog(requests.sparkSession, table_dir, TASK_TABLE_SCHEMA)
     stored = table.read()
     valid = requests.where(_is_valid_add()).select("request_id", "list_id", "task_text").distinct()
-    fresh = delete_by_key(valid, stored.select("request_id"))
-    return table.replace(append_rows(stored, fresh, "request_id", defaults={"complete": False}))
+    fresh = materialize(delete_by_key(valid, stored.select("request_id")), "new-tasks")
+    return table.append(rows_to_append(stored, fresh, "request_id", defaults={"complete": False}))

@@ -1,7 +1,5 @@
 """The few file-system questions that jobs ask, answered by Hadoop so that any Spark path works."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +8,6 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def literal_path(path: str) -> str:
-    """A path as readers need it, which would otherwise take its brackets and stars for a glob."""
-    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
-
-
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -23,7 +16,9 @@ def _locate(spark: SparkSession, path: str):
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob, sorted."""
-    file_system, location = _locate(spark, child(literal_path(folder), pattern))
+    if set(folder) & set("[]{}*?\\"):
+        raise ValueError(f"Spark would read {folder!r} as a pattern; name the folder without glob characters")
+    file_system, location = _locate(spark, child(folder, pattern))
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 

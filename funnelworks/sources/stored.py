@@ -1,4 +1,4 @@
-"""Result tables kept as numbered Parquet versions.
+"""Result tables kept as numbered Parquet writes.
 
 Plain Parquet cannot be changed in place, and overwriting a folder destroys it before the new rows exist.
 So every write goes to a new subfolder and counts from the moment Spark leaves its success marker there.
@@ -7,9 +7,8 @@ Each table has one writer at a time.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,119 +17,127 @@ from pyspark.sql.types import StructType
 
 from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.sources.files import child, literal_path, matching_paths
+from funnelworks.sources.files import child, matching_paths
 
 WITHDRAWN = "withdrawn"
+_MARKER = "_SUCCESS"
 
 
-class _Versions:
-    """A folder of immutable, numbered writes."""
+class _NumberedWrites:
+    """A folder of immutable writes. With a schema, it reads as empty before the first one."""
+
+    # Each kind of table names its subfolders differently, so that none is misread as another.
+    prefix: ClassVar[str]
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def versions(self, label: str = "version") -> dict[int, str]:
-        """The folder of every finished write, oldest first."""
-        markers = matching_paths(self.spark, self.path, f"{label}-*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+    def versions(self, suffix: str = "") -> dict[int, str]:
+        """The folder of every finished write by its number, oldest first."""
+        markers = matching_paths(self.spark, self.path, f"{self.prefix}*/{_MARKER}")
+        names = [re.fullmatch(rf"(.*(\d{{10}})-\w{{8}}{suffix})/{_MARKER}", marker) for marker in markers]
+        return {int(name[2]): name[1] for name in names if name}
 
-    def _next_version(self) -> int:
+    def _next_number(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _new_folder(self, version: int, label: str = "version") -> str:
-        return child(self.path, f"{label}-{version:010d}-{uuid4().hex[:8]}")
-
-    def _reader(self):
-        return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+    def _write(self, rows: DataFrame, number: int, suffix: str = "", partitions: Sequence[str] = ()) -> str:
+        folder = child(self.path, f"{self.prefix}{number:010d}-{uuid4().hex[:8]}{suffix}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partitions).parquet(folder)
+        return folder
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
+        schema = schema or self.schema
         if folders:
-            return self._reader().parquet(*map(literal_path, folders))
-        if self.schema is None:
-            raise FileNotFoundError(f"{self.path} holds no finished version")
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.read.load(list(folders), "parquet", schema, **options)
+        if schema is None:
+            raise FileNotFoundError(f"{self.path} holds no finished write of a {type(self).__name__}")
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self.spark.range(1).select(*nulls).where("false")
+
 
+class SnapshotTable(_NumberedWrites):
+    """A table that each write replaces whole."""
 
-class SnapshotTable(_Versions):
-    """A table that each write replaces whole. With a schema, it reads as empty before the first write."""
+    prefix = "version-"
 
     def read(self) -> DataFrame:
         return self._scan(list(self.versions().values())[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows, which may be derived from the current version, and return them as stored."""
-        folder = self._new_folder(self._next_version())
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
+        return self._scan([self._write(rows, self._next_number())], rows.schema)
 
     def superseded(self) -> list[str]:
         return list(self.versions().values())[:-1]
 
 
-class DatedTable(_Versions):
-    """A table filed under its ``date`` column. A write replaces the dates it holds and no others."""
+class DatedTable(_NumberedWrites):
+    """A table filed under its first column, ``date``. A write replaces the dates it holds and no others."""
+
+    prefix = "run="
 
     def _date_folders(self) -> list[tuple[str, str]]:
         """Every finished (date, folder), oldest write first."""
         finished = set(self.versions().values())
-        folders = matching_paths(self.spark, self.path, "version-*/date=*")
+        folders = matching_paths(self.spark, self.path, f"{self.prefix}*/date=*")
         parts = [re.fullmatch(r"(.*)/date=([^/]*)", folder) for folder in folders]
         return [(part[2], part[0]) for part in parts if part[1] in finished]
 
+    def _scan_dates(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        rows = self._scan(folders, schema, basePath=self.path)
+        return rows.select("date", *rows.drop("run", "date").columns)
+
     def dates(self) -> dict[str, str]:
         """The current folder of every stored date, by its ISO text."""
         return dict(self._date_folders())
 
     def read(self) -> DataFrame:
-        by_version = defaultdict(list)
-        for folder in self.dates().values():
-            by_version[folder.rsplit("/", 1)[0]].append(folder)
-        parts = [
-            self._reader().option("basePath", version).parquet(*map(literal_path, folders))
-            for version, folders in by_version.items()
-        ]
-        rows = reduce(DataFrame.unionByName, parts) if parts else self._scan([])
-        return rows if self.schema is None else rows.select(*self.schema.names)
+        return self._scan_dates(list(self.dates().values()))
 
     def replace_dates(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each date's few rows as one sorted file, and return the rows as stored."""
-        folder = self._new_folder(self._next_version())
-        by_date = rows.repartition("date").sortWithinPartitions("date", *order)
-        by_date.write.partitionBy("date").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(folder)).select(*rows.columns)
+        writers = self.spark.sparkContext.defaultParallelism
+        by_date = rows.repartition(writers, "date").sortWithinPartitions("date", *order)
+        return self._scan_dates([self._write(by_date, self._next_number(), partitions=["date"])], rows.schema)
 
     def superseded(self) -> list[str]:
         current = set(self.dates().values())
         return [folder for _, folder in self._date_folders() if folder not in current]
 
 
-class BatchLog(_Versions):
+class BatchLog(_NumberedWrites):
     """A table that grows by numbered batches. A batch that is already stored is skipped when retried.
 
     Every ``compact_every`` batches the table is rewritten as one base, so reads open few folders.
     """
 
+    prefix = "batch-"
+    _BASE = "-base"
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, compact_every: int = 50
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, compact_every: int = 50
     ) -> None:
         super().__init__(spark, path, schema)
         self.compact_every = compact_every
 
     def _current(self) -> dict[int, str]:
         """The newest base and the batches after it."""
-        base = dict(list(self.versions("base").items())[-1:])
+        base = dict(list(self.versions(self._BASE).items())[-1:])
         covered = max(base, default=-1)
         return base | {number: folder for number, folder in self.versions().items() if number > covered}
 
+    def _next_number(self) -> int:
+        return max(self._current(), default=-1) + 1
+
     def _rows(self, matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(list(self._current().values()))
         if matching is None:
             return rows
-        return filter_by_dimension(rows, matching, matching.columns).select(*self.schema.names)
+        return filter_by_dimension(rows, matching, matching.columns).select(*rows.columns)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those that agree with a row of ``matching`` in its key columns."""
@@ -142,13 +149,18 @@ class BatchLog(_Versions):
             # A stream commits its state only for batches that are consumed to the end.
             rows.write.format("noop").mode("append").save()
             return
-        rows.select(*self.schema.names).write.parquet(self._new_folder(batch_id))
+        self._write(rows if self.schema is None else rows.select(*self.schema.names), batch_id)
         if len(current) >= self.compact_every:
-            self._rows().write.parquet(self._new_folder(batch_id, "base"))
+            self._write(self._rows(), batch_id, self._BASE)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as the next batch, and return the whole table."""
+        self.write_batch(rows, self._next_number())
+        return self.read()
 
     def superseded(self) -> list[str]:
         current = set(self._current().values())
-        stored = [*self.versions("base").values(), *self.versions().values()]
+        stored = [*self.versions(self._BASE).values(), *self.versions().values()]
         return [folder for folder in stored if folder not in current]
 
 
@@ -159,6 +171,8 @@ class KeyedTable(BatchLog):
     ``withdrawn`` column is true removes its key.
     """
 
+    prefix = "changes-"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -188,3 +202,12 @@ class KeyedTable(BatchLog):
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace the snapshot table ``name`` in ``output_dir`` and return it as stored."""
     return SnapshotTable(rows.sparkSession, child(output_dir, name)).replace(rows)
+
+
+def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current rows of a table that a batch job stored, however it is laid out."""
+    path = child(output_dir, name)
+    for kind in (SnapshotTable, DatedTable, BatchLog):
+        if matching_paths(spark, path, f"{kind.prefix}*"):
+            return kind(spark, path).read()
+    return spark.read.parquet(path)

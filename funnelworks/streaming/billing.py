@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from funnelworks.functions.numbers import money
 from funnelworks.operators.filters import having
+from funnelworks.operators.joins import enrich
+from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.sequences import previous_values
 from funnelworks.plans.payments.volume import method_payments
@@ -38,6 +40,19 @@ class PaymentTotals(KeyedLiveTable):
         )
 
 
+def _restated_deltas(log: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The deltas of a logged batch's rows and of their successors, which are withdrawn if now zero."""
+    earliest = batch.groupBy("org_id").agg(F.min("ts").alias("since"))
+    # Of all that came before an organization's earliest new row, only the last row needs to be shuffled.
+    affected = enrich(log, earliest, ["org_id"], "inner").withColumn("own", F.expr("if(ts < since, NULL, history_id)"))
+    recent = latest_per_key(affected, ["org_id", "own"], HISTORY_ORDER)
+    steps = previous_values(recent, ["org_id"], HISTORY_ORDER, ["featurecount", "featuresum", "arrived_in"])
+    count_delta = F.col("featurecount") - F.zeroifnull("previous.featurecount")
+    fee_delta = money(F.zeroifnull("featuresum") - F.zeroifnull("previous.featuresum"))
+    deltas = steps.withColumns({"count_delta": count_delta, "fee_delta": fee_delta, WITHDRAWN: count_delta == 0})
+    return deltas.where(f"if(arrived_in = {batch_id}, count_delta != 0, previous.arrived_in = {batch_id})")
+
+
 class FeatureDeltas(KeyedLiveTable):
     """The history rows on which an organization's feature count moved.
 
@@ -64,17 +79,7 @@ class FeatureDeltas(KeyedLiveTable):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.log.write_batch(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-            history = self.log.read(matching=batch.select("org_id"))
-            steps = previous_values(history, ["org_id"], HISTORY_ORDER, ["featurecount", "featuresum", "arrived_in"])
-            count_delta = F.col("featurecount") - F.zeroifnull("previous.featurecount")
-            restated = steps.where(F.greatest("arrived_in", "previous.arrived_in") == batch_id).withColumns(
-                {
-                    "count_delta": count_delta,
-                    "fee_delta": money(F.zeroifnull("featuresum") - F.zeroifnull("previous.featuresum")),
-                    WITHDRAWN: count_delta == 0,
-                }
-            )
-            self.table.write_batch(restated, batch_id)
+            self.table.write_batch(_restated_deltas(self.log.read(), batch, batch_id), batch_id)
 
 
 class ExitMatches(LiveTable):

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from funnelworks import Tables
+from funnelworks import Tables, read_result
 from funnelworks.cli import build_parser, main
 from funnelworks.operators.constraints import ConstraintViolation
 from funnelworks.plans.catalog import loading
@@ -30,8 +30,8 @@ def run(spark, messy_dir, tmp_path):
 
 
 @pytest.fixture
-def snapshot(spark, tmp_path):
-    return lambda name: SnapshotTable(spark, str(tmp_path / name))
+def stored(spark, tmp_path):
+    return lambda name: read_result(spark, str(tmp_path), name)
 
 
 def in_file_order(folder: str, *columns: str) -> list[tuple]:
@@ -48,14 +48,14 @@ def test_the_report_date_defaults_to_yesterday():
     assert arguments.report_date == datetime.now(UTC).date() - timedelta(days=1)
 
 
-def test_a_result_is_printed_or_stored(run, snapshot, messy_dir, capsys):
+def test_a_result_is_printed_or_stored(run, stored, messy_dir, capsys):
     main(["first_element", "--input", messy_dir, "--tag", "pre"])
     assert "<pre>a < b</pre>" in capsys.readouterr().out
     run("sample_terms", "--size", "3")
-    assert values(snapshot("sample_terms").read(), "draw_rank") == [1, 2, 3]
+    assert values(stored("sample_terms"), "draw_rank") == [1, 2, 3]
 
 
-def test_a_stopped_backfill_and_a_rerun_leave_each_date_once(spark, run, tmp_path, messy_dir):
+def test_a_stopped_backfill_and_a_rerun_leave_each_date_once(spark, run, stored, tmp_path, messy_dir):
     # What a run leaves behind when it stops before its success marker.
     leftover = tmp_path / "kpi_report" / "version-0000000000-stopped" / "date=2025-05-12"
     spark.sql("SELECT 'partial' AS type").write.parquet(str(leftover))
@@ -67,28 +67,28 @@ def test_a_stopped_backfill_and_a_rerun_leave_each_date_once(spark, run, tmp_pat
     after = table.dates()
     assert [date for date in after if after[date] != before[date]] == ["2025-05-14"]
     expected = [row for row in defined_values(messy_dir, "kpi_backfill") if row[0] >= day("2025-05-13")]
-    assert values(table.read(), "date", *table.read().drop("date").columns) == expected
+    assert values(stored("kpi_report")) == expected
     labels = in_file_order(after["2025-05-14"], "type", "category")
     assert labels == sorted(labels)
 
 
-def test_a_rerun_replaces_the_attribution_report_and_the_paths_beside_it(run, snapshot, messy_dir, empty_dir):
+def test_a_rerun_replaces_the_attribution_report_and_the_paths_beside_it(run, stored, messy_dir, empty_dir):
     run("marketing_performance")
     paths = defined_rows(messy_dir, "touch_paths", "SELECT entity_id, path, dated_path FROM defined ORDER BY 1")
-    assert values(snapshot("entity_paths").read(), *paths[0]) == [tuple(row.values()) for row in paths]
+    assert values(stored("entity_paths"), *paths[0]) == [tuple(row.values()) for row in paths]
     run("marketing_performance", data_dir=empty_dir)
-    assert snapshot("marketing_performance").read().isEmpty()
-    assert snapshot("entity_paths").read().isEmpty()
+    assert stored("marketing_performance").isEmpty()
+    assert stored("entity_paths").isEmpty()
 
 
 @pytest.mark.parametrize(
     ("job", "table", "order"),
     [("upsell_report", "upsell_report", ("org_id", "ts")), ("todo_replay", "todo_lists", ("list_id", "task_no"))],
 )
-def test_reports_are_sorted_across_their_files(run, snapshot, configure, job, table, order):
+def test_reports_are_sorted_across_their_files(spark, run, tmp_path, configure, job, table, order):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     run(job)
-    rows = in_file_order(snapshot(table).versions()[0], *order)
+    rows = in_file_order(SnapshotTable(spark, str(tmp_path / table)).versions()[0], *order)
     assert rows == sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
@@ -97,7 +97,7 @@ def response(seq, key, title, rating="7.9", found="True"):
     return {"seq": seq, "landed_at": at("2024-01-01"), "kind": "response", "request_key": key, "body": body}
 
 
-def test_ingest_upserts_listed_titles_and_sets_invalid_responses_aside(run, snapshot, make_tables, tmp_path):
+def test_ingest_upserts_listed_titles_and_sets_invalid_responses_aside(run, stored, make_tables, tmp_path):
     titles = tmp_path / "titles.txt"
     titles.write_text("the first\nsecond\nthird\n")
     feed = [
@@ -110,10 +110,10 @@ def test_ingest_upserts_listed_titles_and_sets_invalid_responses_aside(run, snap
     first_load, later_load = make_tables(catalog_feed=feed), make_tables(catalog_feed=[response(6, "third", "Third")])
     for _ in range(2):
         run("ingest_catalog", "--key-files", str(titles), data_dir=first_load)
-        assert values(snapshot("catalog").read()) == [("First", day("2008-05-02"), 8.0, 2)]
-        assert values(snapshot("rejects").read()) == [(3, "the+first", "bad_rating")]
+        assert values(stored("catalog")) == [("First", day("2008-05-02"), 8.0, 2)]
+        assert values(stored("rejects")) == [(3, "the+first", "bad_rating")]
     run("ingest_catalog", "--key-files", str(titles), data_dir=later_load)
-    assert values(snapshot("catalog").read(), "movie_name") == ["First", "Third"]
+    assert values(stored("catalog"), "movie_name") == ["First", "Third"]
 
 
 def test_a_batch_that_breaks_a_constraint_leaves_the_catalog_as_it_was(spark, tmp_path):
@@ -131,13 +131,13 @@ def test_loading_the_same_staged_files_again_adds_nothing(spark, run, tmp_path,
     assert loaded.count() == len(defined_rows(messy_dir, "stage_and_load_csv"))
 
 
-def test_sending_task_batches_again_adds_nothing(run, snapshot, messy_dir):
+def test_sending_task_batches_again_adds_nothing(run, stored, messy_dir):
     run("append_rows")
     run("append_rows", "--cutover", "2024-01-01")
-    assert values(snapshot("tasks").read()) == defined_values(messy_dir, "append_rows")
+    assert values(stored("tasks")) == defined_values(messy_dir, "append_rows")
 
 
-def test_touch_loads_can_be_repeated_and_split_anywhere(spark, messy_dir, tmp_path):
+def test_touch_loads_can_be_repeated_and_split_anywhere(spark, stored, messy_dir, tmp_path):
     for cutover in ("2024-03-31", "2025-05-01"):
         summary = load_live_touches(spark, messy_dir, str(tmp_path), day(cutover))
         assert values(summary) == defined_values(messy_dir, "load_live_touches")
@@ -146,15 +146,15 @@ def test_touch_loads_can_be_repeated_and_split_anywhere(spark, messy_dir, tmp_pa
         SELECT touch_id, if(ts IS NULL, 'no_time', 'no_party') AS reason FROM defined
         WHERE ts IS NULL OR entity_id IS NULL ORDER BY 1
     """
-    quarantined = values(spark.read.parquet(str(tmp_path / "quarantine")), "touch_id", "reason")
+    quarantined = values(stored("quarantine"), "touch_id", "reason")
     assert quarantined == [tuple(row.values()) for row in defined_rows(messy_dir, "live_touches", unusable)]
 
 
-def test_purging_everything_keeps_the_schema_and_the_input(spark, run, snapshot, messy_dir):
+def test_purging_everything_keeps_the_schema_and_the_input(spark, run, stored, messy_dir):
     original = Path(messy_dir, "touches.parquet").read_bytes()
     run("delete_where", "--condition", "true")
-    assert snapshot("touches").read().isEmpty()
-    assert snapshot("touches").read().schema == Tables(spark, messy_dir).touches.schema
+    assert stored("touches").isEmpty()
+    assert stored("touches").schema == Tables(spark, messy_dir).touches.schema
     assert Path(messy_dir, "touches.parquet").read_bytes() == original
 
 

@@ -50,6 +50,7 @@ def test_paragraphs_are_exact_slices(spark):
     [
         ("div", "<div>a<div>b</div></div><div>c", ["<div>a<div>b</div></div>", "<div>b</div>", "<div>c"]),
         ("li", "<ul><li>a<ol><li>b</ol><li>c</ul>", ["<li>a<ol><li>b</ol>", "<li>b", "<li>c"]),
+        ("a", "<li><p><a>x<p>y<li>z</a>", ["<a>x<p>y<li>z</a>"]),
         ("<IMG>", "<img src=a>text<img src='b'/>", ["<img src=a>", "<img src='b'/>"]),
         ("script", "<script>a<script>b</script>c", ["<script>a<script>b</script>"]),
     ],

@@ -133,8 +133,8 @@ def test_upsert_replaces_whole_rows_with_the_last_update(spark):
 def test_new_ids_continue_from_the_greatest_stored_one(spark):
     target = spark.createDataFrame([(7, 50, True)], "id long, request long, done boolean")
     rows = spark.createDataFrame([(2**62,), (-3,), (9,)], "request long")
-    appended = changes.append_rows(target, rows, "request", {"done": False})
-    assert values(appended) == [(7, 50, True), (8, -3, False), (9, 9, False), (10, 2**62, False)]
+    appended = changes.rows_to_append(target, rows, "request", {"done": False})
+    assert values(appended) == [(8, -3, False), (9, 9, False), (10, 2**62, False)]
 
 
 def test_bulk_changes_ignore_unknown_repeated_and_null_keys(spark):

@@ -41,7 +41,7 @@ def test_a_dataframe_can_stand_in_for_a_stored_table(spark, sample_dir):
 
 
 def test_a_stopped_write_leaves_the_earlier_snapshot(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "odd [name] {1}*"), "id bigint")
+    table = SnapshotTable(spark, str(tmp_path / "a name-with spaces"), "id bigint")
     assert values(table.read()) == []
     table.replace(spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
@@ -52,6 +52,11 @@ def test_a_stopped_write_leaves_the_earlier_snapshot(spark, tmp_path):
     assert [values(spark.read.parquet(folder)) for folder in table.superseded()] == [[0, 1]]
 
 
+def test_a_folder_that_spark_cannot_read_back_is_refused_rather_than_taken_for_empty(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        SnapshotTable(spark, str(tmp_path / "odd [name] {1}*"), "id bigint").read()
+
+
 def test_rewriting_a_date_leaves_the_other_dates(spark, tmp_path):
     schema = "date date, n int"
     first, second = day("2024-01-01"), day("2024-01-02")
