@@ -1,9 +1,9 @@
 """Each channel's delayed, saturating effect on enrollments, and a budget that follows from it.
 
 A channel's weekly enrollments are modelled as a baseline plus ``ceiling * x / (x + half_saturation)``,
-where x is its spend spread over the weeks that follow. The baseline holds a trend and the other channels'
-enrollments, which absorb seasons and promotions. The fit is observational: it suggests a test, and the
-proposal stays within the range of spend that has been seen.
+where x is its spend spread over the weeks that follow. The baseline follows the other channels' enrollments,
+which absorb growth, seasons and promotions. The fit is observational, so the proposal is a step worth
+testing rather than a proof, and it moves no budget by more than half.
 """
 
 from datetime import timedelta
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.dates import period_start
 from funnelworks.models.linear import label
 from funnelworks.operators.filters import filter_as_of, having
+from funnelworks.operators.ranking import earliest_per_key
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.spines import densify
 from funnelworks.plans.leads.categories import categorize
@@ -33,10 +34,15 @@ HALF_SATURATIONS = (0.25, 0.5, 1, 2, 4)
 # A channel's budget moves by at most this share, in this many steps from lowest to highest.
 MAX_SHIFT = 0.5
 BUDGET_STEPS = 20
-
-_CURVE_SCHEMA = """
-    channel string, delay_weeks double, half_saturation double, mean_spend double, weekly_spend double,
-    efficiency double, precision double, holdout_error double, baseline_error double
+# The fit is repeated without the last one, two, ... quarters and tested on the quarter that follows.
+BACKTESTS = 4
+# Channels share a sales cycle, so the others' evidence counts this much toward the shape of a curve.
+SHAPE_POOLING = 0.5
+
+_FIT_SCHEMA = """
+    channel string, quarters_left_out int, delay_weeks double, saturation double, misfit double,
+    mean_spend double, weekly_spend double, efficiency double, precision double,
+    holdout_error double, baseline_error double
 """
 
 
@@ -44,8 +50,8 @@ def weekly_panel(ad_spend: DataFrame, enrollments: DataFrame, orgs: DataFrame, c
     """Per paid channel and whole ``week``: spend, enrollments of those who signed up there, and all others."""
     first = calendar.start + timedelta(days=-calendar.start.weekday() % 7)
     weeks = ((calendar.report_date - first).days + 1) // 7
-    if weeks < 3 * QUARTER_WEEKS:
-        raise ValueError("a media mix needs at least three quarters of history")
+    if weeks < (BACKTESTS + 2) * QUARTER_WEEKS:
+        raise ValueError(f"a media mix needs at least {BACKTESTS + 2} quarters of history")
     costs = having(ad_spend, "channel").select(F.col("spend_date").alias("date"), label("channel"), "spend")
     starts = enrollments.join(orgs.selectExpr("org_id", "signup_channel AS channel"), "org_id", "left").select(
         F.to_date("enrollment_ts").alias("date"), label("channel"), F.lit(1).alias("enrollments")
@@ -56,11 +62,11 @@ def weekly_panel(ad_spend: DataFrame, enrollments: DataFrame, orgs: DataFrame, c
         F.sum("spend").cast("double").alias("spend"), F.count("enrollments").alias("enrollments")
     )
     totals = materialize(totals, "media-mix")
-    spine = totals.where("spend > 0").select("channel").distinct().withColumn(
-        "week", F.expr(f"explode(sequence(0L, {weeks - 1}))")
-    )
+    paid_channels = totals.where("spend > 0").select("channel").distinct()
+    spine = paid_channels.withColumn("week", F.expr(f"explode(sequence(0L, {weeks - 1}))"))
     market = totals.groupBy("week").agg(F.sum("enrollments").alias("market"))
-    return densify(spine, totals, ["spend", "enrollments"]).join(market, "week", "left").selectExpr(
+    dense = densify(spine, totals, ["spend", "enrollments"]).join(market, "week", "left")
+    return dense.selectExpr(
         "channel", "week", "greatest(spend, 0) AS spend", "enrollments", "coalesce(market, 0) - enrollments AS others"
     )
 
@@ -73,55 +79,74 @@ def _response(spend: np.ndarray, delay: float, half_saturation: float) -> np.nda
     return pressure / (pressure + half_saturation)
 
 
-def _residuals(design: np.ndarray, values: np.ndarray, fitted_weeks: int | None = None) -> np.ndarray:
-    return values - design @ np.linalg.lstsq(design[:fitted_weeks], values[:fitted_weeks], rcond=None)[0]
-
-
-def _fit_channel(panel: pd.DataFrame) -> pd.DataFrame:
-    """Choose a curve without the last quarter, test it on that quarter, then size it on all weeks."""
+def _fit_shapes(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
+    """Fit every candidate shape to one channel's earlier weeks, and test each on the quarter after them."""
+    channel, quarters_left_out = key
     panel = panel.sort_values("week")
-    spend, enrollments = panel["spend"].to_numpy(), panel["enrollments"].to_numpy(float)
-    baseline = np.column_stack([np.ones(len(panel)), panel["week"], panel["others"]])
-    learned = len(panel) - QUARTER_WEEKS
-    scale = spend[:learned].mean() or spend.mean()
-
-    def misses(shape: tuple[float, float]) -> np.ndarray:
-        return _residuals(np.column_stack([baseline, _response(spend, *shape)]), enrollments, learned)
-
-    shapes = product(MEAN_DELAYS_IN_WEEKS, scale * np.array(HALF_SATURATIONS))
-    delay, half = min(shapes, key=lambda shape: np.square(misses(shape)[:learned]).sum())
-
-    signal, unexplained = _residuals(baseline, _response(spend, delay, half)), _residuals(baseline, enrollments)
-    information = max(signal @ signal, 1e-12)
-    ceiling = signal @ unexplained / information
-    # Counts are at least as noisy as one stray enrollment, even where a channel never had any.
-    noise = max(np.square(unexplained - ceiling * signal).mean(), 1 / len(panel))
-    curve = {
-        "channel": panel["channel"].iloc[0],
-        "delay_weeks": float(delay),
-        "half_saturation": half,
-        "mean_spend": scale,
-        "weekly_spend": spend[learned:].mean(),
-        "efficiency": ceiling / (scale + half),
-        "precision": information * (scale + half) ** 2 / noise,
-        "holdout_error": np.abs(misses((delay, half))[learned:]).mean(),
-        "baseline_error": np.abs(_residuals(baseline, enrollments, learned)[learned:]).mean(),
-    }
-    return pd.DataFrame([curve])
+    weeks = len(panel) - quarters_left_out * QUARTER_WEEKS
+    learned, tested = slice(weeks), slice(weeks, weeks + QUARTER_WEEKS)
+    baseline = np.column_stack([np.ones(len(panel)), panel["others"]])
+
+    def beyond_baseline(values: np.ndarray) -> np.ndarray:
+        return values - baseline @ np.linalg.lstsq(baseline[learned], values[learned], rcond=None)[0]
+
+    spend = panel["spend"].to_numpy()
+    mean_spend = spend[learned].mean() or spend.mean()
+    unexplained = beyond_baseline(panel["enrollments"].to_numpy(float))
+    fits = []
+    for delay, saturation in product(MEAN_DELAYS_IN_WEEKS, HALF_SATURATIONS):
+        # Scaled so that its coefficient is the enrollments per unit of spend, at the mean spend.
+        signal = beyond_baseline(_response(spend, delay, saturation * mean_spend) * (1 + saturation) * mean_spend)
+        information = max(signal[learned] @ signal[learned], 1e-9)
+        efficiency = signal[learned] @ unexplained[learned] / information
+        misses = unexplained - max(efficiency, 0) * signal
+        # Counts are at least as noisy as one stray enrollment, even where a channel never had any.
+        noise = max(np.square(misses[learned]).mean(), 1 / weeks)
+        fits.append(
+            {
+                "delay_weeks": delay,
+                "saturation": saturation,
+                "misfit": np.log(noise),
+                "efficiency": efficiency,
+                "precision": information / noise,
+                "holdout_error": np.abs(misses[tested]).sum() / QUARTER_WEEKS,
+            }
+        )
+    return pd.DataFrame(fits).assign(
+        channel=channel,
+        quarters_left_out=quarters_left_out,
+        mean_spend=mean_spend,
+        weekly_spend=spend[learned][-QUARTER_WEEKS:].mean(),
+        baseline_error=np.abs(unexplained[tested]).sum() / QUARTER_WEEKS,
+    )
 
 
 def response_curves(panel: DataFrame) -> DataFrame:
-    """One fitted curve per channel, fitted in parallel; the calendar bounds each channel's rows.
+    """One curve per channel, with its mean weekly error in the backtests beside that of ignoring spend.
 
-    A channel's enrollments per unit of spend are pulled toward the average of all channels, the more so
-    the less its own weeks can tell.
+    Channels are fitted in parallel, and the calendar bounds the rows of each. A channel's enrollments per
+    unit of spend are pulled toward the average of all channels, the more so the less its own weeks tell.
     """
-    curves = materialize(panel.groupBy("channel").applyInPandas(_fit_channel, _CURVE_SCHEMA), "media-mix")
+    runs = panel.withColumn("quarters_left_out", F.expr(f"explode(sequence(0, {BACKTESTS}))"))
+    fits = runs.groupBy("channel", "quarters_left_out").applyInPandas(_fit_shapes, _FIT_SCHEMA)
+    shared = F.sum("misfit").over(Window.partitionBy("quarters_left_out", "delay_weeks", "saturation"))
+    scored = fits.withColumn("misfit", (1 - SHAPE_POOLING) * F.col("misfit") + SHAPE_POOLING * shared)
+    best = earliest_per_key(scored, ["channel", "quarters_left_out"], ["misfit"])
+    errors = {
+        name: F.expr(f"avg(if(quarters_left_out > 0, {name}, NULL))").over(Window.partitionBy("channel"))
+        for name in ("holdout_error", "baseline_error")
+    }
+    curves = materialize(best.withColumns(errors).where("quarters_left_out = 0"), "media-mix")
+
     average = curves.selectExpr("greatest(sum(efficiency * mean_spend) / sum(mean_spend), 0)").scalar()
     trust = F.col("precision") * F.col("average") ** 2
     efficiency = F.greatest((trust * F.col("efficiency") + F.col("average")) / (trust + 1), F.lit(0.0))
-    pooled = curves.withColumn("average", average)
-    return pooled.withColumn("ceiling", efficiency * F.expr("mean_spend + half_saturation"))
+    return curves.withColumn("average", average).withColumns(
+        {
+            "half_saturation": F.expr("saturation * mean_spend"),
+            "ceiling": efficiency * F.expr("(1 + saturation) * mean_spend"),
+        }
+    )
 
 
 def _weekly_enrollments(spend: Column) -> Column:

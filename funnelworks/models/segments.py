@@ -33,11 +33,10 @@ def payer_segments(settlements: DataFrame, segments: int = 4) -> DataFrame:
     cell = [F.floor(F.col(share) * GRID_STEPS) for share in SHARES]
     points = mixes.groupBy(*cell).agg(F.array(*map(F.avg, SHARES)).alias("mix"), F.count("*").alias("weight"))
     points = materialize(points.select(array_to_vector("mix").alias("features"), "weight"), "payment-mix")
-    if points.count() < 2:
+    segments = min(segments, points.count())
+    if segments < 2:
         return mixes.withColumn("segment", F.lit(0))
-    fits = [
-        KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", tol=1e-3).fit(points)
-        for seed in range(RESTARTS)
-    ]
+    learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", solver="row", tol=1e-3)
+    fits = [learner.setSeed(seed).fit(points) for seed in range(RESTARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(mixes.withColumn("features", array_to_vector(F.array(*SHARES)))).drop("features")

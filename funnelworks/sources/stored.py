@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import ClassVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,10 +43,9 @@ class _NumberedWrites:
     def _next_number(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _write(self, rows: DataFrame, number: int, suffix: str = "", partitions: Sequence[str] = ()) -> str:
+    def _write(self, writer: DataFrameWriter, number: int, suffix: str = "") -> str:
         folder = child(self.path, f"{self.prefix}{number:010d}-{uuid4().hex[:8]}{suffix}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partitions).parquet(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
@@ -67,9 +66,9 @@ class SnapshotTable(_NumberedWrites):
     def read(self) -> DataFrame:
         return self._scan(list(self.versions().values())[-1:])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **write_options: object) -> DataFrame:
         """Store the rows, which may be derived from the current version, and return them as stored."""
-        return self._scan([self._write(rows, self._next_number())], rows.schema)
+        return self._scan([self._write(rows.write.options(**write_options), self._next_number())], rows.schema)
 
     def superseded(self) -> list[str]:
         return list(self.versions().values())[:-1]
@@ -102,7 +101,7 @@ class DatedTable(_NumberedWrites):
         """Store each date's few rows as one sorted file, and return the rows as stored."""
         writers = self.spark.sparkContext.defaultParallelism
         by_date = rows.repartition(writers, "date").sortWithinPartitions("date", *order)
-        return self._scan_dates([self._write(by_date, self._next_number(), partitions=["date"])], rows.schema)
+        return self._scan_dates([self._write(by_date.write.partitionBy("date"), self._next_number())], rows.schema)
 
     def superseded(self) -> list[str]:
         current = set(self.dates().values())
@@ -149,9 +148,10 @@ class BatchLog(_NumberedWrites):
             # A stream commits its state only for batches that are consumed to the end.
             rows.write.format("noop").mode("append").save()
             return
-        self._write(rows if self.schema is None else rows.select(*self.schema.names), batch_id)
+        columns = rows.columns if self.schema is None else self.schema.names
+        self._write(rows.select(*columns).write, batch_id)
         if len(current) >= self.compact_every:
-            self._write(self._rows(), batch_id, self._BASE)
+            self._write(self._rows().write, batch_id, self._BASE)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, and return the whole table."""

@@ -29,10 +29,15 @@ def _require_columns(spark: SparkSession, path: str, name: str) -> None:
         raise MissingColumnError(f"{path} lacks the {name} column(s) {', '.join(missing)}")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return child(data_dir, f"{name}.parquet")
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and stop if a declared column is missing."""
+    """Read an input table with its declared schema, and stop if a declared column is missing."""
     apply_defaults(spark, QUERY_SETTINGS)
-    path = child(data_dir, f"{name}.parquet")
+    path = table_path(data_dir, name)
     _require_columns(spark, path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared_columns(name))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelworks.session import STREAM_SETTINGS, apply_defaults
-from funnelworks.sources.files import child, matching_paths
-from funnelworks.sources.stored import KeyedTable
-from funnelworks.sources.tables import stream_table
+from funnelworks.sources.files import child
+from funnelworks.sources.stored import KeyedTable, SnapshotTable
+from funnelworks.sources.tables import scan_table, stream_table, table_path
 
 
 class LiveTable(ABC):
@@ -47,17 +47,18 @@ class LiveTable(ABC):
         self.start(rows, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, history: DataFrame, batches: int = 3) -> DataFrame:
-        """Seed the ``landing`` folder with stored rows, once, and stream them through in about ``batches``.
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream a folder's stored source table through in about ``batches``, and return the result.
 
-        Later deliveries to that folder continue from there with ``catch_up``.
+        A batch is made of whole files, so a table with too few is first cut into pieces, once.
         """
-        landing_dir = child(self.output_dir, "landing")
-        if not matching_paths(self.spark, landing_dir, "_SUCCESS"):
-            rows_per_batch = math.ceil(history.count() / batches)
-            history.write.option("maxRecordsPerFile", rows_per_batch).parquet(landing_dir)
-        files = len(matching_paths(self.spark, landing_dir, "*.parquet"))
-        return self.catch_up(landing_dir, max(1, round(files / batches)))
+        history, folder = scan_table(self.spark, data_dir, self.source), table_path(data_dir, self.source)
+        if len(history.inputFiles()) < max(batches, 2):
+            pieces = SnapshotTable(self.spark, child(self.output_dir, "pieces"), history.schema)
+            if not pieces.versions():
+                pieces.replace(history, maxRecordsPerFile=math.ceil(history.count() / batches))
+            history, folder = pieces.read(), pieces.versions()[0]
+        return self.catch_up(folder, max(1, round(len(history.inputFiles()) / batches)))
 
 
 class KeyedLiveTable(LiveTable):

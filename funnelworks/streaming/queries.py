@@ -13,8 +13,7 @@ from funnelworks.streaming.touches import CategoryTouches, FirstAndLastTouch, To
 
 def _replayed(kind: type[LiveTable], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     static = [scan_table(spark, data_dir, name) for name in kind.static]
-    table = kind(spark, output_dir or work_folder(spark, "stream"), *static)
-    return table.replay(scan_table(spark, data_dir, kind.source))
+    return kind(spark, output_dir or work_folder(spark, "stream"), *static).replay(data_dir)
 
 
 def stream_touch_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

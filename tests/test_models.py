@@ -111,6 +111,12 @@ def test_payment_mix_counts_undated_rows_but_no_test_charges(spark, make_tables)
     assert values(queries.payer_segments(spark, make_tables(payments=payments))) == [(1, 0.75, 0.0, 0.25, 0)]
 
 
+def test_fewer_mixes_than_segments_each_get_their_own(spark, make_tables):
+    payments = [{"org_id": org, f"{method}_amount": Decimal(9)} for org, method in enumerate(["card", "card", "ach"])]
+    first, second, third = values(queries.payer_segments(spark, make_tables(payments=payments)), "org_id", "segment")
+    assert first[1] == second[1] != third[1]
+
+
 def holdings(data_dir, before):
     sql = f"""
         SELECT org_id, list(feature) AS features FROM defined JOIN (
