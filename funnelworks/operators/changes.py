@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.operators.sequences import quantile_slices, running_count
+from funnelworks.operators.sequences import Slicing, running_count
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def rows_to_append(
     Ids follow ``order``, a unique numeric column. ``defaults`` fill the columns that the rows lack.
     """
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in rows.columns}
-    numbered = running_count(rows, [], [order], quantile_slices(rows, order), F.lit(True), id_column)
+    numbered = running_count(rows, Slicing(rows, None, [order]), F.lit(True), id_column)
     last_id = target.agg(F.zeroifnull(F.max(id_column))).scalar()
     return numbered.withColumns({id_column: F.col(id_column) + last_id, **missing}).select(*target.columns)
 

@@ -14,15 +14,22 @@ from funnelworks.operators.filters import having, live_rows
 from funnelworks.operators.ranking import latest_per_key
 
 
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but the next step by these keys gets a shuffle of its own.
+
+    Spark skips a shuffle when rows are already grouped by a key, which keeps a hot key in one task.
+    Restating the key as an expression hides that grouping and costs nothing where there is none.
+    """
+    return rows.withColumns({key: F.expr(f"if(`{key}` IS NULL, NULL, `{key}`)") for key in keys})
+
+
 def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension with one row per key, in a way that lets Spark split a hot key.
 
     Adaptive execution divides an oversized partition only when both sides of the join come straight
-    from a shuffle. A dimension that was just aggregated by the key would be joined where it lies, which
-    pins all facts of a key to one task; restating the key as an expression gives it a shuffle of its own.
+    from a shuffle, which a dimension that was just aggregated by the key would not.
     """
-    restated = {key: F.expr(f"if(`{key}` IS NULL, NULL, `{key}`)") for key in keys}
-    return rows.join(dimension.withColumns(restated), list(keys), how)
+    return rows.join(forget_partitioning(dimension, keys), list(keys), how)
 
 
 def enrich_live(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,117 +1,137 @@
-"""Work along each key's ordered rows without ever bringing a whole key to one task.
+"""Work along each key's ordered rows without ever bringing a busy key to one task.
 
 A window partitioned by key would hand the busiest account's entire history to a single task. These
-operators cut the order into slices, work within each (key, slice) in parallel, and then pass only a row
-or two per slice across the cuts. A slice is any non-null expression that never falls as the order rises.
+operators cut such a history into slices, work within each slice in parallel, and pass only one row per
+slice across the cuts. The rows themselves are shuffled once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from funnelworks.functions.dates import clock_micros, clock_slot, month_of
+from funnelworks.functions.dates import clock_micros, month_of
+from funnelworks.operators.joins import forget_partitioning
+from funnelworks.operators.reshape import union_all
 
-SLICE_SECONDS = 6 * 3600
-SLICES_PER_PARTITION = 4
-MAX_QUANTILE_SLICES = 8192
-_UNDATED_SLICES_START = 1 << 60
-_UNDATED_SLICE_BITS = 20
+SLICE = "_slice"
+SAMPLES_PER_PARTITION = 16
+MAX_SAMPLES = 1 << 16
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _RANGES_PER_BLOCK = 4
 
 
-def clock_slices(ts: str, row_id: str) -> Column:
-    """Slices for the order (``ts`` with nulls last, ``row_id``): six hours, or a million undated ids."""
-    undated = F.shiftright(row_id, _UNDATED_SLICE_BITS) + _UNDATED_SLICES_START
-    return F.coalesce(clock_slot(ts, SLICE_SECONDS), undated)
+class Slicing:
+    """Where to cut the timelines of the keys that would fill half a shuffle partition or more.
 
-
-def quantile_slices(rows: DataFrame, column: str) -> Column:
-    """Slices of about equal size for a numeric order, however its values are spread.
-
-    Reads the column once to place the cuts, a few per shuffle partition. They become constants of the
-    plan, so a retried task slices its rows as the lost one did.
+    ``order`` sorts a key's rows, nulls last, and ends on a unique id. Without a ``key``, the whole table is
+    one timeline. Creating a slicing reads those columns once for a sample of bounded size, and the busy
+    keys' sampled rows become the cuts. Slices are thus small even if a key's rows all share one instant.
+    The cuts only balance the work and never affect a result, so they may come from cheaper, similar rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(SLICES_PER_PARTITION * partitions, MAX_QUANTILE_SLICES)
-    shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(rows.approxQuantile(column, shares, relativeError=0.2 / count) or [0.0]))
-    cut_list = ", ".join(f"{cut!r}D" for cut in cuts)
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    # A binary search for the number of cuts at or below the value.
-    return F.expr(f"""
-        aggregate(array({strides}), 0, (passed, stride) ->
-            if(try_element_at(array({cut_list}), passed + stride) <= `{column}`, passed + stride, passed))
-    """)
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
-    # Rows that a join has just partitioned by key would otherwise stay that way, slices or not.
-    return rows.withColumn("_slice", slices).repartition(*keys, "_slice")
-
-
-def previous_values(
-    rows: DataFrame, keys: Sequence[str], order: tuple[str, str], carry: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: a struct of the ``carry`` columns of the key's preceding row, null on its first.
 
-    ``order`` is a time, nulls last, and a unique id. The first and last row of each slice meet in a
-    second, small window, where every first row finds the end of the slice before it.
+    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]) -> None:
+        self.keys = [key] if key else []
+        self.order = list(order)
+        fields = ", ".join(f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in order)
+        self._position = F.expr(f"struct({fields})")
+        self._parts = [*self.keys, SLICE]
+        self._within_slice = Window.partitionBy(*self._parts).orderBy(*map(F.asc_nulls_last, order))
+        self._across_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+
+        owner = F.col(key) if key else F.lit(0)
+        sample = self._sample(rows).select(owner.alias("owner"), self._position.alias("position"))
+        drawn = sample.select("owner", F.to_json("position", _EXACT_TIMES)).collect()
+        draws = Counter(value for value, _ in drawn)
+        busy = {value for value, count in draws.items() if count >= SAMPLES_PER_PARTITION / 2}
+        self._is_busy, self._slice = F.lit(False), F.lit(0)
+        if busy:
+            cuts = [position for value, position in drawn if value in busy]
+            self._is_busy = owner.isin(sorted(busy - {None})) | (owner.isNull() & F.lit(None in busy))
+            passed = self._cuts_passed(cuts, sample.schema["position"].dataType)
+            self._slice = F.zeroifnull(F.when(self._is_busy, passed))
+
+    def _sample(self, rows: DataFrame) -> DataFrame:
+        """One pseudo-random row from each of a fixed number of lots, which needs no count of the rows."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        draw = F.xxhash64(self.order[-1])
+        lots = rows.groupBy(F.pmod(draw, min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)))
+        return lots.agg(*[F.min_by(name, draw).alias(name) for name in (*self.keys, *self.order)])
+
+    def _cuts_passed(self, cuts: list[str], position_type: DataType) -> Column:
+        """A binary search. The cuts are constants of the plan, so a retried task slices as the lost one did."""
+        ladder = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type), _EXACT_TIMES))
+        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+        def climb(passed: Column, stride: Column) -> Column:
+            higher = passed + stride
+            return F.when(F.try_element_at(ladder, higher) <= self._position, higher).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), climb)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice."""
+        return forget_partitioning(rows.withColumn(SLICE, self._slice), self.keys)
+
+    def lend_ends(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Lend each slice the ``columns`` of the last row before it, as an extra row for ``with_previous``."""
+        last_row = F.max_by(F.struct(*dict.fromkeys([*self.order, *columns])), self._position).alias("last")
+        ends = sliced.where(self._is_busy).groupBy(*self._parts).agg(last_row)
+        next_slice = F.lead(SLICE).over(self._across_slices).alias(SLICE)
+        return union_all(sliced, ends.select(*self.keys, next_slice, "last.*", F.lit(True).alias("_lent")))
+
+    def with_previous(self, lent: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Add ``previous`` to the result of ``lend_ends``, and take the lent rows out again."""
+        preceding = F.lag(F.struct(*carry)).over(self._within_slice)
+        previous = F.when(F.isnotnull(self.keys[0]), preceding) if self.keys else preceding
+        return lent.withColumn("previous", previous).where("_lent IS NULL").drop("_lent")
+
+    def with_running_count(self, sliced: DataFrame, counted: Column, name: str) -> DataFrame:
+        """Add ``name`` to sliced rows: the count within the slice plus the totals of the slices before it."""
+        sizes = sliced.where(self._is_busy).groupBy(*self._parts).agg(F.count_if(counted).alias("size"))
+        earlier = (F.sum("size").over(self._across_slices) - F.col("size")).alias("_earlier")
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = sliced.withColumn("_local", F.count_if(counted).over(so_far))
+        joined = local.join(sizes.select(*self._parts, earlier), self._parts, "left")
+        return joined.select(*sliced.columns, (F.zeroifnull("_earlier") + F.col("_local")).alias(name))
+
+
+def previous_values(rows: DataFrame, slicing: Slicing, carry: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of the ``carry`` columns of the key's preceding row.
+
+    It is null on a key's first row and on rows without a key.
     """
-    ordering = [F.asc_nulls_last(order[0]), order[1]]
-    values = F.struct(*carry)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    local = _sliced(rows, keys, clock_slices(*order)).withColumns(
-        {"previous": F.lag(values).over(within), "_slice_of_next": F.lead("_slice").over(within)}
-    )
-    laned = local.withColumn("_lane", F.expr("if(previous IS NULL, NULL, _slice_of_next)"))
-    across = Window.partitionBy(*keys, "_lane").orderBy(*ordering)
-    stitched = laned.withColumn("previous", F.coalesce("previous", F.lag(values).over(across)))
-    return stitched.drop("_slice", "_slice_of_next", "_lane")
+    return slicing.with_previous(slicing.lend_ends(slicing.cut(rows), carry), carry).drop(SLICE)
 
 
-def running_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, counted: Column, name: str
-) -> DataFrame:
-    """Add ``name``: how many of the key's rows up to this one meet ``counted``.
+def running_count(rows: DataFrame, slicing: Slicing, counted: Column, name: str) -> DataFrame:
+    """Add ``name``: how many of the non-null key's rows up to this one meet ``counted``."""
+    return slicing.with_running_count(slicing.cut(rows), counted, name).drop(SLICE)
 
-    Keys and order hold no nulls. Without keys, the count runs over the whole table.
-    """
-    marked = rows.withColumn("_counted", counted)
-    per_slice = marked.groupBy(*keys, slices.alias("_slice")).agg(F.count_if("_counted").alias("_size"))
-    through_slice = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = per_slice.select(*keys, "_slice", (through_slice - F.col("_size")).alias("_offset"))
-    within = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = _sliced(marked, keys, slices).withColumn("_local", F.count_if("_counted").over(within))
-    joined = local.join(offsets, [*keys, "_slice"])
-    return joined.select(*rows.columns, (F.col("_offset") + F.col("_local")).alias(name))
 
-
-def value_runs(rows: DataFrame, key: str, order: tuple[str, str], value: str) -> DataFrame:
+def value_runs(rows: DataFrame, slicing: Slicing, value: str) -> DataFrame:
     """One row per unbroken ``run`` of an equal ``value``, null included, numbered from 1 within its key.
 
-    ``order`` is a time and a unique id, and neither they nor the key hold nulls. A run has ``row_count``
-    rows and lasts from ``valid_from`` until the next run begins at ``valid_to``.
+    Keys and times, the first column of the order, hold no nulls. A run has ``row_count`` rows and lasts
+    from ``valid_from`` until the next run begins at ``valid_to``.
     """
-    ts, row_id = order
-    steps = previous_values(rows.select(key, *order, value), [key], order, [value])
+    steps = slicing.with_previous(slicing.lend_ends(slicing.cut(rows), [value]), [value])
     opens = F.isnull("previous") | ~F.col(f"previous.{value}").eqNullSafe(F.col(value))
-    marked = steps.select(key, ts, row_id, value, opens.alias("_opens"))
-    numbered = running_count(marked, [key], order, clock_slices(*order), F.col("_opens"), "_run")
+    numbered = slicing.with_running_count(steps.withColumn("_opens", opens), F.col("_opens"), "_run")
     # A row that opens a run also reports to the run before it, which it closes.
-    reports = numbered.selectExpr(
-        "*", "stack(2, _run, true, if(_opens, _run - 1, 0), false) AS (run, _member)"
-    ).where("run > 0")
-    member = F.col("_member")
-    return reports.groupBy(key, "run").agg(
-        F.min(F.when(member, F.col(value))).alias(value),
-        F.min(ts).alias("valid_from"),
-        F.min(F.when(~member, F.col(ts))).alias("valid_to"),
-        F.count_if(member).alias("row_count"),
+    reports = numbered.selectExpr("*", "stack(2, _run, true, if(_opens, _run - 1, 0), false) AS (run, _member)")
+    member, ts = F.col("_member"), F.col(slicing.order[0])
+    return (
+        reports.where("run > 0")
+        .groupBy(*slicing.keys, "run")
+        .agg(
+            F.min(F.when(member, F.col(value))).alias(value),
+            F.min(ts).alias("valid_from"),
+            F.min(F.when(~member, ts)).alias("valid_to"),
+            F.count_if(member).alias("row_count"),
+        )
     )
 
 
@@ -125,18 +145,15 @@ def neighbour_counts(rows: DataFrame, key: str, ts: str, days: int) -> DataFrame
     reach = days * 86400 * 1_000_000
     block = _RANGES_PER_BLOCK * reach
     blocks = F.expr(f"explode(sequence((_at - {reach}) div {block}, (_at + {reach}) div {block}))")
-    timeline = Window.partitionBy(key, "_slice").orderBy("_at")
-    ends = {"_expired": -reach - 1, "_earlier": -1, "_reached": reach}
+    lent = forget_partitioning(rows, [key]).withColumn("_at", clock_micros(ts)).withColumn("_block", blocks)
+    timeline = Window.partitionBy(key, "_block").orderBy("_at")
     running = {
         name: F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, end))
-        for name, end in ends.items()
+        for name, end in {"_expired": -reach - 1, "_earlier": -1, "_reached": reach}.items()
     }
-    counted = _sliced(rows.withColumn("_at", clock_micros(ts)), [key], blocks).withColumns(running)
-    return counted.where(f"_slice = _at div {block}").selectExpr(
-        *[f"`{name}`" for name in rows.columns],
-        "_earlier - _expired AS rows_before",
-        "_reached - _earlier AS rows_after",
-    )
+    counts = {"rows_before": F.expr("_earlier - _expired"), "rows_after": F.expr("_reached - _earlier")}
+    at_home = lent.withColumns(running).where(f"_block = _at div {block}")
+    return at_home.withColumns(counts).drop("_at", "_block", *running)
 
 
 def ordered_path(
@@ -154,5 +171,5 @@ def ordered_path(
         paths = [F.array_join(f"_parts.{text}", separator).alias(text) for text in texts]
         return grouped.select(*group, *paths, "steps")
 
-    steps = rows.withColumns({"_slice": month_of(order[0]), "steps": F.lit(1)})
-    return joined(joined(steps, [*keys, "_slice"], order), keys, ["_slice"])
+    steps = rows.withColumns({"_month": month_of(order[0]), "steps": F.lit(1)})
+    return joined(joined(steps, [*keys, "_month"], order), keys, ["_month"])

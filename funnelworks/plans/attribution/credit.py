@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.operators.chains import expected_visits
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import top_rows
-from funnelworks.operators.sequences import ordered_path, previous_values
+from funnelworks.operators.sequences import Slicing, ordered_path, previous_values
 from funnelworks.plans.attribution.journeys import PATH_SEPARATOR
 from funnelworks.plans.leads.touches import TOUCH_ORDER
 from funnelworks.sources.workspace import materialize
@@ -41,8 +41,8 @@ def channel_attribution(steps: DataFrame) -> DataFrame:
 
 
 def _with_previous_channel(steps: DataFrame) -> DataFrame:
-    narrow = steps.select("entity_id", "won", *TOUCH_ORDER, "channel")
-    return previous_values(narrow, ["entity_id"], TOUCH_ORDER, ["channel"])
+    stored = materialize(steps.select("entity_id", "won", *TOUCH_ORDER, "channel"), "journeys")
+    return previous_values(stored, Slicing(stored, "entity_id", TOUCH_ORDER), ["channel"])
 
 
 def _leading_journeys(turns: DataFrame, count: int) -> DataFrame:

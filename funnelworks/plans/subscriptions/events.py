@@ -13,7 +13,7 @@ from funnelworks.operators.filters import filter_as_of, filter_patterns, having
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
-from funnelworks.operators.sequences import previous_values
+from funnelworks.operators.sequences import Slicing, previous_values
 
 HISTORY_ORDER = ("ts", "history_id")
 ENROLLMENT_KEY = ("org_id", "enrollment_ts")
@@ -80,7 +80,7 @@ def subscription_exits(
 ) -> DataFrame:
     """Cancellations up to ``as_of``, with the tier and rounded fees of the row just before each."""
     dated = filter_as_of(having(history, "org_id"), "ts", as_of)
-    steps = previous_values(dated, ["org_id"], HISTORY_ORDER, ["tier", "saas", "featuresum"])
+    steps = previous_values(dated, Slicing(dated, "org_id", HISTORY_ORDER), ["tier", "saas", "featuresum"])
     plan_fee = round_metric(F.zeroifnull("previous.saas"))
     feature_fees = round_metric(F.zeroifnull("previous.featuresum"))
     return filter_patterns(steps.where("movetofree = 1"), "entry_point", entry_points).select(

@@ -11,7 +11,7 @@ from funnelworks.operators.chains import expected_visits
 from funnelworks.operators.filters import having
 from funnelworks.operators.periods import running_totals
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.operators.sequences import value_runs
+from funnelworks.operators.sequences import Slicing, value_runs
 from funnelworks.operators.spines import date_spine, densify, single_row
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER, tier_label
 from funnelworks.reporting_calendar import Calendar
@@ -73,7 +73,8 @@ def mrr_movements(history: DataFrame, calendar: Calendar) -> DataFrame:
 
 def plan_intervals(history: DataFrame) -> DataFrame:
     """One row per unbroken stretch that an organization spent on one plan, numbered by ``version``."""
-    runs = value_runs(having(history, "org_id", "ts"), "org_id", HISTORY_ORDER, "plan_id")
+    dated = having(history, "org_id", "ts")
+    runs = value_runs(dated, Slicing(dated, "org_id", HISTORY_ORDER), "plan_id")
     return runs.selectExpr(
         "org_id", "int(run) AS version", "plan_id", "valid_from", "valid_to", "row_count AS history_rows"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelworks.operators.changes import delete_by_key, delete_where, rows_to_append
 from funnelworks.operators.constraints import check_constraints, passes, text_rules
 from funnelworks.operators.joins import enrich
-from funnelworks.operators.sequences import quantile_slices, running_count
+from funnelworks.operators.sequences import Slicing, running_count
 from funnelworks.sources.stored import BatchLog
 from funnelworks.sources.workspace import materialize
 
@@ -36,8 +36,7 @@ def replay(requests: DataFrame) -> DataFrame:
     """The tasks that remain once every list's requests have taken effect in ``request_id`` order."""
     about_tasks = requests.where(_is_valid_add() | F.col("verb").isin("complete", "delete"))
     once = about_tasks.select("request_id", "list_id", "verb", "task_no", "task_text").distinct()
-    slices = quantile_slices(requests, "request_id")
-    numbered = running_count(once, ["list_id"], ["request_id"], slices, F.col("verb") == "add", "created")
+    numbered = running_count(once, Slicing(requests, "list_id", ["request_id"]), F.col("verb") == "add", "created")
     tasks = (
         numbered.withColumn("task_no", F.expr("if(verb = 'add', created, task_no)"))
         .where("task_no BETWEEN 1 AND created")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.labels import contains_text
 from funnelworks.functions.payloads import parse_json
-from funnelworks.operators.sequences import previous_values
+from funnelworks.operators.sequences import SLICE, Slicing
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER
 
 # The add-on features that billing sells, in the order in which reports list them.
@@ -163,13 +163,14 @@ def changed_features(
     ``changed`` lists the tracked features whose flag differs and is not now free. The ``carry`` columns of
     the earlier row are kept in ``previous``. Rows without an organization have no earlier row.
     """
-    states = with_feature_sets(history, catalog, match)
-    steps = previous_values(states, ["org_id"], HISTORY_ORDER, ["held", "free", "featurecount", *carry])
+    slicing = Slicing(history, "org_id", HISTORY_ORDER)
+    # Slices lend each other raw text, so that every row is parsed once, just before the shuffle.
+    lent = slicing.lend_ends(slicing.cut(history), ["features", "featurecount", *carry])
+    steps = slicing.with_previous(with_feature_sets(lent, catalog, match), ["held", "free", "featurecount", *carry])
     differing = "(held ^ previous.held) | (free ^ previous.free)"
     changed_bits = F.expr(f"coalesce(({differing}) & ~free & ~{catalog.bits(catalog.untracked)}L, 0)")
     return (
-        steps.withColumn("previous", F.when(F.isnotnull("org_id"), F.col("previous")))
-        .withColumn("changed_bits", changed_bits)
+        steps.withColumn("changed_bits", changed_bits)
         .withColumns({"changed": catalog.names_in("changed_bits"), **count_deltas(F.bit_count("changed_bits"))})
-        .drop("changed_bits")
+        .drop("changed_bits", SLICE)
     )

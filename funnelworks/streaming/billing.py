@@ -9,7 +9,7 @@ from funnelworks.operators.filters import having
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
-from funnelworks.operators.sequences import previous_values
+from funnelworks.operators.sequences import Slicing, previous_values
 from funnelworks.plans.payments.volume import method_payments
 from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, HISTORY_ORDER
 from funnelworks.sources.files import child
@@ -46,7 +46,8 @@ def _restated_deltas(log: DataFrame, batch: DataFrame, batch_id: int) -> DataFra
     # Of all that came before an organization's earliest new row, only the last row needs to be shuffled.
     affected = enrich(log, earliest, ["org_id"], "inner").withColumn("own", F.expr("if(ts < since, NULL, history_id)"))
     recent = latest_per_key(affected, ["org_id", "own"], HISTORY_ORDER)
-    steps = previous_values(recent, ["org_id"], HISTORY_ORDER, ["featurecount", "featuresum", "arrived_in"])
+    slicing = Slicing(having(affected, "own"), "org_id", HISTORY_ORDER)
+    steps = previous_values(recent, slicing, ["featurecount", "featuresum", "arrived_in"])
     count_delta = F.col("featurecount") - F.zeroifnull("previous.featurecount")
     fee_delta = money(F.zeroifnull("featuresum") - F.zeroifnull("previous.featuresum"))
     deltas = steps.withColumns({"count_delta": count_delta, "fee_delta": fee_delta, WITHDRAWN: count_delta == 0})

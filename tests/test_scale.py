@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelworks import CALENDAR, Tables
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.operators.sequences import neighbour_counts, previous_values, quantile_slices, running_count
+from funnelworks.operators.sequences import Slicing, neighbour_counts, previous_values, running_count
 from funnelworks.plans.attribution.report import funnel_of, marketing_performance
 from funnelworks.plans.kpi.report import kpi_report
 from funnelworks.plans.todos.tasks import replay
@@ -74,24 +75,23 @@ def test_top_lists_are_trimmed_before_their_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of("sample_terms")
 
 
-@pytest.fixture
-def one_busy_key(spark):
-    """Two and a half years of rows that all belong to one key."""
-    clock = "TIMESTAMP_NTZ '2023-01-01 00:00:00' + id * INTERVAL 4 MINUTES AS ts"
-    return spark.range(330_000).selectExpr("id", "id div 1000000 AS key", clock)
-
-
 SLICED_OPERATORS = {
-    "previous_values": lambda rows: previous_values(rows, ["key"], ("ts", "id"), ["id"]),
+    "previous_values": lambda rows: previous_values(rows, Slicing(rows, "key", ["ts", "id"]), ["id"]),
+    "running_count": lambda rows: running_count(rows, Slicing(rows, "key", ["ts", "id"]), F.lit(True), "n"),
     "neighbour_counts": lambda rows: neighbour_counts(rows, "key", "ts", 30),
-    "running_count": lambda rows: running_count(rows, ["key"], ["id"], quantile_slices(rows, "id"), F.lit(True), "n"),
 }
+MINUTES_APART = {"spread out": "4 * id", "all at once": "id div 1000000", "undated": "if(id < 0, id, NULL)"}
 
 
-@pytest.mark.parametrize("name", SLICED_OPERATORS)
-def test_one_key_is_spread_over_many_tasks_even_if_it_arrives_in_one(one_busy_key, configure, name):
+@pytest.mark.parametrize(
+    ("name", "times"),
+    [*product(["previous_values", "running_count"], MINUTES_APART), ("neighbour_counts", "spread out")],
+)
+def test_one_key_is_spread_over_many_tasks_even_if_it_arrives_in_one(spark, configure, name, times):
     configure({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    result = SLICED_OPERATORS[name](one_busy_key.repartition("key"))
+    clock = f"TIMESTAMP_NTZ '2023-01-01 00:00:00.000001' + ({MINUTES_APART[times]}) * INTERVAL 1 MINUTE AS ts"
+    one_key = spark.range(330_000).selectExpr("id", "id div 1000000 AS key", clock)
+    result = SLICED_OPERATORS[name](one_key.repartition("key"))
     tasks = result.select(F.hash("*"), F.spark_partition_id().alias("task")).toArrow()["task"].to_pandas()
     assert len(tasks) == 330_000
     assert tasks.value_counts(normalize=True).max() < 0.3

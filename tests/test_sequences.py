@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from funnelworks.operators import sequences
+from funnelworks.operators.sequences import Slicing
 from tests.inputs import at, values
 
 ORDER = ("ts", "id")
 
-# Times sit on and right beside the edges of slices and of 30-day ranges.
+# Times sit on and right beside each other and the edges of 30-day ranges.
 times = st.builds(
     lambda days, hours, micros: at("2024-01-01") + timedelta(days=days, hours=hours, microseconds=micros),
     st.sampled_from([0, 1, 30, 60, 90, 120, 150]),
@@ -28,7 +29,7 @@ def events(keys, clock):
     return entries.map(lambda rows: [(key, ts, 300_000 * (n - 9), value) for n, (key, ts, value) in enumerate(rows)])
 
 
-dated_events = events(st.sampled_from("aab"), times)
+dated_events = events(st.sampled_from("aaaaaaaabbbcdef"), times)
 
 
 def frame(spark, rows):
@@ -44,20 +45,20 @@ def timelines(rows):
 @given(events(st.sampled_from(["a", "a", None]), st.none() | times))
 def test_previous_values_cross_slices_and_put_undated_rows_last(spark, rows):
     expected = [
-        (row[2], before and (before[2], before[3]))
+        (row[2], row[0] and before and (before[2], before[3]))
         for timeline in timelines(rows)
         for before, row in zip([None, *timeline], timeline)
     ]
-    result = sequences.previous_values(frame(spark, rows), ["key"], ORDER, ["id", "value"])
+    data = frame(spark, rows)
+    result = sequences.previous_values(data, Slicing(data, "key", ORDER), ["id", "value"])
     assert values(result, "id", "previous") == sorted(expected)
 
 
 @given(dated_events)
-def test_running_count_over_quantile_slices(spark, rows):
+def test_running_counts_carry_on_across_slices(spark, rows):
     expected = [(n, sum(k == key and m <= n and v == "x" for k, _, m, v in rows)) for key, _, n, _ in rows]
     data = frame(spark, rows)
-    slices = sequences.quantile_slices(data, "id")
-    result = sequences.running_count(data, ["key"], ["id"], slices, F.col("value") == "x", "seen")
+    result = sequences.running_count(data, Slicing(data, "key", ["id"]), F.col("value") == "x", "seen")
     assert values(result, "id", "seen") == expected
 
 
@@ -69,7 +70,8 @@ def test_value_runs_tile_each_timeline(spark, rows):
         for number, (run, following) in enumerate(zip(runs, [*runs[1:], None]), start=1):
             key, began, _, value = run[0]
             expected.append((key, number, value, began, following and following[0][1], len(run)))
-    assert values(sequences.value_runs(frame(spark, rows), "key", ORDER, "value")) == expected
+    data = frame(spark, rows)
+    assert values(sequences.value_runs(data, Slicing(data, "key", ORDER), "value")) == expected
 
 
 @given(dated_events)
@@ -94,8 +96,15 @@ def test_ordered_path_joins_months_in_order(spark, rows):
     assert values(result) == expected
 
 
-def test_quantile_slices_stay_even_despite_outliers(spark):
-    rows = spark.range(20_000).selectExpr("if(id < 5, id * 1000000000000000, id) AS id")
-    sizes = values(rows.groupBy(sequences.quantile_slices(rows, "id")).count(), "count")
-    assert len(sizes) >= 30
-    assert max(sizes) < 2 * 20_000 / len(sizes)
+def test_only_a_busy_key_is_cut_and_its_slices_are_small(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 5, id * 100000000000000, id) AS id", "if(id % 3 = 0, -1, id) AS key")
+    sliced = Slicing(rows, "key", ["id"]).cut(rows)
+    assert values(sliced.where("key != -1").select("_slice").distinct()) == [0]
+    assert max(values(sliced.groupBy("key", "_slice").count(), "count")) < 30_000 / 16
+
+
+def test_cuts_from_other_rows_give_the_same_result(spark):
+    rows = spark.range(500).selectExpr("id", "id % 2 AS key")
+    other = spark.range(200, 9000, 7).selectExpr("id", "id % 3 AS key")
+    numbered = sequences.running_count(rows, Slicing(other, "key", ["id"]), F.lit(True), "number")
+    assert values(numbered, "id", "number") == [(number, number // 2 + 1) for number in range(500)]
