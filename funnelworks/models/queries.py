@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.models import forecasts, media_mix, recommendations, scores, segments
 from funnelworks.plans.payments.volume import method_payments
-from funnelworks.plans.subscriptions.events import clean_enrollments, customer_history
+from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.sources.tables import Tables
 
@@ -51,6 +51,6 @@ def gmv_forecast(spark: SparkSession, data_dir: str, first_date: date = forecast
 def media_mix_budget(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each channel's response to spend, and the split of next quarter's budget that it suggests."""
     tables = Tables(spark, data_dir)
-    enrollments = clean_enrollments(customer_history(tables.plan_history, tables.orgs), calendar.report_date)
+    enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
     panel = media_mix.weekly_panel(tables.ad_spend, enrollments, tables.orgs, calendar)
     return media_mix.propose_budget(media_mix.response_curves(panel), tables.channels, calendar)

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
+from funnelworks.functions.columns import flag
 from funnelworks.functions.dates import clock_micros, month_of
 from funnelworks.operators.joins import forget_partitioning
 from funnelworks.operators.reshape import union_all
@@ -43,15 +44,12 @@ class Slicing:
 
         owner = F.col(key) if key else F.lit(0)
         sample = self._sample(rows).select(owner.alias("owner"), self._position.alias("position"))
-        drawn = sample.select("owner", F.to_json("position", _EXACT_TIMES)).collect()
-        draws = Counter(value for value, _ in drawn)
+        drawn = sample.withColumn("json", F.to_json("position", _EXACT_TIMES)).collect()
+        draws = Counter(row.owner for row in drawn)
         busy = {value for value, count in draws.items() if count >= SAMPLES_PER_PARTITION / 2}
-        self._is_busy, self._slice = F.lit(False), F.lit(0)
-        if busy:
-            cuts = [position for value, position in drawn if value in busy]
-            self._is_busy = owner.isin(sorted(busy - {None})) | (owner.isNull() & F.lit(None in busy))
-            passed = self._cuts_passed(cuts, sample.schema["position"].dataType)
-            self._slice = F.zeroifnull(F.when(self._is_busy, passed))
+        self._cuts = [row.json for row in sorted(drawn, key=lambda row: row.position) if row.owner in busy]
+        self._cuts_type = ArrayType(sample.schema["position"].dataType)
+        self._is_busy = owner.isin(sorted(busy - {None})) | (owner.isNull() & F.lit(None in busy))
 
     def _sample(self, rows: DataFrame) -> DataFrame:
         """One pseudo-random row from each of a fixed number of lots, which needs no count of the rows."""
@@ -60,20 +58,15 @@ class Slicing:
         lots = rows.groupBy(F.pmod(draw, min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)))
         return lots.agg(*[F.min_by(name, draw).alias(name) for name in (*self.keys, *self.order)])
 
-    def _cuts_passed(self, cuts: list[str], position_type: DataType) -> Column:
-        """A binary search. The cuts are constants of the plan, so a retried task slices as the lost one did."""
-        ladder = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type), _EXACT_TIMES))
-        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-        def climb(passed: Column, stride: Column) -> Column:
-            higher = passed + stride
-            return F.when(F.try_element_at(ladder, higher) <= self._position, higher).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), climb)
-
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice."""
-        return forget_partitioning(rows.withColumn(SLICE, self._slice), self.keys)
+        """Add each row's slice. The cuts are constants of the plan, so a retried task cuts as the lost one did."""
+        rows = rows.withColumns({"_position": F.when(self._is_busy, self._position), SLICE: F.lit(0)})
+        # A binary search, one projection per step: each appends a bit to the number of cuts passed.
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = ",".join(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), self._cuts_type, _EXACT_TIMES), SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + flag(midpoint <= F.col("_position")))
+        return forget_partitioning(rows.drop("_position"), self.keys)
 
     def lend_ends(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Lend each slice the ``columns`` of the last row before it, as an extra row for ``with_previous``."""

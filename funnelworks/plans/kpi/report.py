@@ -18,7 +18,7 @@ from funnelworks.plans.leads.metrics import LEAD_MEASURES, category_spend, with_
 from funnelworks.plans.leads.touches import enrollment_last_touch, lead_changes
 from funnelworks.plans.payments import volume
 from funnelworks.plans.subscriptions import metrics as subscriptions
-from funnelworks.plans.subscriptions.events import clean_enrollments, customer_history, subscription_exits
+from funnelworks.plans.subscriptions.events import clean_enrollments, subscription_exits
 from funnelworks.reporting_calendar import Calendar
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import DatedTable
@@ -90,9 +90,8 @@ def kpi_report(tables: Tables, calendar: Calendar, first: date | None = None) ->
     first = first or last
     if not calendar.start <= first <= last:
         raise ValueError(f"the first report date must lie between {calendar.start} and {last}")
-    history = customer_history(tables.plan_history, tables.orgs)
-    enrollments = clean_enrollments(history, last)
-    facts = subscriptions.subscription_facts(enrollments, subscription_exits(history, last))
+    enrollments = clean_enrollments(tables.plan_history, tables.orgs, last)
+    facts = subscriptions.subscription_facts(enrollments, subscription_exits(tables.plan_history, tables.orgs, last))
     return union_all(
         _lead_rows(tables, enrollments, first, calendar),
         _tier_rows(facts, subscriptions.paying_tiers(tables.plan_history), first, calendar),

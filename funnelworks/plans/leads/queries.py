@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.plans.leads import metrics, touches
-from funnelworks.plans.subscriptions.events import clean_enrollments, customer_history
+from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.sources.tables import Tables
 
 
 def _credited_enrollments(tables: Tables, calendar: Calendar) -> DataFrame:
-    enrollments = clean_enrollments(customer_history(tables.plan_history, tables.orgs), calendar.report_date)
+    enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
     return touches.enrollment_last_touch(enrollments, tables.touches, tables.crm_parties, tables.channels)
 
 

@@ -63,9 +63,10 @@ def customer_history(history: DataFrame, orgs: DataFrame, rules: Exclusions = EX
     return exclude_accounts(history, orgs, rules).where("kept").drop("kept", "reason")
 
 
-def clean_enrollments(history: DataFrame, as_of: date) -> DataFrame:
-    """Subscription starts up to ``as_of``, the last per organization and day, with tier and price ``asp``."""
-    starts = filter_as_of(having(history, "org_id").where("enrollment = 1"), "enrollment_ts", as_of).select(
+def clean_enrollments(history: DataFrame, orgs: DataFrame, as_of: date, rules: Exclusions = EXCLUSIONS) -> DataFrame:
+    """Customers' starts up to ``as_of``, the last per organization and day, with tier and price ``asp``."""
+    dated = filter_as_of(having(history, "org_id").where("enrollment = 1"), "enrollment_ts", as_of)
+    starts = customer_history(dated, orgs, rules).select(
         "history_id",
         *ENROLLMENT_KEY,
         tier_label(),
@@ -76,11 +77,16 @@ def clean_enrollments(history: DataFrame, as_of: date) -> DataFrame:
 
 
 def subscription_exits(
-    history: DataFrame, as_of: date, entry_points: tuple[str, ...] = CANCELLATION_ENTRY_POINTS
+    history: DataFrame,
+    orgs: DataFrame,
+    as_of: date,
+    rules: Exclusions = EXCLUSIONS,
+    entry_points: tuple[str, ...] = CANCELLATION_ENTRY_POINTS,
 ) -> DataFrame:
-    """Cancellations up to ``as_of``, with the tier and rounded fees of the row just before each."""
+    """Customers' cancellations up to ``as_of``, with the tier and rounded fees of the kept row before each."""
     dated = filter_as_of(having(history, "org_id"), "ts", as_of)
-    steps = previous_values(dated, Slicing(dated, "org_id", HISTORY_ORDER), ["tier", "saas", "featuresum"])
+    slicing = Slicing(dated, "org_id", HISTORY_ORDER)
+    steps = previous_values(customer_history(dated, orgs, rules), slicing, ["tier", "saas", "featuresum"])
     plan_fee = round_metric(F.zeroifnull("previous.saas"))
     feature_fees = round_metric(F.zeroifnull("previous.featuresum"))
     return filter_patterns(steps.where("movetofree = 1"), "entry_point", entry_points).select(

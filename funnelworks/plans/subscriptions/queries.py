@@ -14,14 +14,15 @@ from funnelworks.sources.workspace import work_folder
 
 
 def _enrollments(tables: Tables, calendar: Calendar) -> DataFrame:
-    history = events.customer_history(tables.plan_history, tables.orgs)
-    return events.clean_enrollments(history, calendar.report_date)
+    return events.clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
+
+
+def _exits(tables: Tables, calendar: Calendar) -> DataFrame:
+    return events.subscription_exits(tables.plan_history, tables.orgs, calendar.report_date)
 
 
 def _enrollments_and_exits(tables: Tables, calendar: Calendar) -> tuple[DataFrame, DataFrame]:
-    history = events.customer_history(tables.plan_history, tables.orgs)
-    as_of = calendar.report_date
-    return events.clean_enrollments(history, as_of), events.subscription_exits(history, as_of)
+    return _enrollments(tables, calendar), _exits(tables, calendar)
 
 
 def _tier_report(
@@ -50,9 +51,7 @@ def clean_enrollments(spark: SparkSession, data_dir: str, calendar: Calendar = C
 
 def subscription_exits(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Real customers' cancellations, with the tier and price they gave up."""
-    tables = Tables(spark, data_dir)
-    history = events.customer_history(tables.plan_history, tables.orgs)
-    return events.subscription_exits(history, calendar.report_date)
+    return _exits(Tables(spark, data_dir), calendar)
 
 
 def match_exits(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:

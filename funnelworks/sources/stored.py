@@ -207,7 +207,7 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of a table that a batch job stored, however it is laid out."""
     path = child(output_dir, name)
-    for kind in (SnapshotTable, DatedTable, BatchLog):
-        if matching_paths(spark, path, f"{kind.prefix}*"):
-            return kind(spark, path).read()
+    for table in (SnapshotTable(spark, path), DatedTable(spark, path), BatchLog(spark, path)):
+        if table.versions():
+            return table.read()
     return spark.read.parquet(path)

@@ -57,7 +57,7 @@ def test_a_result_is_printed_or_stored(run, stored, messy_dir, capsys):
 
 def test_a_stopped_backfill_and_a_rerun_leave_each_date_once(spark, run, stored, tmp_path, messy_dir):
     # What a run leaves behind when it stops before its success marker.
-    leftover = tmp_path / "kpi_report" / "version-0000000000-stopped" / "date=2025-05-12"
+    leftover = tmp_path / "kpi_report" / "run=0000000000-0badf00d" / "date=2025-05-12"
     spark.sql("SELECT 'partial' AS type").write.parquet(str(leftover))
     run("kpi_backfill", "--first-date", "2025-05-13", "--report-date", "2025-05-15")
     table = DatedTable(spark, str(tmp_path / "kpi_report"))
