@@ -77,8 +77,11 @@ def enrollment_last_touch(
 ) -> DataFrame:
     """Credit each enrollment to the last touch of its organization's live accounts up to that day."""
     accounts = having(parties, "org_id").selectExpr("party_id AS account_id", "org_id", "is_deleted")
-    account_touches = live_rows(touches, "account_id", "ts").select("account_id", *TOUCH_ORDER, "channel")
-    org_touches = enrich_live(account_touches, accounts, ["account_id"], "inner").drop("account_id")
+    account_touches = live_rows(touches, "account_id", "ts").selectExpr(
+        "account_id", "to_date(ts) AS day", *TOUCH_ORDER, "channel"
+    )
+    closing = latest_per_key(account_touches, ["account_id", "day"], TOUCH_ORDER)
+    org_touches = enrich_live(closing, accounts, ["account_id"], "inner").drop("account_id", "day")
     days = enrollments.select("history_id", "org_id", F.to_date("enrollment_ts").alias("date"))
     credited = asof_join_daily(days, with_channel_label(org_touches), "org_id", TOUCH_ORDER)
     return categorize(credited.drop("ts"), channels)

@@ -33,6 +33,12 @@ class Exclusions:
     def is_internal(self) -> Column:
         return F.array_contains("tags", self.internal_tag)
 
+    def has_test_email(self) -> Column:
+        return matches_any("email", self.emails) | matches_any("contact_email", self.emails)
+
+    def is_test_change(self) -> Column:
+        return F.isnull("entry_point") | matches_any("entry_point", self.entry_points)
+
 
 EXCLUSIONS = Exclusions()
 
@@ -42,38 +48,46 @@ def tier_label() -> Column:
     return F.coalesce("tier", F.lit(LEGACY_TIER)).alias("tier")
 
 
+def _with_org_verdicts(rows: DataFrame, orgs: DataFrame, rules: Exclusions) -> DataFrame:
+    """Add ``org_verdict``: 'internal' or 'email' for the few organizations that are no customers, else null."""
+    verdict = case_when([(rules.is_internal(), "internal"), (rules.has_test_email(), "email")])
+    return enrich(rows, having(orgs.select("org_id", verdict.alias("org_verdict")), "org_verdict"), ["org_id"])
+
+
+def _of_customers(rows: DataFrame, orgs: DataFrame, rules: Exclusions) -> DataFrame:
+    """Drop excluded organizations. They go whole, so this can wait until few rows are left to join."""
+    return _with_org_verdicts(rows, orgs, rules).where("org_verdict IS NULL").select(*rows.columns)
+
+
+def _real_changes(history: DataFrame, rules: Exclusions) -> DataFrame:
+    return having(history, "org_id").where(~rules.is_test_change()).where("billing_suspended IS NOT TRUE")
+
+
 def exclude_accounts(history: DataFrame, orgs: DataFrame, rules: Exclusions = EXCLUSIONS) -> DataFrame:
     """Add to each history row whether it is ``kept`` and, if not, the first ``reason`` against it."""
-    test_email = matches_any("email", rules.emails) | matches_any("contact_email", rules.emails)
-    verdicts = orgs.select("org_id", rules.is_internal().alias("internal"), test_email.alias("test_email"))
     reason = case_when(
         [
-            (F.isnull("entry_point") | matches_any("entry_point", rules.entry_points), "entry_point"),
-            (F.col("internal"), "internal"),
+            (rules.is_test_change(), "entry_point"),
+            (F.col("org_verdict") == "internal", "internal"),
             (F.col("billing_suspended"), "suspended"),
-            (F.col("test_email"), "email"),
-        ]
+        ],
+        F.col("org_verdict"),
     )
-    marked = enrich(history, verdicts.where("internal OR test_email"), ["org_id"]).withColumn("reason", reason)
-    return marked.withColumn("kept", F.isnull("reason")).drop("internal", "test_email")
-
-
-def customer_history(history: DataFrame, orgs: DataFrame, rules: Exclusions = EXCLUSIONS) -> DataFrame:
-    """The history rows that subscription metrics count."""
-    return exclude_accounts(history, orgs, rules).where("kept").drop("kept", "reason")
+    marked = _with_org_verdicts(history, orgs, rules).withColumn("reason", reason)
+    return marked.withColumn("kept", F.isnull("reason")).drop("org_verdict")
 
 
 def clean_enrollments(history: DataFrame, orgs: DataFrame, as_of: date, rules: Exclusions = EXCLUSIONS) -> DataFrame:
     """Customers' starts up to ``as_of``, the last per organization and day, with tier and price ``asp``."""
-    dated = filter_as_of(having(history, "org_id").where("enrollment = 1"), "enrollment_ts", as_of)
-    starts = customer_history(dated, orgs, rules).select(
+    starts = filter_as_of(_real_changes(history, rules).where("enrollment = 1"), "enrollment_ts", as_of).select(
         "history_id",
         *ENROLLMENT_KEY,
         tier_label(),
         round_metric(F.col("saas") + F.col("featuresum")).alias("asp"),
         F.to_date("enrollment_ts").alias("day"),
     )
-    return latest_per_key(starts, ["org_id", "day"], ["enrollment_ts", "history_id"]).drop("day")
+    daily = latest_per_key(starts, ["org_id", "day"], ["enrollment_ts", "history_id"])
+    return _of_customers(daily.drop("day"), orgs, rules)
 
 
 def subscription_exits(
@@ -84,12 +98,11 @@ def subscription_exits(
     entry_points: tuple[str, ...] = CANCELLATION_ENTRY_POINTS,
 ) -> DataFrame:
     """Customers' cancellations up to ``as_of``, with the tier and rounded fees of the kept row before each."""
-    dated = filter_as_of(having(history, "org_id"), "ts", as_of)
-    slicing = Slicing(dated, "org_id", HISTORY_ORDER)
-    steps = previous_values(customer_history(dated, orgs, rules), slicing, ["tier", "saas", "featuresum"])
+    dated = filter_as_of(_real_changes(history, rules), "ts", as_of)
+    steps = previous_values(dated, Slicing(dated, "org_id", HISTORY_ORDER), ["tier", "saas", "featuresum"])
     plan_fee = round_metric(F.zeroifnull("previous.saas"))
     feature_fees = round_metric(F.zeroifnull("previous.featuresum"))
-    return filter_patterns(steps.where("movetofree = 1"), "entry_point", entry_points).select(
+    exits = filter_patterns(steps.where("movetofree = 1"), "entry_point", entry_points).select(
         "history_id",
         "org_id",
         "ts",
@@ -103,6 +116,7 @@ def subscription_exits(
         "lit",
         "churn",
     )
+    return _of_customers(exits, orgs, rules)
 
 
 def exits_by_enrollment(exits: DataFrame) -> DataFrame:

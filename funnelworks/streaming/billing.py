@@ -15,6 +15,7 @@ from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, HISTORY_ORDER
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import WITHDRAWN, BatchLog
 from funnelworks.sources.workspace import cached
+from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable, LiveTable
 
 
@@ -28,7 +29,8 @@ class PaymentTotals(KeyedLiveTable):
     def _updates(self, rows: DataFrame) -> DataFrame:
         payments = method_payments(rows)
         # An organization passes once per day and method, which makes the distinct count a plain one.
-        new_payers = having(payments, "org_id").select(*self.keys, "org_id").dropDuplicates()
+        payer_days = having(payments, "org_id").drop("amount")
+        new_payers = first_arrivals(payer_days, *payer_days.columns)
         return (
             union_all(payments.drop("org_id"), new_payers)
             .groupBy(*self.keys)

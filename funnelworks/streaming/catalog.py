@@ -7,6 +7,7 @@ from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, REJECT_SCHEMA, d
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import BatchLog
 from funnelworks.sources.workspace import cached
+from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable
 
 
@@ -23,7 +24,7 @@ class LiveCatalog(KeyedLiveTable):
         self.rejects = BatchLog(spark, child(output_dir, "rejects"), REJECT_SCHEMA)
 
     def _updates(self, rows: DataFrame) -> DataFrame:
-        return decode_responses(rows).dropDuplicates(["seq"])
+        return first_arrivals(decode_responses(rows), "seq")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

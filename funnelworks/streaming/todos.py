@@ -7,6 +7,7 @@ from funnelworks.sources.files import child
 from funnelworks.sources.schemas import SCHEMAS
 from funnelworks.sources.stored import BatchLog
 from funnelworks.sources.workspace import cached
+from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable
 
 
@@ -29,7 +30,7 @@ class TodoLists(KeyedLiveTable):
         self.log = BatchLog(spark, child(output_dir, "log"), SCHEMAS[self.source])
 
     def _updates(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["request_id"])
+        return first_arrivals(rows, "request_id")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -10,14 +10,14 @@ from funnelworks.plans.leads.categories import categorize
 from funnelworks.plans.leads.touches import TOUCH_ORDER, with_channel_label, with_entity
 from funnelworks.sources.stored import WITHDRAWN
 from funnelworks.sources.workspace import cached
+from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable
 
 SESSION_GAP_MINUTES = 30
 
 
 def _first_deliveries(touches: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` of each touch the first time it arrives. The state remembers only ids."""
-    return touches.select("touch_id", *columns).dropDuplicates(["touch_id"])
+    return first_arrivals(touches.select("touch_id", *columns), "touch_id")
 
 
 class TouchBursts(KeyedLiveTable):
