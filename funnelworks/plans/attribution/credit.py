@@ -24,6 +24,7 @@ def channel_attribution(steps: DataFrame) -> DataFrame:
         .groupBy("entity_id", "amount", "channel")
         .agg(F.count("*").alias("steps"), F.min(position).alias("earliest"), F.max(position).alias("latest"))
     )
+    # By now even the busiest account has only one row per channel.
     journey = Window.partitionBy("entity_id")
     shares = per_channel.select(
         "channel",

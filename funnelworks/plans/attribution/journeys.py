@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import case_when, flag
 from funnelworks.functions.labels import join_labels, normalize_label
 from funnelworks.operators.filters import having, live_rows
-from funnelworks.operators.joins import before_cutoff
+from funnelworks.operators.joins import before_cutoff, enrich
 from funnelworks.operators.ranking import BURST_MINUTES, dedup_bursts, latest_per_key, per_party
 from funnelworks.operators.sequences import ordered_path
 from funnelworks.plans.leads.touches import TOUCH_ORDER
+from funnelworks.sources.workspace import materialize
 
 PATH_SEPARATOR = " > "
+TOUCHES_PER_PATH_ROW = 1_000_000
 LOSS_TYPES = ("loss_1", "loss_2")
 # The longest journey that each band holds; anything longer is '8+'.
 LENGTH_BANDS = {"1": 1, "2-3": 3, "4-7": 7}
@@ -53,23 +55,44 @@ def account_steps(
     return before_cutoff(steps.drop("kind"), accounts, ["entity_id"], "inner")
 
 
-def _weighted(journeys: DataFrame, parties: DataFrame, *texts: str) -> DataFrame:
-    known = parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical")
-    return known.join(journeys, list(_JOURNEY)).selectExpr(
-        *known.columns, *texts, "steps AS touch_count", "1 / steps AS path_weight"
-    )
+def _of_known_parties(journeys: DataFrame, parties: DataFrame) -> DataFrame:
+    return parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical").join(journeys, list(_JOURNEY))
+
+
+def _weighted(journeys: DataFrame) -> DataFrame:
+    return journeys.withColumnRenamed("steps", "touch_count").withColumn("path_weight", 1 / F.col("touch_count"))
+
+
+def _written_out(steps: DataFrame, *within: str) -> DataFrame:
+    texts = {"path": F.col("channel"), "dated_path": join_labels("channel", F.to_date("ts"))}
+    return ordered_path(steps.withColumns(texts), [*_JOURNEY, *within], TOUCH_ORDER, list(texts), PATH_SEPARATOR)
 
 
-def journey_lengths(steps: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each known party with the number of its steps and the equal weight of each."""
-    return _weighted(steps.groupBy(*_JOURNEY).agg(F.count("*").alias("steps")), parties)
+def journey_lengths(stretches: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each known party's number of steps and their equal weight, from rows that each cover some ``steps``."""
+    lengths = stretches.groupBy(*_JOURNEY).agg(F.sum("steps").alias("steps"))
+    return _weighted(_of_known_parties(lengths, parties))
 
 
 def touch_paths(steps: DataFrame, parties: DataFrame) -> DataFrame:
     """``journey_lengths`` with each journey written out whole, without and with dates."""
-    texts = {"path": F.col("channel"), "dated_path": join_labels("channel", F.to_date("ts"))}
-    paths = ordered_path(steps.withColumns(texts), _JOURNEY, TOUCH_ORDER, list(texts), PATH_SEPARATOR)
-    return _weighted(paths, parties, *texts)
+    return _weighted(_of_known_parties(_written_out(steps), parties))
+
+
+def storable_paths(
+    touches: DataFrame, parties: DataFrame, deals: DataFrame, touches_per_row: int = TOUCHES_PER_PATH_ROW
+) -> DataFrame:
+    """Each journey's ``path``, ``dated_path`` and ``steps``, in rows of bounded size.
+
+    A journey is one row with a null ``day``. Only a party with more than ``touches_per_row`` touches has a
+    row for each of its days instead; joined in order, those give its whole path.
+    """
+    volumes = per_party(touches).groupBy(*_JOURNEY).count()
+    flooded = materialize(volumes.where(F.col("count") > touches_per_row), "flooded-parties")
+    steps = enrich(journey_steps(touches, deals), flooded, _JOURNEY)
+    by_day = steps.withColumn("day", F.when(F.isnotnull("count"), F.to_date("ts")))
+    known = parties.selectExpr("party_id AS entity_id", "kind")
+    return enrich(_written_out(by_day, "day"), known, _JOURNEY, "inner")
 
 
 def entity_funnel(journeys: DataFrame, deals: DataFrame, demos: DataFrame) -> DataFrame:

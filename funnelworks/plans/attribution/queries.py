@@ -47,7 +47,9 @@ def latest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole channel journey of every lead and account."""
-    return report.paths_of(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    steps = journeys.journey_steps(tables.touches, milestones.latest_enrollment(tables.opportunities))
+    return journeys.touch_paths(steps, tables.crm_parties)
 
 
 def entity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from funnelworks.plans.attribution.journeys import (
     entity_funnel,
     journey_lengths,
     journey_steps,
-    touch_paths,
+    storable_paths,
 )
 from funnelworks.plans.attribution.milestones import latest_demo, latest_enrollment
 from funnelworks.plans.attribution.spend import average_eltv, channel_days
@@ -32,17 +32,11 @@ def funnel_flags(touches: DataFrame) -> DataFrame:
     return touches.withColumns({name: flag(F.col("date") <= F.col(day)) for name, day in MILESTONES.items()})
 
 
-def funnel_of(tables: Tables, journeys: DataFrame | None = None) -> DataFrame:
-    """Every entity's journey length and milestones, from ``journeys`` if those are already at hand."""
+def funnel_of(tables: Tables, stored_paths: DataFrame | None = None) -> DataFrame:
+    """Every entity's journey length and milestones. Paths that are already stored save reading the touches."""
     deals = latest_enrollment(tables.opportunities)
-    if journeys is None:
-        journeys = journey_lengths(journey_steps(tables.touches, deals), tables.crm_parties)
-    return entity_funnel(journeys, deals, latest_demo(tables.crm_activities))
-
-
-def paths_of(tables: Tables) -> DataFrame:
-    steps = journey_steps(tables.touches, latest_enrollment(tables.opportunities))
-    return touch_paths(steps, tables.crm_parties)
+    stretches = stored_paths or journey_steps(tables.touches, deals).withColumn("steps", F.lit(1))
+    return entity_funnel(journey_lengths(stretches, tables.crm_parties), deals, latest_demo(tables.crm_activities))
 
 
 def marketing_performance(tables: Tables, funnel: DataFrame) -> DataFrame:
@@ -82,7 +76,8 @@ def write_marketing_performance(tables: Tables, output_dir: str) -> DataFrame:
     Paths have a table of their own, keyed by ``entity_id``: repeating one on each of its touches would
     grow with the square of its length.
     """
-    paths = publish(paths_of(tables), output_dir, "entity_paths")
+    deals = latest_enrollment(tables.opportunities)
+    paths = publish(storable_paths(tables.touches, tables.crm_parties, deals), output_dir, "entity_paths")
     return publish(marketing_performance(tables, funnel_of(tables, paths)), output_dir, "marketing_performance")
 
 

@@ -5,6 +5,7 @@ changes, so a range of reports reads the inputs as often as a single one does.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from funnelworks.reporting_calendar import Calendar
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import DatedTable
 from funnelworks.sources.tables import Tables
+from funnelworks.sources.workspace import materialize_together
 
 REPORT_NAME = "kpi_report"
 REPORT_SCHEMA = "date date, type string, category string, " + ", ".join(f"{grain} double" for grain in GRAINS)
@@ -47,10 +49,11 @@ def _at_grain(metric: str, grain: str, key: str) -> Column:
     return F.expr(f"max(if(grain = '{grain}', {metric}, NULL))").over(Window.partitionBy(key, "date"))
 
 
-def _lead_rows(tables: Tables, enrollments: DataFrame, first: date, calendar: Calendar) -> DataFrame:
+def lead_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+    """Leads, spend, cost per lead and conversion, per category."""
     touches, channels, last = tables.touches, tables.channels, calendar.report_date
     since = max(calendar.start, _earliest_period_start(first))
-    recent = filter_as_of(enrollments, "enrollment_ts", last, since)
+    recent = clean_enrollments(filter_as_of(tables.plan_history, "enrollment_ts", last, since), tables.orgs, last)
     credited = enrollment_last_touch(recent, touches, tables.crm_parties, channels)
     settled = union_all(
         category_spend(tables.ad_spend, touches, channels, since, last),
@@ -63,9 +66,12 @@ def _lead_rows(tables: Tables, enrollments: DataFrame, first: date, calendar: Ca
     return stack_metrics(with_efficiency(totals), "category", LEAD_METRICS)
 
 
-def _tier_rows(facts: DataFrame, tiers: DataFrame, first: date, calendar: Calendar) -> DataFrame:
-    last = calendar.report_date
-    in_calendar = filter_as_of(facts, "date", last, calendar.start)
+def tier_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+    """Gross, lost and net subscriptions, balances and loss rates, per tier."""
+    history, orgs, last = tables.plan_history, tables.orgs, calendar.report_date
+    enrollments, exits = clean_enrollments(history, orgs, last), subscription_exits(history, orgs, last)
+    in_calendar = filter_as_of(subscriptions.subscription_facts(enrollments, exits), "date", last, calendar.start)
+    tiers = subscriptions.paying_tiers(history)
     totals = totals_as_known(in_calendar, tiers, subscriptions.MEASURES, first, last, GRAINS_AND_TOTAL)
     # Balances and loss rates have one value per date, which the report shows under every grain.
     balances = {name: _at_grain(name, TOTAL, "tier") for name in subscriptions.ENDING_METRICS}
@@ -76,27 +82,27 @@ def _tier_rows(facts: DataFrame, tiers: DataFrame, first: date, calendar: Calend
     return stack_metrics(rated, "tier", TIER_METRICS)
 
 
-def _payment_rows(settlements: DataFrame, first: date, last: date) -> DataFrame:
-    payments = filter_as_of(volume.method_payments(settlements), "date", last, _earliest_period_start(first))
+def payment_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+    """Payers and volume, per method that was used on the report's date."""
+    last = calendar.report_date
+    payments = filter_as_of(volume.method_payments(tables.payments), "date", last, _earliest_period_start(first))
     changes = volume.payment_changes(payments)
     totals = totals_as_known(changes, volume.methods(payments), ["members", "amount"], first, last)
     used_that_day = totals.withColumn("today", _at_grain("amount", "daily", "method")).where("today > 0")
     return stack_metrics(volume.with_payment_metrics(used_that_day), "method", volume.PAYMENT_METRICS)
 
 
+SECTIONS = (lead_section, tier_section, payment_section)
+
+
 def kpi_report(tables: Tables, calendar: Calendar, first: date | None = None) -> DataFrame:
     """The report of the calendar's report date, or those of every date from ``first`` up to it."""
     last = calendar.report_date
     first = first or last
     if not calendar.start <= first <= last:
         raise ValueError(f"the first report date must lie between {calendar.start} and {last}")
-    enrollments = clean_enrollments(tables.plan_history, tables.orgs, last)
-    facts = subscriptions.subscription_facts(enrollments, subscription_exits(tables.plan_history, tables.orgs, last))
-    return union_all(
-        _lead_rows(tables, enrollments, first, calendar),
-        _tier_rows(facts, subscriptions.paying_tiers(tables.plan_history), first, calendar),
-        _payment_rows(tables.payments, first, last),
-    )
+    sections = [partial(section, tables, first, calendar) for section in SECTIONS]
+    return union_all(*materialize_together(tables.spark, sections, "kpi"))
 
 
 def write_kpi_report(tables: Tables, output_dir: str, calendar: Calendar, first: date | None = None) -> DataFrame:

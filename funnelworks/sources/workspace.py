@@ -2,10 +2,12 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.sources.files import child, make_temporary_folder
@@ -34,6 +36,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(
+    spark: SparkSession, builders: Sequence[Callable[[], DataFrame]], purpose: str
+) -> list[DataFrame]:
+    """Build and ``materialize`` independent small results side by side.
+
+    Spark plans a query on one thread and again after every stage, so a few plans beat one huge union.
+    """
+
+    def run(build: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(build(), purpose)
+
+    with ThreadPoolExecutor(len(builders)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(run), build) for build in builders]
+        return [future.result() for future in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are read several times. Their lineage stays, so lost blocks are recomputed."""

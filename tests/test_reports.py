@@ -8,6 +8,8 @@ import pytest
 
 from funnelworks import Calendar, Tables
 from funnelworks.plans.attribution import queries as attribution
+from funnelworks.plans.attribution.journeys import storable_paths
+from funnelworks.plans.attribution.milestones import latest_enrollment
 from funnelworks.plans.kpi.report import kpi_report
 from funnelworks.plans.todos.tasks import replay
 from funnelworks.plans.upsell import queries as upsell
@@ -104,6 +106,18 @@ def test_only_an_accounts_path_stops_at_its_enrollment(spark, make_tables):
     assert lead[:3] == ("L", "email > search > social", 1 / 3)
 
 
+def test_a_flooded_partys_path_is_stored_by_day_and_loses_nothing(spark, messy_dir):
+    tables = Tables(spark, messy_dir)
+    deals = latest_enrollment(tables.opportunities)
+    parts = defaultdict(list)
+    stored = storable_paths(tables.touches, tables.crm_parties, deals, touches_per_row=100)
+    for entity, _, text in values(stored, "entity_id", "day", "dated_path"):
+        parts[entity].append(text)
+    whole = {row["entity_id"]: row["dated_path"] for row in defined_rows(messy_dir, "touch_paths")}
+    assert {entity: " > ".join(texts) for entity, texts in parts.items()} == whole
+    assert {entity for entity, texts in parts.items() if len(texts) > 1} == {"A1", "L1"}
+
+
 def add_ons(**prices):
     return json.dumps([{"name": name, "price": price} for name, price in prices.items()], separators=(",", ":"))
 
