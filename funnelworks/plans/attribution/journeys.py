@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import case_when, flag
 from funnelworks.functions.labels import join_labels, normalize_label
 from funnelworks.operators.filters import having, live_rows
-from funnelworks.operators.joins import before_cutoff, enrich
+from funnelworks.operators.joins import before_cutoff
 from funnelworks.operators.ranking import BURST_MINUTES, dedup_bursts, latest_per_key, per_party
 from funnelworks.operators.sequences import ordered_path
 from funnelworks.plans.leads.touches import TOUCH_ORDER
-from funnelworks.sources.workspace import materialize
 
 PATH_SEPARATOR = " > "
 TOUCHES_PER_PATH_ROW = 1_000_000
@@ -32,14 +31,17 @@ def _first_of_each_burst(touches: DataFrame, minutes: int) -> DataFrame:
     return steps.drop("bucket", "subchannel")
 
 
+def _endings(deals: DataFrame) -> DataFrame:
+    return deals.selectExpr("account_id AS entity_id", "'account' AS kind", "enrollment_date AS cutoff")
+
+
 def journey_steps(touches: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
     """One row per step of each lead's and account's journey.
 
     A step is the first touch of a burst on one channel, and for accounts on one subchannel. A touch that
     names a lead and an account is a step of both. An account's journey ends on the day it enrolled.
     """
-    endings = deals.selectExpr("account_id AS entity_id", "'account' AS kind", "enrollment_date AS cutoff")
-    return before_cutoff(_first_of_each_burst(touches, minutes), endings, _JOURNEY)
+    return before_cutoff(_first_of_each_burst(touches, minutes), _endings(deals), _JOURNEY)
 
 
 def account_steps(
@@ -87,12 +89,10 @@ def storable_paths(
     A journey is one row with a null ``day``. Only a party with more than ``touches_per_row`` touches has a
     row for each of its days instead; joined in order, those give its whole path.
     """
-    volumes = per_party(touches).groupBy(*_JOURNEY).count()
-    flooded = materialize(volumes.where(F.col("count") > touches_per_row), "flooded-parties")
-    steps = enrich(journey_steps(touches, deals), flooded, _JOURNEY)
-    by_day = steps.withColumn("day", F.when(F.isnotnull("count"), F.to_date("ts")))
-    known = parties.selectExpr("party_id AS entity_id", "kind")
-    return enrich(_written_out(by_day, "day"), known, _JOURNEY, "inner")
+    volumes = per_party(touches).groupBy(*_JOURNEY).agg((F.count("*") > touches_per_row).alias("is_flooded"))
+    known = _of_known_parties(volumes, parties).join(_endings(deals), list(_JOURNEY), "left")
+    steps = before_cutoff(_first_of_each_burst(touches, BURST_MINUTES), known, _JOURNEY, "inner")
+    return _written_out(steps.withColumn("day", F.when(F.col("is_flooded"), F.to_date("ts"))), "day")
 
 
 def entity_funnel(journeys: DataFrame, deals: DataFrame, demos: DataFrame) -> DataFrame:

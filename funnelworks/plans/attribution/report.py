@@ -35,7 +35,9 @@ def funnel_flags(touches: DataFrame) -> DataFrame:
 def funnel_of(tables: Tables, stored_paths: DataFrame | None = None) -> DataFrame:
     """Every entity's journey length and milestones. Paths that are already stored save reading the touches."""
     deals = latest_enrollment(tables.opportunities)
-    stretches = stored_paths or journey_steps(tables.touches, deals).withColumn("steps", F.lit(1))
+    stretches = stored_paths
+    if stretches is None:
+        stretches = journey_steps(tables.touches, deals).withColumn("steps", F.lit(1))
     return entity_funnel(journey_lengths(stretches, tables.crm_parties), deals, latest_demo(tables.crm_activities))
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.kpi.report import write_kpi_report
+from funnelworks.plans.kpi.report import kpi_report, store_kpi_report
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
@@ -14,7 +14,7 @@ def kpi_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Store the KPI report of one date: 24 metrics for the day, week, month, quarter and year so far."""
-    return write_kpi_report(Tables(spark, data_dir), output_dir or work_folder(spark, "kpi"), calendar)
+    return store_kpi_report(kpi_report(Tables(spark, data_dir), calendar), output_dir or work_folder(spark, "kpi"))
 
 
 def kpi_backfill(
@@ -26,4 +26,5 @@ def kpi_backfill(
 ) -> DataFrame:
     """Store past KPI reports as they stood on their dates, by default from New Year to the report date."""
     first = first_date or max(calendar.start, calendar.report_date.replace(month=1, day=1))
-    return write_kpi_report(Tables(spark, data_dir), output_dir or work_folder(spark, "kpi"), calendar, first)
+    reports = kpi_report(Tables(spark, data_dir), calendar, first)
+    return store_kpi_report(reports, output_dir or work_folder(spark, "kpi"))

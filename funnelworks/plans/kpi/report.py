@@ -4,13 +4,14 @@ A report shows each period up to its date, from the facts dated up to then. Fact
 changes, so a range of reports reads the inputs as often as a single one does.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL, TOTAL, month_of
+from funnelworks.functions.dates import GRAINS_AND_TOTAL, TOTAL, month_of
 from funnelworks.operators.filters import filter_as_of
 from funnelworks.operators.periods import totals_as_known
 from funnelworks.operators.reshape import stack_metrics, union_all
@@ -19,7 +20,7 @@ from funnelworks.plans.leads.metrics import LEAD_MEASURES, category_spend, with_
 from funnelworks.plans.leads.touches import enrollment_last_touch, lead_changes
 from funnelworks.plans.payments import volume
 from funnelworks.plans.subscriptions import metrics as subscriptions
-from funnelworks.plans.subscriptions.events import clean_enrollments, subscription_exits
+from funnelworks.plans.subscriptions.events import EXCLUSIONS, Exclusions, clean_enrollments, subscription_exits
 from funnelworks.reporting_calendar import Calendar
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import DatedTable
@@ -27,7 +28,6 @@ from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import materialize_together
 
 REPORT_NAME = "kpi_report"
-REPORT_SCHEMA = "date date, type string, category string, " + ", ".join(f"{grain} double" for grain in GRAINS)
 LEAD_METRICS = ("lead_count", "lead_spend", "lead_cpl", "ffc")
 TIER_METRICS = (
     *subscriptions.GROSS_METRICS,
@@ -49,12 +49,13 @@ def _at_grain(metric: str, grain: str, key: str) -> Column:
     return F.expr(f"max(if(grain = '{grain}', {metric}, NULL))").over(Window.partitionBy(key, "date"))
 
 
-def lead_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+def _lead_section(tables: Tables, first: date, calendar: Calendar, rules: Exclusions) -> DataFrame:
     """Leads, spend, cost per lead and conversion, per category."""
     touches, channels, last = tables.touches, tables.channels, calendar.report_date
     since = max(calendar.start, _earliest_period_start(first))
-    recent = clean_enrollments(filter_as_of(tables.plan_history, "enrollment_ts", last, since), tables.orgs, last)
-    credited = enrollment_last_touch(recent, touches, tables.crm_parties, channels)
+    recent = filter_as_of(tables.plan_history, "enrollment_ts", last, since)
+    enrollments = clean_enrollments(recent, tables.orgs, last, rules)
+    credited = enrollment_last_touch(enrollments, touches, tables.crm_parties, channels)
     settled = union_all(
         category_spend(tables.ad_spend, touches, channels, since, last),
         credited.selectExpr("category", "date", "1 AS enrollments"),
@@ -66,10 +67,10 @@ def lead_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
     return stack_metrics(with_efficiency(totals), "category", LEAD_METRICS)
 
 
-def tier_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+def _tier_section(tables: Tables, first: date, calendar: Calendar, rules: Exclusions) -> DataFrame:
     """Gross, lost and net subscriptions, balances and loss rates, per tier."""
     history, orgs, last = tables.plan_history, tables.orgs, calendar.report_date
-    enrollments, exits = clean_enrollments(history, orgs, last), subscription_exits(history, orgs, last)
+    enrollments, exits = clean_enrollments(history, orgs, last, rules), subscription_exits(history, orgs, last, rules)
     in_calendar = filter_as_of(subscriptions.subscription_facts(enrollments, exits), "date", last, calendar.start)
     tiers = subscriptions.paying_tiers(history)
     totals = totals_as_known(in_calendar, tiers, subscriptions.MEASURES, first, last, GRAINS_AND_TOTAL)
@@ -82,7 +83,7 @@ def tier_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
     return stack_metrics(rated, "tier", TIER_METRICS)
 
 
-def payment_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
+def _payment_section(tables: Tables, first: date, calendar: Calendar) -> DataFrame:
     """Payers and volume, per method that was used on the report's date."""
     last = calendar.report_date
     payments = filter_as_of(volume.method_payments(tables.payments), "date", last, _earliest_period_start(first))
@@ -92,23 +93,31 @@ def payment_section(tables: Tables, first: date, calendar: Calendar) -> DataFram
     return stack_metrics(volume.with_payment_metrics(used_that_day), "method", volume.PAYMENT_METRICS)
 
 
-SECTIONS = (lead_section, tier_section, payment_section)
+def kpi_sections(
+    tables: Tables, calendar: Calendar, first: date | None = None, rules: Exclusions = EXCLUSIONS
+) -> list[Callable[[], DataFrame]]:
+    """Builders of the report's three independent parts."""
+    first = first or calendar.report_date
+    if not calendar.start <= first <= calendar.report_date:
+        raise ValueError(f"the first report date must lie between {calendar.start} and {calendar.report_date}")
+    return [
+        partial(_lead_section, tables, first, calendar, rules),
+        partial(_tier_section, tables, first, calendar, rules),
+        partial(_payment_section, tables, first, calendar),
+    ]
 
 
-def kpi_report(tables: Tables, calendar: Calendar, first: date | None = None) -> DataFrame:
+def kpi_report(
+    tables: Tables, calendar: Calendar, first: date | None = None, rules: Exclusions = EXCLUSIONS
+) -> DataFrame:
     """The report of the calendar's report date, or those of every date from ``first`` up to it."""
-    last = calendar.report_date
-    first = first or last
-    if not calendar.start <= first <= last:
-        raise ValueError(f"the first report date must lie between {calendar.start} and {last}")
-    sections = [partial(section, tables, first, calendar) for section in SECTIONS]
-    return union_all(*materialize_together(tables.spark, sections, "kpi"))
+    return union_all(*materialize_together(tables.spark, kpi_sections(tables, calendar, first, rules), "kpi"))
 
 
-def write_kpi_report(tables: Tables, output_dir: str, calendar: Calendar, first: date | None = None) -> DataFrame:
-    """Store each report under its date, replacing those dates only, and return them as stored.
+def store_kpi_report(report: DataFrame, output_dir: str) -> DataFrame:
+    """Store each date's report under that date, replacing those dates only, and return them as stored.
 
     The dates of one run become visible together, so a stopped run is simply started again.
     """
-    table = DatedTable(tables.spark, child(output_dir, REPORT_NAME), REPORT_SCHEMA)
-    return table.replace_dates(kpi_report(tables, calendar, first), order=["type", "category"])
+    table = DatedTable(report.sparkSession, child(output_dir, REPORT_NAME))
+    return table.replace_dates(report, order=["type", "category"])

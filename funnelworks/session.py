@@ -38,7 +38,7 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for batch work; without ``master``, ``spark-submit`` decides where it runs."""
+    """Start a session for the jobs; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("funnelworks").config(
         map={
             "spark.ui.enabled": "false",

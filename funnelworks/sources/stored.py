@@ -109,7 +109,7 @@ class DatedTable(_NumberedWrites):
 
 
 class BatchLog(_NumberedWrites):
-    """A table that grows by numbered batches. A batch that is already stored is skipped when retried.
+    """A table that grows by numbered batches. A retry of the last batch is skipped if that is stored.
 
     Every ``compact_every`` batches the table is rewritten as one base, so reads open few folders.
     """
@@ -144,7 +144,9 @@ class BatchLog(_NumberedWrites):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         current = self._current()
-        if batch_id <= max(current, default=-1):
+        if batch_id < max(current, default=-1):
+            raise ValueError(f"{self.path} is ahead of batch {batch_id}; was its stream's checkpoint lost?")
+        if batch_id in current:
             # A stream commits its state only for batches that are consumed to the end.
             rows.write.format("noop").mode("append").save()
             return

@@ -1,9 +1,11 @@
 """The input tables, read with their declared schemas."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from funnelworks.session import QUERY_SETTINGS, apply_defaults
 from funnelworks.sources.files import child, parquet_columns
@@ -15,18 +17,26 @@ class MissingColumnError(ValueError):
 
 
 @cache
-def _declared_columns(name: str) -> tuple[str, ...]:
-    return tuple(StructType.fromDDL(SCHEMAS[name]).names)
+def _declared(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
 
 
-def _require_columns(spark: SparkSession, path: str, name: str) -> None:
-    stored = parquet_columns(spark, path)
-    if stored is None:
-        return
-    present = {column.lower() for column in stored}
-    missing = [column for column in _declared_columns(name) if column not in present]
-    if missing:
-        raise MissingColumnError(f"{path} lacks the {name} column(s) {', '.join(missing)}")
+def _require_columns(name: str, present: Sequence[str] | None, origin: str) -> None:
+    """``present`` is None for a table that has no file yet."""
+    if present is not None:
+        missing = [column for column in _declared(name).names if column not in map(str.lower, present)]
+        if missing:
+            raise MissingColumnError(f"{origin} lacks the {name} column(s) {', '.join(missing)}")
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Cast rows from any source to an input's declared schema, such as text 'False' to a boolean."""
+    _require_columns(name, rows.columns, "the given DataFrame")
+    zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
+    # A plain cast would show a zoned time on the session's clock.
+    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    rows = rows.withColumns({column: F.expr(in_utc.format(f"`{column}`")) for column in zoned})
+    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in _declared(name)])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,8 +48,8 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, and stop if a declared column is missing."""
     apply_defaults(spark, QUERY_SETTINGS)
     path = table_path(data_dir, name)
-    _require_columns(spark, path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared_columns(name))
+    _require_columns(name, parquet_columns(spark, path), path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared(name).names)
 
 
 def stream_table(
@@ -47,7 +57,7 @@ def stream_table(
 ) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream of the table ``name``."""
     apply_defaults(spark, QUERY_SETTINGS)
-    _require_columns(spark, landing_dir, name)
+    _require_columns(name, parquet_columns(spark, landing_dir), landing_dir)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,9 +71,10 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
+        apply_defaults(spark, QUERY_SETTINGS)
         self.spark = spark
         self.data_dir = data_dir
-        self._opened = dict(given)
+        self._opened = {name: conform(rows, name) for name, rows in given.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

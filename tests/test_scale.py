@@ -13,7 +13,7 @@ from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.sequences import Slicing, neighbour_counts, previous_values, running_count
 from funnelworks.plans.attribution.report import funnel_of, marketing_performance
-from funnelworks.plans.kpi.report import SECTIONS
+from funnelworks.plans.kpi.report import kpi_sections
 from funnelworks.plans.todos.tasks import replay
 from funnelworks.plans.upsell.report import sales_evidence, upsell_report
 from funnelworks.registry import all_queries
@@ -21,7 +21,7 @@ from funnelworks.registry import all_queries
 PYTHON_QUERIES = {"extract_elements", "first_element", "char_signature", "identity_clusters"}
 # Jobs that store their result return a plain scan of it, so their plans are built here from the parts.
 STORED_REPORTS = {
-    "kpi_report": lambda tables: union_all(*[part(tables, CALENDAR.report_date, CALENDAR) for part in SECTIONS]),
+    "kpi_report": lambda tables: union_all(*[build() for build in kpi_sections(tables, CALENDAR)]),
     "marketing_performance": lambda tables: marketing_performance(tables, funnel_of(tables)),
     "upsell_report": lambda tables: upsell_report(
         tables.plan_history, tables.orgs, sales_evidence(tables.opportunities, tables.crm_activities)

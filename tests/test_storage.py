@@ -13,7 +13,7 @@ from funnelworks import Tables
 from funnelworks.sources import flat_files, workspace
 from funnelworks.sources.stored import BatchLog, DatedTable, KeyedTable, SnapshotTable
 from funnelworks.sources.tables import MissingColumnError, scan_table
-from tests.inputs import day, values
+from tests.inputs import at, day, values
 
 
 def failing(rows):
@@ -33,11 +33,16 @@ def test_partitioned_inputs_and_extra_columns_are_read_as_declared(spark, tmp_pa
     assert values(scan_table(spark, tmp_path.as_uri(), "channels")) == [("email", "Lifecycle")]
 
 
-def test_a_dataframe_can_stand_in_for_a_stored_table(spark, sample_dir):
-    given_channels = spark.sql("SELECT 'a' AS channel, 'b' AS super_group")
-    tables = Tables(spark, sample_dir, channels=given_channels)
-    assert tables.channels is given_channels
+def test_a_dataframe_stands_in_for_a_stored_table_with_the_declared_types(spark, sample_dir):
+    export = spark.sql("""
+        SELECT 'False' AS IS_DELETED, '7' AS touch_id, TIMESTAMP '2024-11-03 09:30:00Z' AS ts, 'L' AS lead_id,
+               NULL AS account_id, 'Email' AS channel, NULL AS subchannel, '2024-11-04' AS loaded_at, 1 AS extra
+    """)
+    tables = Tables(spark, sample_dir, touches=export)
+    assert values(tables.touches) == [(7, at("2024-11-03 09:30"), "L", None, "Email", None, False, at("2024-11-04"))]
     assert not tables.orgs.isEmpty()
+    with pytest.raises(MissingColumnError, match="lead_id"):
+        Tables(spark, sample_dir, touches=export.drop("lead_id"))
 
 
 def test_a_stopped_write_leaves_the_earlier_snapshot(spark, tmp_path):
@@ -73,6 +78,8 @@ def test_a_retried_batch_is_stored_once_also_after_compaction(spark, tmp_path):
         log.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
     assert values(log.read()) == [0, 1, 2, 3]
     assert len(log.superseded()) == 3
+    with pytest.raises(ValueError, match="checkpoint"):
+        log.write_batch(spark.range(1), batch_id=0)
 
 
 @pytest.mark.parametrize("compact_every", [1, 50])
