@@ -29,9 +29,10 @@ def channel_reach(touches: DataFrame) -> DataFrame:
 def touch_hours(touches: DataFrame, zone: str) -> DataFrame:
     """Live touches per channel, month and hour on the clock of ``zone``, with the days that had any."""
     once = live_rows(touches, "ts", "channel").select("touch_id", "ts", "channel").distinct()
-    clock = date_parts(local_time("ts", zone), "year", "month", "hour")
-    return once.groupBy(F.lower("channel").alias("channel"), *clock).agg(
-        F.count("*").alias("touch_count"), F.count_distinct(local_date("ts", zone)).alias("active_days")
+    clock = (local_date("ts", zone).alias("day"), F.hour(local_time("ts", zone)).alias("hour"))
+    hours = once.groupBy(F.lower("channel").alias("channel"), *clock).count()
+    return hours.groupBy("channel", *date_parts("day", "year", "month"), "hour").agg(
+        F.sum("count").alias("touch_count"), F.count("*").alias("active_days")
     )
 
 
