@@ -1,5 +1,6 @@
 """Spark settings that the jobs count on."""
 
+import re
 import sys
 from collections.abc import Mapping
 
@@ -25,8 +26,17 @@ STREAM_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply each setting that neither the cluster nor the caller has chosen."""
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> None:
+    """Apply each setting that neither the cluster nor the caller has chosen.
+
+    On one machine that includes a shuffle partition per core: a stream opens a state store for each.
+    """
+    if is_local(spark):
+        settings = {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -53,5 +63,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, QUERY_SETTINGS)
+    apply_defaults(spark)
     return spark

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from funnelworks.session import QUERY_SETTINGS, apply_defaults
+from funnelworks.session import apply_defaults
 from funnelworks.sources.files import child, parquet_columns
 from funnelworks.sources.schemas import SCHEMAS
 
@@ -31,6 +31,7 @@ def _require_columns(name: str, present: Sequence[str] | None, origin: str) -> N
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Cast rows from any source to an input's declared schema, such as text 'False' to a boolean."""
+    apply_defaults(rows.sparkSession)
     _require_columns(name, rows.columns, "the given DataFrame")
     zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
     # A plain cast would show a zoned time on the session's clock.
@@ -46,7 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, and stop if a declared column is missing."""
-    apply_defaults(spark, QUERY_SETTINGS)
+    apply_defaults(spark)
     path = table_path(data_dir, name)
     _require_columns(name, parquet_columns(spark, path), path)
     return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared(name).names)
@@ -56,7 +57,7 @@ def stream_table(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream of the table ``name``."""
-    apply_defaults(spark, QUERY_SETTINGS)
+    apply_defaults(spark)
     _require_columns(name, parquet_columns(spark, landing_dir), landing_dir)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
@@ -71,7 +72,6 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
-        apply_defaults(spark, QUERY_SETTINGS)
         self.spark = spark
         self.data_dir = data_dir
         self._opened = {name: conform(rows, name) for name, rows in given.items()}

@@ -114,6 +114,15 @@ def test_append_new_adds_only_what_is_missing(spark, tmp_path):
         assert values(flat_files.append_new(rows.where("id > 1"), str(tmp_path), "id", "month")) == values(rows)
 
 
+def test_defaults_fill_gaps_and_leave_chosen_settings(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    scan_table(session, sample_dir, "channels")
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
 def test_work_goes_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     first, second = workspace.work_folder(spark, "test"), workspace.work_folder(spark, "test")
