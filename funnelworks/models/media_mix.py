@@ -163,6 +163,7 @@ def propose_budget(curves: DataFrame, channels: DataFrame, calendar: Calendar) -
     minimum, size = (1 - MAX_SHIFT) * current, 2 * MAX_SHIFT * current / BUDGET_STEPS
     lower = minimum + F.col("step") * size
     step_return = F.try_divide(_weekly_enrollments(lower + size) - _weekly_enrollments(lower), size)
+    # One ranking over all steps, of which each channel has a fixed few.
     by_return = Window.orderBy(step_return.desc(), "step", "channel")
     free = F.sum(size / 2).over(by_return.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     left = free - F.sum(size).over(by_return) + size

@@ -10,11 +10,9 @@ from funnelworks.models.linear import label
 from funnelworks.operators.filters import having, split_at
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.reshape import union_all
-from funnelworks.operators.sequences import Slicing, previous_values
 from funnelworks.operators.spines import single_row
-from funnelworks.plans.subscriptions.events import HISTORY_ORDER
 from funnelworks.plans.upsell.adoption import current_holdings
-from funnelworks.plans.upsell.features import CATALOG, FeatureCatalog, with_feature_sets
+from funnelworks.plans.upsell.features import CATALOG, FeatureCatalog, changed_features
 from funnelworks.sources.workspace import materialize
 
 LEARNED_BEFORE = date(2025, 1, 1)
@@ -33,7 +31,7 @@ def take_rates(history: DataFrame, orgs: DataFrame, catalog: FeatureCatalog = CA
 
     A small group's rates lean on its vertical's, and those on everyone's.
     """
-    steps = previous_values(with_feature_sets(history, catalog), Slicing(history, "org_id", HISTORY_ORDER), ["held"])
+    steps = changed_features(history, catalog)
     purchases = steps.selectExpr("org_id", "held", "~coalesce(previous.held, 0) AS lacked").where("held & lacked != 0")
     # Every group takes part even without a purchase, and so does that of unknown organizations.
     groups = union_all(orgs.select(*_PEER_GROUP), single_row(orgs.sparkSession)).select(*map(label, _PEER_GROUP))

@@ -61,7 +61,8 @@ def _merged_sketches(rows: DataFrame, group: Column, build: Column, merge: Colum
 def channel_overlap(touches: DataFrame) -> DataFrame:
     """Estimated distinct entities of each channel, and those that each two channels share.
 
-    Touches reduce to one theta sketch per channel. Only the sketches are compared, never the entities.
+    Touches reduce to one theta sketch per channel. The result's rows are formed from the channel names
+    alone and then compare two sketches each; entities are never paired.
     """
     audiences = _merged_sketches(
         with_entity(live_rows(touches, "channel")),

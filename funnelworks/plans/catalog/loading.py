@@ -11,7 +11,7 @@ from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, decode_responses, movies, parse_responses, rejects
 from funnelworks.sources.files import child
 from funnelworks.sources.flat_files import append_new, read_csv, read_key_list
-from funnelworks.sources.stored import SnapshotTable, publish
+from funnelworks.sources.stored import SnapshotTable
 from funnelworks.sources.workspace import materialize, work_folder
 
 
@@ -50,12 +50,12 @@ def ingest_catalog(key_files: str, feed: DataFrame, catalog_dir: str) -> DataFra
     """Load the responses for the titles listed in ``key_files``, and return the stored catalog.
 
     Rows are keyed by the title that came back, which may differ from the one asked for. Invalid responses
-    replace the ``rejects`` table beside the catalog.
+    are added to the ``rejects`` table beside the catalog, once each.
     """
     spark = feed.sparkSession
     wanted = read_key_list(spark, key_files).select(request_key("key").alias("request_key"))
     responses = materialize(filter_by_dimension(parse_responses(feed), wanted, ["request_key"]), "responses")
-    publish(rejects(responses), catalog_dir, "rejects")
+    append_new(rejects(responses), child(catalog_dir, "rejects"), "seq")
     merge_movies(movies(responses), catalog_dir)
     return catalog_table(spark, catalog_dir).read()
 

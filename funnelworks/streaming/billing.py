@@ -42,13 +42,18 @@ class PaymentTotals(KeyedLiveTable):
         )
 
 
-def _restated_deltas(log: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The deltas of a logged batch's rows and of their successors, which are withdrawn if now zero."""
+def _recent_history(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each organization in a logged batch, its rows from the earliest new one on and the row before those."""
     earliest = batch.groupBy("org_id").agg(F.min("ts").alias("since"))
-    # Of all that came before an organization's earliest new row, only the last row needs to be shuffled.
-    affected = enrich(log, earliest, ["org_id"], "inner").withColumn("own", F.expr("if(ts < since, NULL, history_id)"))
-    recent = latest_per_key(affected, ["org_id", "own"], HISTORY_ORDER)
-    slicing = Slicing(having(affected, "own"), "org_id", HISTORY_ORDER)
+    # All older rows share one group, which shrinks to its last row before the shuffle.
+    own_group = F.expr("if(ts < since, NULL, history_id)")
+    affected = enrich(log, earliest, ["org_id"], "inner").withColumn("own_group", own_group)
+    return latest_per_key(affected, ["org_id", "own_group"], HISTORY_ORDER).drop("since", "own_group")
+
+
+def _restated_deltas(recent: DataFrame, batch_id: int) -> DataFrame:
+    """The deltas of a batch's rows and of their successors, which are withdrawn if now zero."""
+    slicing = Slicing(recent, "org_id", HISTORY_ORDER)
     steps = previous_values(recent, slicing, ["featurecount", "featuresum", "arrived_in"])
     count_delta = F.col("featurecount") - F.zeroifnull("previous.featurecount")
     fee_delta = money(F.zeroifnull("featuresum") - F.zeroifnull("previous.featuresum"))
@@ -82,7 +87,8 @@ class FeatureDeltas(KeyedLiveTable):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.log.write_batch(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-            self.table.write_batch(_restated_deltas(self.log.read(), batch, batch_id), batch_id)
+            with cached(_recent_history(self.log.read(), batch)) as recent:
+                self.table.write_batch(_restated_deltas(recent, batch_id), batch_id)
 
 
 class ExitMatches(LiveTable):

@@ -35,5 +35,5 @@ class TodoLists(KeyedLiveTable):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.log.write_batch(batch, batch_id)
-            requests = self.log.read(matching=batch.select("list_id"))
-            self.table.write_batch(list_summaries(requests), batch_id)
+            with cached(self.log.read(matching=batch.select("list_id"))) as requests:
+                self.table.write_batch(list_summaries(requests), batch_id)

@@ -114,6 +114,7 @@ def test_ingest_upserts_listed_titles_and_sets_invalid_responses_aside(run, stor
         assert values(stored("rejects")) == [(3, "the+first", "bad_rating")]
     run("ingest_catalog", "--key-files", str(titles), data_dir=later_load)
     assert values(stored("catalog"), "movie_name") == ["First", "Third"]
+    assert values(stored("rejects"), "seq") == [3]
 
 
 def test_a_batch_that_breaks_a_constraint_leaves_the_catalog_as_it_was(spark, tmp_path):
