@@ -16,6 +16,12 @@ QUERY_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# On one machine, a partition holds up the job long before it is large by a cluster's measure.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
+}
+
 # Streams accept rows however late they are, so their state belongs on disk rather than on the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +42,8 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETT
     On one machine that includes a shuffle partition per core: a stream opens a state store for each.
     """
     if is_local(spark):
-        settings = {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings = {**settings, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
