@@ -27,9 +27,11 @@ def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """Join facts to a dimension with one row per key, in a way that lets Spark split a hot key.
 
     Adaptive execution divides an oversized partition only when both sides of the join come straight
-    from a shuffle, which a dimension that was just aggregated by the key would not.
+    from a shuffle and no later step counts on their grouping. So neither a dimension that was just
+    aggregated by the key, nor an aggregation of the result, may share the join's shuffle.
     """
-    return rows.join(forget_partitioning(dimension, keys), list(keys), how)
+    joined = rows.join(forget_partitioning(dimension, keys), list(keys), how)
+    return forget_partitioning(joined, keys)
 
 
 def enrich_live(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -111,3 +111,9 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, plan_o
     joined = enrich(facts, latest, ["key"], how)
     assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_an_aggregation_after_a_join_spreads_a_hot_key_by_its_own_columns(spark, plan_of):
+    facts = spark.range(100).selectExpr("id % 2 AS key", "id % 12 AS month")
+    joined = enrich(facts, spark.range(2).selectExpr("id AS key", "id AS weight"), ["key"])
+    assert re.search(r"Exchange hashpartitioning\(key\S+ month", plan_of(joined.groupBy("key", "month").sum("weight")))
