@@ -1,20 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.joins import enrich
-from funnelworks.session import ship_with_tasks
 from funnelworks.sources.workspace import materialize
 
-ship_with_tasks(__name__)
-
-SINGLE_TASK_EDGES = 200_000
-
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``leader``: the first of itself and its neighbours in a pseudo-random order."""
@@ -32,43 +23,25 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    leaders = [root(node) for node in nodes]
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "leader": pa.array(leaders, pa.string())})
-
-
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
-    """Every ``node`` of the text-id edges (``a``, ``b``) with its ``component``'s smallest id and ``size``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of the edges (``a``, ``b``) with its ``component``'s smallest id and ``size``.
 
     An edge from a node to itself adds a node without links. Each pass merges nodes into their leaders and
     shrinks the graph by a constant share, so even a long chain takes logarithmically many. Finished
-    components drop out, and a remainder of at most ``single_task_edges`` is closed in one task. Every pass
-    is written to shared storage, so a lost executor costs one pass at most.
+    components drop out, and the passes end when no edge is left. Every pass is written to shared storage,
+    so a lost executor costs one pass at most.
     """
     edges = materialize(edges.select("a", "b").distinct(), "edges")
     merges = []
-    for seed in count():
-        merges.append(materialize(_leaders(edges, seed), "leaders"))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
-        if edges.count() <= single_task_edges:
-            break
 
     # Going back from the smallest graph, the full list of nodes is joined only once.
-    roots = edges.coalesce(1).mapInArrow(_union_find, "node string, leader string")
+    roots = merges.pop()
     for merge in reversed(merges):
         later = roots.selectExpr("node AS leader", "leader AS root")
         roots = enrich(merge, later, ["leader"]).selectExpr("node", "coalesce(root, leader) AS leader")
+    roots = materialize(roots, "roots")
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return enrich(roots, components, ["leader"]).drop("leader")
