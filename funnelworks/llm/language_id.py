@@ -74,12 +74,15 @@ def _learn_bits(code: np.ndarray, sample: pa.Table) -> np.ndarray:
     targets = code[sample["language"].to_numpy()].astype(np.float32)
     weights = np.zeros((1 << _FEATURE_BITS, code.shape[1]), np.float32)
     squares = np.full(len(weights), 1e-4, np.float32)
-    for step in range(max(_EPOCHS * len(vectors), _LEAST_STEPS)):
+    steps = max(_EPOCHS * len(vectors), _LEAST_STEPS)
+    for step in range(steps):
+        # The rate fades to nothing, so that the last examples do not decide between languages that look alike.
+        rate = _LEARNING_RATE * (1 - step / steps)
         (columns, values), target = vectors[step % len(vectors)], targets[step % len(vectors)]
         active = weights.take(columns, axis=0)
         errors = (target - np.tanh(values @ active / 2)) / 2
         squares[columns] += values**2 * np.mean(errors**2)
-        weights[columns] = active + np.outer(_LEARNING_RATE * values / np.sqrt(squares[columns]), errors)
+        weights[columns] = active + np.outer(rate * values / np.sqrt(squares[columns]), errors)
     return weights.T
 
 
@@ -131,16 +134,16 @@ class LanguageIdentifier:
         return pa.record_batch(fields).to_struct_array()
 
     def measure_reliability(self, sample: DataFrame) -> np.ndarray:
-        """How often each bit is right for each language, scaled so that a language's weights average 1."""
+        """The probability that each bit gives its right value per language, scaled to average 1 in each."""
 
         def count_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            right = np.zeros(self.code.shape, np.int64)
+            right = np.zeros(self.code.shape)
             for rows in row_chunks(batches):
                 languages = rows["language"].to_numpy()
-                np.add.at(right, languages, self._margins(rows["text"]) * self.code[languages] > 0)
+                np.add.at(right, languages, (1 + np.tanh(self._margins(rows["text"]) * self.code[languages] / 2)) / 2)
             yield pa.record_batch({"cell": np.arange(right.size), "right": right.ravel()})
 
-        counts = sample.mapInArrow(count_right, "cell long, right long").groupBy("cell").sum("right")
+        counts = sample.mapInArrow(count_right, "cell long, right double").groupBy("cell").sum("right")
         right = 1.0 + np.reshape([total for _, total in sorted(counts.collect())], self.code.shape)
         return right / right.mean(axis=1, keepdims=True)
 
