@@ -84,24 +84,26 @@ class MarkovModel:
     """A variable-order character model with Witten-Bell smoothing.
 
     A context takes part only where its n-grams were frequent enough to be kept, so the order varies with the
-    evidence: long for common hosts and path patterns, short inside ids.
+    evidence: long for common hosts and path patterns, short inside ids. What was not kept goes to the next lower order.
     """
 
     def __init__(self, grams: pa.Table) -> None:
         grams = grams.sort_by("gram")
         self._grams, self._counts = grams["gram"].to_numpy(), grams["count"].to_numpy()
-        self._contexts, owners, self._followers = np.unique(
-            grams["context"].to_numpy(), return_inverse=True, return_counts=True
-        )
-        self._totals = np.bincount(owners, self._counts)
+        contexts = grams["context"].to_numpy()
+        self._contexts, owners, followers = np.unique(contexts, return_inverse=True, return_counts=True)
+        kept = np.bincount(owners, self._counts)
+        # A context is itself a shorter n-gram, and its count includes the followers that were not kept.
+        as_gram, is_gram = find(self._grams, self._contexts)
+        self._totals = np.where(is_gram, self._counts[as_gram], kept) + followers
+        self._reserved = self._totals - kept
 
     def log_probabilities(self, events: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         chances = 1 / _END
         for contexts, grams in events:
             context, context_known = find(self._contexts, contexts)
             gram, gram_known = find(self._grams, grams)
-            followers = self._followers[context]
-            blended = (self._counts[gram] * gram_known + followers * chances) / (self._totals[context] + followers)
+            blended = (self._counts[gram] * gram_known + self._reserved[context] * chances) / self._totals[context]
             chances = np.where(context_known, blended, chances)
         return np.log(chances)
 
