@@ -1,8 +1,10 @@
-"""Spark settings that the jobs count on."""
+"""Spark settings that suit the jobs. Results do not depend on them, and reading a table never changes them."""
 
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -31,22 +33,37 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING_STREAM = Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> None:
-    """Apply each setting that neither the cluster nor the caller has chosen.
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply each setting that neither the cluster nor the caller has chosen, and return their names.
 
     On one machine that includes a shuffle partition per core: a stream opens a state store for each.
     """
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         settings = {**settings, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session what a stream needs. A stream copies its settings as it starts, so they can go again."""
+    with _STARTING_STREAM:
+        lent = _fill_in(spark, QUERY_SETTINGS | STREAM_SETTINGS)
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -70,5 +87,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
+    _fill_in(spark, QUERY_SETTINGS)
     return spark

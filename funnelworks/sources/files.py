@@ -1,7 +1,12 @@
 """The few file-system questions that jobs ask, answered by Hadoop so that any Spark path works."""
 
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_FOOTER_READERS = 64
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -22,38 +27,40 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def _first_data_file(file_system, status):
-    """The status of one data file at or below ``status``, found without listing the whole table."""
-    if status.isFile():
-        return status
-    entries = file_system.listStatusIterator(status.getPath())
-    while entries.hasNext():
-        entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            found = _first_data_file(file_system, entry)
-            if found is not None:
-                return found
-    return None
+def parquet_columns(spark: SparkSession, files: Sequence[str]) -> Iterator[list[str]]:
+    """The column names of each Parquet file, given by URI, with those of its partition folders.
+
+    Only footers are read, many at a time. They are read here because Hadoop's file systems, and the
+    credentials for them, are out of reach of Python code on executors.
+    """
+    uri, hadoop_path, input_file, file_reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    configuration = spark._jsc.hadoopConfiguration()
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
+
+    def columns_of(file: str) -> list[str]:
+        reader = file_reader.open(input_file.fromPath(hadoop_path(uri(file)), configuration), options)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+        finally:
+            reader.close()
+        partition_columns = [folder.split("=")[0] for folder in file.split("/")[:-1] if "=" in folder]
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns
+
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        yield from pool.map(columns_of, files)
 
 
-def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names in one file of a Parquet table, partition folders included; None without any file."""
+def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    status = _first_data_file(file_system, file_system.getFileStatus(location))
-    if status is None:
-        return None
-    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    file_reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = file_reader.open(input_file.fromStatus(status, file_system.getConf()))
-    try:
-        schema = reader.getFileMetaData().getSchema()
-    finally:
-        reader.close()
-    folders = status.getPath().getParent().toString().split("/")
-    partition_columns = [folder.split("=")[0] for folder in folders if "=" in folder]
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns
+    file_system.create(location, False).close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:

@@ -39,9 +39,15 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 
 def write_outbox(payloads: DataFrame, column: str, outbox_dir: str) -> str:
-    """Write JSON texts one per line into a new folder under ``outbox_dir``, and return that folder."""
+    """Write the JSON texts that the outbox lacks, one per line, into a new folder in it, and return that folder.
+
+    A rerun therefore posts nothing twice, and the rerun of a stopped job adds just the rest.
+    """
+    fresh = payloads.select(F.col(column).alias("value"))
+    if earlier := matching_paths(payloads.sparkSession, outbox_dir, "messages-*"):
+        fresh = fresh.join(payloads.sparkSession.read.text(earlier), "value", "left_anti")
     folder = child(outbox_dir, f"messages-{uuid4().hex}")
-    payloads.select(column).write.text(folder)
+    fresh.write.text(folder)
     return folder
 
 

@@ -7,17 +7,17 @@ Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.sources.files import child, matching_paths
+from funnelworks.sources.files import child, create_empty_file, matching_paths
 
 WITHDRAWN = "withdrawn"
 _MARKER = "_SUCCESS"
@@ -34,18 +34,18 @@ class _NumberedWrites:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def versions(self, suffix: str = "") -> dict[int, str]:
+    def versions(self) -> dict[int, str]:
         """The folder of every finished write by its number, oldest first."""
         markers = matching_paths(self.spark, self.path, f"{self.prefix}*/{_MARKER}")
-        names = [re.fullmatch(rf"(.*(\d{{10}})-\w{{8}}{suffix})/{_MARKER}", marker) for marker in markers]
+        names = [re.fullmatch(rf"(.*(\d{{10}})-\w{{8}})/{_MARKER}", marker) for marker in markers]
         return {int(name[2]): name[1] for name in names if name}
 
     def _next_number(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _write(self, writer: DataFrameWriter, number: int, suffix: str = "") -> str:
+    def _write(self, writer: DataFrameWriter, number: int, suffix: str = "", mark: bool = True) -> str:
         folder = child(self.path, f"{self.prefix}{number:010d}-{uuid4().hex[:8]}{suffix}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark).parquet(folder)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
@@ -70,6 +70,12 @@ class SnapshotTable(_NumberedWrites):
         """Store the rows, which may be derived from the current version, and return them as stored."""
         return self._scan([self._write(rows.write.options(**write_options), self._next_number())], rows.schema)
 
+    def replace_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Write the rows, pass them as written to ``check``, and make them current only if that does not raise."""
+        folder = self._write(rows.write, self._next_number(), mark=False)
+        check(self._scan([folder], rows.schema))
+        create_empty_file(self.spark, child(folder, _MARKER))
+
     def superseded(self) -> list[str]:
         return list(self.versions().values())[:-1]
 
@@ -111,49 +117,104 @@ class DatedTable(_NumberedWrites):
 class BatchLog(_NumberedWrites):
     """A table that grows by numbered batches. A retry of the last batch is skipped if that is stored.
 
-    Every ``compact_every`` batches the table is rewritten as one base, so reads open few folders.
+    Every ``compact_every`` batches are merged into one segment, that many segments into a larger one, and so
+    on. Reads thus open few folders, and a row is rewritten only logarithmically often. With ``bucket_by``, each
+    segment is filed by a hash of that column, the larger ones more finely, and a read for some of its values
+    opens only their buckets.
     """
 
     prefix = "batch-"
-    _BASE = "-base"
+    _HASH_SLOTS = 4096
+    _BUCKETS_PER_BATCH = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        compact_every: int = 8,
+        bucket_by: str | None = None,
     ) -> None:
+        if compact_every < 2:
+            raise ValueError("a merge takes at least two batches")
         super().__init__(spark, path, schema)
         self.compact_every = compact_every
+        self.bucket_by = bucket_by
 
-    def _current(self) -> dict[int, str]:
-        """The newest base and the batches after it."""
-        base = dict(list(self.versions(self._BASE).items())[-1:])
-        covered = max(base, default=-1)
-        return base | {number: folder for number, folder in self.versions().items() if number > covered}
+    def _segments(self) -> dict[range, str]:
+        """The folder of every finished batch and merge, by the batches that it covers."""
+        markers = matching_paths(self.spark, self.path, f"{self.prefix}*/{_MARKER}")
+        names = [re.fullmatch(rf"(.*(\d{{10}})-\w{{8}}(?:-base(\d*))?)/{_MARKER}", marker) for marker in markers]
+        parts = [name.groups(default=name[2]) for name in names if name]
+        return {range(int(first or 0), int(last) + 1): folder for folder, last, first in parts}
+
+    def _current(self) -> dict[range, str]:
+        """The widest segments that together cover every batch once, oldest first."""
+        current, covered = {}, 0
+        for batches, folder in sorted(self._segments().items(), key=lambda item: (item[0].start, -item[0].stop)):
+            if batches.start >= covered:
+                current[batches], covered = folder, batches.stop
+        return current
 
     def _next_number(self) -> int:
-        return max(self._current(), default=-1) + 1
-
-    def _rows(self, matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(list(self._current().values()))
+        return max((batches.stop for batches in self._segments()), default=0)
+
+    def _slot(self) -> Column:
+        key = F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(self._HASH_SLOTS))
+
+    def _write_segment(self, rows: DataFrame, batches: range) -> None:
+        """A bucket's folder is named for the hash slots that it holds, as in ``slots=256-511``."""
+        writer = rows.write
+        if self.bucket_by:
+            width = max(self._HASH_SLOTS // (self._BUCKETS_PER_BATCH * len(batches)), 1)
+            first = self._slot() - self._slot() % width
+            filed = rows.withColumn("slots", F.concat_ws("-", first.cast("string"), (first + width - 1).cast("string")))
+            writer = filed.hint("rebalance", "slots").write.partitionBy("slots")
+        self._write(writer, batches[-1], f"-base{batches.start}" if len(batches) > 1 else "")
+
+    def _buckets(self, folders: Sequence[str], matching: DataFrame) -> list[str]:
+        """The parts of the segments' folders that can hold the keys of ``matching``."""
+        wanted = set(matching.agg(F.collect_set(self._slot())).first()[0])
+
+        def is_needed(path: str) -> bool:
+            bucket = re.search(r"/slots=(\d+)-(\d+)$", path)
+            return not bucket or not wanted.isdisjoint(range(int(bucket[1]), int(bucket[2]) + 1))
+
+        return [path for folder in folders for path in matching_paths(self.spark, folder, "[^_.]*") if is_needed(path)]
+
+    def _rows(self, matching: DataFrame | None = None, first_batch: int = 0) -> DataFrame:
+        folders = [folder for batches, folder in self._current().items() if batches.start >= first_batch]
+        if matching is not None and self.bucket_by in matching.columns:
+            folders = self._buckets(folders, matching)
+        rows = self._scan(folders, recursiveFileLookup="true")
         if matching is None:
             return rows
         return filter_by_dimension(rows, matching, matching.columns).select(*rows.columns)
 
+    def _merged_rows(self, first_batch: int) -> DataFrame:
+        return self._rows(first_batch=first_batch)
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those that agree with a row of ``matching`` in its key columns."""
         return self._rows(matching)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        current = self._current()
-        if batch_id < max(current, default=-1):
+        last_stored = self._next_number() - 1
+        if batch_id < last_stored:
             raise ValueError(f"{self.path} is ahead of batch {batch_id}; was its stream's checkpoint lost?")
-        if batch_id in current:
+        if batch_id == last_stored:
             # A stream commits its state only for batches that are consumed to the end.
             rows.write.format("noop").mode("append").save()
             return
-        columns = rows.columns if self.schema is None else self.schema.names
-        self._write(rows.select(*columns).write, batch_id)
-        if len(current) >= self.compact_every:
-            self._write(self._rows().write, batch_id, self._BASE)
+        end = batch_id + 1
+        self._write_segment(rows.select(*(self.schema or rows.schema).names), range(batch_id, end))
+        span = 1
+        while end % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            first = min(batches.start for batches in self._current() if batches.stop > end - span)
+            self._write_segment(self._merged_rows(first), range(first, end))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, and return the whole table."""
@@ -162,8 +223,7 @@ class BatchLog(_NumberedWrites):
 
     def superseded(self) -> list[str]:
         current = set(self._current().values())
-        stored = [*self.versions(self._BASE).values(), *self.versions().values()]
-        return [folder for folder in stored if folder not in current]
+        return [folder for folder in self._segments().values() if folder not in current]
 
 
 class KeyedTable(BatchLog):
@@ -182,18 +242,25 @@ class KeyedTable(BatchLog):
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_every: int = 50,
+        compact_every: int = 8,
+        bucket_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, batch_id bigint, {WITHDRAWN} boolean", compact_every)
+        super().__init__(spark, path, f"{schema}, batch_id bigint, {WITHDRAWN} boolean", compact_every, bucket_by)
         self.keys = keys
         self.order = order
 
-    def _rows(self, matching: DataFrame | None = None) -> DataFrame:
-        winners = latest_per_key(super()._rows(matching), self.keys, [*self.order, "batch_id"])
-        return winners.where(~F.col(WITHDRAWN))
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [*self.order, "batch_id"])
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self._rows(matching).drop("batch_id", WITHDRAWN)
+    def _merged_rows(self, first_batch: int) -> DataFrame:
+        """A withdrawal is kept for as long as an older segment may hold the row that it hides."""
+        winners = self._winners(self._rows(first_batch=first_batch))
+        return winners if first_batch else winners.where(~F.col(WITHDRAWN))
+
+    def read(self, matching: DataFrame | None = None, condition: Column | str = "true") -> DataFrame:
+        """The current rows. ``condition`` reaches the files, so it must stay true as a key's row is replaced."""
+        winners = self._winners(self._rows(matching).where(condition))
+        return winners.where(~F.col(WITHDRAWN)).drop("batch_id", WITHDRAWN)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if WITHDRAWN not in rows.columns:

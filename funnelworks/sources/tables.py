@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from funnelworks.session import apply_defaults
 from funnelworks.sources.files import child, parquet_columns
 from funnelworks.sources.schemas import SCHEMAS
 
@@ -21,17 +20,19 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def _require_columns(name: str, present: Sequence[str] | None, origin: str) -> None:
-    """``present`` is None for a table that has no file yet."""
-    if present is not None:
-        missing = [column for column in _declared(name).names if column not in map(str.lower, present)]
-        if missing:
-            raise MissingColumnError(f"{origin} lacks the {name} column(s) {', '.join(missing)}")
+def _require_columns(name: str, present: Sequence[str], origin: str) -> None:
+    missing = [column for column in _declared(name).names if column not in map(str.lower, present)]
+    if missing:
+        raise MissingColumnError(f"{origin} lacks the {name} column(s) {', '.join(missing)}")
+
+
+def _check_files(spark: SparkSession, files: Sequence[str], name: str) -> None:
+    for file, columns in zip(files, parquet_columns(spark, files), strict=True):
+        _require_columns(name, columns, file)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Cast rows from any source to an input's declared schema, such as text 'False' to a boolean."""
-    apply_defaults(rows.sparkSession)
     _require_columns(name, rows.columns, "the given DataFrame")
     zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
     # A plain cast would show a zoned time on the session's clock.
@@ -46,23 +47,32 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, and stop if a declared column is missing."""
-    apply_defaults(spark)
-    path = table_path(data_dir, name)
-    _require_columns(name, parquet_columns(spark, path), path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*_declared(name).names)
-
-
-def stream_table(
-    spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the Parquet files that land in a folder as a stream of the table ``name``."""
-    apply_defaults(spark)
-    _require_columns(name, parquet_columns(spark, landing_dir), landing_dir)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    """Read an input table with its declared schema, and stop if any of its files lacks a declared column."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    _check_files(spark, rows.inputFiles(), name)
+    return rows.selectExpr(*_declared(name).names)
+
+
+class LandingFolder:
+    """A folder, or a glob of folders, in which Parquet files of the input table ``name`` keep arriving."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.name = name
+        self._checked: set[str] = set()
+
+    def check_new_files(self) -> None:
+        """Stop if a file that has landed since the last call lacks a declared column."""
+        landed = set(self.spark.read.schema(SCHEMAS[self.name]).parquet(self.path).inputFiles())
+        _check_files(self.spark, sorted(landed - self._checked), self.name)
+        self._checked = landed
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(SCHEMAS[self.name])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path)
 
 
 class Tables:

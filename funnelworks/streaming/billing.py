@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from funnelworks.functions.numbers import money
 from funnelworks.operators.filters import having
@@ -18,6 +17,8 @@ from funnelworks.sources.workspace import cached
 from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable, LiveTable
 
+EXIT_LANES = 16
+
 
 class PaymentTotals(KeyedLiveTable):
     """Each day's payments, volume and exact number of paying organizations per method."""
@@ -78,7 +79,7 @@ class FeatureDeltas(KeyedLiveTable):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.log = BatchLog(spark, child(output_dir, "log"), self.log_schema)
+        self.log = BatchLog(spark, child(output_dir, "log"), self.log_schema, bucket_by="org_id")
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         used = having(rows, "org_id", "ts", "featurecount")
@@ -87,12 +88,15 @@ class FeatureDeltas(KeyedLiveTable):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.log.write_batch(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-            with cached(_recent_history(self.log.read(), batch)) as recent:
+            with cached(_recent_history(self.log.read(matching=batch.select("org_id")), batch)) as recent:
                 self.table.write_batch(_restated_deltas(recent, batch_id), batch_id)
 
 
 class ExitMatches(LiveTable):
-    """Subscription starts paired with their exits, whichever arrives first. A pair is appended once."""
+    """Subscription starts paired with their exits, whichever arrives first. A pair is appended once.
+
+    Exits are dealt into lanes and a start waits in all of them, so the exits of one start share no single task.
+    """
 
     source = "plan_history"
     schema = """
@@ -100,15 +104,16 @@ class ExitMatches(LiveTable):
         enrollment_ts timestamp_ntz, exit_ts timestamp_ntz, days_subscribed int
     """
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(child(self.output_dir, "table"))
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        starts = rows.where("enrollment = 1").selectExpr("history_id AS enrollment_id", *ENROLLMENT_KEY)
-        exits = rows.where("movetofree = 1").selectExpr(
-            "history_id AS exit_id", "org_id", "last_enrollment_ts AS enrollment_ts", "last_exit_ts AS exit_ts"
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        starts = having(rows.where("enrollment = 1"), *ENROLLMENT_KEY).selectExpr(
+            "history_id AS enrollment_id", *ENROLLMENT_KEY, f"explode(sequence(0, {EXIT_LANES - 1})) AS lane"
+        )
+        exits = having(rows.where("movetofree = 1"), "org_id", "last_enrollment_ts").selectExpr(
+            "history_id AS exit_id",
+            "org_id",
+            "last_enrollment_ts AS enrollment_ts",
+            "last_exit_ts AS exit_ts",
+            f"pmod(hash(history_id), {EXIT_LANES}) AS lane",
         )
-        pairs = having(starts, *ENROLLMENT_KEY).join(having(exits, *ENROLLMENT_KEY), list(ENROLLMENT_KEY))
-        days = F.datediff(F.to_date("exit_ts"), F.to_date("enrollment_ts")).alias("days_subscribed")
-        matches = pairs.select("enrollment_id", "exit_id", *ENROLLMENT_KEY, "exit_ts", days)
-        return matches.writeStream.format("parquet").option("path", child(self.output_dir, "table"))
+        days = F.datediff(F.to_date("exit_ts"), F.to_date("enrollment_ts"))
+        return starts.join(exits, [*ENROLLMENT_KEY, "lane"]).withColumn("days_subscribed", days)

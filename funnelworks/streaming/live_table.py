@@ -2,85 +2,120 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from funnelworks.session import STREAM_SETTINGS, apply_defaults
-from funnelworks.sources.files import child
-from funnelworks.sources.stored import KeyedTable, SnapshotTable
-from funnelworks.sources.tables import scan_table, stream_table, table_path
+from funnelworks.operators.joins import enrich
+from funnelworks.session import stream_settings
+from funnelworks.sources.files import child, matching_paths
+from funnelworks.sources.stored import BatchLog, KeyedTable, SnapshotTable
+from funnelworks.sources.tables import LandingFolder, scan_table
+
+_ORIGIN = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS origin"
+
+
+class InputChangedError(ValueError):
+    """A live table was asked to go on from another input than the one that it has taken in so far."""
 
 
 class LiveTable(ABC):
-    """A result under ``output_dir`` fed by a stream of the input table ``source``.
+    """A result, stored as ``table`` under ``output_dir``, that is fed by a stream of the input table ``source``.
 
     The checkpoint lies beside the result, so a new instance on the same folder resumes where one stopped.
     ``static`` names the input tables, if any, that a subclass takes as further constructor arguments.
     """
 
     source: ClassVar[str]
+    schema: ClassVar[str]
     static: ClassVar[tuple[str, ...]] = ()
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self.table = self._open_table(child(output_dir, "table"))
+
+    def _open_table(self, path: str) -> BatchLog:
+        return BatchLog(self.spark, path, self.schema)
 
     @abstractmethod
+    def _updates(self, rows: DataFrame) -> DataFrame:
+        """The streaming part of the job. Unless ``_store`` is overridden, it yields the rows to store."""
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write_batch(batch, batch_id)
+
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.table.read()
 
-    @abstractmethod
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        """The streaming query that maintains the result, not yet started."""
-
-    def start(self, rows: DataFrame, **trigger: object) -> StreamingQuery:
+    def start(self, rows: DataFrame, before_batch: Callable[[], None] | None = None, **trigger) -> StreamingQuery:
         """Follow any stream with the source's columns; ``trigger`` is passed on to Spark."""
-        apply_defaults(self.spark, STREAM_SETTINGS)
-        writer = self._writer(rows).option("checkpointLocation", child(self.output_dir, "checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if before_batch:
+                before_batch()
+            self._store(batch, batch_id)
+
+        writer = self._updates(rows).writeStream.outputMode(self.output_mode).foreachBatch(store)
+        writer = writer.option("checkpointLocation", child(self.output_dir, "checkpoint"))
+        with stream_settings(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def follow(self, landing_dir: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
+        """Follow the Parquet files that land in a folder, in place. One that lacks a column stops the stream."""
+        if matching_paths(self.spark, self.output_dir, "pieces"):
+            raise InputChangedError(f"{self.output_dir} is fed by replays; following files would count rows twice")
+        return self._follow(landing_dir, files_per_batch, **trigger)
+
+    def _follow(self, path: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
+        landing = LandingFolder(self.spark, path, self.source)
+        landing.check_new_files()
+        return self.start(landing.stream(files_per_batch), landing.check_new_files, **trigger)
 
     def catch_up(self, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have landed since the last run, then stop and return the result."""
-        rows = stream_table(self.spark, landing_dir, self.source, files_per_batch)
-        self.start(rows, availableNow=True).awaitTermination()
+        self.follow(landing_dir, files_per_batch, availableNow=True).awaitTermination()
         return self.read()
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Stream a folder's stored source table through in about ``batches``, and return the result.
 
-        A batch is made of whole files, so a table with too few is first cut into pieces, once.
+        A batch is made of whole files, so the rows are first copied into pieces that remember the file they came
+        from. A later replay takes in the files that were added, and stops if one has changed or gone.
         """
-        history, folder = scan_table(self.spark, data_dir, self.source), table_path(data_dir, self.source)
-        if len(history.inputFiles()) < max(batches, 2):
-            pieces = SnapshotTable(self.spark, child(self.output_dir, "pieces"), history.schema)
-            if not pieces.versions():
-                pieces.replace(history, maxRecordsPerFile=math.ceil(history.count() / batches))
-            history, folder = pieces.read(), pieces.versions()[0]
-        return self.catch_up(folder, max(1, round(len(history.inputFiles()) / batches)))
+        history = scan_table(self.spark, data_dir, self.source).selectExpr("*", _ORIGIN)
+        pieces = SnapshotTable(self.spark, child(self.output_dir, "pieces"))
+        if earlier := pieces.versions():
+            taken = self.spark.read.parquet(*earlier.values()).select("origin").distinct()
+            if changed := taken.subtract(history.select("origin").distinct()).first():
+                raise InputChangedError(f"{changed.origin.file_path} has changed or gone since it was replayed")
+            history = enrich(history, taken, ["origin"], "left_anti").select(*history.columns)
+        elif matching_paths(self.spark, self.output_dir, "checkpoint"):
+            raise InputChangedError(f"{self.output_dir} follows another stream; a replay would count rows twice")
+        new_rows = history.count()
+        files_per_batch = None
+        if new_rows or not earlier:
+            cut = pieces.replace(history, maxRecordsPerFile=math.ceil(new_rows / batches))
+            files_per_batch = max(1, round(len(cut.inputFiles()) / batches))
+        finished = ",".join(folder.rpartition("/")[2] for folder in pieces.versions().values())
+        self._follow(child(pieces.path, f"{{{finished}}}"), files_per_batch, availableNow=True).awaitTermination()
+        return self.read()
 
 
 class KeyedLiveTable(LiveTable):
-    """A live table with one row per key, to which each batch writes just the rows that it changed."""
+    """A live table with one row per key, to which each batch writes just the rows that it changed.
+
+    One that looks up its own rows names the key column that it does so by as ``bucket_by``.
+    """
 
-    schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     order: ClassVar[tuple[str, ...]] = ()
+    bucket_by: ClassVar[str | None] = None
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        self.table = KeyedTable(spark, child(output_dir, "table"), self.schema, self.keys, self.order)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    @abstractmethod
-    def _updates(self, rows: DataFrame) -> DataFrame:
-        """The streaming part of the job. Unless ``_store`` is overridden, it yields the changed rows."""
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write_batch(batch, batch_id)
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self._updates(rows).writeStream.outputMode("update").foreachBatch(self._store)
+    def _open_table(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, self.schema, self.keys, self.order, bucket_by=self.bucket_by)

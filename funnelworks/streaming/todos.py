@@ -27,7 +27,7 @@ class TodoLists(KeyedLiveTable):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.log = BatchLog(spark, child(output_dir, "log"), SCHEMAS[self.source])
+        self.log = BatchLog(spark, child(output_dir, "log"), SCHEMAS[self.source], bucket_by="list_id")
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         return first_arrivals(rows, "request_id")

@@ -1,10 +1,11 @@
 """Live tables of marketing touches."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.dates import clock_slot, time_bucket
 from funnelworks.operators.filters import live_rows
+from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import BURST_MINUTES
 from funnelworks.plans.leads.categories import categorize
 from funnelworks.plans.leads.touches import TOUCH_ORDER, with_channel_label, with_entity
@@ -123,11 +124,28 @@ class TouchSessions(KeyedLiveTable):
     source = "touches"
     schema = "entity_id string, session_start timestamp_ntz, session_end timestamp_ntz, touch_count bigint"
     keys = ("entity_id", "session_start")
+    bucket_by = "entity_id"
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         return _first_deliveries(with_entity(live_rows(rows, "ts")), "entity_id", "ts")
 
+    def nearby_sessions(self, touches: DataFrame) -> DataFrame:
+        """The stored sessions that lie within the gap of the time spanned by their entity's new touches.
+
+        Only those entities' buckets are opened, and in them only the row groups that reach into the batch's time.
+        """
+        gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+        reach = [(F.min("ts") - gap).alias("since"), (F.max("ts") + gap).alias("until")]
+        since, until = touches.agg(*[bound.cast("string") for bound in reach]).first()
+
+        def overlaps(first: Column, last: Column) -> Column:
+            return (F.col("session_end") >= first) & (F.col("session_start") <= last)
+
+        in_time = overlaps(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
+        stored = self.table.read(touches.select("entity_id"), in_time)
+        spanned = enrich(stored, touches.groupBy("entity_id").agg(*reach), ["entity_id"], "inner")
+        return spanned.where(overlaps(F.col("since"), F.col("until"))).drop("since", "until")
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = self.table.read(matching=batch.select("entity_id"))
-            self.table.write_batch(merge_sessions(stored, batch), batch_id)
+            self.table.write_batch(merge_sessions(self.nearby_sessions(batch), batch), batch_id)

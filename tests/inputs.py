@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,3 +47,30 @@ def touch(touch_id: int, ts: str | None, lead=None, account=None, channel="Email
 
 def plan_row(history_id: int, ts: str | None, org_id: int | None = 1, **more) -> dict:
     return {"history_id": history_id, "ts": ts and at(ts), "org_id": org_id, "entry_point": "web"} | more
+
+
+def start(history_id: int, org_id: int, ts: str, price: int = 100, tier: str = "starter") -> dict:
+    fees = {"saas": Decimal(price), "featuresum": Decimal(0)}
+    return plan_row(history_id, ts, org_id, tier=tier, enrollment=1, enrollment_ts=at(ts), **fees)
+
+
+def cancellation(history_id: int, org_id: int, ts: str, started: str, **more) -> dict:
+    row = plan_row(history_id, ts, org_id, tier="free", movetofree=1, last_enrollment_ts=at(started))
+    return row | {"entry_point": "Cancellation", "last_exit_ts": at(ts)} | more
+
+
+def party(party_id: str, org_id: int | None = None, **more) -> dict:
+    """A live lead if the id starts with L, and otherwise an account."""
+    kind = "lead" if party_id.startswith("L") else "account"
+    return {"party_id": party_id, "kind": kind, "org_id": org_id, "is_deleted": False} | more
+
+
+def deal(opportunity_id: int, account: str, closed: str, family: str = "Plans", **more) -> dict:
+    line = {"family": family, "is_deleted": False, "product_deleted": False}
+    row = {"opportunity_id": opportunity_id, "account_id": account, "close_date": day(closed), "line_items": [line]}
+    return row | {"record_type": "Enrollment", "is_closed": True, "is_deleted": False} | more
+
+
+def demo(activity_id: int, account: str, booked: str, attended: str | None = None, **more) -> dict:
+    row = {"activity_id": activity_id, "account_id": account, "kind": "demo", "record_type": "Sales Demo"}
+    return row | {"ts": at(booked), "attended_ts": attended and at(attended), "is_deleted": False} | more

@@ -1,15 +1,18 @@
 """Reading inputs, versioned result tables, flat files and working space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from funnelworks import Tables
+from funnelworks.session import STREAM_SETTINGS, stream_settings
 from funnelworks.sources import flat_files, workspace
 from funnelworks.sources.stored import BatchLog, DatedTable, KeyedTable, SnapshotTable
 from funnelworks.sources.tables import MissingColumnError, scan_table
@@ -21,10 +24,14 @@ def failing(rows):
     return rows.where("raise_error('stopped') IS NULL")
 
 
-def test_a_missing_column_stops_the_read(spark, tmp_path):
-    spark.sql("SELECT 'email' AS channel").write.parquet(str(tmp_path / "channels.parquet"))
-    with pytest.raises(MissingColumnError, match="super_group"):
-        scan_table(spark, str(tmp_path), "channels")
+@pytest.mark.parametrize("odd_one", range(3))
+def test_a_column_missing_from_any_one_file_stops_the_read(spark, tmp_path, odd_one):
+    (folder := tmp_path / "odd name" / "channels.parquet").mkdir(parents=True)
+    whole = pa.table({"channel": ["email"], "super_group": pa.array([None], pa.string())})
+    for number in range(3):
+        pq.write_table(whole.drop("super_group") if number == odd_one else whole, folder / f"{number}.parquet")
+    with pytest.raises(MissingColumnError, match=f"{odd_one}.parquet lacks .* super_group"):
+        scan_table(spark, str(folder.parent), "channels")
 
 
 def test_partitioned_inputs_and_extra_columns_are_read_as_declared(spark, tmp_path):
@@ -77,12 +84,12 @@ def test_a_retried_batch_is_stored_once_also_after_compaction(spark, tmp_path):
     for batch_id in (0, 0, 1, 2, 2, 3):
         log.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
     assert values(log.read()) == [0, 1, 2, 3]
-    assert len(log.superseded()) == 3
+    assert len(log.superseded()) == 5
     with pytest.raises(ValueError, match="checkpoint"):
         log.write_batch(spark.range(1), batch_id=0)
 
 
-@pytest.mark.parametrize("compact_every", [1, 50])
+@pytest.mark.parametrize("compact_every", [2, 3, 50])
 def test_keyed_rows_are_replaced_withdrawn_and_restored(spark, tmp_path, compact_every):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_every=compact_every)
     batches = [[("a", 1, False), ("b", 1, False), ("c", 5, False)], [("a", 0, True), ("b", 0, True)], [("b", 0, False)]]
@@ -92,6 +99,16 @@ def test_keyed_rows_are_replaced_withdrawn_and_restored(spark, tmp_path, compact
     assert values(table.read(matching=spark.sql("SELECT 'c' AS key"))) == [("c", 5)]
 
 
+def test_a_merge_rewrites_only_recent_batches_and_keeps_their_withdrawals(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long", ["key"], compact_every=2, bucket_by="key")
+    for batch_id in range(6):
+        table.write_batch(spark.sql(f"SELECT {batch_id % 5}L AS key, {batch_id == 5} AS withdrawn"), batch_id)
+    segments = {re.search(r"changes-0*(\d+)-\w+-base(\d+)", file).groups() for file in table.read().inputFiles()}
+    assert segments == {("3", "0"), ("5", "4")}
+    assert values(table.read()) == [1, 2, 3, 4]
+    assert values(table.read(matching=spark.sql("SELECT explode(array(0, 1, 4, 9)) AS key"))) == [1, 4]
+
+
 def test_key_lists_end_lines_any_way_and_trim_nothing(spark, tmp_path):
     (tmp_path / "titles.txt").write_bytes(b"One\r\n Two \r\rThree\n\nFour")
     assert values(flat_files.read_key_list(spark, str(tmp_path))) == [" Two ", "Four", "One", "Three"]
@@ -114,13 +131,16 @@ def test_append_new_adds_only_what_is_missing(spark, tmp_path):
         assert values(flat_files.append_new(rows.where("id > 1"), str(tmp_path), "id", "month")) == values(rows)
 
 
-def test_defaults_fill_gaps_and_leave_chosen_settings(spark, sample_dir):
+def test_the_callers_session_keeps_its_settings(spark, sample_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    before = session.conf.getAll
     scan_table(session, sample_dir, "channels")
-    assert session.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    with stream_settings(session):
+        assert STREAM_SETTINGS.items() <= session.conf.getAll.items()
+        assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    assert session.conf.getAll == before
 
 
 def test_work_goes_to_the_shared_checkpoint_folder(spark):
