@@ -1,31 +1,62 @@
 """JSON text in and out."""
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import ColumnOrName, as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# From the end of the last match, everything up to the next number outside a string, and that number unless a key.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+
+
+def _parse_whole(text: ColumnOrName, schema: str, sealed: str, seal_key: str | int) -> Column:
+    """Decode exactly one JSON value; ``sealed`` writes a value of the same type that holds %s at ``seal_key``.
+
+    On its own, from_json salvages the start of a broken text and ignores what follows a value. So the text is
+    listed before a second value that holds its digest. No text can supply its own digest, and the parser finds
+    that in second place only if all of the text was one valid value.
+    """
+    seal = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(","), F.replace(F.lit(sealed), F.lit("%s"), seal), F.lit("]"))
+    decoded = F.from_json(listed, f"array<{schema}>", _STANDARD_JSON)
+
+    def first_if_sealed(values: Column) -> Column:
+        second = F.get(values, 1)
+        found = F.get(second, seal_key) if isinstance(seal_key, int) else second[seal_key]
+        return F.when(found == seal, values[0])
+
+    return _let(decoded, first_if_sealed)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """Some fields of a JSON object as text, a number as it was spelled; null unless the text is one valid object."""
+    schema = f"struct<{', '.join(f'`{name}` string' for name in fields)}>"
+    numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return _let(numbers_quoted, lambda quoted: _parse_whole(quoted, schema, json.dumps({fields[0]: "%s"}), fields[0]))
 
 
-def parse_json(text: ColumnOrName, schema: str) -> Column:
-    """Decode one complete JSON value of type ``schema``; null if it is cut off, followed by junk or no JSON.
+def parse_json_objects(text: ColumnOrName, fields: str) -> Column:
+    """The objects in a JSON array as structs of ``fields``; null unless the text is one valid array.
 
-    Parts of another type than declared become null without spoiling their neighbours.
+    Entries of other kinds are left out, and a number field is null unless the JSON has a number there. Spark
+    gives up on a typed list of mixed entries, so the list is split first and its objects are typed afterwards.
     """
-    # On its own, from_json salvages the start of a broken text and ignores what follows a value.
-    # A marker placed behind the value is only reached when all of the text was valid.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    decoded = F.from_json(envelope, f"values array<{schema}>, complete boolean", _STANDARD_JSON)
-    # from_json gives up on a list whose entries are of mixed kinds; the slower variant parser does not.
-    tolerant = F.try_variant_get(F.try_parse_json(envelope), "$.values", f"array<{schema}>")
-
-    def only_value(parsed: Column) -> Column:
-        values = F.coalesce(parsed["values"], tolerant)
-        return F.when(parsed["complete"].eqNullSafe(True) & (F.array_size(values) == 1), values[0])
-
-    # The one-element array lets all fields be read from a single parse.
-    return F.transform(F.array(decoded), only_value)[0]
+    # Splitting unquotes string entries. A space after the quote keeps them from passing for objects.
+    unambiguous = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
+    entries = _let(unambiguous, lambda plain: _parse_whole(plain, "array<string>", '["%s"]', 0))
+    objects = F.array_join(F.filter(entries, lambda entry: entry.startswith("{")), ",")
+    return F.from_json(F.concat(F.lit("["), objects, F.lit("]")), f"array<struct<{fields}>>", _STANDARD_JSON)
 
 
 def json_payload(**fields: ColumnOrName) -> Column:

@@ -10,19 +10,24 @@ from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.sequences import Slicing, running_count
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str], keep_newer: bool = False
+) -> DataFrame:
     """Insert new keys and replace known ones whole; among updates of a key, the last by ``order`` wins.
 
+    With ``keep_newer``, a stored row that is later by ``order`` stays, so that loads may arrive in any order.
     An added ``effect`` says whether a row was 'inserted', 'replaced' or 'kept'.
     """
     row = F.struct(*target.columns)
     stored = target.select(*keys, row.alias("stored"))
     incoming = latest_per_key(updates, keys, order).select(*keys, row.alias("incoming"))
-    merged = stored.join(incoming, list(keys), "full").selectExpr(
-        "coalesce(incoming, stored) AS winner",
-        "CASE WHEN stored IS NULL THEN 'inserted' WHEN incoming IS NULL THEN 'kept' ELSE 'replaced' END"
-        " AS effect",
-    )
+    stays = F.isnull("incoming")
+    if keep_newer:
+        old, new = (F.struct(*[f"{side}.`{name}`" for name in order]) for side in ("stored", "incoming"))
+        stays |= old > new
+    effect = F.when(F.isnull("stored"), "inserted").when(stays, "kept").otherwise("replaced")
+    winner = F.when(stays, F.col("stored")).otherwise(F.col("incoming"))
+    merged = stored.join(incoming, list(keys), "full").select(winner.alias("winner"), effect.alias("effect"))
     return merged.select("winner.*", "effect")
 
 

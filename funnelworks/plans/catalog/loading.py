@@ -1,5 +1,7 @@
 """Jobs that load the stored catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,16 @@ def catalog_table(spark: SparkSession, catalog_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, child(catalog_dir, "catalog"), CATALOG_SCHEMA)
 
 
-def merge_movies(batch: DataFrame, catalog_dir: str) -> DataFrame:
+def merge_movies(batch: DataFrame, catalog_dir: str, keep_newer: bool = False) -> DataFrame:
     """Upsert a batch by title into the stored catalog, and return every row with the merge's ``effect``.
 
-    The merged rows become the catalog only once titles are found unique and no value is missing. That
-    check reads the batch a second time, so pass one that is stored rather than still to be parsed.
+    The merged rows are written once, and become the catalog only when titles are found unique and no value is
+    missing. With ``keep_newer``, a stored row outlasts a response with a lower ``seq``.
     """
     table = catalog_table(batch.sparkSession, catalog_dir)
-    merged = upsert(table.read(), batch, ["movie_name"], ["seq"])
-    enforce_constraints(merged, ["movie_name"], required_rules(table.schema.names))
-    table.replace(merged.drop("effect"))
+    merged = upsert(table.read(), batch, ["movie_name"], ["seq"], keep_newer)
+    check = partial(enforce_constraints, keys=["movie_name"], rules=required_rules(table.schema.names))
+    table.replace_checked(merged.drop("effect"), check)
     return merged
 
 
@@ -49,14 +51,14 @@ def unpack_key_files(feed: DataFrame) -> str:
 def ingest_catalog(key_files: str, feed: DataFrame, catalog_dir: str) -> DataFrame:
     """Load the responses for the titles listed in ``key_files``, and return the stored catalog.
 
-    Rows are keyed by the title that came back, which may differ from the one asked for. Invalid responses
-    are added to the ``rejects`` table beside the catalog, once each.
+    Rows are keyed by the title that came back, which may differ from the one asked for, and the greatest
+    ``seq`` wins whichever load brought it. Invalid responses go to the ``rejects`` table beside it, once each.
     """
     spark = feed.sparkSession
     wanted = read_key_list(spark, key_files).select(request_key("key").alias("request_key"))
     responses = materialize(filter_by_dimension(parse_responses(feed), wanted, ["request_key"]), "responses")
     append_new(rejects(responses), child(catalog_dir, "rejects"), "seq")
-    merge_movies(movies(responses), catalog_dir)
+    merge_movies(movies(responses), catalog_dir, keep_newer=True)
     return catalog_table(spark, catalog_dir).read()
 
 

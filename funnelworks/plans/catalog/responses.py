@@ -7,19 +7,19 @@ from funnelworks.functions.columns import case_when
 from funnelworks.functions.dates import parse_date
 from funnelworks.functions.labels import request_key
 from funnelworks.functions.numbers import parse_number
-from funnelworks.functions.payloads import parse_json
+from funnelworks.functions.payloads import parse_json_object
 
 MOVIE_COLUMNS = ("movie_name", "release_date", "movie_rating")
 CATALOG_SCHEMA = "movie_name string, release_date date, movie_rating double, seq bigint"
 REJECT_SCHEMA = "seq bigint, request_key string, reason string"
-_RESPONSE_FIELDS = "struct<Response string, Title string, Released string, imdbRating string>"
+_RESPONSE_FIELDS = ("Response", "Title", "Released", "imdbRating")
 
 
 def decode_responses(feed: DataFrame) -> DataFrame:
     """Each delivered response with its ``outcome``: 'ok' and the movie, or the first thing wrong with it."""
     responses = feed.where("kind = 'response'")
     # A generator evaluates its input once and keeps later filters from repeating the parse.
-    fields = F.explode_outer(F.array(parse_json("body", _RESPONSE_FIELDS))).alias("fields")
+    fields = F.explode_outer(F.array(parse_json_object("body", _RESPONSE_FIELDS))).alias("fields")
     typed = responses.select("seq", "request_key", fields).withColumns(
         {
             "movie_name": F.col("fields.Title"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.labels import contains_text
-from funnelworks.functions.payloads import parse_json
+from funnelworks.functions.payloads import parse_json_objects
 from funnelworks.operators.sequences import SLICE, Slicing
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER
 
@@ -94,7 +94,7 @@ def _exact_sets(catalog: FeatureCatalog) -> Column:
         return F.struct(sets["held"].bitwiseOR(bit).alias("held"), sets["free"].bitwiseOR(free).alias("free"))
 
     nothing = F.expr("named_struct('held', 0L, 'free', 0L)")
-    entries = parse_json("features", "array<struct<name string, price double>>")
+    entries = parse_json_objects("features", "name string, price double")
     return F.coalesce(F.when(F.col("features").contains("{"), F.aggregate(entries, nothing, add)), nothing)
 
 

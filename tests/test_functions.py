@@ -109,12 +109,28 @@ def test_first_rule_wins_and_labels_keep_their_order(evaluate):
     assert evaluate(labels.compact_labels(rules), [9, 1, None], "int") == [["big", "positive"], ["positive"], []]
 
 
-def test_parse_json_takes_whole_valid_values_only(evaluate):
+def test_a_json_array_must_be_whole_and_valid(evaluate):
     # Deliberately broken JSON, made up for the test.
     broken = ['[{"n":1}', '[{"n":1}] x', '[{"n":1}]]', '[{"n":1}]}', "[{'n':1}]", '[{"n":NaN}]', '[{"n":1},]']
-    broken += ['[{"n":1}],"more":2', '{"n":1}', "", None]
-    parsed = evaluate(payloads.parse_json("x", "array<struct<n int>>")["n"], [' [ {"n": 1}, 5, {} ]\n', *broken])
-    assert parsed == [[1, None, None], *[None] * len(broken)]
+    broken += ['[{"n":1}],"more":2', '[{"n":1}]],"x":[1', '[{"n":1}],[]', '[{"n":1}],["', '{"n":1}', "null", "", None]
+    mixed = r' [ {"n": 1}, 5, {}, [{"n": 2}], "{\"n\": 3}", "\u007B", {"n": "4"}, null, {"n": 5, "n": 6} ]' + "\n"
+    parsed = evaluate(payloads.parse_json_objects("x", "n int")["n"], [mixed, "[]", *broken])
+    assert parsed == [[1, None, None, 6], [], *[None] * len(broken)]
+
+
+def test_a_json_object_must_be_whole_and_valid_and_keeps_the_spelling_of_numbers(evaluate):
+    # Deliberately broken JSON, made up for the test.
+    broken = ['{"n":01}', '{"n":1.}', '{"n":-}', '{"n":1 2}', "{1:2}", '{"n":1}}', '{"n":1},{}', '{"n":1}],"x":[1']
+    broken += ['[{"n":1}]', '"text"', "7", "null", "", None]
+    valid = {
+        '{"n":3.10}': "3.10",
+        '{"a":[1,{"b":-2}], "c":"\\\\", "n" : -1E+2}': "-1E+2",
+        r'{"n":"say \"1\": 2,"}': 'say "1": 2,',
+        '{"n":1,"n":0.0001}': "0.0001",
+        '{"long":"' + "1\\n" * 100_000 + '","n":2}': "2",
+    }
+    parsed = evaluate(payloads.parse_json_object("x", ["n"]), [*valid, "{}", *broken])
+    assert parsed == [*[(text,) for text in valid.values()], (None,), *[None] * len(broken)]
 
 
 def test_json_payload_decodes_to_its_fields(evaluate):

@@ -117,6 +117,14 @@ def test_ingest_upserts_listed_titles_and_sets_invalid_responses_aside(run, stor
     assert values(stored("rejects"), "seq") == [3]
 
 
+def test_a_late_load_does_not_replace_a_newer_catalog_row(run, stored, make_tables, tmp_path):
+    (titles := tmp_path / "titles.txt").write_text("first\n")
+    for seq, rating, expected in [(9, "9.0", 9), (2, "2.0", 9), (10, "10.0", 10)]:
+        load = make_tables(catalog_feed=[response(seq, "first", "First", rating)])
+        run("ingest_catalog", "--key-files", str(titles), data_dir=load)
+        assert values(stored("catalog")) == [("First", day("2008-05-02"), expected, expected)]
+
+
 def test_a_batch_that_breaks_a_constraint_leaves_the_catalog_as_it_was(spark, tmp_path):
     good, bad = [("A", day("2020-01-01"), 5.0, 1)], [("A", None, 6.0, 2)]
     loading.merge_movies(spark.createDataFrame(good, CATALOG_SCHEMA), str(tmp_path))
@@ -159,7 +167,8 @@ def test_purging_everything_keeps_the_schema_and_the_input(spark, run, stored, m
     assert Path(messy_dir, "touches.parquet").read_bytes() == original
 
 
-def test_the_outbox_has_one_json_object_per_line(run, tmp_path, messy_dir):
+def test_the_outbox_has_one_json_object_per_line_even_after_a_rerun(run, tmp_path, messy_dir):
+    run("multilingual_digest")
     run("multilingual_digest")
     lines = [line for file in tmp_path.glob("outbox/*/part-*") for line in file.read_bytes().splitlines()]
     messages = [row["message"] for row in defined_rows(messy_dir, "multilingual_digest")]
