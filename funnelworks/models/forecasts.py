@@ -2,38 +2,49 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.numbers import money
 from funnelworks.operators.filters import filter_as_of
 from funnelworks.operators.spines import date_spine, densify
 from funnelworks.plans.payments.volume import methods
+from funnelworks.sources.workspace import materialize
 
 FORECAST_FROM = date(2025, 5, 1)
+HALF_LIFE_DAYS = 91
 
 
-def volume_forecast(payments: DataFrame, first: date = FORECAST_FROM, days: int = 14, weeks: int = 26) -> DataFrame:
+def volume_forecast(
+    payments: DataFrame, first: date = FORECAST_FROM, days: int = 14, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Per method, the ``forecast`` and ``actual`` volume of ``days`` from ``first``.
 
-    A straight line through the totals of the preceding ``weeks`` gives the level, and each weekday takes
-    the share of a week that it had in them. Only those weeks of payments are read.
+    A day's volume is its weekday's mean times a straight trend. Both are fitted to every day since the earliest
+    payment, by least squares in which a day's weight halves with every ``half_life_days`` of its age.
     """
-    since, last = first - timedelta(weeks=weeks), first + timedelta(days=days - 1)
-    recent = filter_as_of(payments, "date", last, since)
-    daily = densify(date_spine(methods(payments), since, last), recent, ["amount"]).withColumns(
-        {"day": F.datediff("date", F.lit(first)), "past": F.when(F.col("date") < first, F.col("amount").cast("double"))}
-    )
-    method = Window.partitionBy("method")
-    # Placing each day at the middle of its week keeps the weekly rhythm out of the trend.
-    week_middle = F.floor(F.col("day") / 7) * 7 + 3
-    trend = daily.withColumns(
-        {
-            "level": F.regr_intercept("past", week_middle).over(method)
-            + F.regr_slope("past", week_middle).over(method) * F.col("day"),
-            "mean": F.avg("past").over(method),
-        }
+    last = first + timedelta(days=days - 1)
+    volumes = filter_as_of(payments, "date", last).groupBy("method", "date").agg(F.sum("amount").alias("amount"))
+    volumes = materialize(volumes, "daily-volumes")
+    since = volumes.agg(F.least(F.min("date"), F.lit(first))).first()[0]
+    day = F.datediff("date", F.lit(first)).cast("double")
+    weight = F.when(day < 0, F.pow(2.0, day / half_life_days))
+    volume, usual = F.col("amount").cast("double"), F.col("usual")
+
+    # The calendar bounds the rows of a method.
+    def weighted_mean(value: Column, weight: Column, *within: Column) -> Column:
+        rows = Window.partitionBy("method", *within)
+        return F.try_divide(F.sum(weight * value).over(rows), F.sum(weight).over(rows))
+
+    daily = densify(date_spine(methods(payments), since, last), volumes, ["amount"])
+    seasonal = daily.withColumn("usual", weighted_mean(volume, weight, F.weekday("date")))
+    growth, influence = F.try_divide(volume, usual), weight * usual * usual
+    centred = seasonal.withColumns(
+        {"level": weighted_mean(growth, influence), "offset": day - weighted_mean(day, influence)}
     )
-    rhythm = F.try_divide(F.avg("past").over(Window.partitionBy("method", F.weekday("date"))), "mean")
-    forecasts = trend.withColumn("forecast", F.greatest(F.col("level") * rhythm, F.lit(0.0)))
-    return forecasts.where("day >= 0").select("method", "date", money("amount").alias("actual"), "forecast")
+    offset = F.col("offset")
+    covariance = weighted_mean(offset * (growth - F.col("level")), influence)
+    slope = F.try_divide(covariance, weighted_mean(offset**2, influence))
+    forecast = F.greatest(usual * (F.col("level") + F.zeroifnull(slope) * offset), F.lit(0.0))
+    forecasts = centred.withColumn("forecast", forecast).where(day >= 0)
+    return forecasts.select("method", "date", money("amount").alias("actual"), "forecast")

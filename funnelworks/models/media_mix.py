@@ -36,13 +36,13 @@ MAX_SHIFT = 0.5
 BUDGET_STEPS = 20
 # The fit is repeated without the last one, two, ... quarters and tested on the quarter that follows.
 BACKTESTS = 4
-# Channels share a sales cycle, so the others' evidence counts this much toward the shape of a curve.
-SHAPE_POOLING = 0.5
+# Channels share a sales cycle, so the mean evidence of all of them counts this much toward the shape of a curve.
+SHAPE_POOLING = 0.2
 
 _FIT_SCHEMA = """
     channel string, quarters_left_out int, delay_weeks double, saturation double, misfit double,
     mean_spend double, weekly_spend double, efficiency double, precision double,
-    holdout_error double, baseline_error double
+    tested_signal array<double>, tested_unexplained array<double>
 """
 
 
@@ -73,14 +73,14 @@ def weekly_panel(ad_spend: DataFrame, enrollments: DataFrame, orgs: DataFrame, c
 
 def _response(spend: np.ndarray, delay: float, half_saturation: float) -> np.ndarray:
     """Spend spread over later weeks with a mean ``delay``, rising and then fading, and saturated."""
-    lags = np.arange(2 * QUARTER_WEEKS)
+    lags = np.arange(len(spend))
     kernel = (lags + 1) * (delay / (delay + 2)) ** lags
     pressure = np.convolve(spend, kernel / kernel.sum())[: len(spend)]
     return pressure / (pressure + half_saturation)
 
 
 def _fit_shapes(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
-    """Fit every candidate shape to one channel's earlier weeks, and test each on the quarter after them."""
+    """Fit every candidate shape to one channel's earlier weeks, and keep the quarter after them for a test."""
     channel, quarters_left_out = key
     panel = panel.sort_values("week")
     weeks = len(panel) - quarters_left_out * QUARTER_WEEKS
@@ -109,7 +109,8 @@ def _fit_shapes(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
                 "misfit": np.log(noise),
                 "efficiency": efficiency,
                 "precision": information / noise,
-                "holdout_error": np.abs(misses[tested]).sum() / QUARTER_WEEKS,
+                "tested_signal": signal[tested],
+                "tested_unexplained": unexplained[tested],
             }
         )
     return pd.DataFrame(fits).assign(
@@ -117,7 +118,6 @@ def _fit_shapes(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
         quarters_left_out=quarters_left_out,
         mean_spend=mean_spend,
         weekly_spend=spend[learned][-QUARTER_WEEKS:].mean(),
-        baseline_error=np.abs(unexplained[tested]).sum() / QUARTER_WEEKS,
     )
 
 
@@ -126,27 +126,34 @@ def response_curves(panel: DataFrame) -> DataFrame:
 
     Channels are fitted in parallel, and the calendar bounds the rows of each. A channel's enrollments per
     unit of spend are pulled toward the average of all channels, the more so the less its own weeks tell.
+    Each backtest repeats all of that on its earlier weeks, so it tests the very kind of curve that is used.
     """
     runs = panel.withColumn("quarters_left_out", F.expr(f"explode(sequence(0, {BACKTESTS}))"))
     fits = runs.groupBy("channel", "quarters_left_out").applyInPandas(_fit_shapes, _FIT_SCHEMA)
-    shared = F.sum("misfit").over(Window.partitionBy("quarters_left_out", "delay_weeks", "saturation"))
+    shared = F.avg("misfit").over(Window.partitionBy("quarters_left_out", "delay_weeks", "saturation"))
     scored = fits.withColumn("misfit", (1 - SHAPE_POOLING) * F.col("misfit") + SHAPE_POOLING * shared)
     best = earliest_per_key(scored, ["channel", "quarters_left_out"], ["misfit"])
-    errors = {
-        name: F.expr(f"avg(if(quarters_left_out > 0, {name}, NULL))").over(Window.partitionBy("channel"))
-        for name in ("holdout_error", "baseline_error")
-    }
-    curves = materialize(best.withColumns(errors).where("quarters_left_out = 0"), "media-mix")
 
-    average = curves.selectExpr("greatest(sum(efficiency * mean_spend) / sum(mean_spend), 0)").scalar()
+    run = Window.partitionBy("quarters_left_out")
+    average = F.expr("sum(efficiency * mean_spend)").over(run) / F.sum("mean_spend").over(run)
     trust = F.col("precision") * F.col("average") ** 2
     efficiency = F.greatest((trust * F.col("efficiency") + F.col("average")) / (trust + 1), F.lit(0.0))
-    return curves.withColumn("average", average).withColumns(
+    final = best.withColumn("average", F.greatest(average, F.lit(0.0))).withColumn("efficiency", efficiency)
+
+    def backtest_error(efficiency: str) -> Column:
+        misses = f"zip_with(tested_unexplained, tested_signal, (seen, signal) -> abs(seen - {efficiency} * signal))"
+        weekly = f"aggregate({misses}, 0D, (total, miss) -> total + miss) / {QUARTER_WEEKS}"
+        return F.expr(f"avg(if(quarters_left_out > 0, {weekly}, NULL))").over(Window.partitionBy("channel"))
+
+    curves = final.withColumns(
         {
             "half_saturation": F.expr("saturation * mean_spend"),
-            "ceiling": efficiency * F.expr("(1 + saturation) * mean_spend"),
+            "ceiling": F.expr("efficiency * (1 + saturation) * mean_spend"),
+            "holdout_error": backtest_error("efficiency"),
+            "baseline_error": backtest_error("0"),
         }
     )
+    return materialize(curves.where("quarters_left_out = 0").drop("tested_signal", "tested_unexplained"), "media-mix")
 
 
 def _weekly_enrollments(spend: Column) -> Column:

@@ -43,9 +43,15 @@ def next_feature_model(
     return recommendations.next_features(tables.plan_history, tables.orgs, learn_before)
 
 
-def gmv_forecast(spark: SparkSession, data_dir: str, first_date: date = forecasts.FORECAST_FROM) -> DataFrame:
-    """Two weeks of daily payment volume per method, forecast beside actual."""
-    return forecasts.volume_forecast(method_payments(Tables(spark, data_dir).payments), first_date)
+def gmv_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = forecasts.FORECAST_FROM,
+    half_life_days: float = forecasts.HALF_LIFE_DAYS,
+) -> DataFrame:
+    """Two weeks of daily payment volume per method, forecast from all earlier payments, beside the actual."""
+    payments = method_payments(Tables(spark, data_dir).payments)
+    return forecasts.volume_forecast(payments, first_date, half_life_days=half_life_days)
 
 
 def media_mix_budget(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:

@@ -10,9 +10,6 @@ from funnelworks.plans.payments.volume import METHODS, paid
 from funnelworks.sources.workspace import materialize
 
 SHARES = {column.replace("_amount", "_share"): column for column in METHODS.values()}
-# Shares are clustered on a grid of this many steps per method, so training never sees more than a few
-# thousand weighted points.
-GRID_STEPS = 100
 RESTARTS = 3
 
 
@@ -28,15 +25,19 @@ def payment_mix(settlements: DataFrame) -> DataFrame:
 
 
 def payer_segments(settlements: DataFrame, segments: int = 4) -> DataFrame:
-    """Each organization's payment mix and its k-means ``segment``, from the best of a few starts."""
+    """Each organization's payment mix and its k-means ``segment``, from the best of a few starts.
+
+    Every distinct mix is a point, weighted by its organizations. Fewer mixes than segments each get their own.
+    """
     mixes = materialize(payment_mix(settlements), "payment-mix")
-    cell = [F.floor(F.col(share) * GRID_STEPS) for share in SHARES]
-    points = mixes.groupBy(*cell).agg(F.array(*map(F.avg, SHARES)).alias("mix"), F.count("*").alias("weight"))
-    points = materialize(points.select(array_to_vector("mix").alias("features"), "weight"), "payment-mix")
-    segments = min(segments, points.count())
-    if segments < 2:
+    points = materialize(mixes.groupBy(*SHARES).agg(F.count("*").alias("weight")), "payment-mix")
+    widest = F.greatest(*[F.max(share) - F.min(share) for share in SHARES])
+    count, spread, *corner = points.agg(F.count("*"), widest, *map(F.min, SHARES)).first()
+    if min(segments, count) < 2:
         return mixes.withColumn("segment", F.lit(0))
+    # Moving and enlarging all points alike changes no segment, but lets mixes that lie close together converge.
+    features = array_to_vector(F.array(*[(F.col(share) - lowest) / spread for share, lowest in zip(SHARES, corner)]))
     learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", solver="row", tol=1e-3)
-    fits = [learner.setSeed(seed).fit(points) for seed in range(RESTARTS)]
+    fits = [learner.setSeed(seed).fit(points.withColumn("features", features)) for seed in range(RESTARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(mixes.withColumn("features", array_to_vector(F.array(*SHARES)))).drop("features")
+    return best.transform(mixes.withColumn("features", features)).drop("features")

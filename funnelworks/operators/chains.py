@@ -2,68 +2,29 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from funnelworks.operators.joins import enrich
-from funnelworks.sources.workspace import materialize
+MAX_STATES = 3000
 
-DENSE_STATE_LIMIT = 500
-_NEGLIGIBLE = 1e-15
-_MAX_DOUBLINGS = 64
-_VISITS_SCHEMA = "source string, target string, visits double"
 
-
-def expected_visits(moves: DataFrame, discount: float = 1.0, dense_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
+def expected_visits(moves: DataFrame, discount: float = 1.0) -> DataFrame:
     """How often a walk from ``source`` is expected to enter ``target``, each step weighted by ``discount``.
 
     ``moves`` has one row per source and target with its number of ``moves``. A state that is never left
-    ends the walk. Chains of up to ``dense_limit`` states, such as tiers or channels, are inverted as one
-    small matrix; larger ones stay distributed.
+    ends the walk. States are labels such as tiers or channels, so however many moves were counted, the chain
+    is one small linear system, which is solved exactly. More than ``MAX_STATES`` are refused.
     """
     moves = moves.where("moves > 0").select("source", "target", "moves")
-    sample = moves.limit(dense_limit**2 + 1).toArrow()
-    states = sorted({*sample["source"].to_pylist(), *sample["target"].to_pylist()})
-    if len(states) <= dense_limit:
-        return _by_inversion(moves.sparkSession, sample, states, discount)
-    return _by_doubling(moves, discount)
-
-
-def _by_inversion(spark: SparkSession, moves: pa.Table, states: list[str], discount: float) -> DataFrame:
-    position = {state: index for index, state in enumerate(states)}
+    named = moves.selectExpr("explode(array(source, target)) AS state").distinct()
+    if named.count() > MAX_STATES:
+        raise ValueError(f"the chain has more than {MAX_STATES} states; group them, for example by category")
+    table = moves.toArrow()
+    states = pa.chunked_array([*table["source"].chunks, *table["target"].chunks], pa.string()).unique().sort()
     counts = np.zeros((len(states), len(states)))
-    for move in moves.to_pylist():
-        counts[position[move["source"]], position[move["target"]]] = move["moves"]
+    counts[tuple(pc.index_in(table[end], states).to_numpy() for end in ("source", "target"))] = table["moves"]
     step = discount * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(len(states)) - step, step)
     sources, targets = np.nonzero(visits)
-    names = pa.array(states, pa.string())
-    table = pa.table(
-        {"source": names.take(sources), "target": names.take(targets), "visits": visits[sources, targets]}
-    )
-    return spark.createDataFrame(table, _VISITS_SCHEMA)
-
-
-def _total(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("source", "target").agg(F.sum("visits").alias("visits"))
-
-
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.selectExpr("source AS via", "target", "visits AS onward")
-    walks = first.withColumnRenamed("target", "via").join(onward, "via")
-    return walks.selectExpr("source", "target", "visits * onward AS visits")
-
-
-def _by_doubling(moves: DataFrame, discount: float) -> DataFrame:
-    """Sum the walks of up to 1, 2, 4, ... steps until longer ones no longer matter."""
-    leaving = moves.groupBy("source").agg(F.sum("moves").alias("leaving"))
-    chance = (discount * F.col("moves") / F.col("leaving")).alias("visits")
-    longest = materialize(enrich(moves, leaving, ["source"]).select("source", "target", chance), "chain")
-    visits = longest
-    for _ in range(_MAX_DOUBLINGS):
-        if longest.isEmpty():
-            return visits
-        visits = materialize(_total(visits.union(_followed_by(longest, visits))), "chain")
-        doubled = _total(_followed_by(longest, longest)).where(F.col("visits") > _NEGLIGIBLE)
-        longest = materialize(doubled, "chain")
-    raise ArithmeticError("the chain has walks that never end; use a discount below 1")
+    solved = {"source": states.take(sources), "target": states.take(targets), "visits": visits[sources, targets]}
+    return moves.sparkSession.createDataFrame(pa.table(solved), "source string, target string, visits double")

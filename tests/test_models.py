@@ -117,6 +117,14 @@ def test_fewer_mixes_than_segments_each_get_their_own(spark, make_tables):
     assert first[1] == second[1] != third[1]
 
 
+def test_mixes_that_differ_only_slightly_still_use_all_four_segments(spark, make_tables):
+    payments = [{"org_id": org, "card_amount": Decimal(10**7), "ach_amount": Decimal(2 + org)} for org in range(200)]
+    result = queries.payer_segments(spark, make_tables(payments=payments)).toPandas()
+    assert set(result.segment) == {0, 1, 2, 3}
+    within = result.ach_share - result.groupby("segment").ach_share.transform("mean")
+    assert np.square(within).sum() <= 0.2 * np.square(result.ach_share - result.ach_share.mean()).sum()
+
+
 def holdings(data_dir, before):
     sql = f"""
         SELECT org_id, list(feature) AS features FROM defined JOIN (
@@ -178,6 +186,49 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_days_it_forecasts(spark,
     assert values(result.where("method != 'ACH'"), "forecast") == [0.0] * 14
 
 
+def test_forecast_learns_from_all_history_with_fading_weights(spark, make_tables):
+    def mean_forecast(payments, **options):
+        result = queries.gmv_forecast(spark, make_tables(payments=payments), **options)
+        return np.mean(values(result.where("method = 'ACH'"), "forecast"))
+
+    first = day("2025-05-01")
+    growing = [{"payment_date": first - timedelta(age), "ach_amount": Decimal(1000 - age)} for age in range(1, 701)]
+    assert mean_forecast(growing) == pytest.approx(1006.5, rel=0.001)
+    windfall = [*growing, {"payment_date": first - timedelta(600), "ach_amount": Decimal(20_000)}]
+    assert mean_forecast(windfall, half_life_days=1000) < mean_forecast(windfall) < 1006
+
+
+def planted_panel(delays, noise):
+    random, panels = np.random.default_rng(4), []
+    for number, delay in enumerate(delays):
+        spend = np.repeat(random.uniform(0, 2000, 40), 3)
+        lags = np.arange(120)
+        kernel = (lags + 1) * (delay / (delay + 2)) ** lags
+        pressure = np.convolve(spend, kernel / kernel.sum())[:120]
+        enrollments = 30 + 400 * pressure / (pressure + 1000) + random.normal(0, noise, 120)
+        columns = {"week": lags, "spend": spend, "enrollments": enrollments, "others": 50}
+        panels.append(pd.DataFrame({"channel": f"c{number:02}", **columns}))
+    return pd.concat(panels)
+
+
+def test_media_mix_recovers_a_different_delay_for_each_of_twenty_channels(spark):
+    delays = [0.25, 1, 2, 4, 6] * 4
+    curves = media_mix.response_curves(spark.createDataFrame(planted_panel(delays, noise=5)))
+    assert [delay for _, delay in values(curves, "channel", "delay_weeks")] == delays
+
+
+def test_the_backtest_scores_the_curve_as_pulled_toward_the_other_channels(spark):
+    def first_curve(others_strength):
+        panel = planted_panel([2] * 3, noise=300)
+        panel.loc[panel.channel != "c00", "enrollments"] *= others_strength
+        return media_mix.response_curves(spark.createDataFrame(panel)).where("channel = 'c00'").first()
+
+    among_weak, among_strong = first_curve(0.01), first_curve(3)
+    assert among_weak.delay_weeks == among_strong.delay_weeks
+    assert among_weak.baseline_error == pytest.approx(among_strong.baseline_error)
+    assert among_weak.holdout_error != pytest.approx(among_strong.holdout_error)
+
+
 def test_media_mix_finds_a_planted_delay_and_moves_budget_to_the_channel_that_works(spark):
     random = np.random.default_rng(3)
     weeks, panels = 120, []
