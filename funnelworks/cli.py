@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.models.scores import TimeSplit
 from funnelworks.registry import all_queries
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import Rules
 from funnelworks.session import build_session
 from funnelworks.sources.stored import publish
-from funnelworks.sources.tables import scan_table, stream_table
+from funnelworks.sources.tables import scan_table
 from funnelworks.streaming import LIVE_TABLES
 
 
@@ -30,6 +32,10 @@ _OPTIONS = {
     "key_files": {"help": "text files with one title per line"},
     "condition": {"help": "SQL condition for the rows to remove"},
     "tag": {"help": "HTML element name"},
+    "word": {"help": "text to look for as a whole word"},
+    "details": {"action": "store_true", "help": "add plan ids, fees and the sales deal"},
+    "as_lists": {"action": "store_true", "help": "give paths and changed add-ons as lists instead of joined text"},
+    "half_life_days": {"type": float, "help": "age at which a day counts half"},
     "zone": {"help": "time zone name"},
     "count": {"type": int, "help": "length of the top list"},
     "size": {"type": int, "help": "size of the sample"},
@@ -37,6 +43,19 @@ _OPTIONS = {
 }
 
 
+def _add_rules(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("business rules", "Once one is given, the others keep their standard value.")
+    for rule in fields(Rules):
+        kind = {"nargs": "*", "metavar": "TEXT"} if isinstance(rule.default, tuple) else {"type": type(rule.default)}
+        meaning = f"{rule.metadata['meaning']}; standard: {rule.default}".replace("%", "%%")
+        group.add_argument(f"--{rule.name.replace('_', '-')}", default=argparse.SUPPRESS, help=meaning, **kind)
+
+
+def _given_rules(arguments: argparse.Namespace) -> dict[str, object]:
+    given = {rule.name: getattr(arguments, rule.name) for rule in fields(Rules) if rule.name in arguments}
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+
+
 def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(query).parameters
     command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
@@ -46,6 +65,8 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
         yesterday = datetime.now(UTC).date() - timedelta(days=1)
         command.add_argument("--report-date", type=date.fromisoformat, default=yesterday, help="default: yesterday")
         command.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR.start)
+    if "rules" in parameters:
+        _add_rules(command)
     for option in parameters:
         if option in _OPTIONS:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
@@ -54,7 +75,9 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = inspect.signature(arguments.query).parameters
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS and name in parameters}
+    if "rules" in parameters and (given := _given_rules(arguments)):
+        options["rules"] = Rules(**given)
     if "calendar" in parameters:
         options["calendar"] = Calendar(arguments.calendar_start, arguments.report_date)
     stores_itself = "output_dir" in parameters
@@ -81,9 +104,8 @@ def _add_follow(commands) -> None:
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     kind = LIVE_TABLES[arguments.table]
     table = kind(spark, arguments.output, *[scan_table(spark, arguments.input, name) for name in kind.static])
-    rows = stream_table(spark, arguments.landing, kind.source, arguments.files_per_batch)
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    table.start(rows, **trigger).awaitTermination()
+    table.follow(arguments.landing, arguments.files_per_batch, **trigger).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,10 +1,13 @@
 """Dates and times. Timestamps are zoneless UTC, and no result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import ColumnOrName, as_column
 
+UTC = "UTC"
 GRAINS = ("daily", "weekly", "monthly", "quarterly", "annually")
 TOTAL = "total"
 GRAINS_AND_TOTAL = (*GRAINS, TOTAL)
@@ -32,13 +35,19 @@ def month_of(day: ColumnOrName) -> Column:
 
 def local_time(ts: ColumnOrName, zone: str) -> Column:
     """What a wall clock in ``zone`` showed at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+    return as_column(ts) if zone == UTC else F.convert_timezone(F.lit(UTC), F.lit(zone), ts)
 
 
 def local_date(ts: ColumnOrName, zone: str) -> Column:
     return F.to_date(local_time(ts, zone))
 
 
+def day_start(day: date, zone: str) -> Column:
+    """A constant to compare stored times with: when ``day`` begins in ``zone``."""
+    midnight = F.expr(f"DATE '{day}'")
+    return midnight if zone == UTC else F.convert_timezone(F.lit(zone), F.lit(UTC), midnight.cast("timestamp_ntz"))
+
+
 def date_parts(ts: ColumnOrName, *parts: str) -> list[Column]:
     """Named parts of a time, such as 'year', 'month', 'hour' and 'minute', each under its own name."""
     return [F.extract(F.lit(part), ts).alias(part) for part in parts]

@@ -1,5 +1,6 @@
 """Text labels."""
 
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -31,6 +32,11 @@ def matches_any(text: ColumnOrName, patterns: Iterable[str]) -> Column:
     return reduce(or_, map(as_column(text).ilike, patterns), F.lit(False))
 
 
+def literal_pattern(text: str) -> str:
+    """The LIKE pattern that matches just this text."""
+    return re.sub(r"[%_\\]", r"\\\g<0>", text)
+
+
 def request_key(title: ColumnOrName) -> Column:
     """A title as a lookup key: line feeds go, spaces become ``+`` and nothing else is escaped."""
     return F.translate(title, " \n", "+")

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.dates import UTC, day_start
 from funnelworks.functions.labels import matches_any
 
 
@@ -38,10 +39,10 @@ def filter_patterns(
     return _keep(rows, column, ~matched if negate else matched, keep_null)
 
 
-def filter_as_of(rows: DataFrame, column: str, as_of: date, since: date | None = None) -> DataFrame:
-    """Rows whose date or time falls on or before ``as_of``, and on or after ``since`` if given."""
-    rows = rows.where(f"`{column}` < DATE '{as_of + timedelta(days=1)}'")
-    return rows if since is None else rows.where(f"`{column}` >= DATE '{since}'")
+def filter_as_of(rows: DataFrame, column: str, as_of: date, since: date | None = None, zone: str = UTC) -> DataFrame:
+    """Rows whose date, or time as dated in ``zone``, falls on or before ``as_of`` and on or after any ``since``."""
+    rows = rows.where(F.col(column) < day_start(as_of + timedelta(days=1), zone))
+    return rows if since is None else rows.where(F.col(column) >= day_start(since, zone))
 
 
 def split_at(rows: DataFrame, column: str, cutover: date) -> tuple[DataFrame, DataFrame]:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import month_of, shift_date
+from funnelworks.functions.dates import UTC, local_date, shift_date
 from funnelworks.operators.filters import having, live_rows
-from funnelworks.operators.ranking import latest_per_key
+from funnelworks.operators.ranking import earliest_per_key, latest_per_key
+from funnelworks.sources.workspace import materialize
 
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,58 +57,68 @@ def map_category(rows: DataFrame, mapping: DataFrame, key: str, group: str, defa
     return mapped.withColumn("category", F.coalesce("category", F.lit(default))).drop("_key")
 
 
-def asof_join_daily(days: DataFrame, events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def asof_join_daily(
+    days: DataFrame, events: DataFrame, key: str, order: Sequence[str], zone: str = UTC, forward: bool = False
+) -> DataFrame:
     """``asof_join`` for a left side that has only a few rows per key and ``date``.
 
-    Events shrink to the last of each day and are merged into the left rows' timeline, so the calendar
+    Events shrink to one for each day and are merged into the left rows' timeline, so the calendar
     bounds the rows of a key and no pair of a row and a candidate is ever formed.
     """
     fields = [name for name in events.columns if name != key]
-    dated = having(events, key, order[0]).withColumn("date", F.to_date(order[0]))
-    closing = latest_per_key(dated, [key, "date"], order)
-    timeline = days.unionByName(
-        closing.select(key, "date", F.struct(*fields).alias("_event")), allowMissingColumns=True
-    )
+    dated = having(events, key, order[0]).withColumn("date", local_date(order[0], zone))
+    daily = (earliest_per_key if forward else latest_per_key)(dated, [key, "date"], order)
+    timeline = days.unionByName(daily.select(key, "date", F.struct(*fields).alias("_event")), allowMissingColumns=True)
     so_far = (
         Window.partitionBy(key)
-        .orderBy("date", F.isnull("_event"))
+        .orderBy(F.desc_nulls_first("date") if forward else "date", F.isnull("_event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = timeline.withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
     return carried.where("_event IS NULL").select(*days.columns, "_match.*")
 
 
-def asof_join(rows: DataFrame, events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def asof_join(
+    rows: DataFrame, events: DataFrame, key: str, order: Sequence[str], zone: str = UTC, forward: bool = False
+) -> DataFrame:
     """Give each row the columns of its key's latest event dated on or before the row's ``date``.
 
-    ``order`` ranks events and starts with their time. Dates are compared, so an event later on the same
-    day counts. Rows without such an event stay, with nulls.
+    With ``forward`` it is the earliest event dated on or after it. ``order`` ranks events and starts with their
+    time. Dates are compared, so any event of the same day counts. Rows without such an event stay, with nulls.
+    The rows are needed twice, for their days and for the result, so they are stored first.
     """
-    matches = asof_join_daily(rows.select(key, "date").distinct(), events, key, order)
+    rows = materialize(rows, "asof")
+    matches = asof_join_daily(rows.select(key, "date").distinct(), events, key, order, zone, forward)
     return enrich(rows, matches, [key, "date"])
 
 
-def _value_on(
-    rows: DataFrame, day: Column, series: DataFrame, keys: Sequence[str], value: str, name: str
-) -> DataFrame:
-    lookup = series.select(*keys, F.col("date").alias("_day"), F.col(value).alias(name))
-    return enrich(rows.withColumn("_day", day), lookup, [*keys, "_day"]).select(*rows.columns, name)
+def carried_forward(series: DataFrame, keys: Sequence[str], value: str, months: int = 1) -> DataFrame:
+    """A daily series as ``prior_<value>`` of the days ``months`` later; a month's last day also serves longer ones."""
+    same_day = shift_date("date", "month", months)
+    later_days = F.filter(
+        F.sequence(same_day, F.date_add(same_day, 3)), lambda day: shift_date(day, "month", -months) == F.col("date")
+    )
+    return series.select(F.explode(later_days).alias("date"), *keys, F.col(value).alias(f"prior_{value}"))
 
 
 def prior_period(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], value: str, months: int = 1
 ) -> DataFrame:
     """Add ``prior_<value>``: the daily series on the same day ``months`` earlier, or that month's last."""
-    return _value_on(rows, shift_date("date", "month", -months), series, keys, value, f"prior_{value}")
+    joined = enrich(rows, carried_forward(series, keys, value, months), [*keys, "date"])
+    return joined.select(*rows.columns, f"prior_{value}")
 
 
 def opening_balance(balances: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``opening_<value>``: the daily balance on the last day of the previous month, if there is one."""
-    month_before = shift_date(month_of("date"), "day", -1)
-    return _value_on(balances, month_before, balances, keys, value, f"opening_{value}")
+    month_before = Window.partitionBy(*keys).orderBy(12 * F.year("date") + F.month("date")).rangeBetween(-1, -1)
+    closing = F.max(F.when(F.col("date") == F.last_day("date"), F.col(value)))
+    return balances.withColumn(f"opening_{value}", closing.over(month_before))
 
 
-def before_cutoff(events: DataFrame, cutoffs: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def before_cutoff(
+    events: DataFrame, cutoffs: DataFrame, keys: Sequence[str], how: str = "left", zone: str = UTC
+) -> DataFrame:
     """Events whose ``ts`` is dated on or before their key's ``cutoff``; a null cutoff keeps them all."""
     joined = enrich(events, cutoffs, keys, how)
-    return joined.where("cutoff IS NULL OR to_date(ts) <= cutoff").drop("cutoff")
+    return joined.where(F.isnull("cutoff") | (local_date("ts", zone) <= F.col("cutoff"))).drop("cutoff")

@@ -7,13 +7,14 @@ slice across the cuts. The rows themselves are shuffled once.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from funnelworks.functions.columns import flag
-from funnelworks.functions.dates import clock_micros, month_of
+from funnelworks.functions.dates import clock_micros
 from funnelworks.operators.joins import forget_partitioning
 from funnelworks.operators.reshape import union_all
 
@@ -37,13 +38,13 @@ class Slicing:
         self.keys = [key] if key else []
         self.order = list(order)
         fields = ", ".join(f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in order)
-        self._position = F.expr(f"struct({fields})")
+        self.position = F.expr(f"struct({fields})")
         self._parts = [*self.keys, SLICE]
         self._within_slice = Window.partitionBy(*self._parts).orderBy(*map(F.asc_nulls_last, order))
         self._across_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
 
         owner = F.col(key) if key else F.lit(0)
-        sample = self._sample(rows).select(owner.alias("owner"), self._position.alias("position"))
+        sample = self._sample(rows).select(owner.alias("owner"), self.position.alias("position"))
         drawn = sample.withColumn("json", F.to_json("position", _EXACT_TIMES)).collect()
         draws = Counter(row.owner for row in drawn)
         busy = {value for value, count in draws.items() if count >= SAMPLES_PER_PARTITION / 2}
@@ -60,7 +61,7 @@ class Slicing:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice. The cuts are constants of the plan, so a retried task cuts as the lost one did."""
-        rows = rows.withColumns({"_position": F.when(self._is_busy, self._position), SLICE: F.lit(0)})
+        rows = rows.withColumns({"_position": F.when(self._is_busy, self.position), SLICE: F.lit(0)})
         # A binary search, one projection per step: each appends a bit to the number of cuts passed.
         for bit in reversed(range(len(self._cuts).bit_length())):
             midpoints = ",".join(self._cuts[(1 << bit) - 1 :: 2 << bit])
@@ -70,7 +71,7 @@ class Slicing:
 
     def lend_ends(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Lend each slice the ``columns`` of the last row before it, as an extra row for ``with_previous``."""
-        last_row = F.max_by(F.struct(*dict.fromkeys([*self.order, *columns])), self._position).alias("last")
+        last_row = F.max_by(F.struct(*dict.fromkeys([*self.order, *columns])), self.position).alias("last")
         ends = sliced.where(self._is_busy).groupBy(*self._parts).agg(last_row)
         next_slice = F.lead(SLICE).over(self._across_slices).alias(SLICE)
         return union_all(sliced, ends.select(*self.keys, next_slice, "last.*", F.lit(True).alias("_lent")))
@@ -150,19 +151,22 @@ def neighbour_counts(rows: DataFrame, key: str, ts: str, days: int) -> DataFrame
 
 
 def ordered_path(
-    rows: DataFrame, keys: Sequence[str], order: tuple[str, str], texts: Sequence[str], separator: str
+    rows: DataFrame, slicing: Slicing, texts: Sequence[str], separator: str | None, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per key, each of the ``texts`` columns joined in order, and the number of ``steps``.
+    """Per key, each of the ``texts`` columns joined in order, or listed without a separator, and the ``steps``.
 
-    ``order`` is a non-null time and a unique id. Months are sorted and joined in parallel, and only their
-    finished text meets in the key's single result row, so the size of that row is the one limit.
+    ``keys`` split the slicing's key further. Slices are sorted and joined in parallel, and only their finished
+    pieces meet in the key's single result row, so the size of that row is the one limit.
     """
 
-    def joined(parts: DataFrame, group: Sequence[str], position: Sequence[str]) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(*position, *texts))).alias("_parts")
+    def joined(parts: DataFrame, group: Sequence[str], position: Column) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(position, *texts))).alias("_parts")
         grouped = parts.groupBy(*group).agg(in_order, F.sum("steps").alias("steps"))
-        paths = [F.array_join(f"_parts.{text}", separator).alias(text) for text in texts]
-        return grouped.select(*group, *paths, "steps")
-
-    steps = rows.withColumns({"_month": month_of(order[0]), "steps": F.lit(1)})
-    return joined(joined(steps, [*keys, "_month"], order), keys, ["_month"])
+        combine = F.flatten if separator is None else partial(F.array_join, delimiter=separator)
+        return grouped.select(*group, *[combine(f"_parts.{text}").alias(text) for text in texts], "steps")
+
+    steps = slicing.cut(rows).withColumn("steps", F.lit(1))
+    if separator is None:
+        steps = steps.withColumns({text: F.array(text) for text in texts})
+    keys = [*slicing.keys, *keys]
+    return joined(joined(steps, [*keys, SLICE], slicing.position), keys, F.col(SLICE))

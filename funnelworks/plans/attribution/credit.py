@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.chains import expected_visits
-from funnelworks.operators.joins import enrich
+from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.operators.ranking import top_rows
-from funnelworks.operators.sequences import Slicing, ordered_path, previous_values
+from funnelworks.operators.sequences import Slicing, ordered_path, previous_values, running_count
 from funnelworks.plans.attribution.journeys import PATH_SEPARATOR
 from funnelworks.plans.leads.touches import TOUCH_ORDER
 from funnelworks.sources.workspace import materialize
 
-LONG_JOURNEY_STEPS = 100_000
 # Channels are lower-cased, so none can collide with these states.
 _START, _WON, _LOST = "START", "WON", "LOST"
 
@@ -46,31 +45,32 @@ def _with_previous_channel(steps: DataFrame) -> DataFrame:
     return previous_values(stored, Slicing(stored, "entity_id", TOUCH_ORDER), ["channel"])
 
 
-def _leading_journeys(turns: DataFrame, count: int) -> DataFrame:
-    journeys = ordered_path(turns, ["entity_id", "won"], TOUCH_ORDER, ["journey"], PATH_SEPARATOR)
-    tally = journeys.groupBy("journey").agg(F.count("*").alias("accounts"), F.count_if("won").alias("enrolled"))
-    order = [F.desc("enrolled"), F.desc("accounts"), F.asc("journey")]
-    return top_rows(tally.where("enrolled > 0"), order, count).selectExpr(
-        "position", "journey", "accounts", "enrolled", "enrolled / accounts AS conversion_rate"
-    )
-
-
-def top_conversion_paths(steps: DataFrame, count: int = 50, long_steps: int = LONG_JOURNEY_STEPS) -> DataFrame:
+def top_conversion_paths(steps: DataFrame, count: int = 50) -> DataFrame:
     """The ``count`` journeys that most often end in an enrollment, with repeats of a channel merged.
 
-    Journeys of more than ``long_steps`` entries are costly to write out. They are skipped only once it is
-    proven that all of them together won less often than the last journey on the list.
+    Journeys are counted by a 128-bit digest of their numbered entries, which aggregates in parallel however
+    long one is. Only the leaders, and those that tie with the last of them, are written out as text.
     """
     changes = _with_previous_channel(steps).where("previous IS NULL OR previous.channel != channel")
     turns = materialize(changes.drop("previous").withColumnRenamed("channel", "journey"), "journeys")
-    long_accounts = turns.groupBy("entity_id", "won").count().where(F.col("count") > long_steps)
-    long_count, long_wins = long_accounts.agg(F.count("*"), F.count_if("won")).first()
-    if long_count:
-        short = enrich(turns, long_accounts.select("entity_id"), ["entity_id"], "left_anti")
-        leaders = materialize(_leading_journeys(short, count), "journeys")
-        if not long_wins or leaders.where(F.col("enrolled") > long_wins).count() == count:
-            return leaders
-    return _leading_journeys(turns, count)
+    slicing = Slicing(turns, "entity_id", TOUCH_ORDER)
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "place", "journey")) for half in (0, 1)])
+    numbered = running_count(turns, slicing, F.lit(True), "place")
+    tally = (
+        numbered.groupBy("entity_id", "won")
+        .agg(digest.alias("digest"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("accounts"), F.count_if("won").alias("enrolled"), F.min("entity_id").alias("entity_id"))
+    )
+    tally = materialize(tally.where("enrolled > 0"), "journeys")
+
+    standing = F.struct("enrolled", "accounts")
+    last_place = tally.orderBy(standing.desc()).limit(count).agg(F.min(standing)).scalar()
+    leaders = materialize(tally.where(standing >= last_place), "journeys")
+    texts = ordered_path(filter_by_dimension(turns, leaders, ["entity_id"]), slicing, ["journey"], PATH_SEPARATOR)
+    return top_rows(leaders.join(texts, "entity_id"), [standing.desc(), F.asc("journey")], count).selectExpr(
+        "position", "journey", "accounts", "enrolled", "enrolled / accounts AS conversion_rate"
+    )
 
 
 def channel_moves(steps: DataFrame) -> DataFrame:

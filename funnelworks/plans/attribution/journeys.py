@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when, flag
+from funnelworks.functions.dates import UTC, local_date
 from funnelworks.functions.labels import join_labels, normalize_label
 from funnelworks.operators.filters import having, live_rows
-from funnelworks.operators.joins import before_cutoff
-from funnelworks.operators.ranking import BURST_MINUTES, dedup_bursts, latest_per_key, per_party
-from funnelworks.operators.sequences import ordered_path
+from funnelworks.operators.joins import asof_join, before_cutoff, enrich
+from funnelworks.operators.ranking import dedup_bursts, latest_per_key, per_party
+from funnelworks.operators.sequences import Slicing, ordered_path
 from funnelworks.plans.leads.touches import TOUCH_ORDER
+from funnelworks.rules import RULES, Rules
+from funnelworks.sources.workspace import materialize
 
 PATH_SEPARATOR = " > "
-TOUCHES_PER_PATH_ROW = 1_000_000
+PATHS = ("path", "dated_path")
 LOSS_TYPES = ("loss_1", "loss_2")
 # The longest journey that each band holds; anything longer is '8+'.
 LENGTH_BANDS = {"1": 1, "2-3": 3, "4-7": 7}
@@ -31,68 +34,71 @@ def _first_of_each_burst(touches: DataFrame, minutes: int) -> DataFrame:
     return steps.drop("bucket", "subchannel")
 
 
-def _endings(deals: DataFrame) -> DataFrame:
-    return deals.selectExpr("account_id AS entity_id", "'account' AS kind", "enrollment_date AS cutoff")
-
-
-def journey_steps(touches: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
+def journey_steps(touches: DataFrame, deals: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per step of each lead's and account's journey.
 
     A step is the first touch of a burst on one channel, and for accounts on one subchannel. A touch that
     names a lead and an account is a step of both. An account's journey ends on the day it enrolled.
     """
-    return before_cutoff(_first_of_each_burst(touches, minutes), _endings(deals), _JOURNEY)
+    endings = deals.selectExpr("account_id AS entity_id", "'account' AS kind", "enrollment_date AS cutoff")
+    return before_cutoff(_first_of_each_burst(touches, rules.burst_minutes), endings, _JOURNEY, zone=rules.zone)
 
 
-def account_steps(
-    touches: DataFrame, parties: DataFrame, deals: DataFrame, minutes: int = BURST_MINUTES
-) -> DataFrame:
+def account_steps(touches: DataFrame, parties: DataFrame, deals: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The journey steps of known accounts, with whether a deal ``won`` the account and for what ``amount``."""
     accounts = (
         parties.where("kind = 'account'")
         .join(deals, F.col("party_id") == F.col("account_id"), "left")
         .selectExpr("party_id AS entity_id", "enrollment_date AS cutoff", "account_id IS NOT NULL AS won", "amount")
     )
-    steps = _first_of_each_burst(having(touches, "account_id"), minutes).where("kind = 'account'")
-    return before_cutoff(steps.drop("kind"), accounts, ["entity_id"], "inner")
-
+    steps = _first_of_each_burst(having(touches, "account_id"), rules.burst_minutes).where("kind = 'account'")
+    return before_cutoff(steps.drop("kind"), accounts, ["entity_id"], "inner", rules.zone)
 
-def _of_known_parties(journeys: DataFrame, parties: DataFrame) -> DataFrame:
-    return parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical").join(journeys, list(_JOURNEY))
 
+def _weighted(journeys: DataFrame, parties: DataFrame) -> DataFrame:
+    """The journeys of known parties, with the equal weight of their ``steps``."""
+    known = parties.selectExpr("party_id AS entity_id", "kind", "org_id", "vertical").join(journeys, list(_JOURNEY))
+    return known.withColumnRenamed("steps", "touch_count").withColumn("path_weight", 1 / F.col("touch_count"))
 
-def _weighted(journeys: DataFrame) -> DataFrame:
-    return journeys.withColumnRenamed("steps", "touch_count").withColumn("path_weight", 1 / F.col("touch_count"))
 
+def _with_path_entries(steps: DataFrame, zone: str) -> DataFrame:
+    return steps.withColumns({"path": F.col("channel"), "dated_path": join_labels("channel", local_date("ts", zone))})
 
-def _written_out(steps: DataFrame, *within: str) -> DataFrame:
-    texts = {"path": F.col("channel"), "dated_path": join_labels("channel", F.to_date("ts"))}
-    return ordered_path(steps.withColumns(texts), [*_JOURNEY, *within], TOUCH_ORDER, list(texts), PATH_SEPARATOR)
 
+def journey_lengths(steps: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each known party's number of steps and their equal weight."""
+    return _weighted(steps.groupBy(*_JOURNEY).agg(F.count("*").alias("steps")), parties)
 
-def journey_lengths(stretches: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each known party's number of steps and their equal weight, from rows that each cover some ``steps``."""
-    lengths = stretches.groupBy(*_JOURNEY).agg(F.sum("steps").alias("steps"))
-    return _weighted(_of_known_parties(lengths, parties))
 
+def touch_paths(steps: DataFrame, parties: DataFrame, zone: str = UTC, as_lists: bool = False) -> DataFrame:
+    """``journey_lengths`` with each journey whole in one row, without and with dates, as text or as lists."""
+    steps = materialize(steps, "journeys")
+    slicing, separator = Slicing(steps, "entity_id", TOUCH_ORDER), None if as_lists else PATH_SEPARATOR
+    return _weighted(ordered_path(_with_path_entries(steps, zone), slicing, PATHS, separator, ["kind"]), parties)
 
-def touch_paths(steps: DataFrame, parties: DataFrame) -> DataFrame:
-    """``journey_lengths`` with each journey written out whole, without and with dates."""
-    return _weighted(_of_known_parties(_written_out(steps), parties))
 
+def enrollment_journeys(enrollments: DataFrame, touches: DataFrame, parties: DataFrame, zone: str = UTC) -> DataFrame:
+    """Each enrollment with the lists of the touches that led to it, from all its organization's leads and accounts.
 
-def storable_paths(
-    touches: DataFrame, parties: DataFrame, deals: DataFrame, touches_per_row: int = TOUCHES_PER_PATH_ROW
-) -> DataFrame:
-    """Each journey's ``path``, ``dated_path`` and ``steps``, in rows of bounded size.
-
-    A journey is one row with a null ``day``. Only a party with more than ``touches_per_row`` touches has a
-    row for each of its days instead; joined in order, those give its whole path.
+    ``touches`` are distinct ones. Each serves the organization's first enrollment on or after its date, so a
+    returning customer starts a new journey.
     """
-    volumes = per_party(touches).groupBy(*_JOURNEY).agg((F.count("*") > touches_per_row).alias("is_flooded"))
-    known = _of_known_parties(volumes, parties).join(_endings(deals), list(_JOURNEY), "left")
-    steps = before_cutoff(_first_of_each_burst(touches, BURST_MINUTES), known, _JOURNEY, "inner")
-    return _written_out(steps.withColumn("day", F.when(F.col("is_flooded"), F.to_date("ts"))), "day")
+    owners = having(parties, "org_id").selectExpr("party_id AS entity_id", "org_id")
+    owned = enrich(having(touches, "channel"), owners, ["entity_id"], "inner").select(
+        "org_id", local_date("ts", zone).alias("date"), *TOUCH_ORDER, "channel"
+    )
+    starts = materialize(enrollments.select("history_id", "org_id", "enrollment_ts"), "enrollments")
+    served = asof_join(owned, starts, "org_id", ["enrollment_ts", "history_id"], zone, forward=True)
+    steps = materialize(having(served, "history_id").select("history_id", *TOUCH_ORDER, "channel"), "journeys")
+    paths = ordered_path(_with_path_entries(steps, zone), Slicing(steps, "history_id", TOUCH_ORDER), PATHS, None)
+    return starts.join(paths, "history_id", "left").select(
+        "history_id",
+        "org_id",
+        local_date("enrollment_ts", zone).alias("date"),
+        *[F.coalesce(path, F.array()).alias(path) for path in PATHS],
+        F.zeroifnull("steps").alias("touch_count"),
+        (1 / F.col("steps")).alias("path_weight"),
+    )
 
 
 def entity_funnel(journeys: DataFrame, deals: DataFrame, demos: DataFrame) -> DataFrame:

@@ -1,46 +1,39 @@
 """The sales milestones that the CRM records: demos and closed enrollment deals."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import GRAINS_AND_TOTAL
+from funnelworks.functions.dates import GRAINS_AND_TOTAL, local_date
 from funnelworks.functions.labels import normalize_label
 from funnelworks.functions.numbers import round_metric
 from funnelworks.operators.filters import live_rows
 from funnelworks.operators.periods import period_averages
 from funnelworks.operators.ranking import latest_per_entity, latest_per_key
-
-SALES_DEMO = "Sales Demo"
-ENROLLMENT_DEAL = "Enrollment"
-# Product families that can be sold without a subscription.
-SIDE_PRODUCT_FAMILIES = ("hardware", "services", "fees")
+from funnelworks.rules import RULES, Rules
 
 
-def latest_demo(activities: DataFrame, record_type: str = SALES_DEMO) -> DataFrame:
+def latest_demo(activities: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The latest live demo of each lead or account, with the days it was booked and attended."""
-    demos = live_rows(activities).where((F.col("kind") == "demo") & (F.col("record_type") == record_type))
+    demos = live_rows(activities).where((F.col("kind") == "demo") & F.col("record_type").isin(list(rules.demo_types)))
     candidates = demos.select("activity_id", "lead_id", "account_id", "ts", "attended_ts")
-    return latest_per_entity(candidates, ["ts", "activity_id"]).selectExpr(
-        "activity_id", "entity_id", "to_date(ts) AS booked_date", "to_date(attended_ts) AS attended_date"
+    return latest_per_entity(candidates, ["ts", "activity_id"]).select(
+        "activity_id",
+        "entity_id",
+        local_date("ts", rules.zone).alias("booked_date"),
+        local_date("attended_ts", rules.zone).alias("attended_date"),
     )
 
 
-def latest_enrollment(
-    opportunities: DataFrame,
-    record_type: str = ENROLLMENT_DEAL,
-    side_families: Sequence[str] = SIDE_PRODUCT_FAMILIES,
-) -> DataFrame:
+def latest_enrollment(opportunities: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each account's latest closed deal with a live line for a live subscription product."""
 
     def sells_subscription(line: Column) -> Column:
-        is_side_product = F.lower(line["family"]).isin(list(side_families))
+        is_side_product = F.lower(line["family"]).isin([family.lower() for family in rules.side_families])
         return ~line["is_deleted"] & ~line["product_deleted"] & line["family"].isNotNull() & ~is_side_product
 
     deals = (
         live_rows(opportunities, "account_id", "close_date")
-        .where(F.col("is_closed") & (F.col("record_type") == record_type))
+        .where(F.col("is_closed") & F.col("record_type").isin(list(rules.enrollment_types)))
         .where(F.exists("line_items", sells_subscription))
         .selectExpr("account_id", "opportunity_id", "close_date AS enrollment_date", "amount", "pod", "loss_type")
     )

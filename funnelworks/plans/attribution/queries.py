@@ -1,11 +1,25 @@
 """Attribution reports over a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.operators.reshape import union_all
 from funnelworks.plans.attribution import credit, journeys, milestones, reach, report, spend, weights
+from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import Tables
-from funnelworks.sources.workspace import work_folder
+from funnelworks.sources.workspace import materialize_together, work_folder
+
+# The change of rules whose impact is shown unless another is given.
+PROPOSED_RULES = Rules(
+    zone="America/Los_Angeles",
+    burst_minutes=5,
+    demo_types=("Sales Demo", "Training Demo"),
+    enrollment_types=("Enrollment", "Renewal"),
+    side_families=("hardware", "fees"),
+)
 
 
 def _account_steps(tables: Tables) -> DataFrame:
@@ -13,10 +27,20 @@ def _account_steps(tables: Tables) -> DataFrame:
     return journeys.account_steps(tables.touches, tables.crm_parties, deals)
 
 
-def marketing_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def marketing_performance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES, as_lists: bool = False
+) -> DataFrame:
     """Store the attribution report: each touch with its weights, milestones, spend and lifetime values."""
     output_dir = output_dir or work_folder(spark, "attribution")
-    return report.write_marketing_performance(Tables(spark, data_dir), output_dir)
+    return report.write_marketing_performance(Tables(spark, data_dir), output_dir, rules, as_lists)
+
+
+def attribution_rule_impact(spark: SparkSession, data_dir: str, rules: Rules = PROPOSED_RULES) -> DataFrame:
+    """Each channel's daily credit under the standard rules and under a business's own."""
+    tables = Tables(spark, data_dir)
+    rule_sets = {"standard": RULES, "proposed": rules}
+    builders = [partial(report.daily_credit, tables, chosen, name) for name, chosen in rule_sets.items()]
+    return union_all(*materialize_together(spark, builders, "attribution"))
 
 
 def collapse_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +69,21 @@ def latest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     return milestones.latest_enrollment(Tables(spark, data_dir).opportunities)
 
 
-def touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def touch_paths(spark: SparkSession, data_dir: str, rules: Rules = RULES, as_lists: bool = False) -> DataFrame:
     """The whole channel journey of every lead and account."""
     tables = Tables(spark, data_dir)
-    steps = journeys.journey_steps(tables.touches, milestones.latest_enrollment(tables.opportunities))
-    return journeys.touch_paths(steps, tables.crm_parties)
+    steps = journeys.journey_steps(tables.touches, milestones.latest_enrollment(tables.opportunities, rules), rules)
+    return journeys.touch_paths(steps, tables.crm_parties, rules.zone, as_lists)
+
+
+def enrollment_journeys(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
+    """Each subscription start with the ordered touches of its organization since the start before it."""
+    tables = Tables(spark, data_dir)
+    enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date, rules)
+    touches = weights.distinct_touches(tables.touches, rules.burst_minutes)
+    return journeys.enrollment_journeys(enrollments, touches, tables.crm_parties, rules.zone)
 
 
 def entity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

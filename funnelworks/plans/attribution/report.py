@@ -1,25 +1,29 @@
 """The multi-touch attribution report: a row per touch with its weights, milestones and channel figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import flag
+from funnelworks.functions.dates import local_date
 from funnelworks.functions.labels import join_labels
 from funnelworks.operators.filters import having
-from funnelworks.operators.joins import enrich, prior_period
-from funnelworks.operators.reshape import collapse_fanout
+from funnelworks.operators.joins import carried_forward, enrich
+from funnelworks.operators.reshape import collapse_fanout, union_all
 from funnelworks.plans.attribution.journeys import (
     LOSS_TYPES,
+    PATHS,
     entity_funnel,
     journey_lengths,
     journey_steps,
-    storable_paths,
+    touch_paths,
 )
 from funnelworks.plans.attribution.milestones import latest_demo, latest_enrollment
 from funnelworks.plans.attribution.spend import average_eltv, channel_days
 from funnelworks.plans.attribution.weights import distinct_touches, window_weights
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
+from funnelworks.sources.workspace import materialize
 
 # Each flag is set on the touches made on or before the day of its milestone.
 MILESTONES = {"demo_booked": "booked_date", "demo_attended": "attended_date", "enrolled": "enrollment_date"}
@@ -32,23 +36,25 @@ def funnel_flags(touches: DataFrame) -> DataFrame:
     return touches.withColumns({name: flag(F.col("date") <= F.col(day)) for name, day in MILESTONES.items()})
 
 
-def funnel_of(tables: Tables, stored_paths: DataFrame | None = None) -> DataFrame:
-    """Every entity's journey length and milestones. Paths that are already stored save reading the touches."""
-    deals = latest_enrollment(tables.opportunities)
-    stretches = stored_paths
-    if stretches is None:
-        stretches = journey_steps(tables.touches, deals).withColumn("steps", F.lit(1))
-    return entity_funnel(journey_lengths(stretches, tables.crm_parties), deals, latest_demo(tables.crm_activities))
+def funnel_of(tables: Tables, rules: Rules = RULES) -> DataFrame:
+    """Every entity's journey length and milestones."""
+    deals = materialize(latest_enrollment(tables.opportunities, rules), "deals")
+    lengths = journey_lengths(journey_steps(tables.touches, deals, rules), tables.crm_parties)
+    return entity_funnel(lengths, deals, latest_demo(tables.crm_activities, rules))
 
 
-def marketing_performance(tables: Tables, funnel: DataFrame) -> DataFrame:
-    """One row per distinct touch with a channel. A missing match gives nulls and never drops a touch."""
-    weighted = having(window_weights(distinct_touches(tables.touches)), "channel")
+def _channel_figures(tables: Tables) -> DataFrame:
+    """All that the report knows about a channel's day, in one row, so that touches are joined to it only once."""
     spend = channel_days(tables.ad_spend)
-    daily = spend.join(average_eltv(tables.orgs), ["date", "channel"], "full")
+    parts = union_all(spend, carried_forward(spend, ["channel"], "spend"), average_eltv(tables.orgs))
+    return collapse_fanout(parts, ["date", "channel"], parts.drop("date", "channel").columns)
+
 
-    rows = enrich(weighted.withColumn("date", F.to_date("ts")), funnel, ["entity_id"])
-    rows = prior_period(enrich(rows, daily, ["date", "channel"]), spend, ["channel"], "spend")
+def marketing_performance(tables: Tables, funnel: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """One row per distinct touch with a channel. A missing match gives nulls and never drops a touch."""
+    weighted = having(window_weights(distinct_touches(tables.touches, rules.burst_minutes)), "channel")
+    rows = enrich(weighted.withColumn("date", local_date("ts", rules.zone)), funnel, ["entity_id"])
+    rows = enrich(rows, _channel_figures(tables), ["date", "channel"])
     return funnel_flags(rows).select(
         "touch_id",
         "date",
@@ -72,24 +78,38 @@ def marketing_performance(tables: Tables, funnel: DataFrame) -> DataFrame:
     )
 
 
-def write_marketing_performance(tables: Tables, output_dir: str) -> DataFrame:
+def write_marketing_performance(
+    tables: Tables, output_dir: str, rules: Rules = RULES, as_lists: bool = False
+) -> DataFrame:
     """Replace the stored report and the journeys beside it, and return the report as stored.
 
-    Paths have a table of their own, keyed by ``entity_id``: repeating one on each of its touches would
-    grow with the square of its length.
+    Paths have a table of their own with one row per ``entity_id``: repeating one on each of its touches would
+    grow with the square of its length. The report takes the journeys' lengths from that table.
     """
-    deals = latest_enrollment(tables.opportunities)
-    paths = publish(storable_paths(tables.touches, tables.crm_parties, deals), output_dir, "entity_paths")
-    return publish(marketing_performance(tables, funnel_of(tables, paths)), output_dir, "marketing_performance")
+    deals = materialize(latest_enrollment(tables.opportunities, rules), "deals")
+    paths = touch_paths(journey_steps(tables.touches, deals, rules), tables.crm_parties, rules.zone, as_lists)
+    lengths = publish(paths, output_dir, "entity_paths").drop(*PATHS)
+    funnel = entity_funnel(lengths, deals, latest_demo(tables.crm_activities, rules))
+    return publish(marketing_performance(tables, funnel, rules), output_dir, "marketing_performance")
 
 
-def channel_day_summary(report: DataFrame) -> DataFrame:
-    """The report rolled up to day and channel, with the daily figures counted once."""
-    totals = [
-        F.count("*").alias("touch_rows"),
-        F.count_distinct("entity_id").alias("entities"),
+def _weighted_credit() -> list[Column]:
+    return [
         F.sum("window_weight").alias("weighted_leads"),
         F.expr("sum(window_weight * demo_attended) AS weighted_demos"),
         F.expr("sum(window_weight * enrolled) AS weighted_enrollments"),
     ]
+
+
+def channel_day_summary(report: DataFrame) -> DataFrame:
+    """The report rolled up to day and channel, with the daily figures counted once."""
+    totals = [F.count("*").alias("touch_rows"), F.count_distinct("entity_id").alias("entities"), *_weighted_credit()]
     return collapse_fanout(report, ["date", "channel"], DAILY_FIGURES, totals)
+
+
+def daily_credit(tables: Tables, rules: Rules, rule_set: str) -> DataFrame:
+    """Each channel's touches and weighted credit per day under some rules, labelled ``rule_set``."""
+    report = marketing_performance(tables, funnel_of(tables, rules), rules)
+    return report.groupBy(F.lit(rule_set).alias("rule_set"), "date", "channel").agg(
+        F.count("*").alias("touch_rows"), F.zeroifnull(F.sum("path_weight")).alias("path_leads"), *_weighted_credit()
+    )

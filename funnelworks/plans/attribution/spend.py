@@ -12,6 +12,7 @@ from funnelworks.operators.joins import prior_period
 from funnelworks.operators.periods import period_to_date
 from funnelworks.operators.reshape import union_all
 from funnelworks.reporting_calendar import Calendar
+from funnelworks.sources.workspace import materialize
 
 
 def _cost_lines(ad_spend: DataFrame) -> DataFrame:
@@ -65,11 +66,15 @@ def _touches_and_spend(touches: DataFrame, ad_spend: DataFrame) -> DataFrame:
 
 def channel_grid(touches: DataFrame, ad_spend: DataFrame) -> DataFrame:
     """Touches and spend for every day with any touch and every channel that either table names."""
-    named = having(touches.select("channel").union(ad_spend.select("channel")), "channel")
-    channels = named.select(F.lower("channel").alias("channel")).distinct()
-    grid = spines.observed_spine(channels, touches.select(F.to_date("ts").alias("date")))
-    dense = spines.densify(grid, _touches_and_spend(touches, ad_spend), ["touch_count", "spend"])
-    return dense.withColumn("spend", money("spend"))
+    once = touches.selectExpr(
+        "if(is_deleted = false, touch_id, NULL) AS live_id", "to_date(ts) AS date", "lower(channel) AS channel"
+    ).distinct()
+    lines = ad_spend.selectExpr("spend_date AS date", "lower(channel) AS channel", "spend")
+    totals = [F.count("live_id").alias("touch_count"), F.sum("spend").alias("spend"), F.max("touched").alias("touched")]
+    days = union_all(once.withColumn("touched", F.lit(True)), lines).groupBy("date", "channel").agg(*totals)
+    days = materialize(days, "channel-days")
+    grid = spines.observed_spine(having(days, "channel").select("channel").distinct(), days.where("touched"))
+    return spines.densify(grid, days, ["touch_count", "spend"]).withColumn("spend", money("spend"))
 
 
 def spend_response(touches: DataFrame, ad_spend: DataFrame, calendar: Calendar) -> DataFrame:

@@ -4,17 +4,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.kpi.report import kpi_report, store_kpi_report
+from funnelworks.plans.kpi.report import compare_kpi_reports, kpi_report, store_kpi_report
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
+# The change of rules whose impact is shown unless another is given.
+PROPOSED_RULES = Rules(
+    zone="America/Los_Angeles",
+    internal_tags=("internal", "beta"),
+    test_emails=("%testaccount%",),
+    unreported_tiers=("free", "trial"),
+    exit_entry_points=("cancellation", "failed_charge"),
+)
+
 
 def kpi_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Store the KPI report of one date: 24 metrics for the day, week, month, quarter and year so far."""
-    return store_kpi_report(kpi_report(Tables(spark, data_dir), calendar), output_dir or work_folder(spark, "kpi"))
+    report = kpi_report(Tables(spark, data_dir), calendar, rules=rules)
+    return store_kpi_report(report, output_dir or work_folder(spark, "kpi"))
 
 
 def kpi_backfill(
@@ -23,8 +38,17 @@ def kpi_backfill(
     output_dir: str | None = None,
     calendar: Calendar = CALENDAR,
     first_date: date | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Store past KPI reports as they stood on their dates, by default from New Year to the report date."""
     first = first_date or max(calendar.start, calendar.report_date.replace(month=1, day=1))
-    reports = kpi_report(Tables(spark, data_dir), calendar, first)
+    reports = kpi_report(Tables(spark, data_dir), calendar, first, rules)
     return store_kpi_report(reports, output_dir or work_folder(spark, "kpi"))
+
+
+def kpi_rule_impact(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = PROPOSED_RULES
+) -> DataFrame:
+    """How far each figure of the KPI report moves from the standard rules to a business's own."""
+    tables = Tables(spark, data_dir)
+    return compare_kpi_reports(kpi_report(tables, calendar), kpi_report(tables, calendar, rules=rules))

@@ -11,17 +11,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import GRAINS_AND_TOTAL, TOTAL, month_of
+from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL, TOTAL, month_of
 from funnelworks.operators.filters import filter_as_of
 from funnelworks.operators.periods import totals_as_known
 from funnelworks.operators.reshape import stack_metrics, union_all
-from funnelworks.plans.leads.categories import lead_categories
+from funnelworks.plans.leads.categories import lead_categories, touched_channels
 from funnelworks.plans.leads.metrics import LEAD_MEASURES, category_spend, with_efficiency
 from funnelworks.plans.leads.touches import enrollment_last_touch, lead_changes
 from funnelworks.plans.payments import volume
 from funnelworks.plans.subscriptions import metrics as subscriptions
-from funnelworks.plans.subscriptions.events import EXCLUSIONS, Exclusions, clean_enrollments, subscription_exits
+from funnelworks.plans.subscriptions.events import clean_enrollments, subscription_exits
 from funnelworks.reporting_calendar import Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.files import child
 from funnelworks.sources.stored import DatedTable
 from funnelworks.sources.tables import Tables
@@ -49,30 +50,33 @@ def _at_grain(metric: str, grain: str, key: str) -> Column:
     return F.expr(f"max(if(grain = '{grain}', {metric}, NULL))").over(Window.partitionBy(key, "date"))
 
 
-def _lead_section(tables: Tables, first: date, calendar: Calendar, rules: Exclusions) -> DataFrame:
+def _lead_section(
+    tables: Tables, enrollments: DataFrame, touched: DataFrame, first: date, calendar: Calendar, zone: str
+) -> DataFrame:
     """Leads, spend, cost per lead and conversion, per category."""
     touches, channels, last = tables.touches, tables.channels, calendar.report_date
     since = max(calendar.start, _earliest_period_start(first))
-    recent = filter_as_of(tables.plan_history, "enrollment_ts", last, since)
-    enrollments = clean_enrollments(recent, tables.orgs, last, rules)
-    credited = enrollment_last_touch(enrollments, touches, tables.crm_parties, channels)
+    recent = filter_as_of(enrollments, "enrollment_ts", last, since, zone)
+    credited = enrollment_last_touch(recent, touches, tables.crm_parties, channels, zone)
     settled = union_all(
-        category_spend(tables.ad_spend, touches, channels, since, last),
+        category_spend(tables.ad_spend, touched, since, last),
         credited.selectExpr("category", "date", "1 AS enrollments"),
     )
     changes = union_all(
-        lead_changes(touches, channels, since, first, last), settled.withColumn("known_on", F.col("date"))
+        lead_changes(touches, channels, since, first, last, zone), settled.withColumn("known_on", F.col("date"))
     )
-    totals = totals_as_known(changes, lead_categories(touches, channels), LEAD_MEASURES, first, last)
+    totals = totals_as_known(changes, lead_categories(touched), LEAD_MEASURES, first, last)
     return stack_metrics(with_efficiency(totals), "category", LEAD_METRICS)
 
 
-def _tier_section(tables: Tables, first: date, calendar: Calendar, rules: Exclusions) -> DataFrame:
+def _tier_section(
+    tables: Tables, enrollments: DataFrame, exits: DataFrame, first: date, calendar: Calendar, rules: Rules
+) -> DataFrame:
     """Gross, lost and net subscriptions, balances and loss rates, per tier."""
-    history, orgs, last = tables.plan_history, tables.orgs, calendar.report_date
-    enrollments, exits = clean_enrollments(history, orgs, last, rules), subscription_exits(history, orgs, last, rules)
-    in_calendar = filter_as_of(subscriptions.subscription_facts(enrollments, exits), "date", last, calendar.start)
-    tiers = subscriptions.paying_tiers(history)
+    last = calendar.report_date
+    facts = subscriptions.subscription_facts(enrollments, exits, zone=rules.zone)
+    in_calendar = filter_as_of(facts, "date", last, calendar.start)
+    tiers = subscriptions.paying_tiers(tables.plan_history, rules)
     totals = totals_as_known(in_calendar, tiers, subscriptions.MEASURES, first, last, GRAINS_AND_TOTAL)
     # Balances and loss rates have one value per date, which the report shows under every grain.
     balances = {name: _at_grain(name, TOTAL, "tier") for name in subscriptions.ENDING_METRICS}
@@ -94,26 +98,39 @@ def _payment_section(tables: Tables, first: date, calendar: Calendar) -> DataFra
 
 
 def kpi_sections(
-    tables: Tables, calendar: Calendar, first: date | None = None, rules: Exclusions = EXCLUSIONS
+    tables: Tables, calendar: Calendar, first: date | None = None, rules: Rules = RULES
 ) -> list[Callable[[], DataFrame]]:
-    """Builders of the report's three independent parts."""
-    first = first or calendar.report_date
-    if not calendar.start <= first <= calendar.report_date:
-        raise ValueError(f"the first report date must lie between {calendar.start} and {calendar.report_date}")
+    """Builders of the report's three independent parts, after storing the small tables that they start from."""
+    first, last = first or calendar.report_date, calendar.report_date
+    if not calendar.start <= first <= last:
+        raise ValueError(f"the first report date must lie between {calendar.start} and {last}")
+    shared = [
+        partial(clean_enrollments, tables.plan_history, tables.orgs, last, rules),
+        partial(subscription_exits, tables.plan_history, tables.orgs, last, rules),
+        partial(touched_channels, tables.touches, tables.channels),
+    ]
+    enrollments, exits, touched = materialize_together(tables.spark, shared, "kpi")
     return [
-        partial(_lead_section, tables, first, calendar, rules),
-        partial(_tier_section, tables, first, calendar, rules),
+        partial(_lead_section, tables, enrollments, touched, first, calendar, rules.zone),
+        partial(_tier_section, tables, enrollments, exits, first, calendar, rules),
         partial(_payment_section, tables, first, calendar),
     ]
 
 
-def kpi_report(
-    tables: Tables, calendar: Calendar, first: date | None = None, rules: Exclusions = EXCLUSIONS
-) -> DataFrame:
+def kpi_report(tables: Tables, calendar: Calendar, first: date | None = None, rules: Rules = RULES) -> DataFrame:
     """The report of the calendar's report date, or those of every date from ``first`` up to it."""
     return union_all(*materialize_together(tables.spark, kpi_sections(tables, calendar, first, rules), "kpi"))
 
 
+def compare_kpi_reports(standard: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Two reports of one date side by side, per type, category and grain; what one of them lacks is null."""
+    keys = ["type", "category"]
+    left = standard.unpivot(keys, list(GRAINS), "grain", "standard_value")
+    right = proposed.unpivot(keys, list(GRAINS), "grain", "proposed_value")
+    both = left.join(right, [*keys, "grain"], "full")
+    return both.withColumn("difference", F.expr("proposed_value - standard_value"))
+
+
 def store_kpi_report(report: DataFrame, output_dir: str) -> DataFrame:
     """Store each date's report under that date, replacing those dates only, and return them as stored.
 

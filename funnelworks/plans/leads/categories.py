@@ -18,10 +18,13 @@ def categorize(rows: DataFrame, channels: DataFrame) -> DataFrame:
     return map_category(rows, channels, "channel", "super_group", DEFAULT_CATEGORY)
 
 
-def touched_channels(touches: DataFrame) -> DataFrame:
-    """Every ``channel`` label among the touches; ``is_named`` is false if it only stands for no channel."""
+def touched_channels(touches: DataFrame, channels: DataFrame) -> DataFrame:
+    """Every ``channel`` label among the touches with its category; ``is_named`` is false for no channel.
+
+    This reads all touches for a few rows, so store it where it is used more than once.
+    """
     label = normalize_label("channel", NO_CHANNEL).alias("channel")
-    return touches.groupBy(label).agg(F.bool_or(F.isnotnull("channel")).alias("is_named"))
+    return categorize(touches.groupBy(label).agg(F.bool_or(F.isnotnull("channel")).alias("is_named")), channels)
 
 
 def _with_default(categories: DataFrame) -> DataFrame:
@@ -29,9 +32,9 @@ def _with_default(categories: DataFrame) -> DataFrame:
     return union_distinct(default, categories)
 
 
-def lead_categories(touches: DataFrame, channels: DataFrame) -> DataFrame:
-    """The categories that lead reports list: those of any touch, and the default."""
-    return _with_default(categorize(touched_channels(touches), channels).select("category"))
+def lead_categories(touched: DataFrame) -> DataFrame:
+    """The categories that lead reports list: those of the ``touched_channels``, and the default."""
+    return _with_default(touched.select("category"))
 
 
 def mapped_categories(channels: DataFrame) -> DataFrame:

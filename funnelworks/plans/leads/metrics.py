@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL
 from funnelworks.functions.numbers import round_metric, safe_ratio
 from funnelworks.operators.filters import filter_as_of
-from funnelworks.operators.joins import filter_by_dimension
+from funnelworks.operators.joins import enrich
 from funnelworks.operators.periods import period_totals
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.spines import date_spine, densify
-from funnelworks.plans.leads.categories import categorize, lead_categories, mapped_categories, touched_channels
+from funnelworks.plans.leads.categories import lead_categories, mapped_categories, touched_channels
 from funnelworks.plans.leads.touches import last_touch
 from funnelworks.reporting_calendar import Calendar
+from funnelworks.sources.workspace import materialize
 
 LEAD_MEASURES = ("lead_count", "lead_spend", "enrollments")
 
 
-def category_spend(
-    ad_spend: DataFrame, touches: DataFrame, channels: DataFrame, since: date, as_of: date
-) -> DataFrame:
-    """Exact ``lead_spend`` per day and channel, with its category, for channels that have had a touch."""
+def category_spend(ad_spend: DataFrame, touched: DataFrame, since: date, as_of: date) -> DataFrame:
+    """Exact ``lead_spend`` per day and channel, with its category, for the ``touched_channels``."""
     daily = (
         filter_as_of(ad_spend, "spend_date", as_of, since)
         .groupBy(F.col("spend_date").alias("date"), F.lower("channel").alias("channel"))
         .agg(F.sum("spend").alias("lead_spend"))
     )
-    return categorize(filter_by_dimension(daily, touched_channels(touches), ["channel"], "is_named"), channels)
+    return enrich(daily, touched.where("is_named").drop("is_named"), ["channel"], "inner")
 
 
 def with_efficiency(totals: DataFrame) -> DataFrame:
@@ -61,13 +60,14 @@ def _per_period(
 def lead_counts(touches: DataFrame, channels: DataFrame, calendar: Calendar) -> DataFrame:
     """Leads per category and period. An entity is one lead, on the day of its last touch."""
     leads = _leads(touches, channels, calendar)
-    return _per_period(leads, lead_categories(touches, channels), ("lead_count",), calendar)
+    return _per_period(leads, lead_categories(touched_channels(touches, channels)), ("lead_count",), calendar)
 
 
 def lead_spend(ad_spend: DataFrame, touches: DataFrame, channels: DataFrame, calendar: Calendar) -> DataFrame:
     """Spend per category and period, summed exactly and then rounded."""
-    spend = category_spend(ad_spend, touches, channels, calendar.start, calendar.report_date)
-    totals = _per_period(spend, lead_categories(touches, channels), ("lead_spend",), calendar)
+    touched = materialize(touched_channels(touches, channels), "channels")
+    spend = category_spend(ad_spend, touched, calendar.start, calendar.report_date)
+    totals = _per_period(spend, lead_categories(touched), ("lead_spend",), calendar)
     return totals.withColumn("lead_spend", round_metric("lead_spend"))
 
 
@@ -81,10 +81,11 @@ def lead_efficiency(
     credited: DataFrame, ad_spend: DataFrame, touches: DataFrame, channels: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Cost per lead and lead-to-enrollment conversion per category and period."""
+    touched = materialize(touched_channels(touches, channels), "channels")
     facts = union_all(
         _leads(touches, channels, calendar),
-        category_spend(ad_spend, touches, channels, calendar.start, calendar.report_date),
+        category_spend(ad_spend, touched, calendar.start, calendar.report_date),
         credited.selectExpr("date", "category", "1 AS enrollments"),
     )
-    totals = _per_period(facts, lead_categories(touches, channels), LEAD_MEASURES, calendar)
+    totals = _per_period(facts, lead_categories(touched), LEAD_MEASURES, calendar)
     return with_efficiency(totals).drop(*LEAD_MEASURES)

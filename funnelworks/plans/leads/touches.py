@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.functions.dates import UTC, local_date
 from funnelworks.functions.labels import normalize_label
 from funnelworks.operators.filters import filter_as_of, having, live_rows
 from funnelworks.operators.joins import asof_join_daily, enrich, enrich_live
@@ -41,49 +42,53 @@ def resolve_entity(touches: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def _lead_touches(touches: DataFrame, as_of: date, since: date | None) -> DataFrame:
-    dated = filter_as_of(live_rows(touches), "ts", as_of, since)
+def _lead_touches(touches: DataFrame, as_of: date, since: date | None, zone: str) -> DataFrame:
+    dated = filter_as_of(live_rows(touches), "ts", as_of, since, zone)
     return dated.select(*TOUCH_ORDER, "lead_id", "account_id", "channel")
 
 
-def last_touch(touches: DataFrame, channels: DataFrame, as_of: date, since: date | None = None) -> DataFrame:
+def last_touch(
+    touches: DataFrame, channels: DataFrame, as_of: date, since: date | None = None, zone: str = UTC
+) -> DataFrame:
     """The last touch of each lead or account up to ``as_of``, if that is on or after ``since``."""
-    last = latest_per_entity(_lead_touches(touches, as_of, since), TOUCH_ORDER)
-    dated = with_channel_label(last).select("touch_id", "entity_id", F.to_date("ts").alias("date"), "channel")
+    last = latest_per_entity(_lead_touches(touches, as_of, since, zone), TOUCH_ORDER)
+    dated = with_channel_label(last).select("touch_id", "entity_id", local_date("ts", zone).alias("date"), "channel")
     return categorize(dated, channels)
 
 
-def lead_changes(touches: DataFrame, channels: DataFrame, since: date, first: date, last: date) -> DataFrame:
+def lead_changes(
+    touches: DataFrame, channels: DataFrame, since: date, first: date, last: date, zone: str = UTC
+) -> DataFrame:
     """How each day's ``lead_count`` looked on the report dates ``first`` to ``last``, from ``since`` on.
 
     An entity is a lead on the day of its last touch, so a newer touch takes the lead away from that day.
     Only one touch per entity up to ``first``, and one per later day, can ever be its last.
     """
     if first == last:
-        leads = last_touch(touches, channels, last, since)
+        leads = last_touch(touches, channels, last, since, zone)
         return leads.selectExpr("category", "date", "date AS known_on", "1 AS lead_count")
-    candidates = per_party(_lead_touches(touches, last, since))
-    visible = candidates.withColumn("visible_from", F.greatest(F.to_date("ts"), F.lit(first)))
+    candidates = per_party(_lead_touches(touches, last, since, zone))
+    visible = candidates.withColumn("visible_from", F.greatest(local_date("ts", zone), F.lit(first)))
     standing = latest_per_key(visible, ["entity_id", "kind", "visible_from"], TOUCH_ORDER)
     timeline = Window.partitionBy("entity_id", "kind").orderBy("visible_from")
     leads = standing.withColumn("replaced_on", F.lead("visible_from").over(timeline)).where("is_owner")
-    return categorize(with_channel_label(leads), channels).selectExpr(
-        "category", "to_date(ts) AS date", "stack(2, visible_from, 1, replaced_on, -1) AS (known_on, lead_count)"
+    return categorize(with_channel_label(leads.withColumn("date", local_date("ts", zone))), channels).selectExpr(
+        "category", "date", "stack(2, visible_from, 1, replaced_on, -1) AS (known_on, lead_count)"
     )
 
 
 def enrollment_last_touch(
-    enrollments: DataFrame, touches: DataFrame, parties: DataFrame, channels: DataFrame
+    enrollments: DataFrame, touches: DataFrame, parties: DataFrame, channels: DataFrame, zone: str = UTC
 ) -> DataFrame:
     """Credit each enrollment to the last touch of its organization's live accounts up to that day."""
     accounts = having(parties, "org_id").selectExpr("party_id AS account_id", "org_id", "is_deleted")
-    account_touches = live_rows(touches, "account_id", "ts").selectExpr(
-        "account_id", "to_date(ts) AS day", *TOUCH_ORDER, "channel"
+    account_touches = live_rows(touches, "account_id", "ts").select(
+        "account_id", local_date("ts", zone).alias("day"), *TOUCH_ORDER, "channel"
     )
     closing = latest_per_key(account_touches, ["account_id", "day"], TOUCH_ORDER)
     org_touches = enrich_live(closing, accounts, ["account_id"], "inner").drop("account_id", "day")
-    days = enrollments.select("history_id", "org_id", F.to_date("enrollment_ts").alias("date"))
-    credited = asof_join_daily(days, with_channel_label(org_touches), "org_id", TOUCH_ORDER)
+    days = enrollments.select("history_id", "org_id", local_date("enrollment_ts", zone).alias("date"))
+    credited = asof_join_daily(days, with_channel_label(org_touches), "org_id", TOUCH_ORDER, zone)
     return categorize(credited.drop("ts"), channels)
 
 

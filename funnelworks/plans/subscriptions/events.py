@@ -1,46 +1,34 @@
 """Real customers' subscription starts and the cancellations that end them."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when
-from funnelworks.functions.labels import matches_any
+from funnelworks.functions.dates import UTC, local_date
+from funnelworks.functions.labels import literal_pattern, matches_any
 from funnelworks.functions.numbers import round_metric
 from funnelworks.operators.filters import filter_as_of, filter_patterns, having
 from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.sequences import Slicing, previous_values
+from funnelworks.rules import RULES, Rules
 
 HISTORY_ORDER = ("ts", "history_id")
 ENROLLMENT_KEY = ("org_id", "enrollment_ts")
 LEGACY_TIER = "legacy"
 NO_PREVIOUS_TIER = "null"
-CANCELLATION_ENTRY_POINTS = ("cancellation",)
 
 
-@dataclass(frozen=True)
-class Exclusions:
-    """What marks billing history as not a real customer's. Patterns use LIKE syntax and ignore case."""
+def is_internal(rules: Rules = RULES) -> Column:
+    """Whether an organization carries one of the internal tags."""
+    return F.arrays_overlap("tags", F.lit(list(rules.internal_tags)).cast("array<string>"))
 
-    entry_points: tuple[str, ...] = ("%sandbox%",)
-    emails: tuple[str, ...] = ("%testaccount%", "%@staff.example%")
-    internal_tag: str = "internal"
 
-    def is_internal(self) -> Column:
-        return F.array_contains("tags", self.internal_tag)
-
-    def has_test_email(self) -> Column:
-        return matches_any("email", self.emails) | matches_any("contact_email", self.emails)
-
-    def is_test_change(self) -> Column:
-        return F.isnull("entry_point") | matches_any("entry_point", self.entry_points)
-
-
-EXCLUSIONS = Exclusions()
+def _is_test_change(rules: Rules) -> Column:
+    return F.isnull("entry_point") | matches_any("entry_point", rules.test_entry_points)
 
 
 def tier_label() -> Column:
@@ -48,26 +36,27 @@ def tier_label() -> Column:
     return F.coalesce("tier", F.lit(LEGACY_TIER)).alias("tier")
 
 
-def _with_org_verdicts(rows: DataFrame, orgs: DataFrame, rules: Exclusions) -> DataFrame:
+def _with_org_verdicts(rows: DataFrame, orgs: DataFrame, rules: Rules) -> DataFrame:
     """Add ``org_verdict``: 'internal' or 'email' for the few organizations that are no customers, else null."""
-    verdict = case_when([(rules.is_internal(), "internal"), (rules.has_test_email(), "email")])
+    has_test_email = matches_any("email", rules.test_emails) | matches_any("contact_email", rules.test_emails)
+    verdict = case_when([(is_internal(rules), "internal"), (has_test_email, "email")])
     return enrich(rows, having(orgs.select("org_id", verdict.alias("org_verdict")), "org_verdict"), ["org_id"])
 
 
-def _of_customers(rows: DataFrame, orgs: DataFrame, rules: Exclusions) -> DataFrame:
+def _of_customers(rows: DataFrame, orgs: DataFrame, rules: Rules) -> DataFrame:
     """Drop excluded organizations. They go whole, so this can wait until few rows are left to join."""
     return _with_org_verdicts(rows, orgs, rules).where("org_verdict IS NULL").select(*rows.columns)
 
 
-def _real_changes(history: DataFrame, rules: Exclusions) -> DataFrame:
-    return having(history, "org_id").where(~rules.is_test_change()).where("billing_suspended IS NOT TRUE")
+def _real_changes(history: DataFrame, rules: Rules) -> DataFrame:
+    return having(history, "org_id").where(~_is_test_change(rules)).where("billing_suspended IS NOT TRUE")
 
 
-def exclude_accounts(history: DataFrame, orgs: DataFrame, rules: Exclusions = EXCLUSIONS) -> DataFrame:
+def exclude_accounts(history: DataFrame, orgs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add to each history row whether it is ``kept`` and, if not, the first ``reason`` against it."""
     reason = case_when(
         [
-            (rules.is_test_change(), "entry_point"),
+            (_is_test_change(rules), "entry_point"),
             (F.col("org_verdict") == "internal", "internal"),
             (F.col("billing_suspended"), "suspended"),
         ],
@@ -77,29 +66,25 @@ def exclude_accounts(history: DataFrame, orgs: DataFrame, rules: Exclusions = EX
     return marked.withColumn("kept", F.isnull("reason")).drop("org_verdict")
 
 
-def clean_enrollments(history: DataFrame, orgs: DataFrame, as_of: date, rules: Exclusions = EXCLUSIONS) -> DataFrame:
+def clean_enrollments(history: DataFrame, orgs: DataFrame, as_of: date, rules: Rules = RULES) -> DataFrame:
     """Customers' starts up to ``as_of``, the last per organization and day, with tier and price ``asp``."""
-    starts = filter_as_of(_real_changes(history, rules).where("enrollment = 1"), "enrollment_ts", as_of).select(
+    real_starts = _real_changes(history, rules).where("enrollment = 1")
+    starts = filter_as_of(real_starts, "enrollment_ts", as_of, zone=rules.zone).select(
         "history_id",
         *ENROLLMENT_KEY,
         tier_label(),
         round_metric(F.col("saas") + F.col("featuresum")).alias("asp"),
-        F.to_date("enrollment_ts").alias("day"),
+        local_date("enrollment_ts", rules.zone).alias("day"),
     )
     daily = latest_per_key(starts, ["org_id", "day"], ["enrollment_ts", "history_id"])
     return _of_customers(daily.drop("day"), orgs, rules)
 
 
-def subscription_exits(
-    history: DataFrame,
-    orgs: DataFrame,
-    as_of: date,
-    rules: Exclusions = EXCLUSIONS,
-    entry_points: tuple[str, ...] = CANCELLATION_ENTRY_POINTS,
-) -> DataFrame:
+def subscription_exits(history: DataFrame, orgs: DataFrame, as_of: date, rules: Rules = RULES) -> DataFrame:
     """Customers' cancellations up to ``as_of``, with the tier and rounded fees of the kept row before each."""
-    dated = filter_as_of(_real_changes(history, rules), "ts", as_of)
+    dated = filter_as_of(_real_changes(history, rules), "ts", as_of, zone=rules.zone)
     steps = previous_values(dated, Slicing(dated, "org_id", HISTORY_ORDER), ["tier", "saas", "featuresum"])
+    entry_points = [literal_pattern(name) for name in rules.exit_entry_points]
     plan_fee = round_metric(F.zeroifnull("previous.saas"))
     feature_fees = round_metric(F.zeroifnull("previous.featuresum"))
     exits = filter_patterns(steps.where("movetofree = 1"), "entry_point", entry_points).select(
@@ -119,14 +104,14 @@ def subscription_exits(
     return _of_customers(exits, orgs, rules)
 
 
-def exits_by_enrollment(exits: DataFrame) -> DataFrame:
+def exits_by_enrollment(exits: DataFrame, zone: str = UTC) -> DataFrame:
     """Exits keyed like the enrollment that each of them ends, and dated by when billing recorded them."""
-    return having(exits, "last_enrollment_ts").selectExpr(
+    return having(exits.withColumn("known_on", local_date("ts", zone)), "last_enrollment_ts").selectExpr(
         "org_id",
         "last_enrollment_ts AS enrollment_ts",
         "history_id AS exit_id",
         "last_exit_ts AS exit_ts",
-        "to_date(ts) AS known_on",
+        "known_on",
         "previous_saas",
         "previous_asp",
         "coalesce(lit, 0) AS lit",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import GRAINS_AND_TOTAL, TOTAL, month_of
+from funnelworks.functions.dates import GRAINS_AND_TOTAL, TOTAL, UTC, local_date, month_of
 from funnelworks.functions.numbers import safe_ratio
 from funnelworks.operators.filters import exclude_values
 from funnelworks.operators.joins import opening_balance
@@ -19,8 +19,7 @@ from funnelworks.operators.reshape import union_all
 from funnelworks.operators.spines import date_spine, densify
 from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, exits_by_enrollment, tier_label
 from funnelworks.reporting_calendar import Calendar
-
-UNPAID_TIERS = ("free", "trial", "partner")
+from funnelworks.rules import RULES, Rules
 
 GROSS_METRICS = ("gross_saas_enrolled", "gross_saas_asp", "gross_saas_mrr")
 LIT_METRICS = ("saas_lit_count", "saas_lit_asp", "saas_lit_mrr")
@@ -34,34 +33,36 @@ EXIT_MEASURES = ("exits", "lit", "churn", "exit_price_sum", "exit_fee_sum", "rep
 MEASURES = START_MEASURES + EXIT_MEASURES
 
 
-def paying_tiers(history: DataFrame, unpaid: Sequence[str] = UNPAID_TIERS) -> DataFrame:
-    return exclude_values(history, "tier", unpaid, keep_null=True).select(tier_label()).distinct()
+def paying_tiers(history: DataFrame, rules: Rules = RULES) -> DataFrame:
+    return exclude_values(history, "tier", rules.unreported_tiers, keep_null=True).select(tier_label()).distinct()
 
 
-def start_facts(enrollments: DataFrame) -> DataFrame:
+def start_facts(enrollments: DataFrame, zone: str = UTC) -> DataFrame:
     """What each enrollment adds to its tier and day."""
-    return enrollments.selectExpr(
+    return enrollments.withColumn("date", local_date("enrollment_ts", zone)).selectExpr(
         "tier",
-        "to_date(enrollment_ts) AS date",
-        "to_date(enrollment_ts) AS known_on",
+        "date",
+        "date AS known_on",
         "1 AS starts",
         "asp AS price_sum",
         "int(asp IS NOT NULL) AS priced",
     )
 
 
-def subscription_facts(enrollments: DataFrame, exits: DataFrame, date_basis: str = "enrollment") -> DataFrame:
+def subscription_facts(
+    enrollments: DataFrame, exits: DataFrame, date_basis: str = "enrollment", zone: str = UTC
+) -> DataFrame:
     """What enrollments and their exits add to a tier's ``date``, and from when that is ``known_on``.
 
     A loss falls on its enrollment's tier, and on the day of the 'enrollment' or of the 'exit'. The price
     of lit exits weighs an enrollment once per exit, so every exit after the first repeats that price.
     """
-    loss_days = {"enrollment": "to_date(enrollment_ts)", "exit": "known_on"}
+    loss_days = {"enrollment": local_date("enrollment_ts", zone), "exit": F.col("known_on")}
     if date_basis not in loss_days:
         raise ValueError(f"unknown date basis {date_basis!r}; choose 'enrollment' or 'exit'")
-    known_on = F.greatest("known_on", F.to_date("enrollment_ts")).alias("known_on")
+    known_on = F.greatest("known_on", loss_days["enrollment"]).alias("known_on")
     daily_exits = (
-        exits_by_enrollment(exits)
+        exits_by_enrollment(exits, zone)
         .groupBy(*ENROLLMENT_KEY, known_on)
         .agg(
             F.count("*").alias("exits"),
@@ -75,14 +76,10 @@ def subscription_facts(enrollments: DataFrame, exits: DataFrame, date_basis: str
     losses = (
         daily_exits.withColumn("repeats", F.col("exits") - is_first.cast("int"))
         .join(enrollments, list(ENROLLMENT_KEY))
-        .selectExpr(
-            "*",
-            f"{loss_days[date_basis]} AS date",
-            "repeats * asp AS repeat_price_sum",
-            "if(asp IS NULL, 0, repeats) AS repeat_priced",
-        )
+        .withColumn("date", loss_days[date_basis])
+        .selectExpr("*", "repeats * asp AS repeat_price_sum", "if(asp IS NULL, 0, repeats) AS repeat_priced")
     )
-    return union_all(start_facts(enrollments), losses.select("tier", "date", "known_on", *EXIT_MEASURES))
+    return union_all(start_facts(enrollments, zone), losses.select("tier", "date", "known_on", *EXIT_MEASURES))
 
 
 def tier_totals(

@@ -20,6 +20,16 @@ def first_element(spark: SparkSession, data_dir: str, tag: str = "a") -> DataFra
     return markup.first_element(Tables(spark, data_dir).pages, tag)
 
 
+def search_elements(spark: SparkSession, data_dir: str, tag: str = "p", word: str = "the") -> DataFrame:
+    """The elements with a tag whose text holds a word, even where markup splits it."""
+    return markup.search_elements(Tables(spark, data_dir).pages, tag, word)
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of every page with the absolute address that it leads to."""
+    return markup.extract_links(Tables(spark, data_dir).pages)
+
+
 def tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags the pages use and how much, to see what is worth extracting."""
     return markup.tag_census(Tables(spark, data_dir).pages)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from funnelworks.operators import changes
 from funnelworks.operators.filters import split_at
-from funnelworks.plans.subscriptions.events import EXCLUSIONS
+from funnelworks.plans.subscriptions.events import is_internal
 from funnelworks.plans.upkeep import audit, identity, touch_loads
 from funnelworks.reporting_calendar import LOAD_CUTOVER
 from funnelworks.sources.stored import publish
@@ -35,7 +35,7 @@ def update_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def delete_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a version of the payments without those of internal organizations."""
     tables = Tables(spark, data_dir)
-    internal = tables.orgs.where(EXCLUSIONS.is_internal()).select("org_id")
+    internal = tables.orgs.where(is_internal()).select("org_id")
     remaining = changes.delete_by_key(tables.payments, internal)
     return publish(remaining, output_dir or work_folder(spark, "payments"), "payments")
 

@@ -4,21 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.plans.upsell import adoption, features, report
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
 
 def upsell_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, match: str = "exact"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    match: str = "exact",
+    rules: Rules = RULES,
+    details: bool = False,
+    as_lists: bool = False,
 ) -> DataFrame:
     """Store every plan change classified as upsell, downsell or loss, and as sales-led or self-served."""
     tables = Tables(spark, data_dir)
-    evidence = report.sales_evidence(tables.opportunities, tables.crm_activities)
-    rows = report.upsell_report(tables.plan_history, tables.orgs, evidence, match=match)
+    evidence = report.sales_evidence(tables.opportunities, tables.crm_activities, rules)
+    rows = report.upsell_report(
+        tables.plan_history, tables.orgs, evidence, match=match, details=details, as_lists=as_lists
+    )
     return publish(rows, output_dir or work_folder(spark, "upsell"), "upsell_report")
 
 
+def upsell_ledger(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Every upsell, downsell, loss and plan change with its plans, fees, add-ons and sales deal."""
+    tables = Tables(spark, data_dir)
+    evidence = report.sales_evidence(tables.opportunities, tables.crm_activities, rules)
+    return report.upsell_ledger(tables.plan_history, evidence)
+
+
 def feature_states(spark: SparkSession, data_dir: str, match: str = "exact") -> DataFrame:
     """Each history row's add-on list as one free, paid or absent flag per feature."""
     return features.feature_states(Tables(spark, data_dir).plan_history, match=match)

@@ -15,11 +15,23 @@ from funnelworks.operators.reshape import order_report
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER
 from funnelworks.plans.subscriptions.revenue import monthly_revenue
 from funnelworks.plans.upsell.features import CATALOG, FeatureCatalog, changed_features
+from funnelworks.rules import RULES, Rules
+from funnelworks.sources.workspace import materialize
 
-UPSELL_RECORD_TYPE = "Upsell"
 EXPIRED_PLAN = "Expired"
 DELTAS = ("changed", "count_delta", "paid_delta", "free_delta")
 _ORG_ATTRIBUTES = ("vertical", "tier", "org_type")
+_FEES = ("saas", "featuresum")
+_PLANS_AND_FEES = (
+    "previous_plan_id",
+    "plan_id",
+    "previous_saas",
+    "saas",
+    "previous_featuresum",
+    "featuresum",
+    "mrr_change",
+)
+_IS_CHANGE = "feature_change != 'same' OR plan_change != 'same'"
 
 
 def _distinct_staff(kind: str) -> Column:
@@ -40,21 +52,19 @@ def net_headcount(orgs: DataFrame) -> DataFrame:
     return with_headcount(staffed).select("org_id", "joined", "departed", "employee_count")
 
 
-def sales_evidence(
-    opportunities: DataFrame, activities: DataFrame, record_type: str = UPSELL_RECORD_TYPE
-) -> DataFrame:
+def sales_evidence(opportunities: DataFrame, activities: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per organization, its latest upsell deal and its latest completed upsell project."""
-    of_type = F.col("record_type") == record_type
+    of_type = F.col("record_type").isin(list(rules.upsell_types))
     deals = live_rows(opportunities.where(of_type), "org_id").selectExpr(
         "org_id", "opportunity_id", "close_date AS upsell_close_date", "vertical AS upsell_vertical"
     )
-    projects = (
+    completed_upsells = (
         live_rows(activities.where(of_type), "org_id")
         .where("kind = 'project' AND status = 'Completed'")
         .selectExpr("org_id", "activity_id AS project_id", "status AS project_status")
     )
     latest_deal = latest_per_key(deals, ["org_id"], ["upsell_close_date", "opportunity_id"])
-    return latest_deal.join(latest_per_key(projects, ["org_id"], ["project_id"]), "org_id", "full")
+    return latest_deal.join(latest_per_key(completed_upsells, ["org_id"], ["project_id"]), "org_id", "full")
 
 
 def classify_feature_change() -> Column:
@@ -94,35 +104,64 @@ def _classified(
     )
 
 
+def _with_fee_changes(classified: DataFrame) -> DataFrame:
+    """Add the fees of the row before, and the change in their sum with nulls as 0."""
+    now, before = (F.zeroifnull(f"{row}saas") + F.zeroifnull(f"{row}featuresum") for row in ("", "previous."))
+    earlier_fees = {f"previous_{fee}": F.col(f"previous.{fee}") for fee in _FEES}
+    return classified.withColumns({**earlier_fees, "mrr_change": money(now - before)})
+
+
+def _changed_as_list() -> Column:
+    return F.array_remove(F.split("changed", ","), "")
+
+
 def upsell_report(
     history: DataFrame,
     orgs: DataFrame,
     evidence: DataFrame,
     catalog: FeatureCatalog = CATALOG,
     match: str = "exact",
+    details: bool = False,
+    as_lists: bool = False,
 ) -> DataFrame:
-    """Every history row with its flags, deltas, classes and organization, sorted by organization and time."""
+    """Every history row with its flags, deltas, classes and organization, sorted by organization and time.
+
+    ``details`` adds plan ids, fees and the sales deal, and ``as_lists`` gives the changed add-ons as a list.
+    """
     profiles = with_headcount(orgs).select("org_id", *_ORG_ATTRIBUTES, "employee_count")
-    plan_names = history.groupBy(F.col("plan_id").alias("previous_plan_id")).agg(
-        F.min("plan_name").alias("previous_plan_name")
-    )
-    rows = _classified(history.drop("tier"), profiles.join(evidence, "org_id", "full"), catalog, match)
-    named = enrich(rows, plan_names, ["previous_plan_id"])
-    return order_report(named, ["org_id", *HISTORY_ORDER]).select(
+    plans = history.groupBy(F.col("plan_id").alias("previous_plan_id"))
+    # A few plans hold all rows. Stored, their table has a known size, so Spark can broadcast it if it is small.
+    plan_names = materialize(plans.agg(F.min("plan_name").alias("previous_plan_name")), "plan-names")
+    per_org = profiles.join(evidence, "org_id", "full")
+    rows = _classified(history.drop("tier"), per_org, catalog, match, _FEES if details else ())
+    rows = enrich(rows, plan_names, ["previous_plan_id"])
+    leading = ["history_id", "org_id", "ts", "plan_name", "previous_plan_name"]
+    trailing = [*DELTAS, "feature_change", "plan_change", *_ORG_ATTRIBUTES, "employee_count"]
+    trailing += ["upsell_close_date", "project_status", "attach_type"]
+    if details:
+        rows, trailing = _with_fee_changes(rows), [*trailing, *_PLANS_AND_FEES, "opportunity_id", "upsell_vertical"]
+    if as_lists:
+        rows = rows.withColumn("changed", _changed_as_list())
+    # A sort reads its input twice, first for a sample, so the rows are stored while their flags are still two numbers.
+    stored = materialize(rows.select(*leading, "held", "free", *trailing), "upsell")
+    return order_report(stored, ["org_id", *HISTORY_ORDER]).select(*leading, *catalog.flags(), *trailing)
+
+
+def upsell_ledger(history: DataFrame, evidence: DataFrame, catalog: FeatureCatalog = CATALOG) -> DataFrame:
+    """The history rows that changed features or plan, with plan ids, fees before and after, and the sales deal."""
+    changes = _with_fee_changes(_classified(history, evidence, catalog, "exact", _FEES).where(_IS_CHANGE))
+    return changes.select(
         "history_id",
         "org_id",
         "ts",
-        "plan_name",
-        "previous_plan_name",
-        *catalog.flags(),
-        *DELTAS,
         "feature_change",
         "plan_change",
-        *_ORG_ATTRIBUTES,
-        "employee_count",
-        "upsell_close_date",
-        "project_status",
         "attach_type",
+        *_PLANS_AND_FEES,
+        _changed_as_list().alias("changed"),
+        "opportunity_id",
+        "upsell_close_date",
+        "upsell_vertical",
     )
 
 
@@ -131,7 +170,7 @@ def upsell_revenue(history: DataFrame, evidence: DataFrame, catalog: FeatureCata
     priced = having(history, "org_id", "ts").withColumn("revenue", monthly_revenue())
     changes = _classified(priced, evidence, catalog, "exact", carry=["revenue"])
     return (
-        changes.where("feature_change != 'same' OR plan_change != 'same'")
+        changes.where(_IS_CHANGE)
         .groupBy(month_of("ts").alias("month"), "feature_change", "plan_change", "attach_type")
         .agg(
             F.count("*").alias("changes"),

@@ -25,7 +25,8 @@ def defined_rows(data_dir: str | Path, name: str, query: str = "SELECT * FROM de
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
@@ -36,10 +37,15 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
+def _plain_types(table: pa.Table) -> list[pa.DataType]:
+    """The column types, without whether a list's entries may be null."""
+    return [pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in table.schema.types]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any row order; floats may differ in their last digits."""
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert _plain_types(actual) == _plain_types(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows

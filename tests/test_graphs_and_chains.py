@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from funnelworks import Tables
-from funnelworks.operators.chains import expected_visits
+from funnelworks.operators.chains import MAX_STATES, expected_visits
 from funnelworks.operators.graphs import connected_components
 from funnelworks.plans.attribution import credit
 from funnelworks.plans.attribution.journeys import account_steps
@@ -19,7 +19,7 @@ from funnelworks.plans.subscriptions.queries import tier_lifetime_value
 from funnelworks.plans.upkeep.queries import identity_clusters
 from funnelworks.plans.upsell.queries import feature_bundles
 from tests.comparison import defined_rows
-from tests.inputs import day, stored_rows, touch, values
+from tests.inputs import at, day, stored_rows, touch, values
 
 
 @pytest.fixture(params=["messy_dir", "sample_dir"])
@@ -43,11 +43,10 @@ def flood_fill(edges):
     return sorted((node, *label) for node, label in labelled.items())
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 1000])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, single_task_edges):
+def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = [f"c{number}" for number in random.Random(1).sample(range(60), 60)]
     edges = [*pairwise(chain), *[("hub", f"s{number}") for number in range(200)], ("alone", "alone"), ("s1", "hub")]
-    result = connected_components(spark.createDataFrame(edges, "a string, b string"), single_task_edges)
+    result = connected_components(spark.createDataFrame(edges, "a string, b string"))
     assert values(result, "node", "component", "size") == flood_fill(edges)
 
 
@@ -64,15 +63,14 @@ def test_identity_clusters(spark, data_dir):
     assert values(identity_clusters(spark, data_dir)) == flood_fill(edges)
 
 
-def test_large_chains_are_solved_like_small_ones(spark):
+def test_expected_visits_are_exact_and_too_many_states_are_refused(spark):
     moves = [("a", "a", 2), ("a", "b", 1), ("b", "a", 1), ("b", "end", 3), ("c", "b", 5), ("c", "a", 0)]
     frame = spark.createDataFrame(moves, "source string, target string, moves long")
-    dense, distributed = (
-        {(source, target): visits for source, target, visits in expected_visits(frame, 0.9, limit).collect()}
-        for limit in (10, 1)
-    )
-    assert dense["b", "end"] == pytest.approx(0.675 / (1 - 0.225 * 0.3 / 0.4))
-    assert distributed == pytest.approx(dense)
+    visits = {(source, target): visits for source, target, visits in expected_visits(frame, 0.9).collect()}
+    assert visits["b", "end"] == pytest.approx(0.675 / (1 - 0.225 * 0.3 / 0.4))
+    assert visits["c", "end"] == pytest.approx(0.9 * visits["b", "end"])
+    with pytest.raises(ValueError, match="states"):
+        expected_visits(spark.range(MAX_STATES).selectExpr("string(id) AS source", "'end' AS target", "1 AS moves"))
 
 
 def chance_of_winning(moves, without=None):
@@ -107,12 +105,28 @@ def test_no_channel_gets_credit_when_no_journey_is_won(spark, make_tables):
     assert values(markov_attribution(spark, folder)) == [("email", 0.0, 0.0)]
 
 
-@pytest.mark.parametrize(("count", "long_steps"), [(3, 40), (50, 2)], ids=["long ones skipped", "long ones needed"])
-def test_setting_long_journeys_aside_never_changes_the_top_list(spark, sample_dir, count, long_steps):
+@pytest.mark.parametrize("count", [3, 37])
+def test_a_shorter_top_list_is_the_start_of_the_long_one(spark, sample_dir, count):
     tables = Tables(spark, sample_dir)
     steps = account_steps(tables.touches, tables.crm_parties, latest_enrollment(tables.opportunities))
     expected = defined_rows(sample_dir, "top_conversion_paths", "FROM defined ORDER BY position")[:count]
-    assert values(credit.top_conversion_paths(steps, count, long_steps)) == [tuple(row.values()) for row in expected]
+    assert values(credit.top_conversion_paths(steps, count)) == [tuple(row.values()) for row in expected]
+
+
+def test_journeys_with_the_same_channels_in_another_order_are_counted_apart(spark):
+    journeys = {"A": "xyx", "B": "xxyx", "C": "yxy", "D": "xy", "E": "yx"}
+    rows = [
+        (account, account != "B", at("2024-01-01"), 10 * ord(account) + place, channel)
+        for account, channels in journeys.items()
+        for place, channel in enumerate(channels)
+    ]
+    schema = "entity_id string, won boolean, ts timestamp_ntz, touch_id long, channel string"
+    steps = spark.createDataFrame(rows, schema)
+    assert values(credit.top_conversion_paths(steps, 3)) == [
+        (1, "x > y > x", 2, 1, 0.5),
+        (2, "x > y", 1, 1, 1.0),
+        (3, "y > x", 1, 1, 1.0),
+    ]
 
 
 def test_lifetime_values_satisfy_their_recurrence(spark, data_dir):

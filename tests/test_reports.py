@@ -8,24 +8,13 @@ import pytest
 
 from funnelworks import Calendar, Tables
 from funnelworks.plans.attribution import queries as attribution
-from funnelworks.plans.attribution.journeys import storable_paths
-from funnelworks.plans.attribution.milestones import latest_enrollment
+from funnelworks.plans.catalog.queries import parse_responses
 from funnelworks.plans.kpi.report import kpi_report
 from funnelworks.plans.todos.tasks import replay
 from funnelworks.plans.upsell import queries as upsell
 from funnelworks.plans.upsell.features import FeatureCatalog
 from tests.comparison import defined_rows
-from tests.inputs import at, day, plan_row, stored_rows, touch, values
-
-
-def start(history_id, org_id, ts, price):
-    fees = {"saas": Decimal(price), "featuresum": Decimal(0)}
-    return plan_row(history_id, ts, org_id, tier="starter", enrollment=1, enrollment_ts=at(ts), **fees)
-
-
-def cancellation(history_id, org_id, ts, started, **flags):
-    row = plan_row(history_id, ts, org_id, tier="free", movetofree=1, last_enrollment_ts=at(started), **flags)
-    return row | {"entry_point": "Cancellation"}
+from tests.inputs import cancellation, day, plan_row, start, stored_rows, touch, values
 
 
 def test_kpis_of_a_small_business_as_they_stood_on_each_day(spark, make_tables):
@@ -106,16 +95,11 @@ def test_only_an_accounts_path_stops_at_its_enrollment(spark, make_tables):
     assert lead[:3] == ("L", "email > search > social", 1 / 3)
 
 
-def test_a_flooded_partys_path_is_stored_by_day_and_loses_nothing(spark, messy_dir):
-    tables = Tables(spark, messy_dir)
-    deals = latest_enrollment(tables.opportunities)
-    parts = defaultdict(list)
-    stored = storable_paths(tables.touches, tables.crm_parties, deals, touches_per_row=100)
-    for entity, _, text in values(stored, "entity_id", "day", "dated_path"):
-        parts[entity].append(text)
+def test_paths_can_be_lists(spark, messy_dir):
+    listed = values(attribution.touch_paths(spark, messy_dir, as_lists=True), "entity_id", "dated_path", "touch_count")
     whole = {row["entity_id"]: row["dated_path"] for row in defined_rows(messy_dir, "touch_paths")}
-    assert {entity: " > ".join(texts) for entity, texts in parts.items()} == whole
-    assert {entity for entity, texts in parts.items() if len(texts) > 1} == {"A1", "L1"}
+    assert [(entity, " > ".join(entries)) for entity, entries, _ in listed] == sorted(whole.items())
+    assert all(len(entries) == count for _, entries, count in listed)
 
 
 def add_ons(**prices):
@@ -129,6 +113,52 @@ def test_the_substring_rule_misreads_longer_names_and_fractions(spark, make_tabl
     assert values(states, "employee_time_tracking_flag", "time_tracking_flag") == [expected]
 
 
+def test_only_the_number_zero_in_a_whole_list_makes_an_add_on_free(spark, make_tables):
+    # Odd and deliberately broken JSON, made up for the test.
+    flags = {
+        '[1,{"name":"marketing","price":"0"}]': "1",
+        '[1,{"name":"marketing","price":false}]': "1",
+        '[{"price":"0","name":"marketing"}]': "1",
+        '[{"price":{"name":"x"},"name":"marketing"}]': "1",
+        '[1,{"name":"marketing","price":-0.0e3}]': "free",
+        '[{"name":"marketing","price":0}]],"x":[1': "0",
+    }
+    folder = make_tables(plan_history=[plan_row(n, None, features=text) for n, text in enumerate(flags)])
+    states = upsell.feature_states(spark, folder)
+    assert values(states, "history_id", "marketing_flag") == list(enumerate(flags.values()))
+
+
+def test_a_number_in_a_response_counts_as_it_was_spelled(spark, make_tables):
+    # Odd and deliberately broken responses, made up for the test.
+    body = '{{"Response":"True","Released":"2 May 2008","Title":{},"imdbRating":{}}}{}'.format
+    outcomes = {
+        body("3.10", '"7"', ""): ("ok", "3.10", 7.0),
+        body('"A"', "1e1", ""): ("bad_rating", None, None),
+        body('"A"', "0.0001", ""): ("ok", "A", 0.0001),
+        body('"A"', '"7"', '],"x":[1'): ("malformed", None, None),
+    }
+    feed = [{"seq": seq, "kind": "response", "body": text} for seq, text in enumerate(outcomes)]
+    responses = parse_responses(spark, make_tables(catalog_feed=feed))
+    parsed = values(responses, "seq", "outcome", "movie_name", "movie_rating")
+    assert [row[1:] for row in parsed] == list(outcomes.values())
+
+
+def test_details_and_the_ledger_show_fees_before_and_after(spark, make_tables):
+    def state(number, plan_id, fee, **held):
+        fees = {"saas": Decimal(fee), "featuresum": Decimal(sum(held.values())) or None, "featurecount": len(held)}
+        plans = {"plan_id": plan_id, "previous_plan_id": 1, "planchange": plan_id - 1}
+        return plan_row(number, "2024-01-01", features=add_ons(**held), **fees, **plans)
+
+    deal = {"opportunity_id": 7, "org_id": 1, "record_type": "Upsell", "vertical": "HVAC", "is_deleted": False}
+    history = [state(1, 1, "10"), state(2, 2, "25.50", intercom=3, marketing=4)]
+    folder = make_tables(plan_history=history, opportunities=[deal])
+    columns = ("plan_id", "previous_saas", "previous_featuresum", "mrr_change", "changed", "upsell_vertical")
+    upgrade = (2, 10, None, Decimal("22.50"), ["marketing", "intercom"], "HVAC")
+    assert values(upsell.upsell_ledger(spark, folder), *columns) == [upgrade]
+    detailed = upsell.upsell_report(spark, folder, details=True, as_lists=True)
+    assert values(detailed, *columns) == [(1, None, None, 10, [], "HVAC"), upgrade]
+
+
 def test_each_step_of_a_history_gets_its_class(spark, make_tables):
     steps = [
         ({}, "Starter", 0, ("", 0, 0, "same")),

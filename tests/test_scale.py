@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelworks import CALENDAR, Tables
@@ -18,7 +19,7 @@ from funnelworks.plans.todos.tasks import replay
 from funnelworks.plans.upsell.report import sales_evidence, upsell_report
 from funnelworks.registry import all_queries
 
-PYTHON_QUERIES = {"extract_elements", "first_element", "char_signature", "identity_clusters"}
+PYTHON_QUERIES = {"extract_elements", "first_element", "search_elements", "extract_links", "char_signature"}
 # Jobs that store their result return a plain scan of it, so their plans are built here from the parts.
 STORED_REPORTS = {
     "kpi_report": lambda tables: union_all(*[build() for build in kpi_sections(tables, CALENDAR)]),
@@ -66,9 +67,48 @@ def test_the_kpi_report_reads_only_the_columns_and_days_it_needs(plan_of):
     assert not re.search(r"subchannel|staff_changes|\bfeatures\b", plan)
 
 
+@pytest.fixture
+def plans_run_by(spark, messy_dir, plan_of, monkeypatch):
+    """The plans of everything that a query writes on its way, followed by that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    def run(name):
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        result = all_queries()[name](spark, messy_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    return run
+
+
 @pytest.mark.parametrize("name", ["upsell_report", "feature_adoption", "parse_responses"])
-def test_json_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json") == 1
+def test_no_json_parse_is_repeated(plans_run_by, name):
+    parsed_types = re.findall(r"from_json\((ArrayType\(\w+)", plans_run_by(name))
+    assert parsed_types and len(parsed_types) == len(set(parsed_types))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("marketing_performance", {"touches": 2, "opportunities": 1}),
+        ("kpi_backfill", {"touches": 3, "plan_history": 4}),
+        ("lead_efficiency", {"touches": 3}),
+        ("observed_spine", {"touches": 1, "ad_spend": 1}),
+        ("touch_tiers", {"touches": 1}),
+        ("enrollment_journeys", {"touches": 1, "plan_history": 1}),
+    ],
+)
+def test_large_inputs_are_scanned_no_more_often_than_needed(plans_run_by, name, scans):
+    plans = plans_run_by(name)
+    assert {table: plans.count(f"/{table}.parquet") for table in scans} == scans
+    assert not re.search("CartesianProduct|Broadcast|Python", plans)
+
+
+def test_account_growth_runs_the_balance_pipeline_once(plan_of):
+    assert plan_of("account_growth").count("FileScan") == plan_of("ending_accounts").count("FileScan")
 
 
 def test_top_lists_are_trimmed_before_their_shuffle(plan_of):

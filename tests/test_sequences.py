@@ -90,10 +90,13 @@ def test_neighbour_counts_include_both_ends_of_the_range(spark, rows):
 
 
 @given(dated_events)
-def test_ordered_path_joins_months_in_order(spark, rows):
+def test_ordered_path_joins_slices_in_order(spark, rows):
     expected = [(line[0][0], ">".join(row[3] or "" for row in line), len(line)) for line in timelines(rows)]
-    result = sequences.ordered_path(frame(spark, rows).fillna(""), ["key"], ORDER, ["value"], ">")
-    assert values(result) == expected
+    filled = frame(spark, rows).fillna("")
+    slicing = Slicing(filled, "key", ORDER)
+    assert values(sequences.ordered_path(filled, slicing, ["value"], ">")) == expected
+    as_lists = [(key, text.split(">"), steps) for key, text, steps in expected]
+    assert values(sequences.ordered_path(filled, slicing, ["value"], None)) == as_lists
 
 
 def test_only_a_busy_key_is_cut_and_its_slices_are_small(spark):
