@@ -71,11 +71,15 @@ def weekly_panel(ad_spend: DataFrame, enrollments: DataFrame, orgs: DataFrame, c
     )
 
 
-def _response(spend: np.ndarray, delay: float, half_saturation: float) -> np.ndarray:
-    """Spend spread over later weeks with a mean ``delay``, rising and then fading, and saturated."""
-    lags = np.arange(len(spend))
+def delay_kernel(delay: float, weeks: int) -> np.ndarray:
+    """The shares of a week's spend that act in it and in each later week: rising, then fading, with mean ``delay``."""
+    lags = np.arange(weeks)
     kernel = (lags + 1) * (delay / (delay + 2)) ** lags
-    pressure = np.convolve(spend, kernel / kernel.sum())[: len(spend)]
+    return kernel / kernel.sum()
+
+
+def _response(spend: np.ndarray, delay: float, half_saturation: float) -> np.ndarray:
+    pressure = np.convolve(spend, delay_kernel(delay, len(spend)))[: len(spend)]
     return pressure / (pressure + half_saturation)
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.models import forecasts, media_mix, recommendations, scores, segments
+from funnelworks.models import forecasts, media_mix, recommendations, regional_mix, scores, segments
 from funnelworks.plans.payments.volume import method_payments
 from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
@@ -60,3 +60,10 @@ def media_mix_budget(spark: SparkSession, data_dir: str, calendar: Calendar = CA
     enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
     panel = media_mix.weekly_panel(tables.ad_spend, enrollments, tables.orgs, calendar)
     return media_mix.propose_budget(media_mix.response_curves(panel), tables.channels, calendar)
+
+
+def regional_media_mix(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Each channel's response to spend as a regional test measured it, and the budget that it suggests."""
+    tables = Tables(spark, data_dir)
+    curves = regional_mix.regional_curves(regional_mix.weekly_cells(tables.region_spend, tables.region_results))
+    return media_mix.propose_budget(curves, tables.channels, calendar)

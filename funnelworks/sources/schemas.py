@@ -48,6 +48,8 @@ SCHEMAS = {
         word string, sense int, meaning string,
         translations array<struct<lang string, term string, gloss string>>
     """,
+    "region_spend": "line_id bigint, region_id bigint, spend_date date, channel string, spend decimal(18,2)",
+    "region_results": "region_id bigint, week_end date, enrollments bigint",
     "pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string",
 }

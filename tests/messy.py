@@ -292,6 +292,26 @@ def _feeds(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _regional_test(dice: _Dice) -> dict[str, list[dict]]:
+    sundays = [at("2025-01-05").date() + timedelta(weeks=week) for week in range(20)]
+    lines = [
+        {
+            "line_id": line_id,
+            "region_id": dice.randint(1, 12),
+            "spend_date": dice.choice(sundays) - timedelta(dice.randint(0, 6)),
+            "channel": dice.choice(CHANNELS[:-1]),
+            "spend": dice.money(),
+        }
+        for line_id in range(400)
+    ]
+    results = [
+        {"region_id": region_id, "week_end": sunday, "enrollments": dice.maybe(dice.randint(0, 3))}
+        for region_id in range(2, 14)
+        for sunday in dice.sample(sundays, 17)
+    ]
+    return {"region_spend": dice.with_copies(lines), "region_results": dice.with_copies(results)}
+
+
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    return _crm(dice) | _marketing(dice) | _billing(dice) | _feeds(dice)
+    return _crm(dice) | _marketing(dice) | _billing(dice) | _feeds(dice) | _regional_test(dice)

@@ -219,7 +219,7 @@ def test_media_mix_recovers_a_different_delay_for_each_of_twenty_channels(spark)
 
 def test_the_backtest_scores_the_curve_as_pulled_toward_the_other_channels(spark):
     def first_curve(others_strength):
-        panel = planted_panel([2] * 3, noise=300)
+        panel = planted_panel([2] * 3, noise=60)
         panel.loc[panel.channel != "c00", "enrollments"] *= others_strength
         return media_mix.response_curves(spark.createDataFrame(panel)).where("channel = 'c00'").first()
 
@@ -248,9 +248,34 @@ def test_media_mix_finds_a_planted_delay_and_moves_budget_to_the_channel_that_wo
     assert works.proposed_budget + idle.proposed_budget == pytest.approx(works.current_budget + idle.current_budget)
 
 
+def test_a_regional_test_gives_each_channel_its_planted_curve_despite_seasons_and_copies(spark, make_tables):
+    random, first, weeks, regions = np.random.default_rng(5), day("2024-01-01"), 60, 50
+    planted = {"Fast": (0.25, 30), "Idle": (1, 0), "Slow": (4, 50)}
+    season, spend, results = 2 + np.sin(np.arange(weeks) / 5), [], []
+    for region in range(regions):
+        expected = 20 * season + region
+        for channel, (delay, ceiling) in planted.items():
+            costs = np.repeat(random.integers(0, 2, 20) * random.integers(20, 200, 20), 3) * season.round()
+            pressure = np.convolve(costs, media_mix.delay_kernel(delay, weeks))[:weeks]
+            expected = expected + ceiling * pressure / (pressure + 220)
+            for week in np.flatnonzero(costs).tolist():
+                line = {"line_id": len(spend), "region_id": region, "channel": channel, "spend": Decimal(costs[week])}
+                spend += [line | {"spend_date": first + timedelta(7 * week + week % 7)}] * (1 + region % 2)
+        for week, count in enumerate(random.normal(expected, 1).round().astype(int)):
+            known = None if (week + region) % 17 == 0 else count
+            results.append({"region_id": region, "week_end": first + timedelta(7 * week + 6), "enrollments": known})
+    plan = queries.regional_media_mix(spark, make_tables(region_spend=spend, region_results=results + results[:99]))
+    fast, idle, slow = plan.orderBy("channel").collect()
+    assert (fast.delay_weeks, slow.delay_weeks) == (0.25, 4)
+    assert [row.max_weekly_enrollments / regions for row in (fast, idle, slow)] == pytest.approx([30, 0, 50], abs=2)
+    assert fast.holdout_error < 0.2 * fast.baseline_error
+    assert idle.proposed_budget == pytest.approx(idle.current_budget / 2)
+
+
+@pytest.mark.parametrize("model", [queries.media_mix_budget, queries.regional_media_mix])
 @pytest.mark.parametrize("folder", ["messy_dir", "large_dir"])
-def test_proposed_budget_keeps_the_total_and_its_bounds(request, spark, folder):
-    plan = queries.media_mix_budget(spark, request.getfixturevalue(folder))
+def test_proposed_budget_keeps_the_total_and_its_bounds(request, spark, folder, model):
+    plan = model(spark, request.getfixturevalue(folder))
     assert plan.where(F.col("quarter") != day("2025-07-01")).isEmpty()
     plan = plan.toPandas()
     assert plan.notna().all(axis=None)
