@@ -5,5 +5,6 @@ from funnelworks.rules import Rules
 from funnelworks.session import build_session
 from funnelworks.sources.stored import read_result
 from funnelworks.sources.tables import Tables
+from funnelworks.sources.workspace import work_scope
 
-__all__ = ["CALENDAR", "Calendar", "Rules", "Tables", "build_session", "read_result"]
+__all__ = ["CALENDAR", "Calendar", "Rules", "Tables", "build_session", "read_result", "work_scope"]

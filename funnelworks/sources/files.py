@@ -72,3 +72,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

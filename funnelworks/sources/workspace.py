@@ -10,10 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.session import is_local
-from funnelworks.sources.files import child, make_temporary_folder
+from funnelworks.sources.files import child, make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list[str]] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -26,7 +28,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return make_temporary_folder(spark, _shared_folder(spark), f"funnelworks-{purpose}-{uuid4().hex}")
+    folder = make_temporary_folder(spark, _shared_folder(spark), f"funnelworks-{purpose}-{uuid4().hex}")
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made inside the block when it ends, so that a long session piles none up.
+
+    Store results before the block ends: DataFrames built in it may read those folders. The scope covers all
+    threads of the application.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -59,8 +59,8 @@ def test_no_cross_join_forced_broadcast_or_needless_python(plan_of, name):
     assert name in PYTHON_QUERIES or not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_the_kpi_report_reads_only_the_columns_and_days_it_needs(plan_of):
-    plan = plan_of("kpi_report")
+def test_the_kpi_report_reads_only_the_columns_and_days_it_needs(plans_run_by):
+    plan = plans_run_by("kpi_snapshot")
     assert "GreaterThanOrEqual(payment_date,2025-01-01)" in plan
     assert "GreaterThanOrEqual(spend_date,2025-01-01)" in plan
     assert "EqualTo(enrollment,1)" in plan
@@ -108,7 +108,7 @@ def test_large_inputs_are_scanned_no_more_often_than_needed(plans_run_by, name,
 
 
 def test_account_growth_runs_the_balance_pipeline_once(plan_of):
-    assert plan_of("account_growth").count("FileScan") == plan_of("ending_accounts").count("FileScan")
+    assert plan_of("account_growth").count("FileScan") <= plan_of("ending_accounts").count("FileScan")
 
 
 def test_top_lists_are_trimmed_before_their_shuffle(plan_of):

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -150,6 +151,13 @@ def test_work_goes_to_the_shared_checkpoint_folder(spark):
     assert first.startswith(shared)
 
 
+def test_a_scope_removes_only_the_working_folders_made_in_it(spark):
+    before = workspace.work_folder(spark, "test")
+    with workspace.work_scope(spark):
+        inside = workspace.work_folder(spark, "test")
+    assert [Path(urlparse(folder).path).exists() for folder in (before, inside)] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
