@@ -1,27 +1,18 @@
 """Byte-level BPE encoding and decoding of text columns, with a segment tree to find each next merge."""
 
 import base64
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice, pairwise
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.arrays import (
-    binary_array,
-    bounds_of,
-    chunk_slices,
-    find,
-    list_array,
-    raw_bytes,
-    spans,
-    text_chunks,
-)
+from funnelworks.llm.arrays import binary_array, bounds_of, chunk_slices, find, list_array, raw_bytes, spans
 from funnelworks.llm.corpus import text_or_empty
-from funnelworks.llm.segments import SPLIT_PATTERN, TEXT_CHUNK_BYTES, SegmentEncoder, is_plain_word
+from funnelworks.llm.segments import SPLIT_PATTERN, SegmentEncoder, encode_either
 
 _NO_MERGE = (1 << 31) - 1
 _LEAVES_AT_ONCE = 1 << 16
@@ -80,13 +71,13 @@ class BytePairCodec:
             return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))})
 
     def encode(self, text: Column | str = "text") -> Column:
-        """The ids of a whole text, without special tokens; none for a null or empty one."""
+        """The ids of a whole text, without special tokens; none if null. Invalid UTF-8 reads as U+FFFD."""
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = SegmentEncoder(self.encode_segments)
-            return (list_array(*encoder.encode(texts)) for texts in text_chunks(batches, TEXT_CHUNK_BYTES))
+            encoder = self.segment_encoder()
+            return (list_array(ids, bounds) for texts in batches for ids, bounds in encoder.encode(texts))
 
-        return F.arrow_udf(encode_texts, "array<int>")(text_or_empty(text))
+        return F.arrow_udf(encode_texts, "array<int>")(F.make_valid_utf8(text_or_empty(text)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null gives none, and an id outside the vocabulary stops the job."""
@@ -104,52 +95,50 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
-    def encode_segments(self, segments: Sequence[bytes]) -> list[bytes]:
-        """Each segment's ids, packed as 32-bit integers: every match of the split pattern is merged by itself."""
-        matches = regex.compile(SPLIT_PATTERN).findall
-
-        def split(segment: bytes) -> list[bytes]:
-            text = segment.decode(errors="surrogateescape")
-            return [piece.encode(errors="surrogateescape") for piece in matches(text)]
-
-        pieces = [(segment,) if is_plain_word(segment) else split(segment) for segment in segments]
-        encoded = iter(self._encode_pieces([piece for group in pieces for piece in group]))
-        return [b"".join(islice(encoded, len(group))) for group in pieces]
-
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """Pieces that need trees of one width are merged side by side; a piece that is a token needs none."""
-        encoded, by_width = [b""] * len(pieces), {}
-        for index, piece in enumerate(pieces):
-            if piece in self._ranks:
-                encoded[index] = np.int32(self._ranks[piece]).tobytes()
-            else:
-                by_width.setdefault(1 << (len(piece) + 1).bit_length(), []).append(index)
-        for width, indices in by_width.items():
-            together = max(_LEAVES_AT_ONCE // width, 1)
-            for first in range(0, len(indices), together):
-                chosen = indices[first : first + together]
-                ids, bounds = self._merge([pieces[index] for index in chosen], width)
-                packed = ids.tobytes()
-                for index, (start, end) in zip(chosen, pairwise((4 * bounds).tolist())):
-                    encoded[index] = packed[start:end]
-        return encoded
+    def segment_encoder(self) -> SegmentEncoder:
+        """What ``encode`` uses in each task, for arrays of texts."""
+        tokens, token_ids = pa.array(self._ranks, pa.binary()), np.array([*self._ranks.values()], np.int32)
+        packed_ids = binary_array(token_ids, np.arange(len(tokens) + 1))
+        split = regex.compile(SPLIT_PATTERN).findall
+
+        def look_up(pieces: pa.Array) -> pa.Array:
+            return packed_ids.take(pc.index_in(pieces, tokens))
+
+        def encode_matches(pieces: pa.Array) -> pa.Array:
+            return encode_either(pieces, pc.is_in(pieces, tokens), look_up, self._merge_by_width)
+
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
+            id_bytes, offsets = raw_bytes(encode_matches(pieces.flatten()))
+            return binary_array(id_bytes, offsets[pieces.offsets.to_numpy()])
+
+        return SegmentEncoder(encode_matches, encode_texts)
+
+    def _merge_by_width(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of pieces. Those that need trees of the same width are merged side by side."""
+        widths = 1 << np.frexp(np.diff(raw_bytes(pieces)[1]) + 1)[1]
+        encoded = [pa.array([], pa.binary())]
+        for width in np.unique(widths).tolist():
+            alike, together = pieces.filter(widths == width), max(_LEAVES_AT_ONCE // width, 1)
+            encoded += [self._merge(alike[first : first + together], width) for first in range(0, len(alike), together)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(widths, kind="stable")))
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         places, found = find(self._pairs, left << 32 | right)
         return np.where(found, self._merged[places], _NO_MERGE)
 
-    def _merge(self, pieces: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces and their bounds, in O(n log n) for a piece of n bytes.
+    def _merge(self, pieces: pa.Array, width: int) -> pa.Array:
+        """The packed ids of pieces, in O(n log n) for a piece of n bytes.
 
         Every piece has a row of ``width`` cells, with -1 in the first one and after its end. A token lives in
         the cell of its first byte, linked to its live neighbours, and its leaf holds the rank of merging it
         with the next token. A merge changes three leaves: its own, the absorbed token's and the previous one's.
         """
-        lengths = np.array([len(piece) for piece in pieces])
+        data, bounds = raw_bytes(pieces)
         unfinished = np.arange(len(pieces))
-        filled = spans(unfinished * width + 1, lengths)
+        filled = spans(unfinished * width + 1, np.diff(bounds))
         tokens, ranks = np.full(len(pieces) * width, -1), np.full(len(pieces) * width, _NO_MERGE)
-        tokens[filled] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        tokens[filled] = self._byte_ids[data]
         ranks[filled] = self._pair_ranks(tokens[filled], tokens[filled + 1])
         previous, following = np.arange(len(tokens)) - 1, np.arange(len(tokens)) + 1
         trees = RankTrees(ranks.reshape(-1, width))
@@ -159,7 +148,7 @@ class BytePairCodec:
             unfinished, best, positions = unfinished[can_merge], best[can_merge], positions[can_merge]
             if not len(unfinished):
                 live = tokens >= 0
-                return tokens[live].astype(np.int32), bounds_of(live.reshape(-1, width).sum(axis=1))
+                return binary_array(tokens[live].astype(np.int32), bounds_of(live.reshape(-1, width).sum(axis=1)))
             origins = unfinished * width
             cells = origins + positions
             before, absorbed = previous[cells], following[cells]

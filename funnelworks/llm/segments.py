@@ -4,27 +4,34 @@ Byte-level BPE splits a text with ``SPLIT_PATTERN`` and encodes every match by i
 whatever surrounds them, so the *segments* between them can be encoded apart, remembered and reused.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from funnelworks.llm.arrays import binary_array, raw_bytes
+from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes, text_chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXT_CHUNK_BYTES = 2 << 20
 
-_MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_ONE_MATCH = r"^ ?(?:\p{L}+|[0-9]+|[[:punct:]]+)$"
+_REMEMBERED_BYTES = 8 << 20
+_IS_LETTER = np.array([chr(point).isalpha() for point in range(0x800)])
 
+# From an array of strings to each one's ids, packed as 32-bit integers.
+Encode = Callable[[pa.Array], pa.Array]
 
-def is_plain_word(segment: bytes) -> bool:
-    """Whether a segment is ASCII letters after one space at most, and so a single match of the pattern."""
-    return segment.removeprefix(b" ").isalpha()
+
+def encode_either(strings: pa.Array, condition: pa.Array, if_true: Encode, otherwise: Encode) -> pa.Array:
+    """Encode the strings that meet a condition in one way and the rest in another, keeping their order."""
+    chosen = condition.to_numpy(zero_copy_only=False)
+    encoded = pa.concat_arrays([if_true(strings.filter(chosen)), otherwise(strings.filter(~chosen))])
+    return encoded.take(np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1)
 
 
 def segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, where ASCII letters meet other ASCII, and where ASCII white space begins."""
+    """Cut between texts, where a letter of one or two bytes meets other ASCII, and where ASCII white space begins."""
     space = (data == 0x20) | (data - np.uint8(0x09) < 5)
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # White space beyond ASCII has two bytes starting with C2, or three starting with E1 to E3.
@@ -32,34 +39,48 @@ def segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     may_end_space[1:] |= data[:-1] == 0xC2
     may_end_space[2:] |= data[:-2] - np.uint8(0xE1) < 3
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (space[1:] & ~may_end_space[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    other_ascii = ~letter & (data < 0x80)
+    cuts[1:-1] = (space[1:] & ~may_end_space[:-1]) | (letter[:-1] & other_ascii[1:])
+    leads = np.flatnonzero((data[:-2] >> 5 == 0b110) & other_ascii[2:])
+    cuts[leads + 2] |= _IS_LETTER[(data[leads] & 0x1F) * np.int64(64) + (data[leads + 1] & 0x3F)]
+    # The last white space before a word splits off from its run, and only a space stays with the word.
+    before_word = space[:-1] & letter[1:]
+    cuts[:-2] |= before_word
+    cuts[1:-1] |= before_word & (data[:-1] != 0x20)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
 
 class SegmentEncoder:
-    """Encodes texts through a function from segments to their ids, packed as 32-bit integers.
+    """Encodes valid UTF-8 texts through two functions of distinct segments.
 
-    What it remembers is dropped whenever it outgrows about 100 MB.
+    ``encode_matches`` gets those that are plainly one match of the pattern, such as a word after a space, and
+    ``encode_texts`` gets the few others. The first few megabytes of segments, which hold the frequent words, are
+    remembered from call to call.
     """
 
-    def __init__(self, encode_segments: Callable[[Sequence[bytes]], Sequence[bytes]]) -> None:
-        self._encode_segments = encode_segments
-        self._known: dict[bytes, bytes] = {}
-        self._used_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds."""
-        if self._used_bytes > _MEMORY_BYTES:
-            self._known, self._used_bytes = {}, 0
-        data, text_bounds = raw_bytes(texts)
-        cuts = segment_bounds(data, text_bounds)
-        segments = binary_array(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self._encode_segments([distinct[index] for index in new]), strict=True):
-            packed[index] = self._known[distinct[index]] = ids
-            self._used_bytes += _BYTES_PER_ENTRY + len(distinct[index]) + len(ids)
-        id_bytes, offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(segments.indices))
-        return id_bytes.view(np.int32), offsets[np.searchsorted(cuts, text_bounds)] // 4
+    def __init__(self, encode_matches: Encode, encode_texts: Encode) -> None:
+        self._encoders = encode_matches, encode_texts
+        self._known = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of the texts and their bounds, about a megabyte of text at a time."""
+        chunks = []
+        for chunk in text_chunks([texts]):
+            data, text_bounds = raw_bytes(chunk)
+            cuts = segment_bounds(data, text_bounds)
+            chunks.append((binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)))
+        for (segments, bounds), ids in zip(chunks, self._ids_of([segments.dictionary for segments, _ in chunks])):
+            id_bytes, offsets = raw_bytes(ids.take(segments.indices))
+            yield id_bytes.view(np.int32), offsets[bounds] // 4
+
+    def _ids_of(self, dictionaries: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The packed ids for each array of segments; what several of them share is encoded once."""
+        numbered = pa.concat_arrays([self._known, *dictionaries]).dictionary_encode()
+        bounds = len(self._known) + bounds_of([len(dictionary) for dictionary in dictionaries])
+        new = numbered.dictionary[len(self._known) :].view(pa.string())
+        new_ids = encode_either(new, pc.match_substring_regex(new, _ONE_MATCH), *self._encoders)
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        remembered = np.searchsorted(raw_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._known, self._known_ids = numbered.dictionary[:remembered], all_ids[:remembered]
+        return (all_ids.take(numbered.indices[first:last]) for first, last in pairwise(bounds))

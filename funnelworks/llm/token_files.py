@@ -8,9 +8,9 @@ ids and lengths, and their token ids as range-coded blocks, each with the CRC-32
 import json
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelworks.llm.arrays import binary_array, bounds_of, row_chunks
+from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes
 from funnelworks.llm.corpus import text_or_empty
 from funnelworks.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
-from funnelworks.llm.segments import TEXT_CHUNK_BYTES, SegmentEncoder, is_plain_word
+from funnelworks.llm.segments import SegmentEncoder
 from funnelworks.llm.sharding import partition_offsets
 
 FRAME_SCHEMA = """
@@ -36,6 +36,13 @@ _BLOCKS_AT_ONCE = 2048
 # Frames are large and already compressed, so row groups are closed by size from the first row on.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
+# A byte-level model spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+# This byte occurs in no UTF-8 text and so in no merge. It keeps the words of one call apart.
+_SEPARATOR = "\xff"
+_WORDS_PER_CALL = 32
+
 
 class CorruptBlockError(ValueError):
     """A block did not decode to the ids that were written."""
@@ -48,21 +55,27 @@ def _read_tokenizer(path: str) -> str:
     splitter = {"use_regex": True} | (parts["pre_tokenizer"] or {})
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     adds_words = any(not token["special"] for token in parts["added_tokens"])
-    if parts["normalizer"] or adds_words or expected.items() - splitter.items():
+    separates = [token for token in parts["model"]["vocab"] if _SEPARATOR in token] == [_SEPARATOR]
+    if parts["normalizer"] or adds_words or not separates or expected.items() - splitter.items():
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
 
 
-def _tokenize(tokenizer: Tokenizer, segments: Sequence[bytes]) -> list[bytes]:
-    """Packed ids per segment. A plain word goes straight to the tokenizer's model, which writes a space as Ġ."""
-    merge = tokenizer.model.tokenize
+def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The packed ids of words that need no splitting, straight from the tokenizer's model and many to a call."""
+    model = Tokenizer(tokenizer.model)
+    data, bounds = raw_bytes(words)
+    text = _BYTE_CHARACTERS[np.insert(data, bounds[1:], ord(_SEPARATOR))].tobytes().decode("utf-16-le")
+    cuts = [*(bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_CALL], len(text)]
+    encodings = (model.encode_batch_fast([text[a:b]], add_special_tokens=False)[0] for a, b in pairwise(cuts))
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def ids(segment: bytes) -> list[int]:
-        if is_plain_word(segment):
-            return [token.id for token in merge(segment.decode().replace(" ", "Ġ"))]
-        return tokenizer.encode(segment.decode(errors="replace"), add_special_tokens=False).ids
 
-    return [array("i", ids(segment)).tobytes() for segment in segments]
+def _tokenize_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
 def _in_groups(frames: Iterable[dict]) -> Iterator[list[dict]]:
@@ -80,23 +93,24 @@ def _in_groups(frames: Iterable[dict]) -> Iterator[list[dict]]:
 
 def _raw_frames(tokenizer: Tokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The frames of one partition, with their blocks still as arrays of ids."""
-    encoder, written = SegmentEncoder(partial(_tokenize, tokenizer)), 0
-    vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
-    for rows in row_chunks(batches, TEXT_CHUNK_BYTES):
-        ids, bounds = encoder.encode(rows["text"])
-        ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-        blocks = [ids[first : first + BLOCK_IDS] for first in range(0, len(ids), BLOCK_IDS)]
-        yield {
-            "part": TaskContext.get().partitionId(),
-            "part_offset": written,
-            "n_ids": len(ids),
-            "vocabulary": vocabulary,
-            "doc_ids": rows["doc_id"].to_pylist(),
-            "lengths": np.diff(bounds) + 1,
-            "checksums": [zlib.crc32(block) for block in blocks],
-            "blocks": blocks,
-        }
-        written += len(ids)
+    encoder = SegmentEncoder(partial(_tokenize_words, tokenizer), partial(_tokenize_texts, tokenizer))
+    vocabulary, written = max(tokenizer.get_vocab_size(), end_id + 1), 0
+    for batch in batches:
+        doc_ids = iter(batch["doc_id"].to_pylist())
+        for ids, bounds in encoder.encode(batch["text"]):
+            ids = np.insert(ids, bounds[1:], end_id).astype("<i4", copy=False)
+            blocks = [ids[first : first + BLOCK_IDS] for first in range(0, len(ids), BLOCK_IDS)]
+            yield {
+                "part": TaskContext.get().partitionId(),
+                "part_offset": written,
+                "n_ids": len(ids),
+                "vocabulary": vocabulary,
+                "doc_ids": list(islice(doc_ids, len(bounds) - 1)),
+                "lengths": np.diff(bounds) + 1,
+                "checksums": [zlib.crc32(block) for block in blocks],
+                "blocks": blocks,
+            }
+            written += len(ids)
 
 
 def _write_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +153,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """Tokenize every whole text, close it with ``end_id`` and write the ids to a new folder by ascending ``doc_id``.
 
     ``tokenizer_file`` is a byte-level BPE for the ``tokenizers`` library; the spelling of a special token in a
-    text is ordinary text. A null or empty text is just the end id. Null ids come first, rows with equal ids are
-    all written, in an order fixed by their texts, and an empty table gives a folder without frames.
+    text is ordinary text, and invalid UTF-8 reads as U+FFFD. A null or empty text is just the end id. Null ids
+    come first, rows with equal ids are all written, in an order fixed by their texts, and an empty table gives a
+    folder without frames.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = ordered.mapInArrow(partial(_write_frames, _read_tokenizer(tokenizer_file), end_id), FRAME_SCHEMA)
     frames.write.options(**_PARQUET_OPTIONS).parquet(path)

@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from funnelworks.llm import segments
 from funnelworks.llm.byte_bpe import BytePairCodec, RankTrees, encode_and_decode
 from funnelworks.llm.queries import RANK_FILE, tokenizer_path
-from funnelworks.llm.segments import SegmentEncoder
-from tests.llm.corpora import awkward_rows, documents
+from tests.llm.corpora import awkward_rows, documents, prose
 
-TRICKY = [*"ast'. 1\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200bé漢あ🎬½\u0301", "  ", "'ll", " the", "aaaa"]
+TRICKY = [*"ast'. 1\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200bé×ж漢あ🎬½\u0301"]
+TRICKY += ["  ", "'ll", " the", "aaaa", "_$"]
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +24,11 @@ def codec():
     return BytePairCodec.from_rank_file(tokenizer_path(RANK_FILE))
 
 
+@pytest.fixture(scope="module")
+def encoder(codec):
+    return codec.segment_encoder()
+
+
 def test_trees_give_the_leftmost_minimum_after_every_update():
     lots = np.random.default_rng(0)
     ranks, rows = lots.integers(0, 6, (20, 16)), np.arange(20)
@@ -34,17 +40,25 @@ def test_trees_give_the_leftmost_minimum_after_every_update():
         trees.update(rows, positions, new_ranks)
 
 
-@settings(max_examples=300)
+@settings(max_examples=600)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1, max_size=6))
-def test_any_mix_of_white_space_letters_and_contractions(codec, tiktoken_ids, texts):
-    ids, bounds = SegmentEncoder(codec.encode_segments).encode(pa.array(texts))
+def test_any_mix_of_white_space_letters_and_contractions(encoder, tiktoken_ids, texts):
+    [(ids, bounds)] = encoder.encode(pa.array(texts))
     assert [tuple(ids[a:b]) for a, b in pairwise(bounds)] == [tiktoken_ids(text) for text in texts]
 
 
 def test_equal_ranks_merge_from_the_left_and_a_whole_token_needs_no_merges():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
-    encoded = BytePairCodec(ranks).encode_segments([b"aaaaa", b"xyz", b"xyzz"])
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == [[256, 256, 97], [257], list(b"xyzz")]
+    [(ids, bounds)] = BytePairCodec(ranks).segment_encoder().encode(pa.array(["aaaaa", "xyz", "xyzz"]))
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [[256, 256, 97], [257], list(b"xyzz")]
+
+
+def test_words_that_no_longer_fit_in_memory_are_encoded_again(codec, tiktoken_ids, monkeypatch):
+    monkeypatch.setattr(segments, "_REMEMBERED_BYTES", 200)
+    forgetful = codec.segment_encoder()
+    for text in (prose(1, 300), prose(2, 300), prose(1, 300), ""):
+        [(ids, _)] = forgetful.encode(pa.array([text]))
+        assert tuple(ids) == tiktoken_ids(text)
 
 
 def test_awkward_rows_survive_the_round_trip(spark, codec, tiktoken_ids):
