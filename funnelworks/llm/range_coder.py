@@ -12,144 +12,161 @@ import numpy as np
 BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 20
 
-_POSITION_BITS = 12
-_RECOUNTS = (0, 32, 128, 256, 512, 1024, 2048, BLOCK_IDS)
+_RECOUNTS = (0, 64, 256, 512, 1024, 2048, BLOCK_IDS)
 _COUNT_BITS = 6
 _FIELD_BITS = 21
 _FIELD = (1 << _FIELD_BITS) - 1
-_SLOT_BITS = 11
+_SLOT_BITS = 10
 _LEARNING_SHIFT = 6
 _LANES_IN_CACHE = 32
 _WORD = 1 << 32
 
 
+class Workspace:
+    """The coder's large arrays, kept from call to call, because fresh memory costs about as much as the coding."""
+
+    def __init__(self) -> None:
+        self._buffers: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, rows: int, lanes: int, dtype: type) -> np.ndarray:
+        """An array with undefined contents, in place of the last one of that name."""
+        if len(self._buffers.get(name, ())) <= rows * lanes:
+            # Memory that is never touched costs nothing, so there is room to spare for more lanes.
+            self._buffers[name] = np.empty(2 * rows * lanes, dtype)
+        return self._buffers[name][: rows * lanes].reshape(rows, lanes)
+
+
 class _MixedModel:
     """Shares of the next id, mixed from three predictions.
 
     Order 0 lays out a *base line*: one unit for each id of the vocabulary, followed by 64 units for each time
     that an id has occurred, in id order. The counts are brought up to date whenever the block has doubled.
-    Orders 1 and 2 each predict the id that last followed the same one or two ids, and add their weight to that
-    id's share. The weights learn from every hit and miss, towards the odds that the order is right.
+    Orders 1 and 2 each predict the id that last followed the same one or two ids since then, and add their
+    weight to that id's share. The weights learn from every hit and miss, towards the odds that the order is right.
     """
 
-    def __init__(self, ids: np.ndarray, vocabulary: int) -> None:
-        self.ids, self._vocabulary = ids, vocabulary
-        self._lanes = ids.shape[1]
-        self._lane = np.arange(self._lanes)
-        self._base_starts = np.zeros((BLOCK_IDS, self._lanes), np.uint32)
+    def __init__(self, lanes: int, vocabulary: int, workspace: Workspace) -> None:
+        self._lanes, self._vocabulary = lanes, vocabulary
+        self.ids = workspace.array("ids", BLOCK_IDS, lanes, np.uint32)
+        self._shares = workspace.array("shares", BLOCK_IDS // 2 + 1, lanes, np.int64)
         self._contexts = np.zeros((2, self._lanes), np.uint32)
         self._weights = np.full((2, self._lanes), vocabulary >> 3, np.uint32)
-        # A slot holds four check bits of a context and the position of the id that last followed it.
-        self._followers = np.zeros(2 * self._lanes << _SLOT_BITS, np.uint16)
-        self._first_slots = np.arange(2 * self._lanes).reshape(2, -1) << _SLOT_BITS
+        # A slot holds check bits of a context, above the base start of the id that last followed it.
+        self._followers = workspace.array("followers", 2 << _SLOT_BITS, lanes, np.uint32).ravel()
+        self._columns = np.arange(2 * self._lanes, dtype=np.uint32).reshape(2, -1)
 
     def stretches(self) -> Iterator[range]:
         """The positions between two recounts; the ids before a stretch must be known when it is asked for."""
         for counted, end in pairwise(_RECOUNTS):
             self._base_total = np.uint32(self._vocabulary + (counted << _COUNT_BITS))
-            # Per lane, a zero and then every occurrence in id order, as the id with its base start and size.
-            self._occurrences = np.zeros((self._lanes, counted + 1), np.int64)
-            self._first_occurrences = self._lane * (counted + 1)
-            for first in range(0, self._lanes if counted else 0, _LANES_IN_CACHE):
-                self._recount(slice(first, first + _LANES_IN_CACHE), counted)
+            self._followers.fill(_WORD - 1)
             yield range(counted, end)
 
-    def _recount(self, lanes: slice, counted: int) -> None:
-        keys = np.ascontiguousarray(self.ids[:counted, lanes].T) << _POSITION_BITS | np.arange(counted, dtype=np.uint32)
-        keys.sort(axis=1)
-        ordered = (keys >> _POSITION_BITS).ravel()
-        is_first = np.append(True, ordered[1:] != ordered[:-1])
-        is_first[::counted] = True
-        firsts = np.flatnonzero(is_first)
-        counts = np.diff(firsts, append=len(ordered))
-        starts = self._vocabulary + (firsts % counted << _COUNT_BITS)
-        runs = (ordered[firsts].astype(np.int64) << _FIELD_BITS | starts) << _FIELD_BITS | counts << _COUNT_BITS
-        self._occurrences[lanes, 1:] = np.repeat(runs, counts).reshape(keys.shape)
-        by_position = np.empty(keys.size, np.uint32)
-        cells = (keys & (BLOCK_IDS - 1)) * np.uint32(len(keys)) + np.arange(len(keys))[:, None]
-        by_position[cells.ravel()] = np.repeat(starts.astype(np.uint32), counts)
-        self._base_starts[:counted, lanes] = by_position.reshape(counted, -1)
-
-    def base_shares(self, stretch: range) -> tuple[np.ndarray, np.ndarray]:
-        """For the encoder, the base start and size of all ids of the stretch."""
-        shares = np.empty((2, len(stretch), self._lanes), np.uint32)
-        unseen = np.arange(self._vocabulary) << _FIELD_BITS | 1
-        by_id = unseen.copy()
+    def _counts(self, stretch: range) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few lanes at a time, the distinct ids before the stretch: their lane among the few, count and share.
+
+        A share is one integer with three fields: the id, and its start and size on the base line.
+        """
         for first in range(0, self._lanes, _LANES_IN_CACHE):
             lanes = slice(first, first + _LANES_IN_CACHE)
-            wanted = self.ids[stretch.start : stretch.stop, lanes].T.astype(np.int64, order="C")
-            occurrences = self._occurrences[lanes, 1:]
-            seen = occurrences >> 2 * _FIELD_BITS
-            for row, ids, known, blank in zip(wanted, seen, occurrences, seen << _FIELD_BITS | 1):
-                by_id[ids] = known
+            ordered = self.ids[: stretch.start, lanes].copy().T.copy()
+            ordered.sort(axis=1)
+            is_first = np.ones(ordered.shape, bool)
+            np.not_equal(ordered[:, 1:], ordered[:, :-1], out=is_first[:, 1:])
+            firsts = np.flatnonzero(is_first)
+            counts, rows = np.diff(firsts, append=ordered.size), firsts // max(stretch.start, 1)
+            starts = self._vocabulary + (firsts - rows * stretch.start << _COUNT_BITS)
+            ids = ordered.take(firsts).astype(np.int64)
+            yield lanes, rows, counts, (ids << _FIELD_BITS | starts) << _FIELD_BITS | counts << _COUNT_BITS
+
+    def base_shares(self, stretch: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the encoder, the base start and size of the ids at each position of the stretch."""
+        found = self._shares[: len(stretch)]
+        by_id = np.arange(self._vocabulary) << _FIELD_BITS | 1
+        for lanes, rows, _, shares in self._counts(stretch):
+            wanted = self.ids[stretch.start : stretch.stop, lanes].copy().T.astype(np.int64, order="C")
+            seen, bounds = shares >> 2 * _FIELD_BITS, np.searchsorted(rows, np.arange(len(wanted) + 1))
+            unseen_shares = seen << _FIELD_BITS | 1
+            for row, (a, b) in zip(wanted, pairwise(bounds.tolist())):
+                by_id[seen[a:b]] = shares[a:b]
                 row[:] = by_id[row]
-                by_id[ids] = blank
-            shares[0, :, lanes], shares[1, :, lanes] = (wanted >> _FIELD_BITS & _FIELD).T, (wanted & _FIELD).T
-        return shares[0], shares[1]
-
-    def predict(self, position: int) -> np.ndarray:
-        """Consult orders 1 and 2 about this position, and return the total of all shares."""
-        slots = self._first_slots + (self._contexts >> (32 - _SLOT_BITS))
-        checks = (self._contexts >> (16 - _SLOT_BITS)).astype(np.uint16) & (0xFFFF & -BLOCK_IDS)
-        earlier = self._followers.take(slots) ^ checks
-        self._followers[slots] = checks | position
-        self._known = earlier < BLOCK_IDS
-        self._predicted = self._base_starts.take(earlier * self._known * np.int64(self._lanes) + self._lane)
-        self._boosts = self._weights * self._known
+                by_id[seen[a:b]] = unseen_shares[a:b]
+            found[:, lanes] = wanted.T
+        return map(_start_and_size, found)
+
+    def base_line(self, stretch: range) -> np.ndarray:
+        """For the decoder, a column per lane: a zero, and then the share of every counted occurrence in id order."""
+        line = self._shares[: stretch.start + 1]
+        line[0] = 0
+        for lanes, _, counts, shares in self._counts(stretch) if stretch.start else ():
+            line[1:, lanes] = np.repeat(shares, counts).reshape(-1, stretch.start).T
+        return line
+
+    def predict(self) -> np.ndarray:
+        """Consult orders 1 and 2 about the next position, and return the total of all shares."""
+        self._slots = ((self._contexts >> 32 - _SLOT_BITS) * (2 * self._lanes) + self._columns).astype(np.intp)
+        self._checks = self._contexts << _FIELD_BITS
+        self._predicted = self._followers.take(self._slots, mode="wrap") ^ self._checks
+        self._boosts = self._weights * (self._predicted < _FIELD)
         return self._boosts[0] + self._boosts[1] + self._base_total
 
-    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def locate(self, line: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the decoder, the id whose mixed share holds each point, with its base start and size."""
-        swapped = self._predicted[1] < self._predicted[0]
-        boost_starts = self._predicted.copy()
-        boost_starts[0] += self._boosts[1] * swapped
-        boost_starts[1] += self._boosts[0] * ~swapped
-        passed = np.minimum(np.maximum(points, boost_starts) - boost_starts, self._boosts)
-        points = points - passed[0] - passed[1]
-        seen = points >= self._vocabulary
-        numbers = ((points - np.uint32(self._vocabulary) >> _COUNT_BITS) + 1) * seen
-        runs, unseen_ids = self._occurrences.take(self._first_occurrences + numbers), points * ~seen
-        ids = (runs >> 2 * _FIELD_BITS).astype(np.uint32) + unseen_ids
-        starts = ((runs >> _FIELD_BITS).astype(np.uint32) & _FIELD) + unseen_ids
-        return ids, starts, (runs.astype(np.uint32) & _FIELD) + ~seen
+        first, second = self._predicted
+        swapped = second < first
+        remaining = points
+        for start, boost in zip((first + self._boosts[1] * swapped, second + self._boosts[0] * ~swapped), self._boosts):
+            remaining = remaining - np.minimum(np.maximum(points, start) - start, boost)
+        seen = remaining >= self._vocabulary
+        numbers = ((remaining - self._vocabulary >> _COUNT_BITS) + 1) * seen
+        shares, unseen = line.take(numbers * self._lanes + self._columns[0], mode="wrap"), (~seen).astype(np.uint32)
+        starts, sizes = _start_and_size(shares)
+        remaining *= unseen
+        return (shares >> 2 * _FIELD_BITS).astype(np.uint32) + remaining, starts + remaining, sizes + unseen
 
     def observe(self, position: int, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn the base start and size of the ids at this position into mixed ones, and learn from them."""
-        hits = (self._predicted == starts) & self._known
+        self._followers[self._slots] = self._checks | starts
+        hits = (self._predicted == starts).astype(np.uint32)
         ahead, won = self._boosts * (self._predicted < starts), self._boosts * hits
         self._weights += hits * (self._base_total >> _LEARNING_SHIFT) - (self._boosts - won >> _LEARNING_SHIFT)
-        self._base_starts[position] = starts
-        self._contexts[1] = (self._contexts[0] + self.ids[position]) * np.uint32(0x85EBCA6B)
-        self._contexts[0] = self.ids[position] * np.uint32(0x9E3779B1)
+        np.multiply(self._contexts[0] + self.ids[position], 0x85EBCA6B, out=self._contexts[1])
+        np.multiply(self.ids[position], 0x9E3779B1, out=self._contexts[0])
         return starts + ahead[0] + ahead[1], sizes + won[0] + won[1]
 
 
-def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
+def _start_and_size(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (shares >> _FIELD_BITS).astype(np.uint32) & _FIELD, shares.astype(np.uint32) & _FIELD
+
+
+def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int, workspace: Workspace | None = None) -> list[bytes]:
     """Compress blocks of at most ``BLOCK_IDS`` ids below ``vocabulary``; shorter ones are filled up with zeros."""
-    ids = np.zeros((BLOCK_IDS, len(blocks)), np.uint32)
-    for first in range(0, len(blocks), _LANES_IN_CACHE):
-        group = np.zeros((min(len(blocks) - first, _LANES_IN_CACHE), BLOCK_IDS), np.uint32)
+    lanes, workspace = len(blocks), workspace or Workspace()
+    model = _MixedModel(lanes, vocabulary, workspace)
+    for first in range(0, lanes, _LANES_IN_CACHE):
+        group = np.zeros((min(lanes - first, _LANES_IN_CACHE), BLOCK_IDS), np.uint32)
         for row, block in zip(group, blocks[first : first + len(group)]):
             row[: len(block)] = block
-        ids[:, first : first + len(group)] = group.T
-    if not ids.max(initial=0) < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"ids must lie below the vocabulary size, and that may not exceed {MAX_VOCABULARY}")
-    model, lanes = _MixedModel(ids, vocabulary), len(blocks)
+        if not group.max() < vocabulary <= MAX_VOCABULARY:
+            raise ValueError(f"ids must lie below the vocabulary size, and that may not exceed {MAX_VOCABULARY}")
+        model.ids[:, first : first + len(group)] = group.T
 
-    # A word that leaves the 64-bit window takes its carry along as a 33rd bit, to be passed on at the end.
+    # A word that leaves the 64-bit window notes whether it carries into the word before; that is settled at the end.
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    carry = np.zeros(lanes, bool)
-    words, cursors = np.zeros((BLOCK_IDS + 2) * lanes, np.uint64), np.arange(lanes)
+    carry, cursors = np.zeros(lanes, bool), np.arange(lanes)
+    words = workspace.array("words", BLOCK_IDS + 2, lanes, np.uint32)
+    carries = workspace.array("carries", BLOCK_IDS + 2, lanes, bool)
+    carries.fill(False)
 
     def shift_out(chosen: np.ndarray) -> None:
         cells, leaving = cursors[chosen], low[chosen]
-        words[cells] = (leaving >> 32) + carry[chosen] * np.uint64(_WORD)
+        words.ravel()[cells], carries.ravel()[cells] = (leaving >> 32).astype(np.uint32), carry[chosen]
         cursors[chosen], low[chosen], carry[chosen] = cells + lanes, leaving << 32, False
         width[chosen] <<= 32
 
     for stretch in model.stretches():
-        for position, base_starts, base_sizes in zip(stretch, *model.base_shares(stretch)):
-            unit = width // model.predict(position)
+        for position, (base_starts, base_sizes) in zip(stretch, model.base_shares(stretch)):
+            unit = width // model.predict()
             starts, sizes = model.observe(position, base_starts, base_sizes)
             advance = unit * starts
             low += advance
@@ -160,27 +177,28 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
     shift_out(np.arange(lanes))
 
     lengths = cursors // max(lanes, 1)
-    words = words.reshape(BLOCK_IDS + 2, lanes)[: lengths.max(initial=0)]
-    for row in reversed(range(1, len(words))):
-        words[row - 1] += words[row] >> 32
-    return [row[:length].tobytes() for row, length in zip(words.astype("<u4").T, lengths)]
+    for row in reversed(range(1, lengths.max(initial=0))):
+        words[row - 1] += carries[row]
+        carries[row - 1] |= carries[row] & (words[row - 1] == 0)
+    return [column[:length].astype("<u4").tobytes() for column, length in zip(words.T, lengths)]
 
 
-def decode_blocks(payloads: Sequence[bytes], vocabulary: int) -> np.ndarray:
-    """A row of ``BLOCK_IDS`` ids for each payload. A damaged payload gives wrong ids, not an error."""
+def decode_blocks(payloads: Sequence[bytes], vocabulary: int, workspace: Workspace | None = None) -> np.ndarray:
+    """A row of ``BLOCK_IDS`` ids for each payload, lying in the workspace. Damage gives wrong ids, not an error."""
     lanes = len(payloads)
     whole_words = [payload[: len(payload) & -4] for payload in payloads]
     words = np.frombuffer(b"".join([*whole_words, bytes(8)]), "<u4")
     cursors = np.cumsum([0, *map(len, whole_words)])[:-1] // 4 + 2
     code = words[cursors - 2].astype(np.uint64) << 32 | words[cursors - 1]
     width = np.full(lanes, 2**64 - 1, np.uint64)
-    model = _MixedModel(np.zeros((BLOCK_IDS, lanes), np.uint32), vocabulary)
+    model = _MixedModel(lanes, vocabulary, workspace or Workspace())
     for stretch in model.stretches():
+        line = model.base_line(stretch)
         for position in stretch:
-            totals = model.predict(position)
+            totals = model.predict()
             unit = width // totals
             points = np.minimum((code // unit).astype(np.uint32), totals - 1)
-            model.ids[position], base_starts, base_sizes = model.locate(points)
+            model.ids[position], base_starts, base_sizes = model.locate(line, points)
             starts, sizes = model.observe(position, base_starts, base_sizes)
             code -= unit * starts
             width = unit * sizes

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes
 from funnelworks.llm.corpus import text_or_empty
-from funnelworks.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from funnelworks.llm.range_coder import BLOCK_IDS, Workspace, decode_blocks, encode_blocks
 from funnelworks.llm.segments import SegmentEncoder
 from funnelworks.llm.sharding import partition_offsets
 
@@ -31,7 +31,7 @@ FRAME_SCHEMA = """
     checksums array<long>, blocks array<binary>
 """
 
-# Blocks are coded side by side, at about 70 KB of working memory each.
+# Blocks are coded side by side, at about 60 KB of working memory each.
 _BLOCKS_AT_ONCE = 2048
 # Frames are large and already compressed, so row groups are closed by size from the first row on.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -118,9 +118,10 @@ def _write_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
+    workspace = Workspace()
     for frames in _in_groups(_raw_frames(tokenizer, end_id, batches)):
         blocks = [block for frame in frames for block in frame["blocks"]]
-        payloads = iter(encode_blocks(blocks, frames[0]["vocabulary"]))
+        payloads = iter(encode_blocks(blocks, frames[0]["vocabulary"], workspace))
         for frame in frames:
             frame["blocks"] = list(islice(payloads, len(frame["blocks"])))
             columns = {name: [value] for name, value in frame.items()}
@@ -129,9 +130,10 @@ def _write_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch
 
 def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stored = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    workspace = Workspace()
     for frames in _in_groups(stored):
         payloads = [block for frame in frames for block in frame["blocks"]]
-        decoded, first = decode_blocks(payloads, frames[0]["vocabulary"]), 0
+        decoded, first = decode_blocks(payloads, frames[0]["vocabulary"], workspace), 0
         for frame in frames:
             ids = decoded[first : first + len(frame["blocks"])].astype("<u4", order="C").ravel()[: frame["n_ids"]]
             first += len(frame["blocks"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelworks.llm.queries import TOKENIZER_FILE, tokenizer_path
-from funnelworks.llm.range_coder import BLOCK_IDS, MAX_VOCABULARY, decode_blocks, encode_blocks
+from funnelworks.llm.range_coder import BLOCK_IDS, MAX_VOCABULARY, Workspace, decode_blocks, encode_blocks
 from funnelworks.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import awkward_rows, documents, prose
 from tests.llm.test_byte_bpe import TRICKY
@@ -36,9 +36,9 @@ def sample_blocks(vocabulary):
 @pytest.mark.parametrize("vocabulary", [1, 50_257, MAX_VOCABULARY])
 def test_blocks_decode_exactly_in_any_company(vocabulary):
     blocks = list(sample_blocks(vocabulary).values())
-    payloads = encode_blocks(blocks, vocabulary)
-    assert encode_blocks(blocks[2:3], vocabulary) == payloads[2:3]
-    for block, decoded in zip(blocks[::-1], decode_blocks(payloads[::-1], vocabulary), strict=True):
+    payloads = encode_blocks(blocks, vocabulary, used := Workspace())
+    assert encode_blocks(blocks[2:3], vocabulary, used) == payloads[2:3]
+    for block, decoded in zip(blocks[::-1], decode_blocks(payloads[::-1], vocabulary, used), strict=True):
         assert np.array_equal(decoded[: len(block)], block)
 
 
