@@ -1,6 +1,9 @@
 """Telling documents apart, keeping some of them, and storing the steps in between."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks.sources.workspace import materialize
@@ -48,12 +51,21 @@ def drop_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
     return _join_keys(docs, report, "left_anti").select("row.*")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block, and leave the session as it was."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step to shared storage and free its shuffle files, which can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

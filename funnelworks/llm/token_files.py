@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes
-from funnelworks.llm.corpus import text_or_empty
+from funnelworks.llm.corpus import session_setting, text_or_empty
 from funnelworks.llm.range_coder import BLOCK_IDS, Workspace, decode_blocks, encode_blocks
 from funnelworks.llm.segments import SegmentEncoder
 from funnelworks.llm.sharding import partition_offsets
 
+PART_BYTES = 128 << 20
 FRAME_SCHEMA = """
     part long, part_offset long, n_ids long, vocabulary long, doc_ids array<long>, lengths array<long>,
     checksums array<long>, blocks array<binary>
@@ -151,19 +152,23 @@ def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
+def write_token_files(
+    docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0, part_bytes: int = PART_BYTES
+) -> None:
     """Tokenize every whole text, close it with ``end_id`` and write the ids to a new folder by ascending ``doc_id``.
 
     ``tokenizer_file`` is a byte-level BPE for the ``tokenizers`` library; the spelling of a special token in a
     text is ordinary text, and invalid UTF-8 reads as U+FFFD. A null or empty text is just the end id. Null ids
     come first, rows with equal ids are all written, in an order fixed by their texts, and an empty table gives a
-    folder without frames.
+    folder without frames. Ranges of ids are merged into files of up to ``part_bytes`` of shuffled text, as long as
+    every core still gets one: each file's task loads the tokenizer and meets the common words anew.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = ordered.mapInArrow(partial(_write_frames, _read_tokenizer(tokenizer_file), end_id), FRAME_SCHEMA)
-    frames.write.options(**_PARQUET_OPTIONS).parquet(path)
+    with session_setting(docs.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(part_bytes)):
+        frames.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
