@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import binary_array, bounds_of, chunk_slices, find, list_array, raw_bytes, spans
 from funnelworks.llm.corpus import text_or_empty
-from funnelworks.llm.segments import SPLIT_PATTERN, SegmentEncoder, encode_either
+from funnelworks.llm.segments import SPLIT_PATTERN, SegmentEncoder, encode_by_kind
 
 _NO_MERGE = (1 << 31) - 1
 _LEAVES_AT_ONCE = 1 << 16
@@ -63,6 +63,9 @@ class BytePairCodec:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs, self._merged = np.array(sorted({-1: _NO_MERGE, **merges}.items()), np.int64).T.copy()
+        # A piece that is a token is encoded as that token, even if no merges lead to it.
+        self._unmergeable, tokens = pa.array([], pa.binary()), pa.array(ranks, pa.binary())
+        self._unmergeable = tokens.filter(pc.greater(pc.binary_length(self._encode_matches(tokens)), 4))
 
     @classmethod
     def from_rank_file(cls, path: str) -> "BytePairCodec":
@@ -77,7 +80,7 @@ class BytePairCodec:
             encoder = self.segment_encoder()
             return (list_array(ids, bounds) for texts in batches for ids, bounds in encoder.encode(texts))
 
-        return F.arrow_udf(encode_texts, "array<int>")(F.make_valid_utf8(text_or_empty(text)))
+        return F.arrow_udf(encode_texts, "array<int>")(text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null gives none, and an id outside the vocabulary stops the job."""
@@ -97,31 +100,27 @@ class BytePairCodec:
 
     def segment_encoder(self) -> SegmentEncoder:
         """What ``encode`` uses in each task, for arrays of texts."""
-        tokens, token_ids = pa.array(self._ranks, pa.binary()), np.array([*self._ranks.values()], np.int32)
-        packed_ids = binary_array(token_ids, np.arange(len(tokens) + 1))
         split = regex.compile(SPLIT_PATTERN).findall
 
-        def look_up(pieces: pa.Array) -> pa.Array:
-            return packed_ids.take(pc.index_in(pieces, tokens))
-
-        def encode_matches(pieces: pa.Array) -> pa.Array:
-            return encode_either(pieces, pc.is_in(pieces, tokens), look_up, self._merge_by_width)
-
         def encode_texts(texts: pa.Array) -> pa.Array:
             pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
-            id_bytes, offsets = raw_bytes(encode_matches(pieces.flatten()))
+            id_bytes, offsets = raw_bytes(self._encode_matches(pieces.flatten()))
             return binary_array(id_bytes, offsets[pieces.offsets.to_numpy()])
 
-        return SegmentEncoder(encode_matches, encode_texts)
+        return SegmentEncoder(self._encode_matches, encode_texts)
+
+    def _encode_matches(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of pieces. Those that need trees of one height are merged side by side."""
+
+        def encode(height: int, alike: pa.Array) -> pa.Array:
+            if not height:
+                return pa.array([np.int32(self._ranks[piece.encode()]).tobytes() for piece in alike.to_pylist()])
+            together = max(_LEAVES_AT_ONCE >> height, 1)
+            runs = (alike[first : first + together] for first in range(0, len(alike), together))
+            return pa.concat_arrays([self._merge(run, 1 << height) for run in runs])
 
-    def _merge_by_width(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of pieces. Those that need trees of the same width are merged side by side."""
-        widths = 1 << np.frexp(np.diff(raw_bytes(pieces)[1]) + 1)[1]
-        encoded = [pa.array([], pa.binary())]
-        for width in np.unique(widths).tolist():
-            alike, together = pieces.filter(widths == width), max(_LEAVES_AT_ONCE // width, 1)
-            encoded += [self._merge(alike[first : first + together], width) for first in range(0, len(alike), together)]
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(widths, kind="stable")))
+        heights = np.frexp(np.diff(raw_bytes(pieces)[1]) + 1)[1]
+        return encode_by_kind(pieces, np.where(pc.is_in(pieces, self._unmergeable), 0, heights), encode)
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         places, found = find(self._pairs, left << 32 | right)

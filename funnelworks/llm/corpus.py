@@ -1,6 +1,6 @@
 """Telling documents apart, keeping some of them, and storing the steps in between."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,20 +52,22 @@ def drop_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the jobs that run inside the block, and leave the session as it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the jobs that run inside the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step to shared storage and free its shuffle files, which can be as large as the corpus."""
-    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(rows, purpose)

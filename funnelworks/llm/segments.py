@@ -4,7 +4,7 @@ Byte-level BPE splits a text with ``SPLIT_PATTERN`` and encodes every match by i
 whatever surrounds them, so the *segments* between them can be encoded apart, remembered and reused.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,20 +14,36 @@ import pyarrow.compute as pc
 from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes, text_chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# So much text is searched for new segments at once.
+RUN_BYTES = 12 << 20
 
 _ONE_MATCH = r"^ ?(?:\p{L}+|[0-9]+|[[:punct:]]+)$"
 _REMEMBERED_BYTES = 8 << 20
+_SHELVES = 16
+_NOTHING = pa.array([], pa.binary())
 _IS_LETTER = np.array([chr(point).isalpha() for point in range(0x800)])
 
 # From an array of strings to each one's ids, packed as 32-bit integers.
 Encode = Callable[[pa.Array], pa.Array]
 
 
-def encode_either(strings: pa.Array, condition: pa.Array, if_true: Encode, otherwise: Encode) -> pa.Array:
-    """Encode the strings that meet a condition in one way and the rest in another, keeping their order."""
-    chosen = condition.to_numpy(zero_copy_only=False)
-    encoded = pa.concat_arrays([if_true(strings.filter(chosen)), otherwise(strings.filter(~chosen))])
-    return encoded.take(np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1)
+def encode_by_kind(strings: pa.Array, kinds: np.ndarray, encode: Callable[[int, pa.Array], pa.Array]) -> pa.Array:
+    """Call ``encode`` with each kind, a number below 256, and its strings; the results keep the strings' order."""
+    kinds = np.asarray(kinds).astype(np.uint8)
+    order = np.argsort(kinds, kind="stable")
+    grouped, bounds = strings.take(order), bounds_of(np.bincount(kinds))
+    encoded = [encode(kind, grouped[a:b]) for kind, (a, b) in enumerate(pairwise(bounds)) if a < b]
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return pa.concat_arrays([_NOTHING, *encoded]).take(places)
+
+
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.as_buffer().to_pybytes().decode(errors="replace") for text in texts])
+    return texts
 
 
 def segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -52,35 +68,43 @@ def segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class SegmentEncoder:
-    """Encodes valid UTF-8 texts through two functions of distinct segments.
+    """Encodes texts, in which invalid UTF-8 reads as U+FFFD, through two functions of distinct segments.
 
     ``encode_matches`` gets those that are plainly one match of the pattern, such as a word after a space, and
     ``encode_texts`` gets the few others. The first few megabytes of segments, which hold the frequent words, are
-    remembered from call to call.
+    remembered from call to call. They are filed on shelves by their last byte, which keeps each hash table small.
     """
 
     def __init__(self, encode_matches: Encode, encode_texts: Encode) -> None:
-        self._encoders = encode_matches, encode_texts
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._encoders = encode_texts, encode_matches
+        self._shelves = [(_NOTHING, _NOTHING)] * _SHELVES
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of the texts and their bounds, about a megabyte of text at a time."""
-        chunks = []
-        for chunk in text_chunks([texts]):
-            data, text_bounds = raw_bytes(chunk)
-            cuts = segment_bounds(data, text_bounds)
-            chunks.append((binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)))
-        for (segments, bounds), ids in zip(chunks, self._ids_of([segments.dictionary for segments, _ in chunks])):
-            id_bytes, offsets = raw_bytes(ids.take(segments.indices))
-            yield id_bytes.view(np.int32), offsets[bounds] // 4
-
-    def _ids_of(self, dictionaries: Sequence[pa.Array]) -> Iterator[pa.Array]:
-        """The packed ids for each array of segments; what several of them share is encoded once."""
-        numbered = pa.concat_arrays([self._known, *dictionaries]).dictionary_encode()
-        bounds = len(self._known) + bounds_of([len(dictionary) for dictionary in dictionaries])
-        new = numbered.dictionary[len(self._known) :].view(pa.string())
-        new_ids = encode_either(new, pc.match_substring_regex(new, _ONE_MATCH), *self._encoders)
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
-        remembered = np.searchsorted(raw_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES) - 1
-        self._known, self._known_ids = numbered.dictionary[:remembered], all_ids[:remembered]
-        return (all_ids.take(numbered.indices[first:last]) for first, last in pairwise(bounds))
+        for run in text_chunks([_valid_utf8(texts)], RUN_BYTES):
+            chunks = [_numbered_segments(chunk) for chunk in text_chunks([run])]
+            distinct = pa.concat_arrays([segments.dictionary for segments, _ in chunks])
+            data, offsets = raw_bytes(distinct)
+            ids = encode_by_kind(distinct, (data[offsets[1:] - 1] + np.diff(offsets)) % _SHELVES, self._recall)
+            for segments, bounds in chunks:
+                id_bytes, offsets = raw_bytes(ids.take(segments.indices))
+                yield id_bytes.view(np.int32), offsets[bounds] // 4
+                ids = ids[len(segments.dictionary) :]
+
+    def _recall(self, shelf: int, segments: pa.Array) -> pa.Array:
+        """The packed ids of segments that belong on one shelf; those that are not on it yet are encoded once."""
+        known, known_ids = self._shelves[shelf]
+        numbered = pa.concat_arrays([known, segments]).dictionary_encode()
+        new = numbered.dictionary[len(known) :].view(pa.string())
+        is_match = pc.match_substring_regex(new, _ONE_MATCH)
+        new_ids = encode_by_kind(new, is_match, lambda kind, some: self._encoders[kind](some))
+        ids = pa.concat_arrays([known_ids, new_ids])
+        remembered = np.searchsorted(raw_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES / _SHELVES) - 1
+        self._shelves[shelf] = numbered.dictionary[:remembered], ids[:remembered]
+        return ids.take(numbered.indices[len(known) :])
+
+
+def _numbered_segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    data, text_bounds = raw_bytes(texts)
+    cuts = segment_bounds(data, text_bounds)
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes
-from funnelworks.llm.corpus import session_setting, text_or_empty
+from funnelworks.llm.corpus import session_settings, text_or_empty
 from funnelworks.llm.range_coder import BLOCK_IDS, Workspace, decode_blocks, encode_blocks
-from funnelworks.llm.segments import SegmentEncoder
+from funnelworks.llm.segments import RUN_BYTES, SegmentEncoder
 from funnelworks.llm.sharding import partition_offsets
 
-PART_BYTES = 128 << 20
+PART_BYTES = 48 << 20
 FRAME_SCHEMA = """
     part long, part_offset long, n_ids long, vocabulary long, doc_ids array<long>, lengths array<long>,
     checksums array<long>, blocks array<binary>
@@ -35,7 +35,7 @@ FRAME_SCHEMA = """
 # Blocks are coded side by side, at about 60 KB of working memory each.
 _BLOCKS_AT_ONCE = 2048
 # Frames are large and already compressed, so row groups are closed by size from the first row on.
-_PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+_PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 # A byte-level model spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
 _IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
@@ -164,10 +164,14 @@ def write_token_files(
     every core still gets one: each file's task loads the tokenizer and meets the common words anew.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = ordered.mapInArrow(partial(_write_frames, _read_tokenizer(tokenizer_file), end_id), FRAME_SCHEMA)
-    with session_setting(docs.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(part_bytes)):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": part_bytes,
+        "spark.sql.execution.arrow.maxBytesPerBatch": RUN_BYTES,
+    }
+    with session_settings(docs.sparkSession, sizes):
         frames.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 

@@ -70,6 +70,12 @@ def test_awkward_rows_survive_the_round_trip(spark, codec, tiktoken_ids):
     assert encode_and_decode(documents(spark, []), codec).collect() == []
 
 
+def test_invalid_utf8_reads_as_the_replacement_character(spark, codec, tiktoken_ids):
+    # A deliberately corrupted text, made up for the test.
+    broken = spark.sql("SELECT CAST(X'6162FF2063' AS string) AS text")
+    assert tuple(broken.select(codec.encode()).first()[0]) == tiktoken_ids("ab\ufffd c")
+
+
 def test_null_decodes_to_nothing_and_an_unknown_id_stops_the_job(spark, codec):
     assert spark.sql("SELECT CAST(NULL AS array<int>) AS ids").select(codec.decode("ids")).first()[0] == b""
     with pytest.raises(PythonException, match="Index"):
