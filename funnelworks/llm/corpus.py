@@ -36,19 +36,23 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(document_key().alias("doc"), text_or_empty().alias("text"), *more)
 
 
-def _join_keys(docs: DataFrame, report: DataFrame, how: str) -> DataFrame:
-    return docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(report.select("doc"), "doc", how)
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
 def keep_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a report names in its ``doc`` column; of repeated rows, one."""
+    """The rows of ``docs`` that a report names in its ``doc`` column; of repeated rows, one.
+
+    Spark thins the repeats before the shuffle, and an inner join then needs no second one, as a semi join would.
+    """
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return _join_keys(docs, report, "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    once = _keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
+    return once.join(report.select("doc").distinct(), "doc").select("row.*")
 
 
 def drop_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a report does not name in its ``doc`` column."""
-    return _join_keys(docs, report, "left_anti").select("row.*")
+    return _keyed_rows(docs).join(report.select("doc"), "doc", "left_anti").select("row.*")
 
 
 @contextmanager
