@@ -49,6 +49,7 @@ PAGES = [
     "<P class='a>b'>one<p>two</P><a href=x>link",
     "<div><p><b>bold<br></div></p><!-- <p> --><script>'</p><a>'</script><a",
     "<article><a>outer<a>inner</a></article><pre>a < b</pre>",
+    "<p>T<b>he</b> other",
 ]
 
 
