@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns, with a segment tree to find each next merge."""
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -86,18 +86,27 @@ class BytePairCodec:
         """The bytes that ids stand for; null gives none, and an id outside the vocabulary stops the job."""
 
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in self._ranks.items()}
-            vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+            decode = self.decoder()
             for batch in batches:
                 for rows in chunk_slices(batch.offsets.to_numpy()):
-                    tokens = vocabulary.take(batch[rows].flatten())
-                    if tokens.null_count:
-                        raise IndexError("an id is null or missing from the vocabulary")
-                    data, offsets = raw_bytes(tokens)
-                    yield binary_array(data, offsets[bounds_of(batch[rows].value_lengths().fill_null(0).to_numpy())])
+                    yield decode(batch[rows].flatten(), bounds_of(batch[rows].value_lengths().fill_null(0).to_numpy()))
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def decoder(self) -> Callable[[np.ndarray | pa.Array, np.ndarray], pa.Array]:
+        """What ``decode`` uses in each task: a function from ids and their bounds to the bytes of each text."""
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+        def decode(ids: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+            tokens = vocabulary.take(ids)
+            if tokens.null_count:
+                raise IndexError("an id is null or missing from the vocabulary")
+            data, offsets = raw_bytes(tokens)
+            return binary_array(data, offsets[bounds])
+
+        return decode
+
     def segment_encoder(self) -> SegmentEncoder:
         """What ``encode`` uses in each task, for arrays of texts."""
         split = regex.compile(SPLIT_PATTERN).findall
@@ -161,7 +170,18 @@ class BytePairCodec:
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens`` and the bytes ``decoded`` from the ids, without a shuffle.
 
-    A null or empty text has no ids. Texts and single words may be of any length.
+    A null or empty text has no ids. Texts and single words may be of any length. Both directions run in one
+    Python worker per task, where chaining ``encode`` and ``decode`` would take two.
     """
-    encoded = docs.select("doc_id", codec.encode("text").alias("token_ids"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded": codec.decode("token_ids")})
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decode = codec.segment_encoder(), codec.decoder()
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for ids, bounds in encoder.encode(batch["text"]):
+                own_ids, doc_ids = doc_ids[: len(bounds) - 1], doc_ids[len(bounds) - 1 :]
+                columns = [own_ids, list_array(ids, bounds), np.diff(bounds), decode(ids, bounds)]
+                yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "decoded"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    return texts.mapInArrow(round_trip, "doc_id long, token_ids array<int>, n_tokens long, decoded binary")
