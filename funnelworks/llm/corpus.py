@@ -26,9 +26,11 @@ def document_key() -> Column:
     """A row's id with a hash of its text.
 
     Unlike a row number it is the same when a lost task runs again, and unlike the bare id it joins when the
-    id is null and tells apart different texts under one id.
+    id is null and tells apart different texts under one id. Without a text the hash is null. That gives the key
+    the very type that it has in a stored table, so joining the two needs no cast and no shuffle of its own.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("version"))
+    version = F.when(F.col("text") != "", F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), version.alias("version"))
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
