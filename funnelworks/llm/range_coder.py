@@ -1,7 +1,8 @@
 """An adaptive, context-mixing range coder for blocks of token ids.
 
 Every block starts from a blank model, so it can be decoded alone. Coding is sequential within a block, which is
-why many blocks advance in step here, one *lane* of each array per block. All arithmetic is on integers.
+why many blocks advance in step here, one *lane* of each array per block. All arithmetic is on integers, and
+a step works in place where it can, which keeps its arrays in the processor's nearest cache.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,13 +14,20 @@ BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 20
 
 _RECOUNTS = (0, 64, 256, 512, 1024, 2048, BLOCK_IDS)
-_COUNT_BITS = 6
-_FIELD_BITS = 21
-_FIELD = (1 << _FIELD_BITS) - 1
 _SLOT_BITS = 10
-_LEARNING_SHIFT = 6
 _LANES_IN_CACHE = 32
-_WORD = 1 << 32
+
+# Operands of every step are arrays without dimensions, which numpy need not convert each time.
+_COUNT_BITS = np.array(6, np.int32)
+_FIELD_BITS = np.array(21, np.int32)
+_FIELD = np.array((1 << _FIELD_BITS) - 1, np.int32)
+_NO_PREDICTION = _FIELD.astype(np.uint32)
+_SLOT_SHIFT = np.array(32 - _SLOT_BITS, np.uint32)
+_SIGN_SHIFT = np.array(31, np.int32)
+_LEARNING_SHIFT = np.array(6, np.int32)
+_HASH_FACTORS = [np.array(factor).astype(np.int32) for factor in (0x9E3779B1, 0x85EBCA6B)]
+_WORD_BITS = np.array(32, np.uint64)
+_WORD = np.array(1 << 32, np.uint64)
 
 
 class Workspace:
@@ -30,7 +38,7 @@ class Workspace:
 
     def array(self, name: str, rows: int, lanes: int, dtype: type) -> np.ndarray:
         """An array with undefined contents, in place of the last one of that name."""
-        if len(self._buffers.get(name, ())) <= rows * lanes:
+        if len(self._buffers.get(name, ())) <= rows * lanes or self._buffers[name].dtype != dtype:
             # Memory that is never touched costs nothing, so there is room to spare for more lanes.
             self._buffers[name] = np.empty(2 * rows * lanes, dtype)
         return self._buffers[name][: rows * lanes].reshape(rows, lanes)
@@ -47,21 +55,27 @@ class _MixedModel:
 
     def __init__(self, lanes: int, vocabulary: int, workspace: Workspace) -> None:
         self._lanes, self._vocabulary = lanes, vocabulary
-        self.ids = workspace.array("ids", BLOCK_IDS, lanes, np.uint32)
+        self.ids = workspace.array("ids", BLOCK_IDS, lanes, np.min_scalar_type(vocabulary - 1))
         self._shares = workspace.array("shares", BLOCK_IDS // 2 + 1, lanes, np.int64)
-        self._contexts = np.zeros((2, self._lanes), np.uint32)
-        self._weights = np.full((2, self._lanes), vocabulary >> 3, np.uint32)
+        self._contexts = np.zeros((2, lanes), np.int32)
+        self._weights = np.full((2, lanes), vocabulary >> 3, np.int32)
         # A slot holds check bits of a context, above the base start of the id that last followed it.
-        self._followers = workspace.array("followers", 2 << _SLOT_BITS, lanes, np.uint32).ravel()
-        self._columns = np.arange(2 * self._lanes, dtype=np.uint32).reshape(2, -1)
+        self._followers = workspace.array("followers", 2 << _SLOT_BITS, lanes, np.int32).ravel()
+        self._first_slots = np.arange(2 * lanes, dtype=np.uint32).reshape(2, -1) << _SLOT_BITS
+        self._last_unit = np.array(vocabulary - 1, np.int32)
 
     def stretches(self) -> Iterator[range]:
         """The positions between two recounts; the ids before a stretch must be known when it is asked for."""
         for counted, end in pairwise(_RECOUNTS):
-            self._base_total = np.uint32(self._vocabulary + (counted << _COUNT_BITS))
-            self._followers.fill(_WORD - 1)
+            self._base_total = np.array(self._vocabulary + (counted << _COUNT_BITS), np.int32)
+            self._reward = np.array(self._base_total >> _LEARNING_SHIFT)
+            self._followers.fill(-1)
             yield range(counted, end)
 
+    def _by_lane(self, positions: slice, lanes: slice) -> np.ndarray:
+        """Some ids with a row per lane. They are packed first, so that turning them stays within the cache."""
+        return self.ids[positions, lanes].copy().T
+
     def _counts(self, stretch: range) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """For a few lanes at a time, the distinct ids before the stretch: their lane among the few, count and share.
 
@@ -69,7 +83,7 @@ class _MixedModel:
         """
         for first in range(0, self._lanes, _LANES_IN_CACHE):
             lanes = slice(first, first + _LANES_IN_CACHE)
-            ordered = self.ids[: stretch.start, lanes].copy().T.copy()
+            ordered = self._by_lane(slice(stretch.start), lanes).copy()
             ordered.sort(axis=1)
             is_first = np.ones(ordered.shape, bool)
             np.not_equal(ordered[:, 1:], ordered[:, :-1], out=is_first[:, 1:])
@@ -84,7 +98,7 @@ class _MixedModel:
         found = self._shares[: len(stretch)]
         by_id = np.arange(self._vocabulary) << _FIELD_BITS | 1
         for lanes, rows, _, shares in self._counts(stretch):
-            wanted = self.ids[stretch.start : stretch.stop, lanes].copy().T.astype(np.int64, order="C")
+            wanted = self._by_lane(slice(stretch.start, stretch.stop), lanes).astype(np.int64, order="C")
             seen, bounds = shares >> 2 * _FIELD_BITS, np.searchsorted(rows, np.arange(len(wanted) + 1))
             unseen_shares = seen << _FIELD_BITS | 1
             for row, (a, b) in zip(wanted, pairwise(bounds.tolist())):
@@ -92,51 +106,90 @@ class _MixedModel:
                 row[:] = by_id[row]
                 by_id[seen[a:b]] = unseen_shares[a:b]
             found[:, lanes] = wanted.T
-        return map(_start_and_size, found)
+        return map(_pop_start_and_size, found)
 
-    def base_line(self, stretch: range) -> np.ndarray:
-        """For the decoder, a column per lane: a zero, and then the share of every counted occurrence in id order."""
-        line = self._shares[: stretch.start + 1]
-        line[0] = 0
+    def lay_base_line(self, stretch: range) -> None:
+        """For the decoder, list per lane a share that stands for all unseen ids, then that of every occurrence."""
+        line = self._shares[: stretch.start + 1].reshape(self._lanes, stretch.start + 1)
+        line[:, 0] = (_FIELD.astype(np.int64) << _FIELD_BITS | _FIELD) << _FIELD_BITS | 1
         for lanes, _, counts, shares in self._counts(stretch) if stretch.start else ():
-            line[1:, lanes] = np.repeat(shares, counts).reshape(-1, stretch.start).T
-        return line
+            line[lanes, 1:] = np.repeat(shares, counts).reshape(-1, stretch.start)
+        self._line_origins = (np.arange(self._lanes) * line.shape[1] + 1 << _COUNT_BITS) - self._vocabulary
 
     def predict(self) -> np.ndarray:
         """Consult orders 1 and 2 about the next position, and return the total of all shares."""
-        self._slots = ((self._contexts >> 32 - _SLOT_BITS) * (2 * self._lanes) + self._columns).astype(np.intp)
+        slots = self._contexts.view(np.uint32) >> _SLOT_SHIFT
+        slots += self._first_slots
+        self._slots = slots.astype(np.intp)
+        self._predicted = self._followers.take(self._slots, mode="wrap")
         self._checks = self._contexts << _FIELD_BITS
-        self._predicted = self._followers.take(self._slots, mode="wrap") ^ self._checks
-        self._boosts = self._weights * (self._predicted < _FIELD)
-        return self._boosts[0] + self._boosts[1] + self._base_total
-
-    def locate(self, line: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the decoder, the id whose mixed share holds each point, with its base start and size."""
-        first, second = self._predicted
-        swapped = second < first
-        remaining = points
-        for start, boost in zip((first + self._boosts[1] * swapped, second + self._boosts[0] * ~swapped), self._boosts):
-            remaining = remaining - np.minimum(np.maximum(points, start) - start, boost)
-        seen = remaining >= self._vocabulary
-        numbers = ((remaining - self._vocabulary >> _COUNT_BITS) + 1) * seen
-        shares, unseen = line.take(numbers * self._lanes + self._columns[0], mode="wrap"), (~seen).astype(np.uint32)
-        starts, sizes = _start_and_size(shares)
-        remaining *= unseen
-        return (shares >> 2 * _FIELD_BITS).astype(np.uint32) + remaining, starts + remaining, sizes + unseen
+        self._predicted ^= self._checks
+        self._boosts = (self._predicted.view(np.uint32) < _NO_PREDICTION).astype(np.int32)
+        self._boosts *= self._weights
+        return _add_orders(self._base_total, self._boosts)
+
+    def locate(self, position: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the decoder, note the id whose mixed share holds each point, and return its base start and size."""
+        # Back on the base line, a point has lost the boosts before it, and a point inside a boost is at its start.
+        first, second = self._predicted[0], self._predicted[1]
+        before_second = _without_boost(points, first, self._boosts[0])
+        units = _without_boost(points - self._boosts[1], first, self._boosts[0])
+        np.maximum(units, np.minimum(before_second, second, out=before_second), out=units)
+        cells = np.maximum(units, self._last_unit).astype(np.intp)
+        cells += self._line_origins
+        cells >>= _COUNT_BITS
+        shares = self._shares.take(cells, mode="clip")
+        starts, sizes = _pop_start_and_size(shares)
+        shares >>= _FIELD_BITS
+        # An unseen id is its own unit and start; a counted one and its start lie below the unit.
+        self.ids[position] = np.minimum(shares.astype(np.int32), units)
+        return np.minimum(starts, units, out=starts), sizes
 
     def observe(self, position: int, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn the base start and size of the ids at this position into mixed ones, and learn from them."""
-        self._followers[self._slots] = self._checks | starts
-        hits = (self._predicted == starts).astype(np.uint32)
-        ahead, won = self._boosts * (self._predicted < starts), self._boosts * hits
-        self._weights += hits * (self._base_total >> _LEARNING_SHIFT) - (self._boosts - won >> _LEARNING_SHIFT)
-        np.multiply(self._contexts[0] + self.ids[position], 0x85EBCA6B, out=self._contexts[1])
-        np.multiply(self.ids[position], 0x9E3779B1, out=self._contexts[0])
-        return starts + ahead[0] + ahead[1], sizes + won[0] + won[1]
+        self._checks |= starts
+        self._followers[self._slots] = self._checks
+        ahead, boosts = self._predicted, self._boosts
+        ahead -= starts
+        hits = np.logical_not(ahead).astype(np.int32)
+        ahead >>= _SIGN_SHIFT
+        ahead &= boosts
+        mixed_starts = _add_orders(starts, ahead)
+        won = np.multiply(boosts, hits, out=ahead)
+        mixed_sizes = _add_orders(sizes, won)
+
+        boosts -= won
+        boosts >>= _LEARNING_SHIFT
+        hits *= self._reward
+        hits -= boosts
+        self._weights += hits
+        ids, last_one, last_two = self.ids[position].astype(np.int32), self._contexts[0], self._contexts[1]
+        np.multiply(np.add(last_one, ids, out=last_two), _HASH_FACTORS[1], out=last_two)
+        np.multiply(ids, _HASH_FACTORS[0], out=last_one)
+        return mixed_starts, mixed_sizes
+
+
+def _add_orders(base: np.ndarray, by_order: np.ndarray) -> np.ndarray:
+    """An amount of order 0 plus those of orders 1 and 2, as wide as the coder's range."""
+    total = by_order[0] + by_order[1]
+    total += base
+    return total.astype(np.uint64)
+
 
+def _without_boost(points: np.ndarray, start: np.ndarray, boost: np.ndarray) -> np.ndarray:
+    """Where points lie once the stretch of length ``boost`` from ``start`` is cut out of the line."""
+    moved = points - boost
+    return np.maximum(moved, np.minimum(points, start), out=moved)
 
-def _start_and_size(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (shares >> _FIELD_BITS).astype(np.uint32) & _FIELD, shares.astype(np.uint32) & _FIELD
+
+def _pop_start_and_size(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two low fields of shares, which are left shifted down by one field."""
+    sizes = shares.astype(np.int32)
+    sizes &= _FIELD
+    shares >>= _FIELD_BITS
+    starts = shares.astype(np.int32)
+    starts &= _FIELD
+    return starts, sizes
 
 
 def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int, workspace: Workspace | None = None) -> list[bytes]:
@@ -151,36 +204,34 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int, workspace: Work
             raise ValueError(f"ids must lie below the vocabulary size, and that may not exceed {MAX_VOCABULARY}")
         model.ids[:, first : first + len(group)] = group.T
 
-    # A word that leaves the 64-bit window notes whether it carries into the word before; that is settled at the end.
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    carry, cursors = np.zeros(lanes, bool), np.arange(lanes)
-    words = workspace.array("words", BLOCK_IDS + 2, lanes, np.uint32)
-    carries = workspace.array("carries", BLOCK_IDS + 2, lanes, bool)
-    carries.fill(False)
-
-    def shift_out(chosen: np.ndarray) -> None:
-        cells, leaving = cursors[chosen], low[chosen]
-        words.ravel()[cells], carries.ravel()[cells] = (leaving >> 32).astype(np.uint32), carry[chosen]
-        cursors[chosen], low[chosen], carry[chosen] = cells + lanes, leaving << 32, False
-        width[chosen] <<= 32
-
+    # The advances between two shifts of the 64-bit window are summed. Sums overlap by a word and meet at the end.
+    advanced, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
+    sums, cursors = workspace.array("sums", BLOCK_IDS + 2, lanes, np.uint64), np.arange(lanes)
     for stretch in model.stretches():
         for position, (base_starts, base_sizes) in zip(stretch, model.base_shares(stretch)):
-            unit = width // model.predict()
+            width //= model.predict()
             starts, sizes = model.observe(position, base_starts, base_sizes)
-            advance = unit * starts
-            low += advance
-            carry |= low < advance
-            np.multiply(unit, sizes, out=width)
-            shift_out((width < _WORD).nonzero()[0])
-    shift_out(np.arange(lanes))
-    shift_out(np.arange(lanes))
+            starts *= width
+            advanced += starts
+            width *= sizes
+            narrow = (width < _WORD).nonzero()[0]
+            cells = cursors[narrow]
+            sums.ravel()[cells], advanced[narrow], cursors[narrow] = advanced[narrow], 0, cells + lanes
+            width[narrow] <<= _WORD_BITS
+    sums.ravel()[cursors] = advanced
+    return _carry_into_words(sums, cursors // max(lanes, 1) + 1)
+
 
-    lengths = cursors // max(lanes, 1)
-    for row in reversed(range(1, lengths.max(initial=0))):
-        words[row - 1] += carries[row]
-        carries[row - 1] |= carries[row] & (words[row - 1] == 0)
-    return [column[:length].astype("<u4").tobytes() for column, length in zip(words.T, lengths)]
+def _carry_into_words(sums: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Each column as one number in 32-bit words, where each of its first ``lengths`` sums starts a word later."""
+    carried = np.zeros(len(lengths), np.uint64)
+    for row in reversed(range(lengths.max(initial=0))):
+        own = sums[row] * (row < lengths)
+        carried += own.astype(np.uint32)
+        sums[row + 1] = carried
+        carried = (carried >> _WORD_BITS) + (own >> _WORD_BITS)
+    sums[0] = carried
+    return [column[: length + 1].astype("<u4").tobytes() for column, length in zip(sums.T, lengths)]
 
 
 def decode_blocks(payloads: Sequence[bytes], vocabulary: int, workspace: Workspace | None = None) -> np.ndarray:
@@ -193,18 +244,20 @@ def decode_blocks(payloads: Sequence[bytes], vocabulary: int, workspace: Workspa
     width = np.full(lanes, 2**64 - 1, np.uint64)
     model = _MixedModel(lanes, vocabulary, workspace or Workspace())
     for stretch in model.stretches():
-        line = model.base_line(stretch)
+        model.lay_base_line(stretch)
         for position in stretch:
             totals = model.predict()
-            unit = width // totals
-            points = np.minimum((code // unit).astype(np.uint32), totals - 1)
-            model.ids[position], base_starts, base_sizes = model.locate(line, points)
-            starts, sizes = model.observe(position, base_starts, base_sizes)
-            code -= unit * starts
-            width = unit * sizes
+            width //= totals
+            points = code // width
+            totals -= 1
+            points = np.minimum(points, totals, out=points).astype(np.int32)
+            starts, sizes = model.observe(position, *model.locate(position, points))
+            starts *= width
+            code -= starts
+            width *= sizes
             narrow = (width < _WORD).nonzero()[0]
             cells = cursors[narrow]
-            code[narrow] = code[narrow] << 32 | words.take(cells, mode="clip")
+            code[narrow] = code[narrow] << _WORD_BITS | words.take(cells, mode="clip")
             cursors[narrow] = cells + 1
-            width[narrow] <<= 32
+            width[narrow] <<= _WORD_BITS
     return model.ids.T

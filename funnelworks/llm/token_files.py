@@ -32,8 +32,9 @@ FRAME_SCHEMA = """
     checksums array<long>, blocks array<binary>
 """
 
-# Blocks are coded side by side, at about 60 KB of working memory each.
-_BLOCKS_AT_ONCE = 2048
+# Blocks are coded side by side. Writing takes about 60 KB for each besides the tokenizer's memory, reading 40 KB.
+_BLOCKS_WRITTEN_AT_ONCE = 2048
+_BLOCKS_READ_AT_ONCE = 4096
 # Frames are large and already compressed, so row groups are closed by size from the first row on.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -79,13 +80,13 @@ def _tokenize_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
-def _in_groups(frames: Iterable[dict]) -> Iterator[list[dict]]:
-    """Consecutive frames with about as many blocks as are coded at once."""
+def _in_groups(frames: Iterable[dict], size: int) -> Iterator[list[dict]]:
+    """Consecutive frames with about ``size`` blocks."""
     group, blocks = [], 0
     for frame in frames:
         group.append(frame)
         blocks += len(frame["blocks"])
-        if blocks >= _BLOCKS_AT_ONCE:
+        if blocks >= size:
             yield group
             group, blocks = [], 0
     if group:
@@ -120,7 +121,7 @@ def _write_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
     workspace = Workspace()
-    for frames in _in_groups(_raw_frames(tokenizer, end_id, batches)):
+    for frames in _in_groups(_raw_frames(tokenizer, end_id, batches), _BLOCKS_WRITTEN_AT_ONCE):
         blocks = [block for frame in frames for block in frame["blocks"]]
         payloads = iter(encode_blocks(blocks, frames[0]["vocabulary"], workspace))
         for frame in frames:
@@ -132,7 +133,7 @@ def _write_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch
 def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stored = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     workspace = Workspace()
-    for frames in _in_groups(stored):
+    for frames in _in_groups(stored, _BLOCKS_READ_AT_ONCE):
         payloads = [block for frame in frames for block in frame["blocks"]]
         decoded, first = decode_blocks(payloads, frames[0]["vocabulary"], workspace), 0
         for frame in frames:

@@ -1,6 +1,7 @@
 """The range coder and the token files, by exact round trips."""
 
 import random
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -51,6 +52,18 @@ def test_every_order_of_the_model_saves_bits():
     assert bits["order 2"] < 2.5
 
 
+def test_the_stored_bytes_stay_the_same_so_that_old_files_remain_readable():
+    blocks = [np.arange(BLOCK_IDS) ** 2 % period % 50_257 for period in (97, 1009, 1_000_003)]
+    assert [zlib.crc32(payload) for payload in encode_blocks(blocks, 50_257)] == [2655553174, 980005325, 1191992042]
+
+
+@pytest.mark.parametrize("vocabulary", [1, 256, 65_536, MAX_VOCABULARY])
+def test_any_bytes_decode_to_ids_of_the_vocabulary(vocabulary):
+    # These payloads are made up for the test; no encoder wrote them.
+    decoded = decode_blocks([b"", b"\xff" * 9001, random.Random(0).randbytes(5000)], vocabulary)
+    assert 0 <= decoded.min() <= decoded.max() < vocabulary
+
+
 def test_ids_outside_the_vocabulary_are_refused():
     with pytest.raises(ValueError):
         encode_blocks([np.array([5])], 5)
