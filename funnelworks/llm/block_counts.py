@@ -4,20 +4,30 @@ The corpus is dealt into blocks of a few megabytes. Every block sends its distin
 hash buckets, packed into one row per bucket; every bucket adds them up and answers each block with just the
 totals that it asked for (after Brants et al., EMNLP 2007). A key counts once per block however frequent it is,
 and there are as many buckets as blocks, so neither grows with the corpus.
+
+Among millions of blocks, each row would hold a single key and the bucket of "the" would hear from them all. So
+the exchange is a butterfly of bounded fan-out: a *team* of senders shares its buckets, and each of those passes its
+sums on to finer buckets, level by level, until one team is left. The answers go back the same way.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import bounds_of, run_starts
 
 BLOCK_BYTES = 8 << 20
+# With blocks of that size, one level serves 32 GB of text and two serve 128 TB.
+MAX_FAN_OUT = 4096
+
+_ADDRESS = ("kind", "bucket", "team")
+_REQUESTS = "sender long, kind long, bucket long, team long, keys binary, counts binary"
+_ANSWERS = "sender long, kind long, bucket long, counts binary"
 
 # For each kind of key, a block's distinct 64-bit hashes in ascending order with their counts.
 Tally = Callable[[pa.Table], Sequence[tuple[np.ndarray, np.ndarray]]]
@@ -37,17 +47,67 @@ def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return planes.T.ravel().view(np.int64), bounds_of([piece.shape[1] for piece in pieces])
 
 
-def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _requests(sender: int, kind: int, keys: np.ndarray, counts: np.ndarray, fan_out: int, level: int) -> pa.Table:
+    """A sender's ascending keys and their counts, as one row for each bucket of the level that they fall in."""
+    buckets = (((keys >> 32) * np.uint64(fan_out**level)) >> 32).view(np.int64)
+    firsts = np.flatnonzero(run_starts(buckets))
+    bounds = [*firsts.tolist(), len(keys)]
+    return pa.table(
+        {
+            "sender": np.full(len(firsts), sender),
+            "kind": np.full(len(firsts), kind),
+            "bucket": buckets[firsts],
+            "team": np.full(len(firsts), sender // fan_out),
+            "keys": _pack(keys, bounds),
+            "counts": _pack(counts.astype(np.int64), bounds),
+        }
+    )
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]:
+    """A bucket's ascending keys and their sums, and a function that turns a total per key into its answers."""
     keys, bounds = _unpack(requests["keys"])
-    distinct, places = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, places, _unpack(requests["counts"])[0])
-    return totals, places, bounds
+    distinct, places = np.unique(keys.view(np.uint64), return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, places, _unpack(requests["counts"])[0])
+
+    def answer_with(totals: np.ndarray) -> pa.Table:
+        return requests.select(["sender", "kind", "bucket"]).append_column("counts", _pack(totals[places], bounds))
+
+    return distinct, sums, answer_with
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    totals, places, bounds = _add_up(requests)
-    return requests.select(["block", "kind", "bucket"]).append_column("counts", _pack(totals[places], bounds))
+    _, totals, answer_with = _add_up(requests)
+    return answer_with(totals)
+
+
+def _pass_on(buckets: GroupedData, fan_out: int, level: int) -> DataFrame:
+    """The requests that buckets send to the next ``level``, each in the name of its team."""
+
+    def ask(requests: pa.Table) -> pa.Table:
+        keys, sums, _ = _add_up(requests)
+        return _requests(requests["team"][0].as_py(), requests["kind"][0].as_py(), keys, sums, fan_out, level)
+
+    return buckets.applyInArrow(ask, _REQUESTS)
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    *_, answer_with = _add_up(requests)
+    return answer_with(corpus_counts(answers, requests["kind"][0].as_py()))
+
+
+def _deliver(requests: DataFrame) -> GroupedData:
+    """Requests by bucket, after one shuffle that all passes over them share."""
+    return requests.repartition(*_ADDRESS).groupBy(*_ADDRESS)
+
+
+def exchange_shape(blocks: int, max_fan_out: int = MAX_FAN_OUT) -> tuple[int, int]:
+    """The fewest levels that connect all blocks, and the smallest fan-out that does it in so many."""
+    if max_fan_out < 2:
+        raise ValueError("max_fan_out must be at least 2")
+    levels = next(levels for levels in count(1) if max_fan_out**levels >= blocks)
+    return levels, next(fan_out for fan_out in count(1) if fan_out**levels >= blocks)
 
 
 def corpus_counts(answers: pa.Table, kind: int) -> np.ndarray:
@@ -63,43 +123,40 @@ def block_count(texts: DataFrame, block_bytes: int) -> int:
 
 
 class CountedBlocks:
-    """Rows of ``doc`` and ``text`` in ``blocks`` blocks, whose keys ``tally`` counts."""
+    """Rows of ``doc`` and ``text`` in ``blocks`` blocks, whose keys ``tally`` counts.
+
+    No block or bucket sends or gets more than ``max_fan_out`` rows of a kind; the counts do not depend on it.
+    """
+
+    def __init__(self, texts: DataFrame, blocks: int, tally: Tally, max_fan_out: int = MAX_FAN_OUT) -> None:
+        levels, fan_out = exchange_shape(blocks, max_fan_out)
 
-    def __init__(self, texts: DataFrame, blocks: int, tally: Tally) -> None:
         def ask(block: pa.Table) -> pa.Table:
-            requests = []
-            for kind, (keys, counts) in enumerate(tally(block)):
-                buckets = (((keys >> 32) * np.uint64(blocks)) >> 32).view(np.int64)
-                firsts = np.flatnonzero(run_starts(buckets))
-                bounds = [*firsts.tolist(), len(keys)]
-                columns = {
-                    "block": np.full(len(firsts), block["block"][0].as_py()),
-                    "kind": np.full(len(firsts), kind),
-                    "bucket": buckets[firsts],
-                    "keys": _pack(keys, bounds),
-                    "counts": _pack(counts.astype(np.int64), bounds),
-                }
-                requests.append(pa.table(columns))
-            return pa.concat_tables(requests)
+            sender, kinds = block["block"][0].as_py(), enumerate(tally(block))
+            return pa.concat_tables(_requests(sender, kind, *counted, fan_out, 1) for kind, counted in kinds)
 
         # Both passes over the blocks read this one shuffle.
         self._blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks))).repartition("block")
-        schema = "block long, kind long, bucket long, keys binary, counts binary"
-        requests = self._blocks.groupBy("block").applyInArrow(ask, schema)
-        self._buckets = requests.repartition("kind", "bucket").groupBy("kind", "bucket")
+        self._fan_out = fan_out
+        self._levels = [_deliver(self._blocks.groupBy("block").applyInArrow(ask, _REQUESTS))]
+        for level in range(2, levels + 1):
+            self._levels.append(_deliver(_pass_on(self._levels[-1], fan_out, level)))
 
     def totals(self, kind: int) -> Column:
         """A scalar with the sum of all counts of a kind, ``occurrences``, and the number of its ``counted_keys``."""
 
         def summarise(requests: pa.Table) -> pa.Table:
-            totals = _add_up(requests.filter(requests["kind"].to_numpy() == kind))[0]
+            _, totals, _ = _add_up(requests.filter(requests["kind"].to_numpy() == kind))
             return pa.table({"occurrences": [totals.sum()], "counted_keys": [np.count_nonzero(totals)]})
 
-        buckets = self._buckets.applyInArrow(summarise, "occurrences long, counted_keys long")
+        buckets = self._levels[-1].applyInArrow(summarise, "occurrences long, counted_keys long")
         return buckets.select(F.struct(*[F.sum(name).alias(name) for name in buckets.columns])).scalar()
 
     def apply(self, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str, **scalars: Column) -> DataFrame:
         """Call ``function(block, answers)`` on every block; ``scalars`` become further columns of the answers."""
-        answer_schema = "block long, kind long, bucket long, counts binary"
-        answers = self._buckets.applyInArrow(_answer, answer_schema).withColumns(scalars)
-        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+        answers = self._levels[-1].applyInArrow(_answer, _ANSWERS)
+        for buckets in reversed(self._levels[:-1]):
+            addressed = answers.withColumn("origin", F.expr(f"bucket DIV {self._fan_out}"))
+            answers = buckets.cogroup(addressed.groupBy("kind", "origin", "sender")).applyInArrow(_pass_back, _ANSWERS)
+        answers = answers.withColumns(scalars).groupBy("sender")
+        return self._blocks.groupBy("block").cogroup(answers).applyInArrow(function, schema)
