@@ -48,6 +48,22 @@ def test_a_word_of_every_block_brings_no_bucket_more_rows_than_the_fan_out(spark
     assert [buckets.count().agg({"count": "max"}).first()[0] for buckets in blocks._levels] == [3, 3, 3]
 
 
+def test_the_way_back_and_the_totals_reuse_the_shuffles_of_the_way_out(spark):
+    tallied = spark.sparkContext.accumulator(0)
+
+    def tally(block):
+        tallied.add(len(block))
+        return [np.unique(spaced_word_hashes(block["text"].chunks)[0], return_counts=True)]
+
+    def report(block, answers):
+        return pa.table({"occurrences": [answers["words"][0]["occurrences"].as_py()]})
+
+    texts = keyed_texts(documents(spark, [(number, prose(number, 10)) for number in range(200)]))
+    blocks = CountedBlocks(texts, BLOCKS, tally, max_fan_out=5)
+    assert set(blocks.apply(report, "occurrences long", words=blocks.totals(0)).collect()) == {(2000,)}
+    assert tallied.value == 200
+
+
 def test_two_levels_connect_a_hundred_terabytes():
     assert [exchange_shape(blocks) for blocks in (1, 4096, 4097)] == [(1, 1), (1, 4096), (2, 65)]
     assert exchange_shape(10**14 // BLOCK_BYTES) == (2, 3453)
