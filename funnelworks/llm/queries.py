@@ -11,6 +11,7 @@ from funnelworks.llm.decontamination import find_contamination
 from funnelworks.llm.exact_dedup import find_exact_duplicates
 from funnelworks.llm.jaccard_join import JaccardJoin
 from funnelworks.llm.language_id import fit_language_identifier
+from funnelworks.llm.license_scan import LicenseScan
 from funnelworks.llm.line_dedup import dedup_lines
 from funnelworks.llm.lm_scoring import score_documents
 from funnelworks.llm.sharding import assign_shards, text_size
@@ -125,3 +126,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among texts that share three quarters of their five-word shingles."""
     components = JaccardJoin(read_table(spark, data_dir, "documents")).components()
     return components.select("doc_id", "n_shingles", "component_id")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has a license phrase, and its labels from those phrases and from the templates."""
+    report = LicenseScan(read_table(spark, data_dir, "documents")).report()
+    return report.selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(mentions) AS long) AS n_base",
+        "array_min(mentions.start) AS first_word",
+        "array_max(mentions.start) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
