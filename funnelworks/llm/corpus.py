@@ -1,7 +1,7 @@
 """Telling documents apart, keeping some of them, and storing the steps in between."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,7 +73,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs inside the block free their shuffle files as they end; those can be as large as the corpus."""
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a step to shared storage and free its shuffle files, which can be as large as the corpus."""
-    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    """Write a step to shared storage and free its shuffle files."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
+
+
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks share an amount of rows or bytes at ``per_task`` each; at least one per core."""
+    return max(-(-amount // per_task), spark.sparkContext.defaultParallelism)
