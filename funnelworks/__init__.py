@@ -1,9 +1,9 @@
 """Marketing, subscription and payment analytics on Apache Spark."""
 
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.results import read_result
 from funnelworks.rules import Rules
 from funnelworks.session import build_session
-from funnelworks.sources.stored import read_result
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_scope
 

@@ -11,12 +11,18 @@ from funnelworks.operators.sequences import Slicing, running_count
 
 
 def upsert(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str], keep_newer: bool = False
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep_newer: bool = False,
+    with_previous: bool = False,
 ) -> DataFrame:
     """Insert new keys and replace known ones whole; among updates of a key, the last by ``order`` wins.
 
     With ``keep_newer``, a stored row that is later by ``order`` stays, so that loads may arrive in any order.
-    An added ``effect`` says whether a row was 'inserted', 'replaced' or 'kept'.
+    An added ``effect`` says whether a row was 'inserted', 'replaced' or 'kept', and ``with_previous`` adds the
+    target's row, if any, as the struct ``previous``.
     """
     row = F.struct(*target.columns)
     stored = target.select(*keys, row.alias("stored"))
@@ -27,8 +33,8 @@ def upsert(
         stays |= old > new
     effect = F.when(F.isnull("stored"), "inserted").when(stays, "kept").otherwise("replaced")
     winner = F.when(stays, F.col("stored")).otherwise(F.col("incoming"))
-    merged = stored.join(incoming, list(keys), "full").select(winner.alias("winner"), effect.alias("effect"))
-    return merged.select("winner.*", "effect")
+    merged = stored.join(incoming, list(keys), "full").select(winner.alias("winner"), effect.alias("effect"), "stored")
+    return merged.selectExpr("winner.*", "effect", *["stored AS previous"] * with_previous)
 
 
 def rows_to_append(

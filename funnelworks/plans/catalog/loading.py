@@ -1,37 +1,50 @@
 """Jobs that load the stored catalog."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.labels import request_key
-from funnelworks.operators.changes import upsert
-from funnelworks.operators.constraints import enforce_constraints, required_rules
+from funnelworks.operators.constraints import required_rules
 from funnelworks.operators.filters import having
 from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.plans.catalog.responses import CATALOG_SCHEMA, decode_responses, movies, parse_responses, rejects
 from funnelworks.sources.files import child
 from funnelworks.sources.flat_files import append_new, read_csv, read_key_list
 from funnelworks.sources.stored import SnapshotTable
+from funnelworks.sources.upserts import UpsertTable
 from funnelworks.sources.workspace import materialize, work_folder
 
 
-def catalog_table(spark: SparkSession, catalog_dir: str) -> SnapshotTable:
-    return SnapshotTable(spark, child(catalog_dir, "catalog"), CATALOG_SCHEMA)
+def catalog_table(spark: SparkSession, catalog_dir: str) -> UpsertTable:
+    return UpsertTable(spark, child(catalog_dir, "catalog"), CATALOG_SCHEMA, "movie_name")
 
 
 def merge_movies(batch: DataFrame, catalog_dir: str, keep_newer: bool = False) -> DataFrame:
-    """Upsert a batch by title into the stored catalog, and return every row with the merge's ``effect``.
+    """Upsert a batch by title into the stored catalog, and return its titles with ``effect`` and ``previous`` row.
 
-    The merged rows are written once, and become the catalog only when titles are found unique and no value is
-    missing. With ``keep_newer``, a stored row outlasts a response with a lower ``seq``.
+    Only changed rows are written, and only when titles are found unique and no value is missing. With
+    ``keep_newer``, a stored row outlasts a response with a lower ``seq``. A catalog that was stored as a snapshot
+    is taken over by the first merge.
     """
     table = catalog_table(batch.sparkSession, catalog_dir)
-    merged = upsert(table.read(), batch, ["movie_name"], ["seq"], keep_newer)
-    check = partial(enforce_constraints, keys=["movie_name"], rules=required_rules(table.schema.names))
-    table.replace_checked(merged.drop("effect"), check)
-    return merged
+    snapshot = SnapshotTable(batch.sparkSession, table.path, CATALOG_SCHEMA)
+    if not table.versions() and snapshot.versions():
+        table.append(snapshot.read())
+    return table.merge(batch, ["seq"], keep_newer, required_rules(snapshot.schema.names))
+
+
+def catalog_with_effects(merged: DataFrame, catalog_dir: str) -> DataFrame:
+    """The whole stored catalog, with the ``effect`` that the merge which returned ``merged`` had on each title."""
+    catalog = catalog_table(merged.sparkSession, catalog_dir).read()
+    return catalog.join(merged.select("movie_name", "effect"), "movie_name", "left").fillna("kept", "effect")
+
+
+def changed_movies(merged: DataFrame) -> DataFrame:
+    """The titles whose date or rating a merge has set or changed, with their values before and after."""
+    values = ("release_date", "movie_rating")
+    differs = " OR ".join(f"NOT (previous.{value} <=> {value})" for value in values)
+    both = [column for value in values for column in (f"previous.{value} AS previous_{value}", value)]
+    return merged.where(differs).selectExpr("movie_name", "effect", *both, "seq")
 
 
 def merge_lookups(feed: DataFrame, catalog_dir: str) -> DataFrame:

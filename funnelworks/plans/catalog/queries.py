@@ -13,6 +13,12 @@ from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
 
+def _merge_in_two_batches(spark: SparkSession, data_dir: str, output_dir: str, cutover: date) -> DataFrame:
+    earlier, later = split_at(Tables(spark, data_dir).catalog_feed, "landed_at", cutover)
+    loading.merge_lookups(earlier, output_dir)
+    return loading.merge_lookups(later, output_dir)
+
+
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup response as a typed movie, or with the reason why it is none."""
     return responses.parse_responses(Tables(spark, data_dir).catalog_feed)
@@ -39,9 +45,16 @@ def upsert_catalog(
 ) -> DataFrame:
     """Store the lookups landed before the cutover, merge in the rest, and show what that did to each title."""
     output_dir = output_dir or work_folder(spark, "catalog")
-    earlier, later = split_at(Tables(spark, data_dir).catalog_feed, "landed_at", cutover)
-    loading.merge_lookups(earlier, output_dir)
-    return loading.merge_lookups(later, output_dir).drop("seq")
+    merged = _merge_in_two_batches(spark, data_dir, output_dir, cutover)
+    return loading.catalog_with_effects(merged, output_dir).drop("seq")
+
+
+def catalog_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = LOAD_CUTOVER
+) -> DataFrame:
+    """Load the catalog as ``upsert_catalog`` does, and list just the dates and ratings that the later batch moved."""
+    output_dir = output_dir or work_folder(spark, "catalog")
+    return loading.changed_movies(_merge_in_two_batches(spark, data_dir, output_dir, cutover))
 
 
 def stage_and_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

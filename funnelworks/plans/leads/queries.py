@@ -1,11 +1,15 @@
 """Lead reports over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.leads import metrics, touches
+from funnelworks.functions.dates import UTC
+from funnelworks.plans.leads import closes, metrics, touches
 from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.sources.tables import Tables
+from funnelworks.sources.workspace import work_folder
 
 
 def _credited_enrollments(tables: Tables, calendar: Calendar) -> DataFrame:
@@ -31,6 +35,21 @@ def lead_counts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDA
     return metrics.lead_counts(tables.touches, tables.channels, calendar)
 
 
+def lead_closes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+    first_close: date | None = None,
+    last_close: date | None = None,
+    zone: str = UTC,
+) -> DataFrame:
+    """Store how late touches, newer touches and later soft deletes restate past lead counts at each month's close."""
+    tables = Tables(spark, data_dir)
+    rows = closes.lead_restatements(tables.touches, tables.channels, calendar, first_close, last_close, zone)
+    return closes.store_closes(rows, output_dir or work_folder(spark, "closes"))
+
+
 def lead_spend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Marketing spend per category for each day, week, month, quarter and year."""
     tables = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from funnelworks.operators import changes
 from funnelworks.operators.filters import split_at
 from funnelworks.plans.subscriptions.events import is_internal
-from funnelworks.plans.upkeep import audit, identity, touch_loads
+from funnelworks.plans.upkeep import audit, coverage, identity, touch_loads
 from funnelworks.reporting_calendar import LOAD_CUTOVER
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
@@ -53,6 +53,11 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.foreign_key_audit(Tables(spark, data_dir))
 
 
+def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of each input column, and how many come from files that lack the column and would stop a report."""
+    return coverage.column_coverage(spark, data_dir)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and accounts grouped into customers through shared touches and organizations."""
     tables = Tables(spark, data_dir)

@@ -1,12 +1,10 @@
 """The few file-system questions that jobs ask, answered by Hadoop so that any Spark path works."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_FOOTER_READERS = 64
-
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -27,40 +25,39 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def parquet_columns(spark: SparkSession, files: Sequence[str]) -> Iterator[list[str]]:
-    """The column names of each Parquet file, given by URI, with those of its partition folders.
-
-    Only footers are read, many at a time. They are read here because Hadoop's file systems, and the
-    credentials for them, are out of reach of Python code on executors.
-    """
-    uri, hadoop_path, input_file, file_reader = (
-        getattr(spark._jvm, name)
-        for name in (
-            "java.net.URI",
-            "org.apache.hadoop.fs.Path",
-            "org.apache.parquet.hadoop.util.HadoopInputFile",
-            "org.apache.parquet.hadoop.ParquetFileReader",
-        )
-    )
-    configuration = spark._jsc.hadoopConfiguration()
-    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
-
-    def columns_of(file: str) -> list[str]:
-        reader = file_reader.open(input_file.fromPath(hadoop_path(uri(file)), configuration), options)
-        try:
-            schema = reader.getFileMetaData().getSchema()
-        finally:
-            reader.close()
-        partition_columns = [folder.split("=")[0] for folder in file.split("/")[:-1] if "=" in folder]
-        return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns
-
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        yield from pool.map(columns_of, files)
-
-
-def create_empty_file(spark: SparkSession, path: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def file_status(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """The URI, size and time of change of a plain file; None for a folder, a glob or nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getPath().toUri().toString(), status.getLen(), status.getModificationTime()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def opened(spark: SparkSession, uri: str) -> Iterator:
+    """Hadoop's seekable input stream for a file."""
+    file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    stream = file_system.open(location)
+    try:
+        yield stream
+    finally:
+        stream.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:

@@ -7,7 +7,7 @@ Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import ClassVar
 from uuid import uuid4
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from funnelworks.operators.joins import filter_by_dimension
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.sources.files import child, create_empty_file, matching_paths
+from funnelworks.sources.files import child, matching_paths
 
 WITHDRAWN = "withdrawn"
 _MARKER = "_SUCCESS"
@@ -43,9 +43,9 @@ class _NumberedWrites:
     def _next_number(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _write(self, writer: DataFrameWriter, number: int, suffix: str = "", mark: bool = True) -> str:
+    def _write(self, writer: DataFrameWriter, number: int, suffix: str = "") -> str:
         folder = child(self.path, f"{self.prefix}{number:010d}-{uuid4().hex[:8]}{suffix}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark).parquet(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
@@ -70,31 +70,26 @@ class SnapshotTable(_NumberedWrites):
         """Store the rows, which may be derived from the current version, and return them as stored."""
         return self._scan([self._write(rows.write.options(**write_options), self._next_number())], rows.schema)
 
-    def replace_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
-        """Write the rows, pass them as written to ``check``, and make them current only if that does not raise."""
-        folder = self._write(rows.write, self._next_number(), mark=False)
-        check(self._scan([folder], rows.schema))
-        create_empty_file(self.spark, child(folder, _MARKER))
-
     def superseded(self) -> list[str]:
         return list(self.versions().values())[:-1]
 
 
 class DatedTable(_NumberedWrites):
-    """A table filed under its first column, ``date``. A write replaces the dates it holds and no others."""
+    """A table filed under its first ``column``, a date. A write replaces the dates it holds and no others."""
 
     prefix = "run="
+    column = "date"
 
     def _date_folders(self) -> list[tuple[str, str]]:
         """Every finished (date, folder), oldest write first."""
         finished = set(self.versions().values())
-        folders = matching_paths(self.spark, self.path, f"{self.prefix}*/date=*")
-        parts = [re.fullmatch(r"(.*)/date=([^/]*)", folder) for folder in folders]
+        folders = matching_paths(self.spark, self.path, f"{self.prefix}*/{self.column}=*")
+        parts = [re.fullmatch(f"(.*)/{self.column}=([^/]*)", folder) for folder in folders]
         return [(part[2], part[0]) for part in parts if part[1] in finished]
 
     def _scan_dates(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         rows = self._scan(folders, schema, basePath=self.path)
-        return rows.select("date", *rows.drop("run", "date").columns)
+        return rows.select(self.column, *rows.drop("run", self.column).columns)
 
     def dates(self) -> dict[str, str]:
         """The current folder of every stored date, by its ISO text."""
@@ -106,8 +101,8 @@ class DatedTable(_NumberedWrites):
     def replace_dates(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store each date's few rows as one sorted file, and return the rows as stored."""
         writers = self.spark.sparkContext.defaultParallelism
-        by_date = rows.repartition(writers, "date").sortWithinPartitions("date", *order)
-        return self._scan_dates([self._write(by_date.write.partitionBy("date"), self._next_number())], rows.schema)
+        by_date = rows.repartition(writers, self.column).sortWithinPartitions(self.column, *order).write
+        return self._scan_dates([self._write(by_date.partitionBy(self.column), self._next_number())], rows.schema)
 
     def superseded(self) -> list[str]:
         current = set(self.dates().values())
@@ -163,11 +158,14 @@ class BatchLog(_NumberedWrites):
         key = F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
         return F.pmod(F.xxhash64(key), F.lit(self._HASH_SLOTS))
 
+    def _bucket_count(self, rows: DataFrame, batches: range) -> int:
+        return self._BUCKETS_PER_BATCH * len(batches)
+
     def _write_segment(self, rows: DataFrame, batches: range) -> None:
         """A bucket's folder is named for the hash slots that it holds, as in ``slots=256-511``."""
         writer = rows.write
         if self.bucket_by:
-            width = max(self._HASH_SLOTS // (self._BUCKETS_PER_BATCH * len(batches)), 1)
+            width = max(self._HASH_SLOTS // self._bucket_count(rows, batches), 1)
             first = self._slot() - self._slot() % width
             filed = rows.withColumn("slots", F.concat_ws("-", first.cast("string"), (first + width - 1).cast("string")))
             writer = filed.hint("rebalance", "slots").write.partitionBy("slots")
@@ -185,7 +183,7 @@ class BatchLog(_NumberedWrites):
 
     def _rows(self, matching: DataFrame | None = None, first_batch: int = 0) -> DataFrame:
         folders = [folder for batches, folder in self._current().items() if batches.start >= first_batch]
-        if matching is not None and self.bucket_by in matching.columns:
+        if folders and matching is not None and self.bucket_by in matching.columns:
             folders = self._buckets(folders, matching)
         rows = self._scan(folders, recursiveFileLookup="true")
         if matching is None:
@@ -209,12 +207,14 @@ class BatchLog(_NumberedWrites):
             return
         end = batch_id + 1
         self._write_segment(rows.select(*(self.schema or rows.schema).names), range(batch_id, end))
+        if (first := self._first_to_merge(end)) < batch_id:
+            self._write_segment(self._merged_rows(first), range(first, end))
+
+    def _first_to_merge(self, end: int) -> int:
         span = 1
         while end % (span * self.compact_every) == 0:
             span *= self.compact_every
-        if span > 1:
-            first = min(batches.start for batches in self._current() if batches.stop > end - span)
-            self._write_segment(self._merged_rows(first), range(first, end))
+        return min(batches.start for batches in self._current() if batches.stop > end - span)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, and return the whole table."""
@@ -271,12 +271,3 @@ class KeyedTable(BatchLog):
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace the snapshot table ``name`` in ``output_dir`` and return it as stored."""
     return SnapshotTable(rows.sparkSession, child(output_dir, name)).replace(rows)
-
-
-def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current rows of a table that a batch job stored, however it is laid out."""
-    path = child(output_dir, name)
-    for table in (SnapshotTable(spark, path), DatedTable(spark, path), BatchLog(spark, path)):
-        if table.versions():
-            return table.read()
-    return spark.read.parquet(path)

@@ -5,9 +5,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
 
-from funnelworks.sources.files import child, parquet_columns
+from funnelworks.sources.checked_files import CheckedFiles
+from funnelworks.sources.files import child
 from funnelworks.sources.schemas import SCHEMAS
 
 
@@ -20,20 +21,26 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def _require_columns(name: str, present: Sequence[str], origin: str) -> None:
-    missing = [column for column in _declared(name).names if column not in map(str.lower, present)]
-    if missing:
-        raise MissingColumnError(f"{origin} lacks the {name} column(s) {', '.join(missing)}")
+def _columns_and_fields(name: str) -> list[str]:
+    """The declared columns, and the fields of their lists' entries as ``column.field``."""
+    entries = {field.name: field.dataType.elementType for field in _declared(name) if type(field.dataType) is ArrayType}
+    nested = [f"{column}.{field}" for column, entry in entries.items() for field in getattr(entry, "names", ())]
+    return [*_declared(name).names, *nested]
 
 
-def _check_files(spark: SparkSession, files: Sequence[str], name: str) -> None:
-    for file, columns in zip(files, parquet_columns(spark, files), strict=True):
-        _require_columns(name, columns, file)
+def _lacks(name: str, origin: str, missing: Sequence[str]) -> MissingColumnError:
+    return MissingColumnError(f"{origin} lacks the {name} column(s) {', '.join(missing)}")
+
+
+def _check_files(spark: SparkSession, path: str, name: str) -> None:
+    if lacking := CheckedFiles(spark, path).first_lacking(_columns_and_fields(name)):
+        raise _lacks(name, *lacking)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Cast rows from any source to an input's declared schema, such as text 'False' to a boolean."""
-    _require_columns(name, rows.columns, "the given DataFrame")
+    if missing := [column for column in _declared(name).names if column not in map(str.lower, rows.columns)]:
+        raise _lacks(name, "the given DataFrame", missing)
     zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
     # A plain cast would show a zoned time on the session's clock.
     in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
@@ -47,9 +54,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, and stop if any of its files lacks a declared column."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    _check_files(spark, rows.inputFiles(), name)
+    """Read an input table with its declared schema, and stop if any of its files lacks a declared column.
+
+    Only the footers of files that no earlier scan has seen are read for that.
+    """
+    path = table_path(data_dir, name)
+    # The rows are listed first, so the check also covers a file that lands in between.
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    _check_files(spark, path, name)
     return rows.selectExpr(*_declared(name).names)
 
 
@@ -60,13 +72,10 @@ class LandingFolder:
         self.spark = spark
         self.path = path
         self.name = name
-        self._checked: set[str] = set()
 
     def check_new_files(self) -> None:
-        """Stop if a file that has landed since the last call lacks a declared column."""
-        landed = set(self.spark.read.schema(SCHEMAS[self.name]).parquet(self.path).inputFiles())
-        _check_files(self.spark, sorted(landed - self._checked), self.name)
-        self._checked = landed
+        """Stop if a landed file lacks a declared column. Files on record are not opened, even after a restart."""
+        _check_files(self.spark, self.path, self.name)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[self.name])

@@ -17,7 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _open_scopes: list[list[str]] = []
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -28,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = make_temporary_folder(spark, _shared_folder(spark), f"funnelworks-{purpose}-{uuid4().hex}")
+    folder = make_temporary_folder(spark, shared_folder(spark), f"funnelworks-{purpose}-{uuid4().hex}")
     if _open_scopes:
         _open_scopes[-1].append(folder)
     return folder
@@ -49,13 +50,27 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
             remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a working table, which cuts their lineage and gives them a known size."""
-    path = child(work_folder(rows.sparkSession, purpose), "rows")
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a working table, which cuts their lineage and gives them a known size."""
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves no table behind for each batch."""
+    folder = work_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        remove_temporary_folder(rows.sparkSession, folder)
+
+
 def materialize_together(
     spark: SparkSession, builders: Sequence[Callable[[], DataFrame]], purpose: str
 ) -> list[DataFrame]:
