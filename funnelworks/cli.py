@@ -26,6 +26,8 @@ def _time_split(text: str) -> TimeSplit:
 _OPTIONS = {
     "first_date": {"type": date.fromisoformat, "help": "first date to report or forecast"},
     "cutover": {"type": date.fromisoformat, "help": "first day of the second batch"},
+    "first_close": {"type": date.fromisoformat, "help": "a day of the first month to close"},
+    "last_close": {"type": date.fromisoformat, "help": "a day of the last month to close"},
     "learn_before": {"type": date.fromisoformat, "help": "learn only from what happened before this day"},
     "split": {"type": _time_split, "help": "three dates: learn before, score from, score through"},
     "match": {"choices": ["exact", "substring"], "help": "how add-ons are recognised"},
@@ -35,6 +37,7 @@ _OPTIONS = {
     "word": {"help": "text to look for as a whole word"},
     "details": {"action": "store_true", "help": "add plan ids, fees and the sales deal"},
     "as_lists": {"action": "store_true", "help": "give paths and changed add-ons as lists instead of joined text"},
+    "as_steps": {"action": "store_true", "help": "store journeys as one row per step instead of one per entity"},
     "half_life_days": {"type": float, "help": "age at which a day counts half"},
     "zone": {"help": "time zone name"},
     "count": {"type": int, "help": "length of the top list"},
@@ -93,17 +96,22 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _add_follow(commands) -> None:
     command = commands.add_parser("follow", help="Keep a live table current as Parquet files land in a folder.")
     command.add_argument("table", choices=LIVE_TABLES)
-    command.add_argument("--landing", required=True, help="folder in which the files land")
+    command.add_argument("--landing", required=True, nargs="+", help="folder in which the files land, one per source")
     command.add_argument("--output", required=True, help="folder of the table and its checkpoint")
     command.add_argument("--input", default=".", help="folder of the static tables that it needs, if any")
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help="keep running with this interval, such as '1 minute'; default: run once")
+    _add_rules(command)
     command.set_defaults(run=_follow)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     kind = LIVE_TABLES[arguments.table]
-    table = kind(spark, arguments.output, *[scan_table(spark, arguments.input, name) for name in kind.static])
+    given = _given_rules(arguments)
+    if unused := given.keys() - set(kind.uses_rules):
+        raise SystemExit(f"{arguments.table} does not depend on {', '.join(sorted(unused))}")
+    static = [scan_table(spark, arguments.input, name) for name in kind.static]
+    table = kind(spark, arguments.output, *static, **({"rules": Rules(**given)} if given else {}))
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
     table.follow(arguments.landing, arguments.files_per_batch, **trigger).awaitTermination()
 

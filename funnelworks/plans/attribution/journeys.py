@@ -9,7 +9,7 @@ from funnelworks.functions.labels import join_labels, normalize_label
 from funnelworks.operators.filters import having, live_rows
 from funnelworks.operators.joins import asof_join, before_cutoff, enrich
 from funnelworks.operators.ranking import dedup_bursts, latest_per_key, per_party
-from funnelworks.operators.sequences import Slicing, ordered_path
+from funnelworks.operators.sequences import Slicing, ordered_path, running_count
 from funnelworks.plans.leads.touches import TOUCH_ORDER
 from funnelworks.rules import RULES, Rules
 from funnelworks.sources.workspace import materialize
@@ -71,12 +71,21 @@ def journey_lengths(steps: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def touch_paths(steps: DataFrame, parties: DataFrame, zone: str = UTC, as_lists: bool = False) -> DataFrame:
-    """``journey_lengths`` with each journey whole in one row, without and with dates, as text or as lists."""
-    steps = materialize(steps, "journeys")
+    """``journey_lengths`` with each journey whole in one row, without and with dates, as text or as lists.
+
+    The ``steps`` are read twice, so store them first.
+    """
     slicing, separator = Slicing(steps, "entity_id", TOUCH_ORDER), None if as_lists else PATH_SEPARATOR
     return _weighted(ordered_path(_with_path_entries(steps, zone), slicing, PATHS, separator, ["kind"]), parties)
 
 
+def path_steps(steps: DataFrame, parties: DataFrame, zone: str = UTC) -> DataFrame:
+    """The journeys of ``touch_paths`` as one row per ``step``, numbered from 1, which holds a journey of any length."""
+    known = enrich(steps, parties.selectExpr("party_id AS entity_id", "kind"), _JOURNEY, "left_semi")
+    numbered = running_count(known, Slicing(steps, "entity_id", TOUCH_ORDER), F.lit(True), "step")
+    return numbered.select(*_JOURNEY, "step", "touch_id", local_date("ts", zone).alias("date"), "channel")
+
+
 def enrollment_journeys(enrollments: DataFrame, touches: DataFrame, parties: DataFrame, zone: str = UTC) -> DataFrame:
     """Each enrollment with the lists of the touches that led to it, from all its organization's leads and accounts.
 

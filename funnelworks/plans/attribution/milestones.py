@@ -24,17 +24,22 @@ def latest_demo(activities: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
-def latest_enrollment(opportunities: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Each account's latest closed deal with a live line for a live subscription product."""
+def sells_subscription(rules: Rules = RULES) -> Column:
+    """Whether a deal has a live line for a live subscription product."""
 
-    def sells_subscription(line: Column) -> Column:
+    def qualifies(line: Column) -> Column:
         is_side_product = F.lower(line["family"]).isin([family.lower() for family in rules.side_families])
         return ~line["is_deleted"] & ~line["product_deleted"] & line["family"].isNotNull() & ~is_side_product
 
+    return F.exists("line_items", qualifies)
+
+
+def latest_enrollment(opportunities: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Each account's latest closed deal that sells a subscription."""
     deals = (
         live_rows(opportunities, "account_id", "close_date")
         .where(F.col("is_closed") & F.col("record_type").isin(list(rules.enrollment_types)))
-        .where(F.exists("line_items", sells_subscription))
+        .where(sells_subscription(rules))
         .selectExpr("account_id", "opportunity_id", "close_date AS enrollment_date", "amount", "pod", "loss_type")
     )
     return latest_per_key(deals, ["account_id"], ["enrollment_date", "opportunity_id"])

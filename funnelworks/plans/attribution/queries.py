@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.reshape import union_all
-from funnelworks.plans.attribution import credit, journeys, milestones, reach, report, spend, weights
+from funnelworks.plans.attribution import credit, journeys, lineage, milestones, reach, report, spend, weights
 from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import Tables
-from funnelworks.sources.workspace import materialize_together, work_folder
+from funnelworks.sources.workspace import materialize, materialize_together, work_folder
 
 # The change of rules whose impact is shown unless another is given.
 PROPOSED_RULES = Rules(
@@ -27,12 +27,22 @@ def _account_steps(tables: Tables) -> DataFrame:
     return journeys.account_steps(tables.touches, tables.crm_parties, deals)
 
 
+def _stored_steps(tables: Tables, rules: Rules) -> DataFrame:
+    deals = milestones.latest_enrollment(tables.opportunities, rules)
+    return materialize(journeys.journey_steps(tables.touches, deals, rules), "journeys")
+
+
 def marketing_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES, as_lists: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    as_lists: bool = False,
+    as_steps: bool = False,
 ) -> DataFrame:
     """Store the attribution report: each touch with its weights, milestones, spend and lifetime values."""
     output_dir = output_dir or work_folder(spark, "attribution")
-    return report.write_marketing_performance(Tables(spark, data_dir), output_dir, rules, as_lists)
+    return report.write_marketing_performance(Tables(spark, data_dir), output_dir, rules, as_lists, as_steps)
 
 
 def attribution_rule_impact(spark: SparkSession, data_dir: str, rules: Rules = PROPOSED_RULES) -> DataFrame:
@@ -43,37 +53,48 @@ def attribution_rule_impact(spark: SparkSession, data_dir: str, rules: Rules = P
     return union_all(*materialize_together(spark, builders, "attribution"))
 
 
-def collapse_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_lineage(spark: SparkSession, data_dir: str, rules: Rules = PROPOSED_RULES) -> DataFrame:
+    """Whether each touch, demo and deal counts under a business's own rules, or why not and what displaced it."""
+    tables = Tables(spark, data_dir)
+    return lineage.attribution_lineage(tables.touches, tables.crm_activities, tables.opportunities, rules)
+
+
+def collapse_fanout(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The attribution report per day and channel, without multiplying the spend that its touches repeat."""
     tables = Tables(spark, data_dir)
-    return report.channel_day_summary(report.marketing_performance(tables, report.funnel_of(tables)))
+    return report.channel_day_summary(report.marketing_performance(tables, report.funnel_of(tables, rules), rules))
 
 
-def dedup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One touch per lead or account, channel and ten-minute slot."""
-    return weights.distinct_touches(Tables(spark, data_dir).touches)
+def dedup_bursts(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """One touch per lead or account, channel and clock slot, by default of ten minutes."""
+    return weights.distinct_touches(Tables(spark, data_dir).touches, rules.burst_minutes)
 
 
-def window_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_weights(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each touch's weight among its entity's touches of the 30 days before and after."""
-    return weights.window_weights(dedup_bursts(spark, data_dir).select("touch_id", "entity_id", "ts"))
+    return weights.window_weights(dedup_bursts(spark, data_dir, rules).select("touch_id", "entity_id", "ts"))
 
 
-def latest_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_demo(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The latest sales demo of each lead or account."""
-    return milestones.latest_demo(Tables(spark, data_dir).crm_activities)
+    return milestones.latest_demo(Tables(spark, data_dir).crm_activities, rules)
 
 
-def latest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_enrollment(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each account's latest closed deal that sold a subscription."""
-    return milestones.latest_enrollment(Tables(spark, data_dir).opportunities)
+    return milestones.latest_enrollment(Tables(spark, data_dir).opportunities, rules)
 
 
 def touch_paths(spark: SparkSession, data_dir: str, rules: Rules = RULES, as_lists: bool = False) -> DataFrame:
     """The whole channel journey of every lead and account."""
     tables = Tables(spark, data_dir)
-    steps = journeys.journey_steps(tables.touches, milestones.latest_enrollment(tables.opportunities, rules), rules)
-    return journeys.touch_paths(steps, tables.crm_parties, rules.zone, as_lists)
+    return journeys.touch_paths(_stored_steps(tables, rules), tables.crm_parties, rules.zone, as_lists)
+
+
+def path_steps(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Every journey as one numbered row per step, which also holds those that are too long for a single row."""
+    tables = Tables(spark, data_dir)
+    return journeys.path_steps(_stored_steps(tables, rules), tables.crm_parties, rules.zone)
 
 
 def enrollment_journeys(
@@ -86,14 +107,14 @@ def enrollment_journeys(
     return journeys.enrollment_journeys(enrollments, touches, tables.crm_parties, rules.zone)
 
 
-def entity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_funnel(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each journey's length with its demo, enrollment and loss milestones."""
-    return report.funnel_of(Tables(spark, data_dir))
+    return report.funnel_of(Tables(spark, data_dir), rules)
 
 
-def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_conversion(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How far marketed accounts got, by vertical and journey length, with subtotals."""
-    return journeys.funnel_conversion(entity_funnel(spark, data_dir))
+    return journeys.funnel_conversion(entity_funnel(spark, data_dir, rules))
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from funnelworks.operators.joins import carried_forward, enrich
 from funnelworks.operators.reshape import collapse_fanout, union_all
 from funnelworks.plans.attribution.journeys import (
     LOSS_TYPES,
-    PATHS,
     entity_funnel,
     journey_lengths,
     journey_steps,
+    path_steps,
     touch_paths,
 )
 from funnelworks.plans.attribution.milestones import latest_demo, latest_enrollment
@@ -79,18 +79,25 @@ def marketing_performance(tables: Tables, funnel: DataFrame, rules: Rules = RULE
 
 
 def write_marketing_performance(
-    tables: Tables, output_dir: str, rules: Rules = RULES, as_lists: bool = False
+    tables: Tables, output_dir: str, rules: Rules = RULES, as_lists: bool = False, as_steps: bool = False
 ) -> DataFrame:
     """Replace the stored report and the journeys beside it, and return the report as stored.
 
-    Paths have a table of their own with one row per ``entity_id``: repeating one on each of its touches would
-    grow with the square of its length. The report takes the journeys' lengths from that table.
+    Paths have a table of their own, ``entity_paths``: repeating one on each of its touches would grow with the
+    square of its length. The steps are stored once for both. The report needs only their counts and is written
+    first, so it is there even if a journey is too long for one row. ``as_steps`` writes ``entity_steps`` instead
+    of the paths, which has a row per step and so no such limit.
     """
     deals = materialize(latest_enrollment(tables.opportunities, rules), "deals")
-    paths = touch_paths(journey_steps(tables.touches, deals, rules), tables.crm_parties, rules.zone, as_lists)
-    lengths = publish(paths, output_dir, "entity_paths").drop(*PATHS)
+    steps = materialize(journey_steps(tables.touches, deals, rules), "journeys")
+    lengths = journey_lengths(steps, tables.crm_parties)
     funnel = entity_funnel(lengths, deals, latest_demo(tables.crm_activities, rules))
-    return publish(marketing_performance(tables, funnel, rules), output_dir, "marketing_performance")
+    report = publish(marketing_performance(tables, funnel, rules), output_dir, "marketing_performance")
+    if as_steps:
+        publish(path_steps(steps, tables.crm_parties, rules.zone), output_dir, "entity_steps")
+    else:
+        publish(touch_paths(steps, tables.crm_parties, rules.zone, as_lists), output_dir, "entity_paths")
+    return report
 
 
 def _weighted_credit() -> list[Column]:

@@ -15,7 +15,7 @@ firsts AS (
     WHERE ts IS NOT NULL AND channel IS NOT NULL
     ORDER BY ts, touch_id
 )
-SELECT party_id AS entity_id, kind, org_id, vertical, ts, lower(channel) AS channel,
+SELECT party_id AS entity_id, kind, org_id, vertical, ts, touch_id, lower(channel) AS channel,
        row_number() OVER (PARTITION BY party_id ORDER BY ts, touch_id) AS step,
        count(*) OVER (PARTITION BY party_id) AS steps,
        party_id IN (SELECT account_id FROM latest_enrollment) AS won

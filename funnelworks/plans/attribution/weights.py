@@ -12,9 +12,9 @@ from funnelworks.plans.leads.touches import TOUCH_ORDER
 WEIGHT_WINDOW_DAYS = 30
 
 
-def distinct_touches(touches: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
-    """The last live touch of each lead or account per channel and clock ``bucket`` of a few minutes."""
-    candidates = live_rows(touches, "ts").select(
+def burst_candidates(touches: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
+    """The live, dated touches with their lower-cased channel and clock ``bucket`` of a few minutes."""
+    return live_rows(touches, "ts").select(
         *TOUCH_ORDER,
         "lead_id",
         "account_id",
@@ -22,7 +22,11 @@ def distinct_touches(touches: DataFrame, minutes: int = BURST_MINUTES) -> DataFr
         F.lower("channel").alias("channel"),
         "subchannel",
     )
-    return latest_per_entity(candidates, TOUCH_ORDER, within=["bucket", "channel"]).selectExpr(
+
+
+def distinct_touches(touches: DataFrame, minutes: int = BURST_MINUTES) -> DataFrame:
+    """The last live touch of each lead or account per channel and clock ``bucket`` of a few minutes."""
+    return latest_per_entity(burst_candidates(touches, minutes), TOUCH_ORDER, within=["bucket", "channel"]).selectExpr(
         "touch_id", "entity_id", "ts", "bucket", "channel", "lower(subchannel) AS subchannel"
     )
 

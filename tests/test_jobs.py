@@ -7,10 +7,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from funnelworks import Tables, read_result
 from funnelworks.cli import build_parser, main
 from funnelworks.operators.constraints import ConstraintViolation
+from funnelworks.plans.attribution import journeys
 from funnelworks.plans.catalog import loading
 from funnelworks.plans.catalog.responses import CATALOG_SCHEMA
 from funnelworks.plans.upkeep.queries import load_live_touches
@@ -81,6 +83,18 @@ def test_a_rerun_replaces_the_attribution_report_and_the_paths_beside_it(run, st
     assert stored("entity_paths").isEmpty()
 
 
+def test_the_attribution_report_does_not_depend_on_paths_that_fit_a_row(run, stored, messy_dir, monkeypatch):
+    whole_paths = journeys.ordered_path
+    too_long = "raise_error('a path is too long') IS NULL"
+    monkeypatch.setattr(journeys, "ordered_path", lambda *arguments: whole_paths(*arguments).where(too_long))
+    with pytest.raises(PySparkException, match="too long"):
+        run("marketing_performance")
+    counts = defined_rows(messy_dir, "marketing_performance", "SELECT touch_id, touch_count FROM defined ORDER BY 1")
+    assert values(stored("marketing_performance"), *counts[0]) == [tuple(row.values()) for row in counts]
+    run("marketing_performance", "--as-steps")
+    assert values(stored("entity_steps")) == defined_values(messy_dir, "path_steps")
+
+
 @pytest.mark.parametrize(
     ("job", "table", "order"),
     [("upsell_report", "upsell_report", ("org_id", "ts")), ("todo_replay", "todo_lists", ("list_id", "task_no"))],
