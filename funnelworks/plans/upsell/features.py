@@ -4,7 +4,7 @@ A row's add-ons are two bit sets in catalog order: ``held`` and, among those, ``
 cheaper to shuffle and compare than the JSON text or one flag per feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,32 +14,8 @@ from funnelworks.functions.labels import contains_text
 from funnelworks.functions.payloads import parse_json_objects
 from funnelworks.operators.sequences import SLICE, Slicing
 from funnelworks.plans.subscriptions.events import HISTORY_ORDER
+from funnelworks.rules import FEATURE_NAMES, RULES, Rules
 
-# The add-on features that billing sells, in the order in which reports list them.
-FEATURE_NAMES = (
-    "marketing",
-    "booking_widget",
-    "time_tracking",
-    "service_agreements",
-    "employee_default_report",
-    "additional_employee",
-    "hide_time_tracking_card",
-    "old_mobile_billing",
-    "tags_report",
-    "unlimited_employees",
-    "add_employee",
-    "card_terminal",
-    "employee_custom_report",
-    "accounting_sync",
-    "employee_time_tracking",
-    "automation_hooks",
-    "employee_report",
-    "inter_company_chat",
-    "employee_live_map",
-    "mobile_intercom_support",
-    "intercom",
-    "sms_number",
-)
 # Quirks of the older substring rule: a feature it never sees as free, and one that a longer name hides.
 _NEVER_FREE_BY_SUBSTRING = "tags_report"
 _HIDDEN_BY_SUBSTRING = ("intercom", "mobile_intercom_support")
@@ -50,15 +26,26 @@ class FeatureCatalog:
     """The known features, and those whose changes are not worth reporting."""
 
     names: tuple[str, ...] = FEATURE_NAMES
-    untracked: tuple[str, ...] = ("sms_number",)
+    untracked: tuple[str, ...] = RULES.untracked_features
 
     def __post_init__(self) -> None:
         if not 0 < len(self.names) < 64 or not all(name.isidentifier() for name in self.names):
             raise ValueError("a catalog has 1 to 63 features, named with letters, digits and underscores")
+        if len({name.lower() for name in self.names}) < len(self.names):
+            raise ValueError("a catalog lists each feature once")
+
+    @classmethod
+    def of(cls, rules: Rules) -> "FeatureCatalog":
+        return cls(rules.features, rules.untracked_features)
 
     def bits(self, names: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(self.names) if name in names)
 
+    def changed_bits(self, sets: str = "") -> str:
+        """SQL for the tracked features that differ from ``previous`` and are not now free; ``sets`` is a prefix."""
+        differing = f"({sets}held ^ previous.{sets}held) | ({sets}free ^ previous.{sets}free)"
+        return f"coalesce(({differing}) & ~{sets}free & ~{self.bits(self.untracked)}L, 0)"
+
     def as_array(self) -> Column:
         return F.expr(f"array({', '.join(map(repr, self.names))})")
 
@@ -84,8 +71,13 @@ def _state(bit: int | str, held: str = "held", free: str = "free") -> str:
     return f"if(getbit({free}, {bit}) = 1, 'free', if(getbit({held}, {bit}) = 1, '1', '0'))"
 
 
-def _exact_sets(catalog: FeatureCatalog) -> Column:
-    """Bit sets from the JSON list in ``features``; text that is no complete JSON array holds nothing."""
+def _entries() -> Column:
+    """The JSON list in ``features``; null for text that is no complete JSON array or has no entry."""
+    return F.when(F.col("features").contains("{"), parse_json_objects("features", "name string, price double"))
+
+
+def _exact_sets(catalog: FeatureCatalog, entries: Column | None = None) -> Column:
+    """Bit sets from the ``entries`` of the JSON list, which are parsed here unless they are given."""
     bit_of = F.expr(f"map({', '.join(f'{name!r}, {1 << bit}L' for bit, name in enumerate(catalog.names))})")
 
     def add(sets: Column, entry: Column) -> Column:
@@ -94,8 +86,7 @@ def _exact_sets(catalog: FeatureCatalog) -> Column:
         return F.struct(sets["held"].bitwiseOR(bit).alias("held"), sets["free"].bitwiseOR(free).alias("free"))
 
     nothing = F.expr("named_struct('held', 0L, 'free', 0L)")
-    entries = parse_json_objects("features", "name string, price double")
-    return F.coalesce(F.when(F.col("features").contains("{"), F.aggregate(entries, nothing, add)), nothing)
+    return F.coalesce(F.aggregate(_entries() if entries is None else entries, nothing, add), nothing)
 
 
 def _substring_sets(catalog: FeatureCatalog) -> Column:
@@ -127,6 +118,13 @@ def with_feature_sets(rows: DataFrame, catalog: FeatureCatalog = CATALOG, match:
     return rows.select("*", F.inline_outer(F.array(rules[match](catalog))))
 
 
+def with_sets_by_catalog(rows: DataFrame, catalogs: Mapping[str, FeatureCatalog]) -> DataFrame:
+    """Add a struct of ``held`` and ``free`` under the name of each catalog, from one reading of the JSON."""
+    parsed = rows.select("*", F.explode_outer(F.array(_entries())).alias("entries"))
+    sets = {name: _exact_sets(catalog, F.col("entries")) for name, catalog in catalogs.items()}
+    return parsed.withColumns(sets).drop("entries")
+
+
 def feature_states(history: DataFrame, catalog: FeatureCatalog = CATALOG, match: str = "exact") -> DataFrame:
     """A free, paid or absent flag per history row and feature."""
     return with_feature_sets(history, catalog, match).select("history_id", *catalog.flags())
@@ -149,9 +147,14 @@ def feature_match_audit(history: DataFrame, catalog: FeatureCatalog = CATALOG) -
     return verdicts.groupBy("feature", "exact_state", "substring_state").agg(F.sum("count").alias("history_rows"))
 
 
+def count_delta() -> Column:
+    """The move in billing's own feature count since the ``previous`` row."""
+    return F.expr("featurecount - if(previous IS NULL, 0, previous.featurecount)")
+
+
 def count_deltas(paid: Column) -> dict[str, Column]:
-    """The move in billing's own feature count, the ``paid`` changes behind it, and what those leave over."""
-    moved = F.expr("featurecount - if(previous IS NULL, 0, previous.featurecount)")
+    """The ``count_delta``, the ``paid`` changes behind it, and what those leave over."""
+    moved = count_delta()
     return {"count_delta": moved, "paid_delta": paid, "free_delta": F.abs(moved) - paid}
 
 
@@ -167,10 +170,8 @@ def changed_features(
     # Slices lend each other raw text, so that every row is parsed once, just before the shuffle.
     lent = slicing.lend_ends(slicing.cut(history), ["features", "featurecount", *carry])
     steps = slicing.with_previous(with_feature_sets(lent, catalog, match), ["held", "free", "featurecount", *carry])
-    differing = "(held ^ previous.held) | (free ^ previous.free)"
-    changed_bits = F.expr(f"coalesce(({differing}) & ~free & ~{catalog.bits(catalog.untracked)}L, 0)")
     return (
-        steps.withColumn("changed_bits", changed_bits)
+        steps.withColumn("changed_bits", F.expr(catalog.changed_bits()))
         .withColumns({"changed": catalog.names_in("changed_bits"), **count_deltas(F.bit_count("changed_bits"))})
         .drop("changed_bits", SLICE)
     )

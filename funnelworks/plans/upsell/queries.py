@@ -2,13 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.upsell import adoption, features, report
+from funnelworks.plans.upsell import adoption, features, impact, report
+from funnelworks.plans.upsell.features import FeatureCatalog
 from funnelworks.reporting_calendar import CALENDAR, Calendar
 from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
+# The change of rules whose impact is shown unless another is given.
+PROPOSED_RULES = Rules(
+    features=(
+        *(name for name in RULES.features if name != "old_mobile_billing"),
+        "postcard_marketing",
+        "route_planner",
+    ),
+    untracked_features=(),
+    upsell_types=("Upsell", "Renewal"),
+    project_types=("Upsell", "Onboarding"),
+)
+
 
 def upsell_report(
     spark: SparkSession,
@@ -22,32 +35,37 @@ def upsell_report(
     """Store every plan change classified as upsell, downsell or loss, and as sales-led or self-served."""
     tables = Tables(spark, data_dir)
     evidence = report.sales_evidence(tables.opportunities, tables.crm_activities, rules)
-    rows = report.upsell_report(
-        tables.plan_history, tables.orgs, evidence, match=match, details=details, as_lists=as_lists
-    )
+    catalog = FeatureCatalog.of(rules)
+    rows = report.upsell_report(tables.plan_history, tables.orgs, evidence, catalog, match, details, as_lists)
     return publish(rows, output_dir or work_folder(spark, "upsell"), "upsell_report")
 
 
+def upsell_rule_impact(spark: SparkSession, data_dir: str, rules: Rules = PROPOSED_RULES) -> DataFrame:
+    """Every plan change that a business's own add-on catalog and sales record types would have judged differently."""
+    tables = Tables(spark, data_dir)
+    return impact.upsell_rule_impact(tables.plan_history, tables.opportunities, tables.crm_activities, rules)
+
+
 def upsell_ledger(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every upsell, downsell, loss and plan change with its plans, fees, add-ons and sales deal."""
     tables = Tables(spark, data_dir)
     evidence = report.sales_evidence(tables.opportunities, tables.crm_activities, rules)
-    return report.upsell_ledger(tables.plan_history, evidence)
+    return report.upsell_ledger(tables.plan_history, evidence, FeatureCatalog.of(rules))
 
 
-def feature_states(spark: SparkSession, data_dir: str, match: str = "exact") -> DataFrame:
+def feature_states(spark: SparkSession, data_dir: str, match: str = "exact", rules: Rules = RULES) -> DataFrame:
     """Each history row's add-on list as one free, paid or absent flag per feature."""
-    return features.feature_states(Tables(spark, data_dir).plan_history, match=match)
+    return features.feature_states(Tables(spark, data_dir).plan_history, FeatureCatalog.of(rules), match)
 
 
-def feature_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_match_audit(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Where the older substring rule and a real reading of the JSON disagree about add-ons."""
-    return features.feature_match_audit(Tables(spark, data_dir).plan_history)
+    return features.feature_match_audit(Tables(spark, data_dir).plan_history, FeatureCatalog.of(rules))
 
 
-def changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_features(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The paid add-ons that changed at each step of an organization's history."""
-    steps = features.changed_features(Tables(spark, data_dir).plan_history)
+    steps = features.changed_features(Tables(spark, data_dir).plan_history, FeatureCatalog.of(rules))
     return steps.select("history_id", "org_id", *report.DELTAS)
 
 
@@ -56,22 +74,25 @@ def net_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.net_headcount(Tables(spark, data_dir).orgs)
 
 
-def sales_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_evidence(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The latest upsell deal and completed upsell project of each organization."""
     tables = Tables(spark, data_dir)
-    return report.sales_evidence(tables.opportunities, tables.crm_activities)
+    return report.sales_evidence(tables.opportunities, tables.crm_activities, rules)
 
 
-def upsell_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsell_revenue(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Monthly recurring revenue won and lost by each kind of change."""
-    return report.upsell_revenue(Tables(spark, data_dir).plan_history, sales_evidence(spark, data_dir))
+    evidence = sales_evidence(spark, data_dir, rules)
+    return report.upsell_revenue(Tables(spark, data_dir).plan_history, evidence, FeatureCatalog.of(rules))
 
 
-def feature_adoption(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def feature_adoption(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """How many organizations hold each add-on at every month end."""
-    return adoption.feature_adoption(Tables(spark, data_dir).plan_history, calendar)
+    return adoption.feature_adoption(Tables(spark, data_dir).plan_history, calendar, FeatureCatalog.of(rules))
 
 
-def feature_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_bundles(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Sets of add-ons that organizations often hold together."""
-    return adoption.feature_bundles(Tables(spark, data_dir).plan_history)
+    return adoption.feature_bundles(Tables(spark, data_dir).plan_history, FeatureCatalog.of(rules))

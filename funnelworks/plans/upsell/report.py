@@ -54,12 +54,12 @@ def net_headcount(orgs: DataFrame) -> DataFrame:
 
 def sales_evidence(opportunities: DataFrame, activities: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per organization, its latest upsell deal and its latest completed upsell project."""
-    of_type = F.col("record_type").isin(list(rules.upsell_types))
-    deals = live_rows(opportunities.where(of_type), "org_id").selectExpr(
+    record_type = F.col("record_type")
+    deals = live_rows(opportunities.where(record_type.isin(list(rules.upsell_types))), "org_id").selectExpr(
         "org_id", "opportunity_id", "close_date AS upsell_close_date", "vertical AS upsell_vertical"
     )
     completed_upsells = (
-        live_rows(activities.where(of_type), "org_id")
+        live_rows(activities.where(record_type.isin(list(rules.project_types))), "org_id")
         .where("kind = 'project' AND status = 'Completed'")
         .selectExpr("org_id", "activity_id AS project_id", "status AS project_status")
     )
@@ -67,9 +67,9 @@ def sales_evidence(opportunities: DataFrame, activities: DataFrame, rules: Rules
     return latest_deal.join(latest_per_key(completed_upsells, ["org_id"], ["project_id"]), "org_id", "full")
 
 
-def classify_feature_change() -> Column:
+def classify_feature_change(paid_delta: Column) -> Column:
     """Fewer features are a loss once the plan is gone; more, with none paid for, can come with a new plan."""
-    paid = F.col("paid_delta") > 0
+    paid = paid_delta > 0
     plan_gone = F.isnull("plan_name") | (F.col("plan_name") == EXPIRED_PLAN)
     shrinking = case_when([(plan_gone, "loss"), (paid, "downsell")], "same")
     growing = case_when([(paid, "upsell"), (F.col("planchange") > 0, "plan change")], "same")
@@ -83,9 +83,17 @@ def classify_plan_change() -> Column:
     return case_when([(new_plan > old_plan, "plan upgrade"), (new_plan < old_plan, "plan downgrade")], "same")
 
 
-def classify_attach() -> Column:
-    """Sales gets the credit for what an organization bought if it ever had a dated deal or a project there."""
-    sales_led = F.isnotnull("upsell_close_date") | F.isnotnull("project_status")
+def with_purchase(history: DataFrame) -> DataFrame:
+    """Add ``has_purchase``. Deciding this before the shuffles leaves the JSON text behind."""
+    return history.withColumn("has_purchase", F.expr("planchange > 0 OR features != '[]'"))
+
+
+def classify_attach(evidence: str = "") -> Column:
+    """Sales gets the credit for what an organization bought if it ever had a dated deal or a project there.
+
+    ``evidence`` is what precedes the names of the sales evidence's columns, if anything.
+    """
+    sales_led = F.isnotnull(f"{evidence}upsell_close_date") | F.isnotnull(f"{evidence}project_status")
     attached = F.when(sales_led, "sales_attached").otherwise("self_attached")
     return F.when(F.col("has_purchase"), attached).otherwise("not_attached")
 
@@ -93,11 +101,9 @@ def classify_attach() -> Column:
 def _classified(
     history: DataFrame, per_org: DataFrame, catalog: FeatureCatalog, match: str, carry: Sequence[str] = ()
 ) -> DataFrame:
-    # Deciding this before the shuffles leaves the JSON text behind.
-    marked = history.withColumn("has_purchase", F.expr("planchange > 0 OR features != '[]'"))
-    return enrich(changed_features(marked, catalog, match, carry), per_org, ["org_id"]).withColumns(
+    return enrich(changed_features(with_purchase(history), catalog, match, carry), per_org, ["org_id"]).withColumns(
         {
-            "feature_change": classify_feature_change(),
+            "feature_change": classify_feature_change(F.col("paid_delta")),
             "plan_change": classify_plan_change(),
             "attach_type": classify_attach(),
         }

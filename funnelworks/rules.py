@@ -6,6 +6,32 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from funnelworks.functions.dates import UTC
 from funnelworks.operators.ranking import BURST_MINUTES
 
+# The add-on features that billing sells, in the order in which reports list them.
+FEATURE_NAMES = (
+    "marketing",
+    "booking_widget",
+    "time_tracking",
+    "service_agreements",
+    "employee_default_report",
+    "additional_employee",
+    "hide_time_tracking_card",
+    "old_mobile_billing",
+    "tags_report",
+    "unlimited_employees",
+    "add_employee",
+    "card_terminal",
+    "employee_custom_report",
+    "accounting_sync",
+    "employee_time_tracking",
+    "automation_hooks",
+    "employee_report",
+    "inter_company_chat",
+    "employee_live_map",
+    "mobile_intercom_support",
+    "intercom",
+    "sms_number",
+)
+
 
 def _rule(default: object, meaning: str):
     return field(default=default, metadata={"meaning": meaning})
@@ -32,7 +58,10 @@ class Rules:
     exit_entry_points: tuple[str, ...] = _rule(("cancellation",), "whole entry points, in any case, of a real exit")
     demo_types: tuple[str, ...] = _rule(("Sales Demo",), "record types of the demos that count")
     enrollment_types: tuple[str, ...] = _rule(("Enrollment",), "record types of the deals that enroll an account")
-    upsell_types: tuple[str, ...] = _rule(("Upsell",), "record types that show sales behind an upsell")
+    upsell_types: tuple[str, ...] = _rule(("Upsell",), "record types of the deals that show sales behind an upsell")
+    project_types: tuple[str, ...] = _rule(("Upsell",), "record types of the completed engagements that do so")
+    features: tuple[str, ...] = _rule(FEATURE_NAMES, "the add-on catalog, in the order in which reports list it")
+    untracked_features: tuple[str, ...] = _rule(("sms_number",), "add-ons whose changes do not count; all others' do")
     side_families: tuple[str, ...] = _rule(
         ("hardware", "services", "fees"), "product families, in any case, that are sold without a subscription"
     )

@@ -1,5 +1,6 @@
 """Business rules and the reporting time zone, by hand and against the SQL definitions with other literals."""
 
+import json
 import re
 
 import pytest
@@ -119,6 +120,72 @@ def test_upsell_record_types_decide_whether_sales_gets_the_credit(spark, make_ta
     assert values(upsell.upsell_report(spark, folder, rules=own_rules), "attach_type") == ["sales_attached"]
 
 
+def test_an_own_catalog_decides_the_flags_and_which_changes_count(spark, make_tables, tmp_path):
+    def holding(history_id, *names):
+        features = json.dumps([{"name": name, "price": 5} for name in names])
+        return plan_row(history_id, f"2024-01-0{history_id}", features=features, featurecount=len(names))
+
+    history = [holding(1), holding(2, "drones"), holding(3, "drones", "marketing"), holding(4, "drones", "marketing")]
+    visit = demo(7, "A", "2024-01-01", org_id=1, kind="project", record_type="Visit", status="Completed")
+    folder = make_tables(plan_history=history, crm_activities=[visit])
+    options = ["--features", "marketing", "drones", "--untracked-features", "marketing"]
+    main(["upsell_report", "--input", folder, "--output", str(tmp_path), *options])
+    report = read_result(spark, str(tmp_path), "upsell_report")
+    assert [name for name in report.columns if name.endswith("_flag")] == ["marketing_flag", "drones_flag"]
+    assert values(report.where("feature_change = 'upsell'"), "history_id", "changed") == [(2, "drones")]
+
+    own = Rules(features=("marketing", "drones"), untracked_features=("marketing",), project_types=("Visit",))
+    assert values(upsell.sales_evidence(spark, folder, own), "project_id") == [7]
+    assert values(upsell.upsell_rule_impact(spark, folder, own).drop("org_id", "ts", "opportunity_id")) == [
+        (2, "", "drones", "same", "upsell", "self_attached", "sales_attached", 7),
+        (3, "marketing", "", "upsell", "same", "self_attached", "sales_attached", 7),
+        (4, "", "", "same", "same", "self_attached", "sales_attached", 7),
+    ]
+
+
+def test_proposing_the_standard_upsell_rules_changes_nothing(spark, messy_dir):
+    assert upsell.upsell_rule_impact(spark, messy_dir, Rules()).isEmpty()
+
+
+@pytest.mark.parametrize("rules", [Rules(), attribution.PROPOSED_RULES], ids=["standard", "proposed"])
+def test_lineage_keeps_just_what_the_detail_queries_return(spark, messy_dir, rules):
+    kept = attribution.attribution_lineage(spark, messy_dir, rules).where("verdict = 'kept'")
+    details = {
+        "deal": values(attribution.latest_enrollment(spark, messy_dir, rules), "opportunity_id"),
+        "demo": values(attribution.latest_demo(spark, messy_dir, rules), "activity_id"),
+        "touch": values(attribution.dedup_bursts(spark, messy_dir, rules), "touch_id"),
+    }
+    assert values(kept, "source", "record_id") == [(source, one) for source, ids in details.items() for one in ids]
+
+
+def test_lineage_gives_the_first_reason_and_the_record_that_won(spark, make_tables):
+    touches = [
+        touch(1, "2024-01-01 10:00", "L", channel=None),
+        touch(2, "2024-01-01 10:01", "L", "A", channel=None),
+        touch(3, "2024-01-01 10:02", None, "A", channel=None),
+        touch(4, None, is_deleted=None),
+        touch(5, None),
+        touch(6, None, "L"),
+    ]
+    deals = [
+        deal(7, "A", "2024-01-01", "Fees", is_closed=None),
+        deal(8, "A", "2024-01-01", "Fees"),
+        deal(9, "A", "2024-01-01", record_type=None, close_date=None),
+    ]
+    lineage = attribution.attribution_lineage(spark, make_tables(touches=touches * 2, opportunities=deals))
+    assert values(lineage, "record_id", "verdict", "superseded_by") == [
+        (1, "superseded", 2),
+        (2, "superseded", 3),
+        (3, "kept", None),
+        (4, "deleted", None),
+        (5, "no_entity", None),
+        (6, "undated", None),
+        (7, "open", None),
+        (8, "no_product", None),
+        (9, "other_type", None),
+    ]
+
+
 @pytest.mark.parametrize("setting", [{"zone": "Mars/Olympus"}, {"zone": "America"}, {"zone": ""}, {"burst_minutes": 0}])
 def test_impossible_rules_are_refused(setting):
     with pytest.raises(ValueError):

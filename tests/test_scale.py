@@ -84,7 +84,7 @@ def plans_run_by(spark, messy_dir, plan_of, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["upsell_report", "feature_adoption", "parse_responses"])
+@pytest.mark.parametrize("name", ["upsell_report", "upsell_rule_impact", "feature_adoption", "parse_responses"])
 def test_no_json_parse_is_repeated(plans_run_by, name):
     parsed_types = re.findall(r"from_json\((ArrayType\(\w+)", plans_run_by(name))
     assert parsed_types and len(parsed_types) == len(set(parsed_types))
@@ -96,6 +96,8 @@ def test_no_json_parse_is_repeated(plans_run_by, name):
         ("marketing_performance", {"touches": 2, "opportunities": 1}),
         ("kpi_backfill", {"touches": 3, "plan_history": 4}),
         ("lead_efficiency", {"touches": 3}),
+        ("lead_closes", {"touches": 1}),
+        ("attribution_lineage", {"touches": 2}),
         ("observed_spine", {"touches": 1, "ad_spend": 1}),
         ("touch_tiers", {"touches": 1}),
         ("enrollment_journeys", {"touches": 1, "plan_history": 1}),
