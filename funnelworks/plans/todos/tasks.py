@@ -8,9 +8,11 @@ was first completed, and when its list was last cleared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.columns import flag, sums
 from funnelworks.operators.changes import delete_by_key, delete_where, rows_to_append
 from funnelworks.operators.constraints import check_constraints, passes, text_rules
 from funnelworks.operators.joins import enrich
+from funnelworks.operators.reshape import union_all
 from funnelworks.operators.sequences import Slicing, running_count
 from funnelworks.sources.stored import BatchLog
 from funnelworks.sources.workspace import materialize
@@ -32,18 +34,21 @@ def check_adds(requests: DataFrame) -> DataFrame:
     return check_constraints(requests.where("verb = 'add'"), ["request_id"], _task_rules(), context=["list_id"])
 
 
-def replay(requests: DataFrame) -> DataFrame:
-    """The tasks that remain once every list's requests have taken effect in ``request_id`` order."""
+def _numbered(requests: DataFrame) -> DataFrame:
+    """The requests about single tasks, each with the number of tasks that these have ``created`` up to it."""
     about_tasks = requests.where(_is_valid_add() | F.col("verb").isin("complete", "delete"))
     once = about_tasks.select("request_id", "list_id", "verb", "task_no", "task_text").distinct()
-    numbered = running_count(once, Slicing(requests, "list_id", ["request_id"]), F.col("verb") == "add", "created")
+    return running_count(once, Slicing(requests, "list_id", ["request_id"]), F.col("verb") == "add", "created")
+
+
+def _remaining(numbered: DataFrame, requests: DataFrame) -> DataFrame:
     tasks = (
         numbered.withColumn("task_no", F.expr("if(verb = 'add', created, task_no)"))
         .where("task_no BETWEEN 1 AND created")
         .groupBy("list_id", "task_no")
         .agg(
             F.expr("max(task_text) FILTER (WHERE verb = 'add') AS task_text"),
-            F.min("request_id").alias("added_at"),
+            F.expr("min(request_id) FILTER (WHERE verb = 'add') AS added_at"),
             F.expr("min(request_id) FILTER (WHERE verb = 'complete') AS completed_at"),
             F.expr("bool_or(verb = 'delete') AS deleted"),
         )
@@ -56,29 +61,43 @@ def replay(requests: DataFrame) -> DataFrame:
             F.expr("max(request_id) FILTER (WHERE verb = 'delete_completed') AS tidied_at"),
         )
     )
-    gone = "deleted OR added_at < emptied_at OR completed_at < tidied_at"
+    gone = "added_at IS NULL OR deleted OR added_at < emptied_at OR completed_at < tidied_at"
     return delete_where(enrich(tasks, sweeps, ["list_id"]), gone).selectExpr(
         "list_id", "task_no", "task_text", "completed_at IS NOT NULL AS complete"
     )
 
 
-def list_summaries(requests: DataFrame) -> DataFrame:
-    """Task counts and the last request of every list that has had one. The requests hold no copies."""
-    activity = requests.groupBy("list_id").agg(
-        F.count_if(_is_valid_add()).alias("created_tasks"),
-        F.count_if(F.col("verb") == "add").alias("adds"),
-        F.max("request_id").alias("last_request_id"),
+def replay(requests: DataFrame) -> DataFrame:
+    """The tasks that remain once every list's requests have taken effect in ``request_id`` order."""
+    return _remaining(_numbered(requests), requests)
+
+
+def resume(requests: DataFrame, summaries: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``replay`` without texts, for requests that follow all those which left some ``summaries`` and ``tasks``."""
+    numbered = enrich(_numbered(requests), summaries.select("list_id", "created_tasks"), ["list_id"])
+    continued = numbered.withColumn("created", F.col("created") + F.zeroifnull("created_tasks"))
+    long_ago = tasks.selectExpr(
+        "list_id",
+        "task_no",
+        "task_no AS created",
+        f"{-(1 << 63)}L AS request_id",
+        "explode(if(complete, array('add', 'complete'), array('add'))) AS verb",
     )
-    tasks = replay(requests)
-    remaining = tasks.groupBy("list_id").agg(F.count("*").alias("tasks"), F.count_if("complete").alias("done"))
-    return activity.join(remaining, "list_id", "left").selectExpr(
+    return _remaining(union_all(continued, long_ago), requests).drop("task_text")
+
+
+def list_summaries(requests: DataFrame, earlier: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Task counts and the last request per list, from its ``earlier`` summary if any. The requests hold no copies."""
+    activity = requests.select(
         "list_id",
-        "coalesce(tasks - done, 0) AS open_tasks",
-        "coalesce(done, 0) AS complete_tasks",
-        "created_tasks",
-        "adds - created_tasks AS rejected_adds",
-        "last_request_id",
+        flag(_is_valid_add()).alias("created_tasks"),
+        flag((F.col("verb") == "add") & ~_is_valid_add()).alias("rejected_adds"),
+        F.col("request_id").alias("last_request_id"),
     )
+    tasks = remaining.selectExpr("list_id", "int(NOT complete) AS open_tasks", "int(complete) AS complete_tasks")
+    counts = sums(["open_tasks", "complete_tasks", "created_tasks", "rejected_adds"])
+    parts = union_all(activity, earlier.select(*activity.columns), tasks)
+    return parts.groupBy("list_id").agg(*counts, F.max("last_request_id").alias("last_request_id"))
 
 
 def insert_tasks(requests: DataFrame, table_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ the arrival order and batch size, a table ends up as if all rows had been there
 
 from funnelworks.streaming.billing import ExitMatches, FeatureDeltas, PaymentTotals
 from funnelworks.streaming.catalog import LiveCatalog
+from funnelworks.streaming.costs import ChannelCosts
 from funnelworks.streaming.live_table import LiveTable
 from funnelworks.streaming.todos import TodoLists
 from funnelworks.streaming.touches import CategoryTouches, FirstAndLastTouch, TouchBursts, TouchSessions
@@ -14,6 +15,7 @@ LIVE_TABLES: dict[str, type[LiveTable]] = {
     "touch_bursts": TouchBursts,
     "last_touch": FirstAndLastTouch,
     "category_touches": CategoryTouches,
+    "channel_costs": ChannelCosts,
     "touch_sessions": TouchSessions,
     "payment_totals": PaymentTotals,
     "feature_deltas": FeatureDeltas,

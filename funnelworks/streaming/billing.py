@@ -12,10 +12,10 @@ from funnelworks.operators.sequences import Slicing, previous_values
 from funnelworks.plans.payments.volume import method_payments
 from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, HISTORY_ORDER
 from funnelworks.sources.files import child
-from funnelworks.sources.stored import WITHDRAWN, BatchLog
-from funnelworks.sources.workspace import cached
+from funnelworks.sources.stored import WITHDRAWN, BatchLog, KeyedTable
+from funnelworks.sources.workspace import cached, materialized
 from funnelworks.streaming.copies import first_arrivals
-from funnelworks.streaming.live_table import KeyedLiveTable, LiveTable
+from funnelworks.streaming.live_table import KeyedLiveTable, LiveTable, with_lateness
 
 EXIT_LANES = 16
 
@@ -65,8 +65,9 @@ def _restated_deltas(recent: DataFrame, batch_id: int) -> DataFrame:
 class FeatureDeltas(KeyedLiveTable):
     """The history rows on which an organization's feature count moved.
 
-    A late row slips in before a stored one and changes that row's deltas. Each batch is therefore logged,
-    and its rows and their successors are restated from the logged history of the organizations it names.
+    Rows that come in order need only their organization's latest row, which is kept. A late row slips in before a
+    stored one and changes that row's deltas. For that case each batch is logged, and the late rows and their
+    successors are restated from the logged history of their organizations.
     """
 
     source = "plan_history"
@@ -80,16 +81,29 @@ class FeatureDeltas(KeyedLiveTable):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.log = BatchLog(spark, child(output_dir, "log"), self.log_schema, bucket_by="org_id")
+        self.latest = KeyedTable(
+            spark, child(output_dir, "latest"), self.log_schema, ["org_id"], HISTORY_ORDER, bucket_by="org_id"
+        )
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         used = having(rows, "org_id", "ts", "featurecount")
         return used.select("org_id", *HISTORY_ORDER, "featurecount", "featuresum")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.log.write_batch(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-            with cached(_recent_history(self.log.read(matching=batch.select("org_id")), batch)) as recent:
-                self.table.write_batch(_restated_deltas(recent, batch_id), batch_id)
+        if batch_id and not self.latest.versions():
+            self._keep_latest(self.log.read(), batch_id - 1)
+        with cached(batch.withColumn("arrived_in", F.lit(batch_id).cast("long"))) as arrived:
+            self.log.write_batch(arrived, batch_id)
+            latest = self.latest.read(matching=arrived.select("org_id"))
+            with materialized(with_lateness(latest, arrived, "org_id", HISTORY_ORDER), "latest") as known:
+                logged = self.log.read(matching=known.where("is_late").select("org_id"))
+                earlier = union_all(logged, known.where("NOT is_late")).where(f"arrived_in < {batch_id}")
+                with cached(_recent_history(union_all(arrived, earlier.drop("is_late")), arrived)) as recent:
+                    self.table.write_batch(_restated_deltas(recent, batch_id), batch_id)
+            self._keep_latest(arrived, batch_id)
+
+    def _keep_latest(self, rows: DataFrame, batch_id: int) -> None:
+        self.latest.write_batch(latest_per_key(rows, ["org_id"], HISTORY_ORDER), batch_id)
 
 
 class ExitMatches(LiveTable):

@@ -2,15 +2,19 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import ClassVar
+from urllib.parse import unquote, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.operators.joins import enrich
+from funnelworks.rules import RULES, Rules
 from funnelworks.session import stream_settings
-from funnelworks.sources.files import child, matching_paths
+from funnelworks.sources.files import child, make_folder, matching_paths
 from funnelworks.sources.stored import BatchLog, KeyedTable, SnapshotTable
 from funnelworks.sources.tables import LandingFolder, scan_table
 
@@ -18,23 +22,35 @@ _ORIGIN = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modif
 
 
 class InputChangedError(ValueError):
-    """A live table was asked to go on from another input than the one that it has taken in so far."""
+    """A live table was asked to go on from another input, or under other rules, than so far."""
+
+
+def with_lateness(latest: DataFrame, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The ``latest`` stored row of each key that the batch names, and whether a new row ``is_late``: not after it."""
+    position = F.struct(*order)
+    arrivals = latest.join(batch.groupBy(key).agg(F.min(position).alias("_earliest")), key)
+    return arrivals.withColumn("is_late", F.col("_earliest") <= position).drop("_earliest")
 
 
 class LiveTable(ABC):
     """A result, stored as ``table`` under ``output_dir``, that is fed by a stream of the input table ``source``.
 
     The checkpoint lies beside the result, so a new instance on the same folder resumes where one stopped.
-    ``static`` names the input tables, if any, that a subclass takes as further constructor arguments.
+    ``static`` names the input tables, if any, that a subclass takes as further constructor arguments, and
+    ``further_sources`` those that it reads as streams too. ``uses_rules`` names the rules that shape its rows.
     """
 
     source: ClassVar[str]
+    further_sources: ClassVar[tuple[str, ...]] = ()
+    uses_rules: ClassVar[tuple[str, ...]] = ()
     schema: ClassVar[str]
     static: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = RULES) -> None:
         self.spark = spark
+        self.rules = rules
+        self.sources = (self.source, *self.further_sources)
         self.output_dir = output_dir
         self.table = self._open_table(child(output_dir, "table"))
 
@@ -42,7 +58,7 @@ class LiveTable(ABC):
         return BatchLog(self.spark, path, self.schema)
 
     @abstractmethod
-    def _updates(self, rows: DataFrame) -> DataFrame:
+    def _updates(self, rows: DataFrame, *further: DataFrame) -> DataFrame:
         """The streaming part of the job. Unless ``_store`` is overridden, it yields the rows to store."""
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,43 +68,61 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
         return self.table.read()
 
-    def start(self, rows: DataFrame, before_batch: Callable[[], None] | None = None, **trigger) -> StreamingQuery:
-        """Follow any stream with the source's columns; ``trigger`` is passed on to Spark."""
+    def _rules_marker(self, rules: Rules) -> str:
+        return "rules-" + urlencode({name: getattr(rules, name) for name in self.uses_rules})
+
+    def _hold_to_rules(self) -> None:
+        """Note the rules at the first start, and refuse others later. A table without a note has the standard ones."""
+        wanted = self._rules_marker(self.rules)
+        noted = [path.rpartition("/")[2] for path in matching_paths(self.spark, self.output_dir, "rules-*")]
+        if not noted and self.table.versions():
+            noted = [self._rules_marker(RULES)]
+        if noted not in ([], [wanted]):
+            raise InputChangedError(f"{self.output_dir} was built under other {unquote(noted[0])}; use a new folder")
+        make_folder(self.spark, child(self.output_dir, wanted))
+
+    def start(self, *streams: DataFrame, before_batch: Callable[[], None] | None = None, **trigger) -> StreamingQuery:
+        """Follow any streams with the sources' columns; ``trigger`` is passed on to Spark."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
             if before_batch:
                 before_batch()
             self._store(batch, batch_id)
 
-        writer = self._updates(rows).writeStream.outputMode(self.output_mode).foreachBatch(store)
+        if self.uses_rules:
+            self._hold_to_rules()
+        writer = self._updates(*streams).writeStream.outputMode(self.output_mode).foreachBatch(store)
         writer = writer.option("checkpointLocation", child(self.output_dir, "checkpoint"))
         with stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def follow(self, landing_dir: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Follow the Parquet files that land in a folder, in place. One that lacks a column stops the stream."""
+    def follow(self, landing: str | Sequence[str], files_per_batch: int | None = None, **trigger) -> StreamingQuery:
+        """Follow the Parquet files that land in a folder per source, in place. One that lacks a column stops it."""
+        paths = [landing] if isinstance(landing, str) else landing
+        if len(paths) != len(self.sources):
+            raise ValueError(f"name one landing folder for each of {', '.join(self.sources)}")
         if matching_paths(self.spark, self.output_dir, "pieces"):
             raise InputChangedError(f"{self.output_dir} is fed by replays; following files would count rows twice")
-        return self._follow(landing_dir, files_per_batch, **trigger)
+        folders = [LandingFolder(self.spark, path, source) for path, source in zip(paths, self.sources)]
 
-    def _follow(self, path: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
-        landing = LandingFolder(self.spark, path, self.source)
-        landing.check_new_files()
-        return self.start(landing.stream(files_per_batch), landing.check_new_files, **trigger)
+        def check_new_files() -> None:
+            for folder in folders:
+                folder.check_new_files()
 
-    def catch_up(self, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        check_new_files()
+        # A run that only catches up has settled on its files by its first batch.
+        before_batch = cache(check_new_files) if trigger.get("availableNow") else check_new_files
+        return self.start(*[folder.stream(files_per_batch) for folder in folders], before_batch=before_batch, **trigger)
+
+    def catch_up(self, landing: str | Sequence[str], files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have landed since the last run, then stop and return the result."""
-        self.follow(landing_dir, files_per_batch, availableNow=True).awaitTermination()
+        self.follow(landing, files_per_batch, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Stream a folder's stored source table through in about ``batches``, and return the result.
-
-        A batch is made of whole files, so the rows are first copied into pieces that remember the file they came
-        from. A later replay takes in the files that were added, and stops if one has changed or gone.
-        """
-        history = scan_table(self.spark, data_dir, self.source).selectExpr("*", _ORIGIN)
-        pieces = SnapshotTable(self.spark, child(self.output_dir, "pieces"))
+    def _history_as_stream(self, data_dir: str, source: str, batches: int) -> DataFrame:
+        history = scan_table(self.spark, data_dir, source).selectExpr("*", _ORIGIN)
+        folder = child(self.output_dir, "pieces" if source == self.source else f"pieces-{source}")
+        pieces = SnapshotTable(self.spark, folder)
         if earlier := pieces.versions():
             taken = self.spark.read.parquet(*earlier.values()).select("origin").distinct()
             if changed := taken.subtract(history.select("origin").distinct()).first():
@@ -101,8 +135,17 @@ class LiveTable(ABC):
         if new_rows or not earlier:
             cut = pieces.replace(history, maxRecordsPerFile=math.ceil(new_rows / batches))
             files_per_batch = max(1, round(len(cut.inputFiles()) / batches))
-        finished = ",".join(folder.rpartition("/")[2] for folder in pieces.versions().values())
-        self._follow(child(pieces.path, f"{{{finished}}}"), files_per_batch, availableNow=True).awaitTermination()
+        finished = ",".join(version.rpartition("/")[2] for version in pieces.versions().values())
+        return LandingFolder(self.spark, child(folder, f"{{{finished}}}"), source).stream(files_per_batch)
+
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream a folder's stored source tables through in about ``batches``, and return the result.
+
+        A batch is made of whole files, so the rows are first copied into pieces that remember the file they came
+        from. A later replay takes in the files that were added, and stops if one has changed or gone.
+        """
+        streams = [self._history_as_stream(data_dir, source, batches) for source in self.sources]
+        self.start(*streams, availableNow=True).awaitTermination()
         return self.read()
 
 

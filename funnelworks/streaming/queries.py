@@ -2,23 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import scan_table
 from funnelworks.sources.workspace import work_folder
 from funnelworks.streaming.billing import ExitMatches, FeatureDeltas, PaymentTotals
 from funnelworks.streaming.catalog import LiveCatalog
+from funnelworks.streaming.costs import ChannelCosts
 from funnelworks.streaming.live_table import LiveTable
 from funnelworks.streaming.todos import TodoLists
 from funnelworks.streaming.touches import CategoryTouches, FirstAndLastTouch, TouchBursts, TouchSessions
 
+# The business whose channel costs are shown unless other rules are given.
+EXAMPLE_RULES = Rules(zone="America/Los_Angeles", burst_minutes=5)
 
-def _replayed(kind: type[LiveTable], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+
+def _replayed(
+    kind: type[LiveTable], spark: SparkSession, data_dir: str, output_dir: str | None, **options: Rules
+) -> DataFrame:
     static = [scan_table(spark, data_dir, name) for name in kind.static]
-    return kind(spark, output_dir or work_folder(spark, "stream"), *static).replay(data_dir)
+    return kind(spark, output_dir or work_folder(spark, "stream"), *static, **options).replay(data_dir)
 
 
-def stream_touch_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_touch_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Bursts of account touches, collapsed as they arrive."""
-    return _replayed(TouchBursts, spark, data_dir, output_dir)
+    return _replayed(TouchBursts, spark, data_dir, output_dir, rules=rules)
 
 
 def stream_last_touch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,9 +35,18 @@ def stream_last_touch(spark: SparkSession, data_dir: str, output_dir: str | None
     return _replayed(FirstAndLastTouch, spark, data_dir, output_dir)
 
 
-def stream_category_touches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_category_touches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Daily touch counts per category, with past days corrected by late touches."""
-    return _replayed(CategoryTouches, spark, data_dir, output_dir)
+    return _replayed(CategoryTouches, spark, data_dir, output_dir, rules=rules)
+
+
+def stream_channel_costs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = EXAMPLE_RULES
+) -> DataFrame:
+    """Each channel's daily cost per touch in a business's own zone and burst length, as touches and spend arrive."""
+    return _replayed(ChannelCosts, spark, data_dir, output_dir, rules=rules)
 
 
 def stream_touch_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,21 +1,33 @@
 """Task counts per to-do list, kept current as requests arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelworks.plans.todos.tasks import list_summaries
+from funnelworks.operators.changes import delete_by_key
+from funnelworks.operators.reshape import union_all
+from funnelworks.plans.todos.tasks import list_summaries, replay, resume
 from funnelworks.sources.files import child
 from funnelworks.sources.schemas import SCHEMAS
-from funnelworks.sources.stored import BatchLog
-from funnelworks.sources.workspace import cached
+from funnelworks.sources.stored import WITHDRAWN, BatchLog, KeyedTable
+from funnelworks.sources.workspace import materialized
 from funnelworks.streaming.copies import first_arrivals
-from funnelworks.streaming.live_table import KeyedLiveTable
+from funnelworks.streaming.live_table import KeyedLiveTable, with_lateness
+
+_TASK = ("list_id", "task_no")
+
+
+def _task_changes(stored: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The tasks that are new or have changed, and as withdrawn, those that are gone."""
+    both = union_all(stored.withColumnRenamed("complete", "was_complete"), remaining)
+    tasks = both.groupBy(*_TASK).agg(*[F.max(name).alias(name) for name in ("complete", "was_complete")])
+    return tasks.where("NOT (complete <=> was_complete)").withColumn(WITHDRAWN, F.isnull("complete"))
 
 
 class TodoLists(KeyedLiveTable):
     """Open, completed, created and rejected tasks per list.
 
-    A late add renumbers every task after it and so redirects later requests. No running total survives
-    that, so requests are logged and each batch replays the lists that it names.
+    Requests that come in order are applied to the list's remaining tasks. A late add renumbers every task after it
+    and so redirects later requests; for that case requests are logged, and the list is replayed from its log.
     """
 
     source = "todo_requests"
@@ -24,16 +36,28 @@ class TodoLists(KeyedLiveTable):
         created_tasks bigint, rejected_adds bigint, last_request_id bigint
     """
     keys = ("list_id",)
+    bucket_by = "list_id"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.log = BatchLog(spark, child(output_dir, "log"), SCHEMAS[self.source], bucket_by="list_id")
+        task_schema = "list_id bigint, task_no bigint, complete boolean"
+        self.tasks = KeyedTable(spark, child(output_dir, "tasks"), task_schema, _TASK, bucket_by="list_id")
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         return first_arrivals(rows, "request_id")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.log.write_batch(batch, batch_id)
-            with cached(self.log.read(matching=batch.select("list_id"))) as requests:
-                self.table.write_batch(list_summaries(requests), batch_id)
+        if batch_id and not self.tasks.versions():
+            self.tasks.write_batch(replay(self.log.read()), batch_id - 1)
+        with materialized(batch, "requests") as arrived:
+            self.log.write_batch(arrived, batch_id)
+            lists = arrived.selectExpr("list_id", "request_id AS last_request_id")
+            summaries, stored = (table.read(matching=lists.select("list_id")) for table in (self.table, self.tasks))
+            with materialized(with_lateness(summaries, lists, "list_id", ["last_request_id"]), "lists") as known:
+                late, in_order = known.where("is_late").select("list_id"), known.where("NOT is_late")
+                requests = union_all(delete_by_key(arrived, late), self.log.read(matching=late))
+                with materialized(resume(requests, in_order, delete_by_key(stored, late)), "tasks") as remaining:
+                    # The summaries go first: a retry then finds their lists late, and replays them from the log.
+                    self.table.write_batch(list_summaries(requests, in_order, remaining), batch_id)
+                    self.tasks.write_batch(_task_changes(stored, remaining), batch_id)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import clock_slot, time_bucket
+from funnelworks.functions.dates import clock_slot, local_date, time_bucket
 from funnelworks.operators.filters import live_rows
 from funnelworks.operators.joins import enrich
-from funnelworks.operators.ranking import BURST_MINUTES
 from funnelworks.plans.leads.categories import categorize
 from funnelworks.plans.leads.touches import TOUCH_ORDER, with_channel_label, with_entity
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import WITHDRAWN
 from funnelworks.sources.workspace import cached
 from funnelworks.streaming.copies import first_arrivals
@@ -22,9 +22,10 @@ def _first_deliveries(touches: DataFrame, *columns: str) -> DataFrame:
 
 
 class TouchBursts(KeyedLiveTable):
-    """Per account, channel and ten-minute slot, the last touch and how many there were."""
+    """Per account, channel and clock slot of a burst's length, the last touch and how many there were."""
 
     source = "touches"
+    uses_rules = ("burst_minutes",)
     schema = """
         account_id string, channel string, bucket timestamp_ntz,
         touch_id bigint, ts timestamp_ntz, burst_size bigint
@@ -35,7 +36,7 @@ class TouchBursts(KeyedLiveTable):
         used = with_channel_label(live_rows(rows, "ts", "account_id"))
         return (
             _first_deliveries(used, "ts", "account_id", "channel")
-            .groupBy("account_id", "channel", time_bucket("ts", BURST_MINUTES).alias("bucket"))
+            .groupBy("account_id", "channel", time_bucket("ts", self.rules.burst_minutes).alias("bucket"))
             .agg(F.max(F.struct(*TOUCH_ORDER)).alias("latest"), F.count("*").alias("burst_size"))
             .select(*self.keys, "latest.*", "burst_size")
         )
@@ -64,22 +65,23 @@ class FirstAndLastTouch(KeyedLiveTable):
 
 
 class CategoryTouches(KeyedLiveTable):
-    """Daily touch counts per category of the static ``channels`` mapping."""
+    """Touch counts per local day and category of the static ``channels`` mapping."""
 
     source = "touches"
     static = ("channels",)
+    uses_rules = ("zone",)
     schema = "date date, category string, touch_count bigint, account_touches bigint"
     keys = ("date", "category")
 
-    def __init__(self, spark: SparkSession, output_dir: str, channels: DataFrame) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, channels: DataFrame, rules: Rules = RULES) -> None:
+        super().__init__(spark, output_dir, rules)
         self.channels = channels
 
     def _updates(self, rows: DataFrame) -> DataFrame:
         touches = _first_deliveries(live_rows(rows, "ts"), "ts", "account_id", "channel")
         return (
             categorize(touches, self.channels)
-            .groupBy(F.to_date("ts").alias("date"), "category")
+            .groupBy(local_date("ts", self.rules.zone).alias("date"), "category")
             .agg(F.count("*").alias("touch_count"), F.count("account_id").alias("account_touches"))
         )
 
