@@ -1,7 +1,6 @@
 """Finding elements in raw, often malformed HTML. Pages are independent, so extraction needs no shuffle."""
 
 import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from html import entities, unescape
@@ -42,21 +41,21 @@ _RAW_NAME = rf"(?:script|style)(?=[{_SPACE}/>])()"
 _RAW_TEXT = rf"\2(?:[^<]++|<(?!/\1[{_SPACE}/>]))*+"
 _TAG = f"({_RAW_NAME}|{_NAME}){_ATTRIBUTES}>(?:{_RAW_TEXT})?"
 # Group 1 is a tag's name, after '/' for an end tag. It is empty for a comment and for a cut-off tag.
-_MARKUP = f"(?is)<(?:{_COMMENT}|{_TAG}|{_NAME}.*+)"
+MARKUP = f"(?is)<(?:{_COMMENT}|{_TAG}|{_NAME}.*+)"
 # An attribute's name, and its value in one of three spellings.
 _VALUE = rf"""(?:"([^"]*+)"|'([^']*+)'|([^{_SPACE}>]*+))"""
 _ATTRIBUTE = rf"([^{_SPACE}/>][^{_SPACE}/>=]*+)(?:[{_SPACE}]*+=[{_SPACE}]*+{_VALUE})?"
-_REFERENCE = r"&(?:#([0-9]++)|#[xX]([0-9a-fA-F]++)|([A-Za-z0-9]++));"
+REFERENCE = r"&(?:#([0-9]++)|#[xX]([0-9a-fA-F]++)|([A-Za-z0-9]++));"
 
 
-def _element_name(tag: str) -> str:
+def element_name(tag: str) -> str:
     name = tag.removeprefix("<").removesuffix(">").lower()
     if name not in ELEMENT_NAMES:
         raise ValueError(f"{tag!r} is not an HTML element name")
     return name
 
 
-def _spans(html: str, wanted: str) -> Iterator[tuple[int, int]]:
+def element_spans(html: str, wanted: str) -> Iterator[tuple[int, int]]:
     """Where each ``wanted`` element of a page starts and ends, in the order of the start tags."""
     open_elements: list[tuple[str, int]] = []
     depths: defaultdict[str, list[int]] = defaultdict(list)
@@ -69,7 +68,7 @@ def _spans(html: str, wanted: str) -> Iterator[tuple[int, int]]:
             if name == wanted:
                 finished.append((start, end))
 
-    for token in re.finditer(_MARKUP, html, re.ASCII):
+    for token in re.finditer(MARKUP, html, re.ASCII):
         name = (token[1] or "").lower()
         if name.startswith("/"):
             if depths[name[1:]]:
@@ -93,60 +92,35 @@ def _spans(html: str, wanted: str) -> Iterator[tuple[int, int]]:
 
 
 def _elements(html: str | None, name: str) -> Iterator[str]:
-    return (html[start:end] for start, end in _spans(html or "", name))
+    return (html[start:end] for start, end in element_spans(html or "", name))
 
 
-def _decode_references(text: str) -> str:
-    """Decode the character references that end in a semicolon, once; unknown names stay as they are."""
-
-    def decode(reference: re.Match) -> str:
-        decimal, hexadecimal, name = reference.groups()
-        if name:
-            return entities.html5.get(f"{name};", reference[0])
-        # Eight digits are already past the last code point.
-        number = int("0" + (decimal or hexadecimal).lstrip("0")[:8], 10 if decimal else 16)
-        return unescape(f"&#{number};") or chr(number)
-
-    return re.sub(_REFERENCE, decode, text)
+def decode_reference(reference: re.Match) -> str:
+    """What a match of ``REFERENCE`` stands for; an unknown name stays as it is."""
+    decimal, hexadecimal, name = reference.groups()
+    if name:
+        return entities.html5.get(f"{name};", reference[0])
+    # Eight digits are already past the last code point.
+    number = int("0" + (decimal or hexadecimal).lstrip("0")[:8], 10 if decimal else 16)
+    return unescape(f"&#{number};") or chr(number)
 
 
 def _hrefs(html: str | None) -> Iterator[str]:
     """The first href of every ``a`` start tag that has one."""
-    for token in re.finditer(_MARKUP, html or "", re.ASCII):
+    for token in re.finditer(MARKUP, html or "", re.ASCII):
         if token[1] in ("a", "A"):
             for name, *spellings in re.findall(_ATTRIBUTE, token[0][len("<a") :]):
                 if name.lower() == "href":
-                    yield _decode_references("".join(spellings)).strip(" \t\n\r\f")
+                    yield re.sub(REFERENCE, decode_reference, "".join(spellings)).strip(" \t\n\r\f")
                     break
 
 
-def _text_of(element: str) -> str:
-    """What is left of an element without tags, comments, scripts and styles. A line break leaves a space."""
-
-    def remainder(token: re.Match) -> str:
-        if token[1]:
-            return " " if token[1].lower().removeprefix("/") == "br" else ""
-        return "" if token[0].startswith("<!") else token[0]
-
-    return _decode_references(re.sub(_MARKUP, remainder, element, flags=re.ASCII))
-
-
-def _word_offsets(text: str, word: str) -> list[int]:
-    """Where the word occurs in any case with no letter, mark or number beside it, in code points from 1."""
-
-    def is_word_character(place: int) -> bool:
-        return 0 <= place < len(text) and unicodedata.category(text[place])[0] in "LMN"
-
-    starts = [found.start() for found in re.finditer(f"(?={re.escape(word)})", text, re.IGNORECASE)]
-    return [start + 1 for start in starts if not (is_word_character(start - 1) or is_word_character(start + len(word)))]
-
-
 def extract_elements(pages: DataFrame, tag: str) -> DataFrame:
     """Every element with the tag as its exact source text, numbered by ``position`` within its page.
 
     An element that is not closed ends with its parent, with the page, or for p and li at the next one.
     """
-    name = _element_name(tag)
+    name = element_name(tag)
 
     @F.arrow_udf("array<string>")
     def all_elements(html: pa.Array) -> pa.Array:
@@ -158,7 +132,7 @@ def extract_elements(pages: DataFrame, tag: str) -> DataFrame:
 
 def first_element(pages: DataFrame, tag: str) -> DataFrame:
     """Each page with the source text of its first element with the tag, or null."""
-    name = _element_name(tag)
+    name = element_name(tag)
 
     @F.arrow_udf("string")
     def first(html: pa.Array) -> pa.Array:
@@ -167,24 +141,6 @@ def first_element(pages: DataFrame, tag: str) -> DataFrame:
     return pages.select("page_id", first("html").alias("outer_html"))
 
 
-def search_elements(pages: DataFrame, tag: str, word: str) -> DataFrame:
-    """The elements with the tag whose text has the literal word, even across markup: ``hits`` and ``first_offset``."""
-    name = _element_name(tag)
-    if not word:
-        raise ValueError("the word to look for is empty")
-
-    @F.arrow_udf("array<array<int>>")
-    def offsets(html: pa.Array) -> pa.Array:
-        texts = (map(_text_of, _elements(page.as_py(), name)) for page in html)
-        found = [[_word_offsets(text, word) for text in page] for page in texts]
-        return pa.array(found, pa.list_(pa.list_(pa.int32())))
-
-    found = pages.select("page_id", F.posexplode(offsets("html")).alias("index", "offsets")).where("size(offsets) > 0")
-    return found.selectExpr(
-        "page_id", "index + 1 AS position", "CAST(size(offsets) AS bigint) AS hits", "offsets[0] AS first_offset"
-    )
-
-
 def extract_links(pages: DataFrame) -> DataFrame:
     """Every link by ``position`` in its page, with its ``href`` and the absolute ``target`` if there is one."""
 
@@ -200,7 +156,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def tag_census(pages: DataFrame) -> DataFrame:
     """Per tag: its start tags in the corpus, the pages that have it, and the most on one page."""
-    names = pages.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(_MARKUP), 1)).alias("name"))
+    names = pages.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(MARKUP), 1)).alias("name"))
     starts = names.where("name != '' AND NOT startswith(name, '/')")
     per_page = starts.groupBy("page_id", F.lower("name").alias("tag")).count()
     return per_page.groupBy("tag").agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.text import markup, signatures, words
+from funnelworks.plans.text import markup, search, signatures, words
 from funnelworks.sources.files import child
 from funnelworks.sources.flat_files import write_outbox
 from funnelworks.sources.stored import publish
@@ -22,7 +22,7 @@ def first_element(spark: SparkSession, data_dir: str, tag: str = "a") -> DataFra
 
 def search_elements(spark: SparkSession, data_dir: str, tag: str = "p", word: str = "the") -> DataFrame:
     """The elements with a tag whose text holds a word, even where markup splits it."""
-    return markup.search_elements(Tables(spark, data_dir).pages, tag, word)
+    return search.search_elements(Tables(spark, data_dir).pages, tag, word)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Links and word search in HTML, on pages made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from funnelworks.plans.text.addresses import resolve_address
-from funnelworks.plans.text.markup import extract_links, search_elements
+from funnelworks.plans.text.markup import REFERENCE, decode_reference, extract_elements, extract_links
+from funnelworks.plans.text.search import search_elements
 from tests.inputs import values
 
 # Examples from RFC 3986, section 5.4, for the base http://a/b/c/d;p?q, without their fragments.
@@ -88,3 +92,20 @@ def test_the_word_is_literal_and_the_tag_must_be_known(spark):
     for tag, word in [("blink", "the"), ("p", "")]:
         with pytest.raises(ValueError):
             search_elements(pages(spark, ""), tag, word)
+
+
+def test_nested_elements_are_searched_as_if_each_stood_alone(spark):
+    lots = random.Random(4)
+    pieces = ["<div>", "<div>", "</div>", "<b>", "<br>", "the", "The", "t", "he", " ", "&", "amp;", "&#116;"]
+    corpus = pages(spark, *["".join(lots.choices(pieces, k=40)) for _ in range(300)])
+    expected = []
+    for page_id, position, element in values(extract_elements(corpus, "div")):
+        text = re.sub(REFERENCE, decode_reference, re.sub("<.*?>", "", element.replace("<br>", " ")))
+        if hits := [found.start() + 1 for found in re.finditer(r"(?i)\bthe\b", text)]:
+            expected.append((page_id, position, len(hits), hits[0]))
+    assert values(search_elements(corpus, "div", "the")) == expected
+
+
+def test_a_page_of_unclosed_elements_is_searched_in_one_pass(spark):
+    found = search_elements(pages(spark, "<div>the " * 40_000), "div", "the")
+    assert values(found, "hits") == list(range(1, 40_001))
