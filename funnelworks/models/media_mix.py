@@ -167,11 +167,13 @@ def _weekly_enrollments(spend: Column) -> Column:
 def propose_budget(curves: DataFrame, channels: DataFrame, calendar: Calendar) -> DataFrame:
     """Split the last 13 weeks' total spend anew for the next quarter, to win the most enrollments.
 
-    Every channel keeps its minimum. The rest buys steps of budget in order of their return, which is
-    optimal because each curve flattens as it rises.
+    A channel whose curve predicts no better than ignoring spend is ``held`` at its budget, and the others keep
+    their minimum. The rest buys steps of budget in order of their return, which is optimal because each curve
+    flattens as it rises.
     """
-    current = F.col("weekly_spend")
-    minimum, size = (1 - MAX_SHIFT) * current, 2 * MAX_SHIFT * current / BUDGET_STEPS
+    current, held = F.col("weekly_spend"), F.expr("holdout_error >= baseline_error")
+    shift = F.when(held, 0.0).otherwise(MAX_SHIFT)
+    minimum, size = (1 - shift) * current, 2 * shift * current / BUDGET_STEPS
     lower = minimum + F.col("step") * size
     step_return = F.try_divide(_weekly_enrollments(lower + size) - _weekly_enrollments(lower), size)
     # One ranking over all steps, of which each channel has a fixed few.
@@ -198,4 +200,5 @@ def propose_budget(curves: DataFrame, channels: DataFrame, calendar: Calendar) -
         (QUARTER_WEEKS * _weekly_enrollments(F.col("proposed"))).alias("enrollments_at_proposed"),
         "holdout_error",
         "baseline_error",
+        held.alias("held"),
     )

@@ -48,20 +48,24 @@ def weekly_cells(region_spend: DataFrame, region_results: DataFrame) -> DataFram
     )
 
 
-def _column_products(scales: np.ndarray, weeks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For fitted and held-out regions, the products of all columns: curves, weeks and, last, the enrollments."""
-    ages = np.subtract.outer(np.arange(weeks), np.arange(weeks))
-    spreads = np.array([np.tril(delay_kernel(delay, weeks)[ages]) for delay in MEAN_DELAYS_IN_WEEKS])
-    width = len(scales) * len(SHAPES) + weeks + 1
+def _column_products(
+    scales: np.ndarray, weeks: np.ndarray, result_weeks: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For fitted and held-out regions, the products of all columns: curves, result weeks and, last, the enrollments."""
+    ages = np.subtract.outer(result_weeks, weeks)
+    kernels = (delay_kernel(delay, weeks[-1] - weeks[0] + 1) for delay in MEAN_DELAYS_IN_WEEKS)
+    spreads = np.array([kernel[ages] * (ages >= 0) for kernel in kernels])
+    width = len(scales) * len(SHAPES) + len(result_weeks) + 1
     products = np.zeros((2, width, width))
     for batch in batches:
         for held_out, cells in zip(batch["held_out"].to_pylist(), batch["cells"]):
             series, week, value = (field.to_numpy() for field in cells.values.flatten())
-            table = np.zeros((weeks, len(scales) + 1))
-            table[week, series] = value
-            pressure = (spreads @ (table[:, :-1] / scales)).transpose(1, 2, 0)[..., None]
-            curves = (pressure / (pressure + HALF_SATURATIONS)).reshape(weeks, -1)
-            reported = np.hstack([curves, np.eye(weeks), table[:, -1:]])[week[series == len(scales)]]
+            spend, is_result = np.zeros((len(weeks), len(scales) + 1)), series == len(scales)
+            spend[np.searchsorted(weeks, week), series] = value
+            pressure = (spreads @ (spend[:, :-1] / scales)).transpose(1, 2, 0)[..., None]
+            curves = (pressure / (pressure + HALF_SATURATIONS)).reshape(-1, len(scales) * len(SHAPES))
+            known = np.hstack([curves, np.eye(len(result_weeks))])[np.searchsorted(result_weeks, week[is_result])]
+            reported = np.column_stack([known, value[is_result]])
             if len(reported):
                 reported -= reported.mean(axis=0)
                 products[int(held_out)] += reported.T @ reported
@@ -99,34 +103,41 @@ def regional_curves(cells: DataFrame) -> DataFrame:
     """One curve per channel for spend spread evenly over all regions, in the form that ``propose_budget`` takes.
 
     The errors are those of the whole model, as the root mean square over the weeks of the held-out regions, with
-    the curves and without them. A test with more than ``MAX_COLUMNS`` weeks and candidate curves is refused.
+    the curves and without them. Only weeks with results make columns, so a stray date costs one at most. A test with
+    more than ``MAX_COLUMNS`` such weeks and candidate curves is refused.
     """
     spark, cells = cells.sparkSession, materialize(cells, "regional-mix")
     held_out = F.pmod(F.xxhash64("region_id"), F.lit(HELD_OUT_ONE_IN)) == 0
     paid = cells.where("channel IS NOT NULL AND value > 0")
-    first, last, regions, tested_weeks = cells.agg(
-        F.min("week"), F.max("week"), F.count_distinct("region_id"), F.count_if(held_out & F.isnull("channel"))
+    regions, tested_weeks, *week_sets = cells.agg(
+        F.count_distinct("region_id"),
+        F.count_if(held_out & F.isnull("channel")),
+        *[F.collect_set(F.when(kind("channel"), F.col("week"))) for kind in (F.isnotnull, F.isnull)],
     ).first()
     count = paid.select("channel").distinct().count()
     if not count:
         return spark.createDataFrame([], _CURVE_SCHEMA)
-    weeks = last - first + 1
-    if count * len(SHAPES) + weeks > MAX_COLUMNS:
-        raise ValueError(f"{count} channels over {weeks} weeks are too many for one test")
+    spend_weeks, result_weeks = (np.array(sorted(numbers), np.int64) for numbers in week_sets)
+    weeks = np.union1d(spend_weeks, result_weeks)
+    last = max(np.intersect1d(spend_weeks, result_weeks).tolist(), default=int(spend_weeks[-1]))
+    if count * len(SHAPES) + len(result_weeks) > MAX_COLUMNS:
+        raise ValueError(f"{count} channels over {len(result_weeks)} weeks are too many for one test")
 
     # A channel's candidate half-saturation points are multiples of what a region spends on it in a week when on.
-    recent = F.sum(F.when(F.col("week") > last - QUARTER_WEEKS, F.col("value")).otherwise(0)) / QUARTER_WEEKS
+    in_last_quarter = F.col("week").between(last - QUARTER_WEEKS + 1, last)
+    recent = F.sum(F.when(in_last_quarter, F.col("value")).otherwise(0)) / QUARTER_WEEKS
     names, scales, weekly_spends = zip(*sorted(paid.groupBy("channel").agg(F.avg("value"), recent).collect()))
     series = F.coalesce(F.array_position(F.lit(list(names)), F.col("channel")) - 1, F.lit(count)).alias("series")
     by_region = cells.where(series >= 0).groupBy("region_id", held_out.alias("held_out"))
+    multiply = partial(_column_products, np.array(scales), weeks, result_weeks)
     summed = (
-        by_region.agg(F.collect_list(F.struct(series, (F.col("week") - first).alias("week"), "value")).alias("cells"))
-        .mapInArrow(partial(_column_products, np.array(scales), weeks), "row long, products array<double>")
+        by_region.agg(F.collect_list(F.struct(series, "week", "value")).alias("cells"))
+        .mapInArrow(multiply, "row long, products array<double>")
         .groupBy("row")
         .applyInArrow(_add_rows, "row long, products array<double>")
     )
     curve_columns = list(range(count * len(SHAPES)))
-    week_columns = list(range(len(curve_columns), len(curve_columns) + weeks))
+    week_columns = list(range(len(curve_columns), len(curve_columns) + len(result_weeks)))
     folds = np.split(np.stack(summed.toArrow().sort_by("row")["products"].to_numpy()), 2)
     fitted, tested = (_beyond(products, [*curve_columns, -1], week_columns) for products in folds)
     chosen, ceilings = _choose_curves(fitted, count)

@@ -232,7 +232,7 @@ def test_the_backtest_scores_the_curve_as_pulled_toward_the_other_channels(spark
 def test_media_mix_finds_a_planted_delay_and_moves_budget_to_the_channel_that_works(spark):
     random = np.random.default_rng(3)
     weeks, panels = 120, []
-    for channel, ceiling in {"works": 200, "idle": 0}.items():
+    for channel, ceiling in {"works": 200, "idle": 0, "weak": 110}.items():
         spend = np.repeat(random.uniform(100, 1900, weeks // 4), 4)
         spread = np.convolve(spend, [0.15, 0.2, 0.2, 0.15, 0.1, 0.08, 0.05, 0.04, 0.03])[:weeks]
         enrollments = random.poisson(30 + ceiling * spread / (spread + 1000))
@@ -240,15 +240,26 @@ def test_media_mix_finds_a_planted_delay_and_moves_budget_to_the_channel_that_wo
         panels.append(pd.DataFrame({"channel": channel, **columns}))
     curves = media_mix.response_curves(spark.createDataFrame(pd.concat(panels)))
     no_mapping = spark.createDataFrame([], "channel string, super_group string")
-    idle, works = media_mix.propose_budget(curves, no_mapping, CALENDAR).orderBy("channel").collect()
+    idle, weak, works = media_mix.propose_budget(curves, no_mapping, CALENDAR).orderBy("channel").collect()
     assert 2 <= works.delay_weeks <= 4
     assert works.max_weekly_enrollments == pytest.approx(200, rel=0.3)
     assert works.holdout_error < works.baseline_error
     assert works.proposed_budget > works.current_budget
-    assert works.proposed_budget + idle.proposed_budget == pytest.approx(works.current_budget + idle.current_budget)
+    plans = (idle, weak, works)
+    assert sum(plan.proposed_budget for plan in plans) == pytest.approx(sum(plan.current_budget for plan in plans))
 
 
-def test_a_regional_test_gives_each_channel_its_planted_curve_despite_seasons_and_copies(spark, make_tables):
+def test_a_budget_is_held_while_its_curve_fails_its_backtest(spark):
+    curves = spark.sql("""
+        SELECT *, 1D AS delay_weeks, 100D AS half_saturation, 100D AS weekly_spend, 5D AS baseline_error
+        FROM VALUES ('strong', 90D, 1D), ('unproven', 900D, 5D), ('weak', 9D, 1D) AS (channel, ceiling, holdout_error)
+    """)
+    plan = media_mix.propose_budget(curves, spark.createDataFrame([], "channel string, super_group string"), CALENDAR)
+    budgets = sorted(plan.select("channel", "proposed_budget", "held").collect())
+    assert budgets == [("strong", 1950, False), ("unproven", 1300, True), ("weak", 650, False)]
+
+
+def test_a_regional_test_finds_each_planted_curve_despite_seasons_copies_and_stray_dates(spark, make_tables):
     random, first, weeks, regions = np.random.default_rng(5), day("2024-01-01"), 60, 50
     planted = {"Fast": (0.25, 30), "Idle": (1, 0), "Slow": (4, 50)}
     season, spend, results = 2 + np.sin(np.arange(weeks) / 5), [], []
@@ -264,6 +275,7 @@ def test_a_regional_test_gives_each_channel_its_planted_curve_despite_seasons_an
         for week, count in enumerate(random.normal(expected, 1).round().astype(int)):
             known = None if (week + region) % 17 == 0 else count
             results.append({"region_id": region, "week_end": first + timedelta(7 * week + 6), "enrollments": known})
+    spend += [spend[0] | {"line_id": -year, "spend_date": day(f"{year}-01-01")} for year in (1900, 2999)]
     plan = queries.regional_media_mix(spark, make_tables(region_spend=spend, region_results=results + results[:99]))
     fast, idle, slow = plan.orderBy("channel").collect()
     assert (fast.delay_weeks, slow.delay_weeks) == (0.25, 4)
