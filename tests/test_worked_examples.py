@@ -1,13 +1,16 @@
 """Reports on a few rows each, with every expected value worked out by hand."""
 
+from collections import Counter
 from decimal import Decimal
 
 from funnelworks import Calendar
 from funnelworks.plans.attribution import queries as attribution
 from funnelworks.plans.catalog.queries import pending_lookups
-from funnelworks.plans.leads.queries import time_to_enroll
+from funnelworks.plans.leads.queries import resolve_entity, time_to_enroll
 from funnelworks.plans.payments.queries import rolling_active_payers
 from funnelworks.plans.subscriptions import queries as subscriptions
+from funnelworks.plans.text.queries import char_signature
+from funnelworks.plans.upsell.queries import net_headcount
 from tests.inputs import cancellation, day, deal, demo, party, plan_row, start, touch, values
 
 QUARTER = Calendar(day("2024-01-01"), day("2024-03-31"))
@@ -202,3 +205,100 @@ def test_pending_lookups(spark, make_tables):
         ("never+asked", "never asked", 0, None),
         ("tried+twice", "tried twice", 2, "not_found"),
     ]
+
+
+def test_labels_fall_back_to_the_lead_but_the_organization_does_not(spark, make_tables):
+    parties = [party("L", 1, vertical="HVAC", pod="West"), party("A", None, pod="EAST"), party("B", 2, vertical="Pool")]
+    named = [("L", None), ("L", "A"), ("L", "B"), ("L", "unknown"), (None, "B"), (None, None)]
+    touches = [touch(number, "2024-01-01", *both) for number, both in enumerate(named)]
+    touches += [touches[0], touch(9, "2024-01-01", "L", is_deleted=True)]
+    assert values(resolve_entity(spark, make_tables(touches=touches, crm_parties=parties))) == [
+        (0, "L", 1, "hvac", "west"),
+        (1, "A", None, "hvac", "east"),
+        (2, "B", 2, "pool", "west"),
+        (3, "unknown", None, "hvac", "west"),
+        (4, "B", 2, "pool", None),
+    ]
+
+
+def cost_line(date, channel, amount, clicks=None):
+    spend = None if amount is None else Decimal(amount)
+    return {"spend_date": date and day(date), "channel": channel, "spend": spend, "click_count": clicks}
+
+
+def test_three_touches_on_one_day_count_its_spend_once(spark, make_tables):
+    touches = [touch(n, f"2024-02-01 1{n}:00", lead) for n, lead in enumerate(["L1", "L1", "L2"])]
+    lines = [cost_line("2024-02-01", "email", 30, 4), cost_line("2024-02-01", "EMAIL", 60, 1)]
+    folder = make_tables(touches=touches, ad_spend=[*lines, cost_line("2024-01-01", "Email", 7)])
+    columns = ("date", "touch_rows", "entities", "weighted_leads", "spend", "prior_spend", "click_count")
+    assert values(attribution.collapse_fanout(spark, folder), *columns) == [(FEBRUARY, 3, 2, 2.0, 90, 7, 5)]
+
+
+def test_daily_spend_adds_equal_lines_in_any_case_and_keeps_unknown_amounts_null(spark, make_tables):
+    lines = [
+        *[cost_line("2024-02-29", "Search", "10.05", 2)] * 2,
+        cost_line("2024-02-29", "SEARCH", "-0.10"),
+        cost_line("2024-02-29", "search", None, 1),
+        cost_line("2024-02-29", "search ", 1),
+        cost_line("2024-03-31", "search", None),
+        cost_line(None, "search", 99),
+        cost_line("2024-02-29", None, 99),
+    ]
+    assert values(attribution.daily_spend(spark, make_tables(ad_spend=lines)).drop("impression_count")) == [
+        (day("2024-02-29"), "search", 20, 5, None),
+        (day("2024-02-29"), "search ", 1, None, None),
+        (day("2024-03-31"), "search", None, None, 20),
+    ]
+
+
+def test_average_eltv_takes_each_estimate_from_its_own_kind_of_organization(spark, make_tables):
+    signups = [
+        ("Email", None, 10, 999),
+        ("email", None, 25, None),
+        ("email", None, None, 999),
+        ("EMAIL", MARCH, 999, 300),
+        ("email", MARCH, 999, None),
+        ("radio", MARCH, 999, 40),
+        (None, None, 999, 999),
+    ]
+    orgs = [
+        {"org_id": number, "signup_date": JANUARY, "signup_channel": channel, "enrollment_date": enrolled}
+        | {"eltv_1": first and Decimal(first), "eltv_2": second and Decimal(second)}
+        for number, (channel, enrolled, first, second) in enumerate(signups)
+    ]
+    averages = attribution.average_eltv(spark, make_tables(orgs=orgs))
+    assert values(averages, "channel", "prospect_eltv", "account_eltv") == [("email", 17.5, 300), ("radio", None, 40)]
+
+
+def test_net_headcount_counts_each_known_employee_once(spark, make_tables):
+    staff = {
+        1: [(1, "new"), (1, "new"), (2, "new"), (None, "new"), (1, "old"), (3, "moved")],
+        2: [(7, "old"), (8, "old"), (8, "old")],
+        3: [(None, "old"), (4, None)],
+        4: [],
+    }
+    orgs = [
+        {"org_id": org, "staff_changes": [{"employee_id": who, "kind": kind} for who, kind in changes]}
+        for org, changes in staff.items()
+    ]
+    headcounts = net_headcount(spark, make_tables(orgs=[*orgs, {"org_id": 5}]))
+    assert values(headcounts) == [(1, 2, 1, 1), (2, 0, 2, -2), (3, 0, 0, 0)]
+
+
+def test_the_observed_grid_has_its_empty_cells_and_no_unseen_date(spark, make_tables):
+    touches = [touch(1, "2024-01-01", "L"), touch(2, "2024-01-01", "L"), touch(3, "2024-03-01", "L", channel="Radio")]
+    folder = make_tables(touches=touches, ad_spend=[cost_line("2024-03-01", "Email", 5)])
+    assert values(attribution.observed_spine(spark, folder)) == [
+        (JANUARY, "email", 2, 0),
+        (JANUARY, "radio", 0, 0),
+        (MARCH, "email", 0, 5),
+        (MARCH, "radio", 1, 0),
+    ]
+
+
+def test_char_signatures_equal_a_plain_count(spark, make_tables):
+    texts = [None, "", "banana", "1121 2", "🎬a🎬～", "e\u0301é e\u0301", "A\na\r\0"]
+    signed = char_signature(spark, make_tables(documents=[{"doc_id": n, "text": t} for n, t in enumerate(texts)]))
+    expected = [text and "".join(f"{char}{count}" for char, count in sorted(Counter(text).items())) for text in texts]
+    assert values(signed, "doc_id", "signature") == list(enumerate(expected))
+    assert expected[2:4] == ["a3b1n2", " 11322"]
