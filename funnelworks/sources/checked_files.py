@@ -84,6 +84,11 @@ class CheckedFiles:
             self._add_part(self._look_up(listing), "all")
         return self._look_up(listing)
 
+    def fingerprint(self) -> str:
+        """A digest that changes when a file is added, removed or rewritten. No file is opened for it."""
+        listing, _ = self._list()
+        return _digest(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*_IDENTITY))).first())
+
     def inventory(self) -> DataFrame:
         """Each present ``file`` with its ``size``, time ``modified``, lower-cased ``columns`` and ``row_count``."""
         listing, from_folders = self._list()
