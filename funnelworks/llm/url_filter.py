@@ -14,7 +14,9 @@ from funnelworks.llm.corpus import lower_ascii, store, text_or_empty
 from funnelworks.llm.words import sequence_hashes
 
 MAX_ORDER = 5
-MAX_GRAMS = 500_000
+MAX_TRAINING_ROWS = 100_000
+# What a context holds back for each different follower. At Witten and Bell's 1, the models learn random ids by heart.
+ESCAPE_COUNT = 8
 
 _CHUNK_BYTES = 1 << 17
 # Two symbols past the last code point pad and end a URL.
@@ -83,8 +85,8 @@ def _count_grams(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 class MarkovModel:
     """A variable-order character model with Witten-Bell smoothing.
 
-    A context takes part only where its n-grams were frequent enough to be kept, so the order varies with the
-    evidence: long for common hosts and path patterns, short inside ids. What was not kept goes to the next lower order.
+    A context takes part wherever it has been seen, and leaves a share to the next shorter one that grows with the
+    variety of its followers. So the order varies with the evidence: long for common hosts, short inside ids.
     """
 
     def __init__(self, grams: pa.Table) -> None:
@@ -92,11 +94,8 @@ class MarkovModel:
         self._grams, self._counts = grams["gram"].to_numpy(), grams["count"].to_numpy()
         contexts = grams["context"].to_numpy()
         self._contexts, owners, followers = np.unique(contexts, return_inverse=True, return_counts=True)
-        kept = np.bincount(owners, self._counts)
-        # A context is itself a shorter n-gram, and its count includes the followers that were not kept.
-        as_gram, is_gram = find(self._grams, self._contexts)
-        self._totals = np.where(is_gram, self._counts[as_gram], kept) + followers
-        self._reserved = self._totals - kept
+        self._reserved = ESCAPE_COUNT * followers
+        self._totals = np.bincount(owners, self._counts) + self._reserved
 
     def log_probabilities(self, events: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         chances = 1 / _END
@@ -150,51 +149,62 @@ class UrlClassifier:
         return 1 / (1 + F.exp(-(self.ratio(url) * self.slope + self.intercept)))
 
 
+def _draw_sample(examples: DataFrame, max_rows: int) -> tuple[DataFrame, dict[bool, float]]:
+    """Up to ``max_rows`` distinct rows of ``text`` and ``blocked``, and the share of each kind that was drawn."""
+    labelled = examples.where("url IS NOT NULL AND blocked IS NOT NULL")
+    labelled = store(labelled.select(F.make_valid_utf8("url").alias("text"), "blocked").distinct(), "labelled-urls")
+    sizes = {False: 0, True: 0} | dict(labelled.groupBy("blocked").count().collect())
+    shares = {kind: min(max(max_rows / 2, max_rows - sizes[not kind]) / max(sizes[kind], 1), 1) for kind in sizes}
+    share = F.when(F.col("blocked"), shares[True]).otherwise(shares[False])
+    drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
+    return store(drawn.orderBy(F.xxhash64("text", "blocked")).limit(max_rows), "url-sample"), shares
+
+
 def fit_url_classifier(
-    examples: DataFrame, max_order: int = MAX_ORDER, max_grams: int = MAX_GRAMS
+    examples: DataFrame, max_order: int = MAX_ORDER, max_rows: int = MAX_TRAINING_ROWS
 ) -> UrlClassifier | None:
-    """Learn from all rows of ``url`` and a boolean ``blocked``; None unless there are examples of both kinds.
+    """Learn from the distinct rows of ``url`` and a boolean ``blocked``; None unless both kinds are among them.
 
-    Four fifths of the URLs are counted, and the rest calibrate the ratio. An n-gram is kept if it makes up
-    a share of 1 / ``max_grams`` of its model's counts, which bounds each model whatever the input.
+    At most ``max_rows`` rows are used, drawn by hash, and the rarer kind gets half of them or all that it has.
+    Four fifths are counted, with every n-gram of each whole URL, and the rest calibrate the ratio. The models
+    travel with the tasks and take about 40 bytes per distinct n-gram.
     """
-    labelled = examples.where("url IS NOT NULL AND blocked IS NOT NULL")
-    labelled = store(labelled.select(F.make_valid_utf8("url").alias("text"), "blocked"), "labelled-urls")
+    sample, shares = _draw_sample(examples, max_rows)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    counted = labelled.where(~calibrates)
-    events = dict(counted.groupBy("blocked").agg(F.sum(F.length("text") + 1) * (max_order + 1)).collect())
-    if len(events) < 2:
-        return None
     grams = (
-        counted.mapInArrow(partial(_count_grams, max_order), "blocked boolean, context long, gram long, count long")
+        sample.where(~calibrates)
+        .mapInArrow(partial(_count_grams, max_order), "blocked boolean, context long, gram long, count long")
         .groupBy("blocked", "context", "gram")
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= F.when(F.col("blocked"), events[True]).otherwise(events[False]) / max_grams)
         .toArrow()
     )
     labels = grams["blocked"].to_numpy()
     if labels.all() or not labels.any():
-        raise ValueError(f"no n-gram is frequent enough for max_grams={max_grams}")
+        return None
     raw = UrlClassifier(MarkovModel(grams.filter(~labels)), MarkovModel(grams.filter(labels)), max_order)
 
     # A ratio is a mean per character, so its range is bounded and with it this histogram.
-    ratios = labelled.where(calibrates).select(F.round(raw.ratio("text"), 2).alias("ratio"), "blocked")
+    ratios = sample.where(calibrates).select(F.round(raw.ratio("text"), 2).alias("ratio"), "blocked")
     histogram = ratios.groupBy("ratio", "blocked").count().toArrow().sort_by("blocked").sort_by("ratio")
-    slope, intercept = _platt_scaling(*(column.to_numpy() for column in histogram.columns))
+    values, blocked, counts = (column.to_numpy() for column in histogram.columns)
+    slope, intercept = _platt_scaling(values, blocked, counts / np.where(blocked, shares[True], shares[False]))
     return replace(raw, slope=slope, intercept=intercept)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Each row's ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``.
 
-    The longest fitting rule decides. The URLs that rules decide train the classifier, and it blocks those of
-    the others whose probability is above ``threshold``; a null URL is judged as an empty one. If the rules do
-    not yield examples of both verdicts, the probability is null and the other URLs are allowed.
+    The longest fitting rule decides. Up to ``max_rows`` of the URLs that rules decide train the classifier, and it
+    blocks those of the others whose probability is above ``threshold``; a null URL is judged as an empty one. If
+    the rules do not yield examples of both verdicts, the probability is null and the other URLs are allowed. A very
+    long URL is read whole, at about 200 bytes of memory per character.
     """
     host, path = split_url("url")
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    classifier = fit_url_classifier(ruled.selectExpr("url", "rule.verdict = 'block' AS blocked"))
+    classifier = fit_url_classifier(ruled.selectExpr("url", "rule.verdict = 'block' AS blocked"), max_rows=max_rows)
     probability = F.lit(None).cast("double") if classifier is None else classifier.block_probability("url")
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return ruled.withColumn("block_probability", probability).withColumns(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks.llm.queries import URL_RULES
-from funnelworks.llm.url_filter import Rule, fit_url_classifier, judge_urls
+from funnelworks.llm.url_filter import ESCAPE_COUNT, Rule, fit_url_classifier, judge_urls
 from tests.llm.corpora import counted, prose
 
 # All addresses here are made up for the tests.
@@ -65,36 +65,36 @@ def test_without_examples_of_both_kinds_other_urls_are_allowed(spark):
 
 
 def test_held_out_urls_are_told_apart_with_calibrated_probabilities(spark):
-    classifier = fit_url_classifier(examples(spark, 1, 3000), max_grams=20_000)
+    classifier = fit_url_classifier(examples(spark, 1, 3000), max_rows=1500)
     tested = examples(spark, 2, 1500).withColumn("chance", classifier.block_probability("url")).toPandas()
     assert ((tested.chance > 0.5) == tested.blocked).mean() > 0.9
     for _, side in tested.groupby(tested.chance > 0.5):
         assert side.chance.mean() == pytest.approx(side.blocked.mean(), abs=0.06)
 
 
-def log_likelihood(training, url, order):
+def log_likelihoods(training, urls, order):
     def steps(text):
         symbols = ["start"] * order + list(text) + ["end"]
         return [(symbols[place - order : place], symbols[place]) for place in range(order, len(symbols))]
 
-    followers, total = defaultdict(Counter), 0
+    followers, totals = defaultdict(Counter), Counter()
     for history, symbol in (step for text in training for step in steps(text)):
         for cut in range(order + 1):
             followers[tuple(history[cut:])][symbol] += 1
-    for history, symbol in steps(url):
+    for url, (history, symbol) in ((url, step) for url in urls for step in steps(url)):
         chance = 1 / 0x110001
         for cut in reversed(range(order + 1)):
             if seen := followers[tuple(history[cut:])]:
-                chance = (seen[symbol] + len(seen) * chance) / (seen.total() + len(seen))
-        total += math.log(chance)
-    return total
-
-
-def test_the_ratio_equals_that_of_plain_witten_bell_models(spark):
-    known = examples(spark, 3, 60)
-    training = known.where("pmod(xxhash64(url), 5) != 0").collect()
-    good, bad = ([row.url for row in training if row.blocked == label] for label in (False, True))
-    urls = ["", "https://cheap-win.example/1", "🎬 never seen", good[0]]
-    ratios = dict(pages(spark, urls).select("url", fit_url_classifier(known, max_order=3).ratio("url")).collect())
-    expected = {url: (log_likelihood(bad, url, 3) - log_likelihood(good, url, 3)) / (len(url) + 1) for url in urls}
-    assert ratios == pytest.approx(expected)
+                chance = (seen[symbol] + ESCAPE_COUNT * len(seen) * chance) / (seen.total() + ESCAPE_COUNT * len(seen))
+        totals[url] += math.log(chance)
+    return totals
+
+
+@pytest.mark.parametrize(("count", "order"), [(60, 3), (20_000, 5)])
+def test_the_ratio_equals_that_of_plain_witten_bell_models(spark, count, order):
+    known = examples(spark, 3, count).union(spark.sql("SELECT 'https://rare-host.example/' || id, true FROM range(8)"))
+    training = known.distinct().where("pmod(xxhash64(url), 5) != 0").collect()
+    urls = ["", "https://cheap-win.example/1", "🎬 never seen", "https://rare-host.example/99", training[0].url]
+    good, bad = (log_likelihoods([url for url, own in training if own == kind], urls, order) for kind in (False, True))
+    ratios = dict(pages(spark, urls).select("url", fit_url_classifier(known, order).ratio("url")).collect())
+    assert ratios == pytest.approx({url: (bad[url] - good[url]) / (len(url) + 1) for url in urls})
