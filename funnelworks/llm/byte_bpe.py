@@ -1,23 +1,40 @@
 """Byte-level BPE encoding and decoding of text columns, with a segment tree to find each next merge."""
 
 import base64
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import binary_array, bounds_of, chunk_slices, find, list_array, raw_bytes, spans
 from funnelworks.llm.corpus import text_or_empty
-from funnelworks.llm.segments import SPLIT_PATTERN, SegmentEncoder, encode_by_kind
+from funnelworks.llm.segments import SPLIT_PATTERN, SegmentEncoder, character_ranges, encode_by_kind
 
 _NO_MERGE = (1 << 31) - 1
 _LEAVES_AT_ONCE = 1 << 16
 
 
+def _split_pattern() -> str:
+    """``SPLIT_PATTERN`` with its classes spelled out as tiktoken reads them, in its own version of Unicode."""
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def members(kind: str) -> str:
+        probe = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(probe.encode_ordinary(everything)).decode()
+        return character_ranges(np.frombuffer(matched.encode("utf-32-le"), "<u4"))
+
+    classes = {kind: members(kind) for kind in (r"\s", r"\p{L}", r"\p{N}")}
+    spelled = {kind: f"[{ranges}]" for kind, ranges in classes.items()}
+    spelled = {"".join(classes): "".join(classes.values()), r"\S": "[^" + classes[r"\s"] + "]", **spelled}
+    return re.sub("|".join(map(re.escape, spelled)), lambda found: spelled[found[0]], SPLIT_PATTERN)
+
+
 class RankTrees:
     """A segment tree per row of ``ranks``, whose width is a power of two.
 
@@ -54,7 +71,7 @@ class BytePairCodec:
     """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = dict(ranks)
+        self._ranks, self._pattern = dict(ranks), _split_pattern()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -109,7 +126,7 @@ class BytePairCodec:
 
     def segment_encoder(self) -> SegmentEncoder:
         """What ``encode`` uses in each task, for arrays of texts."""
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = re.compile(self._pattern).findall
 
         def encode_texts(texts: pa.Array) -> pa.Array:
             pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
@@ -170,8 +187,9 @@ class BytePairCodec:
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens`` and the bytes ``decoded`` from the ids, without a shuffle.
 
-    A null or empty text has no ids. Texts and single words may be of any length. Both directions run in one
-    Python worker per task, where chaining ``encode`` and ``decode`` would take two.
+    A null or empty text has no ids. Texts and single words may be of any length, but the merges of one word follow
+    each other, so 100 KB without a break takes seconds. Both directions run in one Python worker per task, where
+    chaining ``encode`` and ``decode`` would take two.
     """
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

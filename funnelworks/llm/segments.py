@@ -4,6 +4,7 @@ Byte-level BPE splits a text with ``SPLIT_PATTERN`` and encodes every match by i
 whatever surrounds them, so the *segments* between them can be encoded apart, remembered and reused.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -17,16 +18,25 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # So much text is searched for new segments at once.
 RUN_BYTES = 12 << 20
 
-_ONE_MATCH = r"^ ?(?:\p{L}+|[0-9]+|[[:punct:]]+)$"
 _REMEMBERED_BYTES = 8 << 20
 _SHELVES = 16
 _NOTHING = pa.array([], pa.binary())
-_IS_LETTER = np.array([chr(point).isalpha() for point in range(0x800)])
+# Libraries differ in their Unicode version, so shortcuts rely only on letters that all of them have long known.
+_IS_LETTER = np.array([c.isalpha() and unicodedata.ucd_3_2_0.category(c)[0] == "L" for c in map(chr, range(1 << 16))])
 
 # From an array of strings to each one's ids, packed as 32-bit integers.
 Encode = Callable[[pa.Array], pa.Array]
 
 
+def character_ranges(points: np.ndarray) -> str:
+    """Ascending code points, none with a meaning in a pattern's character class, as the inside of one."""
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+_ONE_MATCH = f"^ ?(?:[{character_ranges(np.flatnonzero(_IS_LETTER))}]+|[0-9]+|[[:punct:]]+)$"
+
+
 def encode_by_kind(strings: pa.Array, kinds: np.ndarray, encode: Callable[[int, pa.Array], pa.Array]) -> pa.Array:
     """Call ``encode`` with each kind, a number below 256, and its strings; the results keep the strings' order."""
     kinds = np.asarray(kinds).astype(np.uint8)

@@ -47,6 +47,15 @@ def test_any_mix_of_white_space_letters_and_contractions(encoder, tiktoken_ids,
     assert [tuple(ids[a:b]) for a, b in pairwise(bounds)] == [tiktoken_ids(text) for text in texts]
 
 
+def test_every_code_point_splits_as_in_tiktoken(encoder, tiktoken_ids):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    pages = (characters[first : first + 4096] for first in range(0, len(characters), 4096))
+    texts = ["".join(f" {character}'s1{character}" for character in page) for page in pages]
+    encoded = (ids[a:b].tolist() for ids, bounds in encoder.encode(pa.array(texts)) for a, b in pairwise(bounds))
+    differing = [text[1] for text, ids in zip(texts, encoded, strict=True) if tuple(ids) != tiktoken_ids(text)]
+    assert differing == []
+
+
 def test_equal_ranks_merge_from_the_left_and_a_whole_token_needs_no_merges():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
     [(ids, bounds)] = BytePairCodec(ranks).segment_encoder().encode(pa.array(["aaaaa", "xyz", "xyzz"]))
