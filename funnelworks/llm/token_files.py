@@ -2,7 +2,8 @@
 
 The files are Parquet, so any store that Spark can commit to will do. A row is a *frame* of whole documents: their
 ids and lengths, and their token ids as range-coded blocks, each with the CRC-32 of the ids that it must decode to.
-``part`` and ``part_offset`` give a frame's place in the token stream.
+``part`` and ``part_offset`` give a frame's place in the token stream. A manifest, written last, vouches for
+all of that but the blocks themselves.
 """
 
 import json
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelworks.llm.arrays import binary_array, bounds_of, raw_bytes
-from funnelworks.llm.corpus import session_settings, text_or_empty
+from funnelworks.llm.arrays import CHUNK_BYTES, binary_array, bounds_of, raw_bytes
+from funnelworks.llm.corpus import session_settings, task_count, text_or_empty
 from funnelworks.llm.range_coder import BLOCK_IDS, Workspace, decode_blocks, encode_blocks
 from funnelworks.llm.segments import RUN_BYTES, SegmentEncoder
-from funnelworks.llm.sharding import partition_offsets
+from funnelworks.llm.sharding import partition_offsets, text_size
+from funnelworks.sources.files import child, matching_paths
 
-PART_BYTES = 48 << 20
+PART_BYTES = 72 << 20
+MANIFEST = "_manifest"
 FRAME_SCHEMA = """
     part long, part_offset long, n_ids long, vocabulary long, doc_ids array<long>, lengths array<long>,
     checksums array<long>, blocks array<binary>
@@ -50,6 +53,10 @@ class CorruptBlockError(ValueError):
     """A block did not decode to the ids that were written."""
 
 
+class CorruptFolderError(ValueError):
+    """A folder of token files was not finished, or its files are not those that were written."""
+
+
 def _read_tokenizer(path: str) -> str:
     """The definition of a tokenizer, provided that it encodes the segments of a text independently."""
     definition = Path(path).read_text(encoding="utf-8")
@@ -153,6 +160,23 @@ def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _part_totals(frames: DataFrame) -> DataFrame:
+    """Per part, its frames and ids, and a checksum of all that the frames say about their documents and blocks."""
+    index = F.to_json(F.struct(*frames.drop("blocks").columns))
+    totals = F.count("*").alias("frames"), F.sum("n_ids").alias("n_ids"), F.sum(F.crc32(index)).alias("checksum")
+    return frames.groupBy("part").agg(*totals)
+
+
+def _checked_manifest(frames: DataFrame, path: str) -> DataFrame:
+    spark, found = frames.sparkSession, _part_totals(frames)
+    if not (files := matching_paths(spark, path, f"{MANIFEST}/*.parquet")):
+        raise CorruptFolderError(f"{path} has no manifest, so its write did not finish")
+    manifest = spark.read.schema(found.schema).parquet(*files)
+    if unmatched := found.union(manifest).groupBy(*found.columns).count().where("count != 2").first():
+        raise CorruptFolderError(f"a file of part {unmatched.part} in {path} is missing, repeated or altered")
+    return manifest
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0, part_bytes: int = PART_BYTES
 ) -> None:
@@ -161,27 +185,31 @@ def write_token_files(
     ``tokenizer_file`` is a byte-level BPE for the ``tokenizers`` library; the spelling of a special token in a
     text is ordinary text, and invalid UTF-8 reads as U+FFFD. A null or empty text is just the end id. Null ids
     come first, rows with equal ids are all written, in an order fixed by their texts, and an empty table gives a
-    folder without frames. Ranges of ids are merged into files of up to ``part_bytes`` of shuffled text, as long as
-    every core still gets one: each file's task loads the tokenizer and meets the common words anew.
+    folder without frames.
+
+    There is a task for every ``part_bytes`` of text, and one per core at least. A task starts a new file after
+    that much text, which each frame of a megabyte exceeds by at most its last document. A longer text is tokenized
+    whole, in about 30 times its size.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    spark = docs.sparkSession
+    parts = task_count(spark, texts.agg(F.zeroifnull(F.sum(text_size()))).first()[0], part_bytes)
+    ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     frames = ordered.mapInArrow(partial(_write_frames, _read_tokenizer(tokenizer_file), end_id), FRAME_SCHEMA)
-    sizes = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": part_bytes,
-        "spark.sql.execution.arrow.maxBytesPerBatch": RUN_BYTES,
-    }
-    with session_settings(docs.sparkSession, sizes):
-        frames.write.options(**_PARQUET_OPTIONS).parquet(path)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": min(RUN_BYTES, part_bytes)}):
+        frames.write.options(**_PARQUET_OPTIONS, maxRecordsPerFile=max(part_bytes // CHUNK_BYTES, 1)).parquet(path)
+    # One file with a row per part, so that the manifest is there whole or not at all.
+    _part_totals(spark.read.schema(FRAME_SCHEMA).parquet(path)).repartition(1).write.parquet(child(path, MANIFEST))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, and ``ids`` as little-endian uint32.
 
-    A block that fails its checksum stops the job with ``CorruptBlockError``.
+    Files that disagree with the manifest raise ``CorruptFolderError`` at once, and a block that fails its checksum
+    stops the job with ``CorruptBlockError``.
     """
     frames = spark.read.schema(FRAME_SCHEMA).parquet(path)
-    offsets = partition_offsets(frames, ids=F.col("n_ids"))
+    offsets = partition_offsets(_checked_manifest(frames, path), ids=F.col("n_ids"))
     placed = frames.join(F.broadcast(offsets), "part").withColumn("start", F.expr("ids_before + part_offset"))
     return placed.mapInArrow(_read_frames, "doc_id long, start long, n_tokens long, ids binary")

@@ -1,7 +1,9 @@
 """The range coder and the token files, by exact round trips."""
 
 import random
+import shutil
 import zlib
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import numpy as np
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from funnelworks.llm.queries import TOKENIZER_FILE, tokenizer_path
 from funnelworks.llm.range_coder import BLOCK_IDS, MAX_VOCABULARY, Workspace, decode_blocks, encode_blocks
-from funnelworks.llm.token_files import read_token_files, write_token_files
+from funnelworks.llm.token_files import MANIFEST, CorruptFolderError, read_token_files, write_token_files
 from tests.llm.corpora import awkward_rows, documents, prose
 from tests.llm.test_byte_bpe import TRICKY
 
@@ -43,6 +45,37 @@ def test_blocks_decode_exactly_in_any_company(vocabulary):
         assert np.array_equal(decoded[: len(block)], block)
 
 
+def plain_encode(ids, vocabulary):
+    """The format, one id at a time and with the interval's low end as one long number."""
+    word, low, width, words = 1 << 32, 0, (1 << 64) - 1, 2
+    contexts, weights = [0, 0], [vocabulary // 8] * 2
+    for position, token in enumerate(ids):
+        if position in (0, 64, 256, 512, 1024, 2048):
+            counted, followers, base_total = sorted(ids[:position]), [{}, {}], vocabulary + 64 * position
+        first, last = bisect_left(counted, token), bisect_right(counted, token)
+        base_start, size = (vocabulary + 64 * first, 64 * (last - first)) if first < last else (token, 1)
+        start, total = base_start, base_total
+        for order, context in enumerate(contexts):
+            slot, check = context >> 22, context % 2048
+            stored_check, predicted = followers[order].get(slot, (None, None))
+            followers[order][slot] = check, base_start
+            if stored_check == check:
+                total += weights[order]
+                start += weights[order] * (predicted < base_start)
+                size += weights[order] * (predicted == base_start)
+                weights[order] += base_total // 64 if predicted == base_start else -(weights[order] // 64)
+        contexts = [token * 0x9E3779B1 % word, (contexts[0] + token) * 0x85EBCA6B % word]
+        low, width = low + width // total * start, width // total * size
+        if width < word:
+            low, width, words = low * word, width * word, words + 1
+    return np.frombuffer(low.to_bytes(4 * words), ">u4").astype("<u4").tobytes()
+
+
+def test_a_plain_coder_writes_the_same_bytes():
+    blocks = [np.pad(block, (0, BLOCK_IDS - len(block))) for block in sample_blocks(50_257).values()]
+    assert encode_blocks(blocks, 50_257) == [plain_encode(block.tolist(), 50_257) for block in blocks]
+
+
 def test_every_order_of_the_model_saves_bits():
     blocks = sample_blocks(50_257)
     payloads = encode_blocks([*blocks.values()], 50_257)
@@ -90,10 +123,42 @@ def test_a_damaged_block_is_detected(spark, tmp_path):
     # Two bytes of every block are overwritten on purpose.
     damaged = F.expr("transform(blocks, block -> overlay(block PLACING X'55AA' FROM 40))")
     spark.read.parquet(str(tmp_path / "good")).withColumn("blocks", damaged).write.parquet(str(tmp_path / "bad"))
+    shutil.copytree(tmp_path / "good" / MANIFEST, tmp_path / "bad" / MANIFEST)
     with pytest.raises(PythonException, match="block at token 0 is damaged"):
         read_token_files(spark, str(tmp_path / "bad")).collect()
 
 
+@pytest.fixture(scope="module")
+def small_files(spark, tmp_path_factory):
+    """Half a megabyte of text in files of 40 KB, most of it in the last few documents."""
+    folder = tmp_path_factory.mktemp("small-files") / "tokens"
+    rows = [(n, prose(n, 1500 if n >= 360 else 30)) for n in range(400)]
+    write_token_files(documents(spark, rows), tokenizer_path(TOKENIZER_FILE), str(folder), part_bytes=40_000)
+    return folder
+
+
+def test_part_bytes_bounds_a_file_even_where_long_texts_lie_together(spark, small_files):
+    sizes = [file.stat().st_size for file in small_files.glob("*.parquet")]
+    assert len(sizes) > 12 and max(sizes) < 40_000
+    assert sorted(row.doc_id for row in read_token_files(spark, str(small_files)).collect()) == list(range(400))
+
+
+# All of this damage is made up for the test.
+@pytest.mark.parametrize("damage", ["missing file", "repeated file", "no manifest", "lengths", "doc_ids"])
+def test_a_folder_that_is_not_as_written_is_refused(spark, small_files, tmp_path, damage):
+    some_file, copy = min(small_files.glob("*.parquet")), tmp_path / "copy"
+    if damage in ("lengths", "doc_ids"):
+        spark.read.parquet(str(small_files)).withColumn(damage, F.reverse(damage)).write.parquet(str(copy))
+        shutil.copytree(small_files / MANIFEST, copy / MANIFEST)
+    elif damage == "repeated file":
+        shutil.copy(some_file, shutil.copytree(small_files, copy) / "again.parquet")
+    else:
+        lost = MANIFEST if damage == "no manifest" else some_file.name
+        shutil.copytree(small_files, copy, ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(CorruptFolderError):
+        read_token_files(spark, str(copy))
+
+
 def test_an_empty_table_and_an_unsuitable_tokenizer(spark, tmp_path):
     write_token_files(documents(spark, []), tokenizer_path(TOKENIZER_FILE), str(tmp_path / "tokens"))
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
