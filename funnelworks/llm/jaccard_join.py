@@ -1,8 +1,9 @@
 """Exact Jaccard similarity of word shingles by a grouped prefix join (Bouros, Ge and Mamoulis, VLDB 2012).
 
 With shingles ordered from rarest to commonest, two similar documents must share one of their first few, their
-*prefix*. Documents of one size and prefix form a *group*; pairs of groups are filtered by length and position, and
-only the members of the pairs that remain are compared. Copies, which have the same *set* of shingles, count once.
+*prefix*. Documents of one size and prefix form a *group*; pairs of groups are filtered by length, by position
+and by short bitmaps of their shingles (Sandes, Teodoro and Melo, Information Systems 2020), and only the members of
+the pairs that remain are compared. Copies, which have the same *set* of shingles, count once.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.arrays import bounds_of, chunk_slices, piece_sums, raw_bytes, run_starts
+from funnelworks.llm.arrays import bounds_of, piece_sums, run_starts
 from funnelworks.llm.block_counts import BLOCK_BYTES, CountedBlocks, block_count, corpus_counts
 from funnelworks.llm.corpus import KEY_TYPE, keep_documents, keyed_texts, store
 from funnelworks.llm.words import sequence_hashes, shingle_starts, spaced_word_hashes
@@ -25,6 +26,9 @@ from funnelworks.operators.joins import enrich
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
+_BITMAP_WORDS = 8
+_POSTINGS_PER_LANE = 512
+
 
 def shingle_sets(texts: Iterable[pa.Array], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, and their bounds. A short text is one shingle."""
@@ -41,11 +45,17 @@ def shingle_sets(texts: Iterable[pa.Array], width: int) -> tuple[np.ndarray, np.
     return shingles[is_new], bounds_of(is_new)[bounds]
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits of which every shingle flips one, so two sets differ in at least as many shingles as their bitmaps do."""
+    bits = 64 * _BITMAP_WORDS
+    return np.packbits(np.bincount(shingles.view(np.int64) % bits, minlength=bits) % 2).view(np.int64)
+
+
 def _profiles(texts: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """Each ``doc`` with its ``size`` and, unless no other document shares a shingle of its prefix, what the join needs.
 
-    That is a digest of its ``set``, its ``text``, and its ``prefix`` without the shingles that are its ``own``:
-    those lead the order and match nothing, so only their number matters.
+    That is a digest of its ``set``, and its ``shingles``, ``bitmap`` and ``prefix`` without the shingles that are its
+    ``own``: those lead the order and match nothing, so only their number matters.
     """
     blocks = block_count(texts, block_bytes)
     # Shingles are counted by the leading bits of their hashes. A rare collision overstates a count for every
@@ -61,12 +71,14 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction, block_bytes: in
         sizes, own = np.diff(bounds), piece_sums((documents == 1).astype(np.int64), bounds)
         prefix_lengths = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
         may_link = (sizes > 0) & (own < prefix_lengths)
-        digests, prefixes = [None] * len(block), [None] * len(block)
+        digests, prefixes, shared, bitmaps = ([None] * len(block) for _ in range(4))
         for row in np.flatnonzero(may_link):
             members = slice(bounds[row], bounds[row + 1])
             by_rarity = np.argsort(documents[members], kind="stable")
             prefixes[row] = shingles[members][by_rarity[own[row] : prefix_lengths[row]]].view(np.int64)
             digests[row] = hashlib.blake2b(shingles[members], digest_size=16).digest()
+            not_own = shingles[members][documents[members] > 1]
+            shared[row], bitmaps[row] = not_own.tobytes(), _bitmap(not_own)
         return pa.table(
             {
                 "doc": block["doc"].cast(pa.struct({"id": pa.int64(), "version": pa.int64()})),
@@ -74,11 +86,12 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction, block_bytes: in
                 "own": own,
                 "set": pa.array(digests, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                "text": block["text"].take(pa.array(np.arange(len(block)), mask=~may_link)),
+                "shingles": pa.array(shared, pa.binary()),
+                "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
             }
         )
 
-    schema = f"doc {KEY_TYPE}, size long, own long, set binary, prefix array<long>, text string"
+    schema = f"doc {KEY_TYPE}, size long, own long, set binary, prefix array<long>, shingles binary, bitmap array<long>"
     return CountedBlocks(texts, blocks, tally).apply(profile, schema)
 
 
@@ -87,12 +100,21 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in shared})
 
 
+def _cell_bitmaps(labelled: DataFrame) -> DataFrame:
+    """For the sets of each group and label, word by word, the bits that ``all`` of them have and that ``any`` has."""
+    words = range(_BITMAP_WORDS)
+    in_all = [F.bit_and(F.col("bitmap")[word]).alias(f"all{word}") for word in words]
+    in_any = [F.bit_or(F.col("bitmap")[word]).alias(f"any{word}") for word in words]
+    return labelled.groupBy("group", "label").agg(F.min("own").alias("own"), *in_all, *in_any)
+
+
 class JaccardJoin:
     """Links the documents whose sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold``.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words is one shingle; a
     null or wordless text has none and links to nothing. Shingles are compared as 64-bit hashes. No candidate is
-    ever dropped, so the results are exact. A task needs about 20 times ``block_bytes`` of memory.
+    ever dropped, so the results are exact. A task needs about 20 times ``block_bytes`` of memory, or 20 times a
+    longer text. Rows that are equal in both id and text share a block, so remove millions of such repeats first.
     """
 
     def __init__(
@@ -108,8 +130,9 @@ class JaccardJoin:
         self._profiles = store(_profiles(keyed_texts(docs), shingle_words, self._threshold, block_bytes), "profiles")
         # Two groups that happen to get the same number merely yield more candidates.
         self._candidates = self._profiles.where("set IS NOT NULL").withColumn("group", F.xxhash64("size", "prefix"))
-        sets = self._candidates.groupBy("set", "group", "size", "own").agg(F.min("doc").alias("doc"))
+        sets = self._candidates.groupBy("set", "group", "size", "own", "bitmap").agg(F.min("doc").alias("doc"))
         self._sets = store(sets, "shingle-sets")
+        self._shingles = store(self._candidates.select("set", "shingles").distinct(), "set-shingles")
         groups = self._candidates.select("group", "size", "own", "prefix").distinct()
         self._postings = (
             store(groups, "prefix-groups")
@@ -164,18 +187,20 @@ class JaccardJoin:
         token_hubs = self._postings.groupBy("token").agg(F.min(centrality).alias("hub"))
         hubs = enrich(self._postings.select("token", "group"), token_hubs, ["token"], "inner")
         hubs = hubs.groupBy(F.col("group").alias("group_a")).agg(F.min("hub")["group"].alias("group_b"))
-        leaders = self._sets.groupBy("group").agg(F.min(F.struct("set", "doc", "size", "own")).alias("leader"))
+        leaders = self._sets.groupBy("group").agg(F.min(F.struct("set", "doc", "size", "own", "bitmap")).alias("leader"))
         pairs = enrich(_side(self._sets, "a"), hubs, ["group_a"], "inner")
         pairs = enrich(pairs, _side(leaders.select("group", "leader.*"), "b"), ["group_b"], "inner")
-        links = self._verified(pairs.where("set_a != set_b").where(self._may_reach("own_a", "own_b")))
+        pairs = pairs.where("set_a != set_b").where(self._may_reach("own_a", "own_b") & self._may_agree())
+        links = self._verified(pairs)
         labelled = self._sets.join(links.selectExpr("set_a AS set", "set_b AS label"), "set", "left")
         return labelled.withColumn("label", F.coalesce("label", "set"))
 
     def _candidate_pairs(self, labelled: DataFrame) -> DataFrame:
-        """All pairs of sets with different labels that the prefix, length and position filters cannot rule out.
+        """All pairs of sets with different labels that pass the prefix, length, position and bitmap filters.
 
         The smaller set of a pair, side a, needs only a shorter prefix. Each token's commonest label is never
-        joined with itself, so a family that is already connected costs nothing quadratic.
+        joined with itself, so a family that is already connected costs nothing quadratic. The postings of a
+        frequent token are dealt into lanes, so a family of near misses is filtered by many tasks.
         """
         cells = labelled.select("group", "label").distinct()
         entries = enrich(self._postings.drop("own"), cells, ["group"], "inner")
@@ -183,24 +208,30 @@ class JaccardJoin:
             entries.groupBy("token", "label")
             .count()
             .groupBy("token")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("main_label"), F.count("*").alias("labels"))
-            .where("labels > 1")
+            .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("postings"))
+            .selectExpr("token", "main.label AS main_label", "main.count AS mains", "postings - main.count AS others")
+            .where("others > 0")
         )
         entries = enrich(entries, contested, ["token"], "inner").withColumn("is_main", F.expr("label = main_label"))
-        entries = store(entries.drop("main_label", "labels"), "contested-postings")
-        indexed = entries.where(self._is_enough(F.expr("size - position"), F.expr("2 * size")))
-        partners = F.explode(F.expr("if(is_main, array(false), array(false, true))"))
-        smaller = _side(indexed.withColumn("is_main", partners), "a", "token", "is_main")
+        entries = enrich(entries.drop("main_label"), _cell_bitmaps(labelled), ["group", "label"], "inner")
+        entries = store(entries, "contested-postings")
+        lanes, meeting = f"ceil(if(is_main, mains, others) / {_POSTINGS_PER_LANE})", ("token", "is_main", "lane")
+        smaller = (
+            entries.where(self._is_enough(F.expr("size - position"), F.expr("2 * size")))
+            .withColumn("is_main", F.explode(F.expr("if(is_main, array(false), array(false, true))")))
+            .withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+        )
+        larger = entries.withColumn("lane", F.expr(f"pmod(xxhash64(group, label), {lanes})"))
+        surely_differing = "all{0}_a & ~any{0}_b | all{0}_b & ~any{0}_a"
         cell_pairs = (
-            enrich(smaller, _side(entries, "b", "token", "is_main"), ["token", "is_main"], "inner")
+            enrich(_side(smaller, "a", *meeting), _side(larger, "b", *meeting), meeting, "inner")
+            .where(self._may_reach("position_a", "position_b") & self._may_agree(surely_differing))
             .where("label_a != label_b AND (size_a, group_a, label_a) < (size_b, group_b, label_b)")
-            .where(self._may_reach("position_a", "position_b"))
             .select("group_a", "label_a", "group_b", "label_b")
             .distinct()
         )
-        members = labelled.select("group", "label", "doc", "size")
-        pairs = enrich(cell_pairs, _side(members, "a"), ["group_a", "label_a"], "inner")
-        return enrich(pairs, _side(members, "b"), ["group_b", "label_b"], "inner")
+        pairs = enrich(cell_pairs, _side(labelled, "a"), ["group_a", "label_a"], "inner")
+        return enrich(pairs, _side(labelled, "b"), ["group_b", "label_b"], "inner").where(self._may_agree())
 
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * self._threshold.denominator >= (both_sizes - overlap) * self._threshold.numerator
@@ -210,23 +241,25 @@ class JaccardJoin:
         most = F.least(F.col("size_a") - F.col(skipped_a), F.col("size_b") - F.col(skipped_b))
         return self._is_enough(most, F.expr("size_a + size_b"))
 
+    def _may_agree(self, differing_bits: str = "bitmap_a[{0}] ^ bitmap_b[{0}]") -> Column:
+        """Whether sets can be linked despite their own shingles and the bits of each word in which they differ."""
+        differing = " + ".join(f"bit_count({differing_bits.format(word)})" for word in range(_BITMAP_WORDS))
+        most = F.expr(f"(size_a - own_a + size_b - own_b - ({differing})) DIV 2")
+        return self._is_enough(most, F.expr("size_a + size_b"))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``doc_a`` and ``doc_b`` that are linked, with their ``overlap``."""
-        width = self._width
+        """The pairs of ``set_a`` and ``set_b`` that are linked, with their ``overlap``."""
 
         def count_shared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for lefts, rights in batches:
-                for rows in chunk_slices(raw_bytes(lefts)[1] + raw_bytes(rights)[1]):
-                    sides = (shingle_sets([texts[rows]], width) for texts in (lefts, rights))
-                    sets = (np.split(shingles, bounds[1:-1]) for shingles, bounds in sides)
-                    yield pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)], pa.int64())
+            for sides in batches:
+                sets = ((np.frombuffer(packed.as_buffer(), np.uint64) for packed in side) for side in sides)
+                yield pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)], pa.int64())
 
-        texts = self._candidates.select("doc", "text").distinct()
         for side in ("a", "b"):
-            pairs = enrich(pairs, _side(texts, side), [f"doc_{side}"], "inner")
+            pairs = enrich(pairs, _side(self._shingles, side), [f"set_{side}"], "inner")
         # Marking the function as nondeterministic stops the optimizer from running it a second time in the filter.
-        overlap = F.arrow_udf(count_shared, "long").asNondeterministic()("text_a", "text_b")
-        counted = pairs.withColumn("overlap", overlap).drop("text_a", "text_b")
+        overlap = F.arrow_udf(count_shared, "long").asNondeterministic()("shingles_a", "shingles_b")
+        counted = pairs.withColumn("overlap", overlap).drop("shingles_a", "shingles_b")
         return counted.where(self._is_enough(F.col("overlap"), F.expr("size_a + size_b")))
 
 

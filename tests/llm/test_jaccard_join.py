@@ -5,8 +5,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from funnelworks.llm.corpus import store
 from funnelworks.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import awkward_rows, counted, documents, edited, prose, spaced_words
 
@@ -65,14 +67,43 @@ def test_no_link_is_lost_among_densely_overlapping_sets(spark, threshold, width)
     assert components == expected_components(rows, threshold, width)
 
 
-def test_a_large_family_takes_about_one_comparison_per_member(spark, monkeypatch):
-    compared, verified = [], JaccardJoin._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each verification was given."""
+    counts, verified = [], JaccardJoin._verified
 
     def count_and_verify(join, pairs):
-        compared.append(pairs.count())
+        pairs = store(pairs, "pairs")
+        counts.append(pairs.count())
         return verified(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    return counts
+
+
+def test_pages_that_narrowly_miss_each_other_are_hardly_ever_compared(spark, compared):
+    lots, rows = random.Random(1), []
+    for number in range(2000):
+        changed = set(lots.sample(range(300), 8))
+        rows.append((number, " ".join(f"own{number}" if place in changed else f"w{place}" for place in range(300))))
+    template = shingle_set(numbered_words(0, 300))
+    has = np.array([[shingle in own for shingle in template] for own in (shingle_set(text) for _, text in rows)], float)
+    overlaps = np.triu(has @ has.T, 1)
+    links = Counter(zip(*np.nonzero(100 * overlaps >= 75 * (2 * len(template) - overlaps))))
+
+    join = JaccardJoin(documents(spark, rows))
+    assert counted(join.pairs(), "left_id", "right_id") == links
+    component = dict(join.components().select("doc_id", "component_id").collect())
+    assert all(component[left] == component[right] for left, right in links)
+    assert len(set(component.values())) >= len(rows) - len(links)
+    assert sum(compared) < 0.001 * len(rows) ** 2 / 2
+
+
+def test_an_empty_table_has_no_components(spark):
+    assert JaccardJoin(documents(spark, [])).components().isEmpty()
+
+
+def test_a_large_family_takes_about_one_comparison_per_member(spark, compared):
     rows = [(n, edited(prose("original", 150), n, n % 3)) for n in range(900)]
     assert counted(JaccardJoin(documents(spark, rows)).components(), "component_id") == {(0,): 900}
     assert sum(compared) < 900
