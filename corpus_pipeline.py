@@ -2,19 +2,25 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last
 return the rows that they keep, with their columns unchanged. Of repeated rows one stays, null and empty texts go
-in the first stage, and an empty table passes through all of them.
+in the first stage, and an empty table passes through all of them. A very long text is held whole by the task that
+reads it, in up to 30 times its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.byte_bpe import BytePairCodec, encode_and_decode
-from funnelworks.llm.corpus import store
+from funnelworks.llm.corpus import freeing_shuffles
 from funnelworks.llm.decontamination import drop_contaminated
 from funnelworks.llm.exact_dedup import drop_exact_duplicates
 from funnelworks.llm.jaccard_join import drop_near_duplicates
 from funnelworks.llm.language_id import drop_unidentified, fit_language_identifier
 from funnelworks.llm.queries import RANK_FILE, read_table, tokenizer_path
+from funnelworks.sources.checked_files import CheckedFiles
+from funnelworks.sources.files import child
+from funnelworks.sources.stored import SnapshotTable
+from funnelworks.sources.tables import table_path
+from funnelworks.sources.workspace import work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    With an ``output_dir`` the results outlast the application, and another run over the same input files goes on
+    from the first stage that has not finished. A change to those files starts it afresh in a new subfolder.
+    """
+    inputs = [CheckedFiles(spark, table_path(sf_dir, name)).fingerprint()[:12] for name in ("documents", "benchmark")]
+    folder = child(output_dir or work_folder(spark, "pipeline"), "-".join(inputs))
+    docs, finished = read_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        result = SnapshotTable(spark, child(folder, name))
+        finished = finished and bool(result.versions())
+        if finished:
+            docs = result.read()
+            continue
+        rows = stage(spark, docs, sf_dir)
+        with freeing_shuffles(spark):
+            docs = result.replace(rows)
     return docs
