@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from funnelworks.llm.corpus import store
 from tests.llm.corpora import counted, documents, prose
@@ -43,3 +45,22 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert result.isEmpty()
+
+
+def test_a_second_run_skips_finished_stages_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    folder, output, ran = write_folder(spark, tmp_path, [(1, "a", "en")]), str(tmp_path / "out"), []
+
+    def run_with(**conditions):
+        def stage(name):
+            return name, lambda spark, docs, folder: ran.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+        return corpus_pipeline.run(spark, folder, output)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(first="true", second="raise_error('stopped') IS NULL")
+    for _ in range(2):
+        assert run_with(first="true", second="true").count() == 1
+    assert ran == ["first", "second", "second"]
+    documents(spark, [(2, "b", "en")], ", lang string").write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert run_with(first="true", second="true").count() == 2
