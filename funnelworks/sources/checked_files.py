@@ -6,7 +6,6 @@ number of jobs at once, and may be removed between runs: what it has lost is rea
 """
 
 import hashlib
-import time
 from collections.abc import Sequence
 from itertools import islice
 from uuid import uuid4
@@ -50,8 +49,9 @@ class CheckedFiles:
         return parts[max((place for place, part in enumerate(parts) if part.endswith("-all")), default=0) :]
 
     def _add_part(self, files: DataFrame, kind: str = "new") -> DataFrame:
-        part = child(self._record, f"part-{time.time_ns():020d}-{uuid4().hex[:8]}-{kind}")
-        files.hint("rebalance").write.parquet(part)
+        number = max((int(part.split("-")[-3]) for part in self._parts()), default=-1) + 1
+        part = child(self._record, f"part-{number:010d}-{uuid4().hex[:8]}-{kind}")
+        files.hint("rebalance").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(part)
         return self.spark.read.schema(footers.FOOTER_SCHEMA).parquet(part)
 
     def _list(self) -> tuple[DataFrame, list[str]]:
@@ -92,7 +92,10 @@ class CheckedFiles:
     def inventory(self) -> DataFrame:
         """Each present ``file`` with its ``size``, time ``modified``, lower-cased ``columns`` and ``row_count``."""
         listing, from_folders = self._list()
-        return self._complete(listing).withColumn("columns", F.array_union("columns", F.lit(from_folders)))
+        files = self._look_up(listing)
+        if not files.where("columns IS NULL").isEmpty():
+            files = self._complete(listing)
+        return files.withColumn("columns", F.array_union("columns", F.lit(from_folders)))
 
     def first_lacking(self, required: Sequence[str]) -> tuple[str, list[str]] | None:
         """A file without some of the ``required`` columns and which those are, or None if every file has them all."""
@@ -111,7 +114,9 @@ class CheckedFiles:
             doubt = first_in_doubt(self._complete(listing))
         return doubt and tuple(doubt)
 
-    def _check_lone_file(self, file: str, size: int, modified: int, required: Sequence[str]):
+    def _check_lone_file(
+        self, file: str, size: int, modified: int, required: Sequence[str]
+    ) -> tuple[str, list[str]] | None:
         """There is nothing to join for a table that is one file, so a marker stands for it and no job is run."""
         marker = child(self._record, f"passed-{_digest(file, size, modified, sorted(required))}")
         if exists(self.spark, marker):
