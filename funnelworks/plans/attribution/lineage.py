@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when
 from funnelworks.functions.dates import local_date, time_bucket
-from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key, per_party
 from funnelworks.operators.reshape import union_all
 from funnelworks.plans.attribution.milestones import sells_subscription
@@ -23,16 +22,16 @@ def _verdicts(source: str, records: DataFrame, tests: Mapping[str, Column], with
     tests = {"deleted": ~F.col("is_deleted"), "no_entity": F.isnotnull(F.coalesce("account_id", "lead_id")), **tests}
     failure = case_when([(~passed.eqNullSafe(True), verdict) for verdict, passed in tests.items()])
     tested = records.withColumn("failure", failure)
-    # Inside a struct, a missing channel joins like any other.
-    rivals = F.struct("entity_id", "kind", *within).alias("rivals")
-    ranked = per_party(tested.where("failure IS NULL")).select(rivals, "at", "record_id")
-    latest = latest_per_key(ranked, ["rivals"], ["at", "record_id"]).selectExpr("rivals", "record_id AS latest_id")
+    group = ["entity_id", "kind", *within]
+    ranked = per_party(tested.where("failure IS NULL")).selectExpr(*group, "at", "record_id AS id")
+    latest = latest_per_key(ranked, group, ["at", "id"]).toDF(*[f"latest_{name}" for name in ranked.columns])
     owner = {"entity_id": F.coalesce("account_id", "lead_id"), "kind": F.expr("nvl2(account_id, 'account', 'lead')")}
-    owned = tested.withColumns(owner).select("record_id", "date", "failure", rivals).distinct()
-    return enrich(owned, latest, ["rivals"]).selectExpr(
+    owned = tested.withColumns(owner).select("record_id", "date", "failure", *group).distinct()
+    same_group = F.expr(" AND ".join(f"{name} <=> latest_{name}" for name in group))
+    return owned.join(latest, same_group, "left").selectExpr(
         f"'{source}' AS source",
         "record_id",
-        "rivals.entity_id",
+        "entity_id",
         "date",
         "coalesce(failure, if(latest_id = record_id, 'kept', 'superseded')) AS verdict",
         "if(failure IS NULL, nullif(latest_id, record_id), NULL) AS superseded_by",

@@ -13,6 +13,7 @@ from funnelworks.operators.joins import enrich
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.reshape import union_all
 from funnelworks.operators.sequences import Slicing, neighbour_counts, previous_values, running_count
+from funnelworks.plans.attribution.lineage import touch_verdicts
 from funnelworks.plans.attribution.report import funnel_of, marketing_performance
 from funnelworks.plans.kpi.report import kpi_sections
 from funnelworks.plans.todos.tasks import replay
@@ -35,6 +36,11 @@ PLAIN_REPORTS = {
     if ".plans." in query.__module__ and "output_dir" not in inspect.signature(query).parameters
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -142,12 +148,7 @@ def test_one_key_is_spread_over_many_tasks_even_if_it_arrives_in_one(spark, conf
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, plan_of, how):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    configure(small_partitions)
+    configure(SMALL_PARTITIONS)
     facts = spark.range(300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     latest = latest_per_key(facts, ["key"], ["id"]).withColumnRenamed("id", "latest")
     joined = enrich(facts, latest, ["key"], how)
@@ -155,6 +156,22 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, plan_o
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_flood_of_touches_in_one_burst_is_explained_by_several_tasks(spark, configure, plan_of):
+    # A partition is split by the tasks that wrote it, so these few rows must not be merged into one before the join.
+    configure(SMALL_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    touches = spark.range(90_000, numPartitions=8).selectExpr(
+        "nullif(id, -1) AS touch_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS ts",
+        "string(NULL) AS lead_id",
+        "string(if(id % 3 = 0, 0, id)) AS account_id",
+        "'email' AS channel",
+        "false AS is_deleted",
+    )
+    verdicts = touch_verdicts(touches)
+    assert verdicts.toArrow()["superseded_by"].null_count == 60_001
+    assert "skew=true" in plan_of(verdicts)
+
+
 def test_an_aggregation_after_a_join_spreads_a_hot_key_by_its_own_columns(spark, plan_of):
     facts = spark.range(100).selectExpr("id % 2 AS key", "id % 12 AS month")
     joined = enrich(facts, spark.range(2).selectExpr("id AS key", "id AS weight"), ["key"])
