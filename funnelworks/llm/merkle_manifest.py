@@ -180,7 +180,7 @@ class Manifest:
         """
         leaves = store(self._leaves(docs).distinct(), "audited-leaves")
         by_id = F.struct("doc_id").alias("id")
-        altered = self._unlisted(leaves).groupBy(by_id).agg(F.min("leaf").alias("altered"))
+        altered = store(self._unlisted(leaves).groupBy(by_id).agg(F.min("leaf").alias("altered")), "altered-leaves")
         entries = enrich(self.entries, leaves.selectExpr("leaf", "leaf AS intact"), ["leaf"])
         entries = enrich(entries.select(*self.entries.columns, "intact", by_id), altered, ["id"])
         folded = self._with_proofs(entries).withColumn("folded_root", fold_proof(F.coalesce("intact", "altered")))
