@@ -5,6 +5,8 @@ They take DataFrames with a ``doc_id`` (an integer) and a ``text``, and share th
 - A null text counts as empty. A null id is an id like any other and sorts before all the rest.
 - Reports have one row per input row, so repeated rows come back repeated and an empty table gives an empty one.
 - Other columns are never read, whatever they are called.
+- A text of any length is read whole. Tasks work on a few megabytes at a time; a longer text is worked on by itself,
+  in up to about 30 times its size.
 """
 
 from funnelworks.session import ship_with_tasks

@@ -187,7 +187,8 @@ class JaccardJoin:
         token_hubs = self._postings.groupBy("token").agg(F.min(centrality).alias("hub"))
         hubs = enrich(self._postings.select("token", "group"), token_hubs, ["token"], "inner")
         hubs = hubs.groupBy(F.col("group").alias("group_a")).agg(F.min("hub")["group"].alias("group_b"))
-        leaders = self._sets.groupBy("group").agg(F.min(F.struct("set", "doc", "size", "own", "bitmap")).alias("leader"))
+        member = F.struct("set", "doc", "size", "own", "bitmap")
+        leaders = self._sets.groupBy("group").agg(F.min(member).alias("leader"))
         pairs = enrich(_side(self._sets, "a"), hubs, ["group_a"], "inner")
         pairs = enrich(pairs, _side(leaders.select("group", "leader.*"), "b"), ["group_b"], "inner")
         pairs = pairs.where("set_a != set_b").where(self._may_reach("own_a", "own_b") & self._may_agree())

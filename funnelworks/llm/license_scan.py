@@ -115,7 +115,7 @@ class LicenseScan:
     as one template per paragraph. Phrases count across blocks too.
 
     A null or wordless text has no blocks or phrases. A task reads a megabyte of text at a time, or one longer
-    text, and needs about 15 times that in memory; what it keeps of a block is bounded by the templates.
+    text, and needs about 10 times that in memory; what it keeps of a block is bounded by the templates.
     """
 
     def __init__(

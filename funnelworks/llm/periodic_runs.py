@@ -114,7 +114,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
 
     A null text is an empty one and has no runs. Rows are never shuffled or compared with each other, so repeated
     rows and ids need no care. A task works on a megabyte of text at a time, or on one longer text, and needs about
-    40 times that in memory. A text of n words takes O(n log n) time however repetitive it is.
+    25 times that in memory. A text of n words takes O(n log n) time however repetitive it is.
     """
     if min_repeats < 2:
         raise ValueError("a run holds its period at least twice")

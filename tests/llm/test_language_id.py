@@ -1,11 +1,14 @@
 """Codewords, held-out accuracy and the texts that get no language."""
 
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from funnelworks.llm import queries
 from funnelworks.llm.language_id import codewords, drop_unidentified, fit_language_identifier
-from tests.llm.corpora import awkward_rows, counted, documents, prose
+from tests.llm.corpora import awkward_rows, counted, documents, lower_ascii, prose
 
 LANGUAGES = ("de", "en", "fr", "ru")
 
@@ -40,6 +43,30 @@ def test_unseen_texts_are_recognised_from_their_whole_length(spark, identifier):
     assert all(0.9 < guess.score <= 1 and not guess.rejected for guess in found)
 
 
+def plain_guess(identifier, text):
+    """One n-gram, bit and language at a time."""
+    data = f"   {lower_ascii(text)}    ".encode()
+    grams = [data[start : start + length] for start in range(len(data) - 3) for length in (2, 3, 4)]
+    counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 15 for gram in grams)
+    margins = [sum(bit[cell] * (n / len(grams)) ** 0.5 for cell, n in counts.items()) for bit in identifier.weights]
+    chances = [
+        np.exp(-sum(trust * np.log1p(np.exp(-sign * margin)) for sign, trust, margin in zip(word, trusts, margins)))
+        for word, trusts in zip(identifier.code, identifier.reliability)
+    ]
+    return identifier.languages[np.argmax(chances)], pytest.approx(max(chances) / sum(chances), abs=1e-4)
+
+
+def test_guesses_equal_those_of_a_plain_featurizer_and_weighted_decoder(spark, identifier):
+    weighted = replace(identifier, reliability=np.random.default_rng(0).uniform(0.5, 1.5, identifier.code.shape))
+    texts = [f"{prose(n, 1, lang)} {prose(n, n % 3, 'fr').title()}" for n, lang in enumerate(LANGUAGES * 10)]
+    assert [guess[:2] for guess in guesses(spark, weighted, texts)] == [plain_guess(weighted, text) for text in texts]
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark, identifier):
+    undecided = replace(identifier, weights=0 * identifier.weights, reliability=0 * identifier.reliability)
+    assert guesses(spark, undecided, ["word"]) == [("de", 0.25, True, True)]
+
+
 def test_one_wrong_bit_is_corrected(spark, identifier):
     weights = identifier.weights.copy()
     weights[2] *= -1
