@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import bounds_of, run_starts
+from funnelworks.llm.corpus import shuffled, task_count
 
 BLOCK_BYTES = 8 << 20
 # With blocks of that size, one level serves 32 GB of text and two serve 128 TB.
 MAX_FAN_OUT = 4096
+BLOCKS_PER_TASK = 16
 
 _ADDRESS = ("kind", "bucket", "team")
 _REQUESTS = "sender long, kind long, bucket long, team long, keys binary, counts binary"
@@ -97,9 +99,9 @@ def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
     return answer_with(corpus_counts(answers, requests["kind"][0].as_py()))
 
 
-def _deliver(requests: DataFrame) -> GroupedData:
+def _deliver(requests: DataFrame, tasks: int) -> GroupedData:
     """Requests by bucket, after one shuffle that all passes over them share."""
-    return requests.repartition(*_ADDRESS).groupBy(*_ADDRESS)
+    return shuffled(requests, tasks, *_ADDRESS).groupBy(*_ADDRESS)
 
 
 def exchange_shape(blocks: int, max_fan_out: int = MAX_FAN_OUT) -> tuple[int, int]:
@@ -119,13 +121,14 @@ def corpus_counts(answers: pa.Table, kind: int) -> np.ndarray:
 def block_count(texts: DataFrame, block_bytes: int) -> int:
     """How many blocks hold ``block_bytes`` of ``text`` each on average; at least one per core."""
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
-    return max(-(-total // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    return task_count(texts.sparkSession, total, block_bytes)
 
 
 class CountedBlocks:
     """Rows of ``doc`` and ``text`` in ``blocks`` blocks, whose keys ``tally`` counts.
 
     No block or bucket sends or gets more than ``max_fan_out`` rows of a kind; the counts do not depend on it.
+    Every shuffle has a partition per ``BLOCKS_PER_TASK`` blocks, however few the session's setting would give.
     """
 
     def __init__(self, texts: DataFrame, blocks: int, tally: Tally, max_fan_out: int = MAX_FAN_OUT) -> None:
@@ -135,12 +138,13 @@ class CountedBlocks:
             sender, kinds = block["block"][0].as_py(), enumerate(tally(block))
             return pa.concat_tables(_requests(sender, kind, *counted, fan_out, 1) for kind, counted in kinds)
 
+        tasks = task_count(texts.sparkSession, blocks, BLOCKS_PER_TASK)
         # Both passes over the blocks read this one shuffle.
-        self._blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks))).repartition("block")
+        self._blocks = shuffled(texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks))), tasks, "block")
         self._fan_out = fan_out
-        self._levels = [_deliver(self._blocks.groupBy("block").applyInArrow(ask, _REQUESTS))]
+        self._levels = [_deliver(self._blocks.groupBy("block").applyInArrow(ask, _REQUESTS), tasks)]
         for level in range(2, levels + 1):
-            self._levels.append(_deliver(_pass_on(self._levels[-1], fan_out, level)))
+            self._levels.append(_deliver(_pass_on(self._levels[-1], fan_out, level), tasks))
 
     def totals(self, kind: int) -> Column:
         """A scalar with the sum of all counts of a kind, ``occurrences``, and the number of its ``counted_keys``."""

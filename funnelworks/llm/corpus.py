@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from funnelworks.sources.workspace import materialize
 
 KEY_TYPE = "struct<id: bigint, version: bigint>"
+TASK_BYTES = 128 << 20
+# About what a shuffled row takes beside its text.
+ROW_BYTES = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,3 +90,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """How many tasks share an amount of rows or bytes at ``per_task`` each; at least one per core."""
     return max(-(-amount // per_task), spark.sparkContext.defaultParallelism)
+
+
+def corpus_bytes(docs: DataFrame) -> int:
+    """About how many bytes the rows take in a shuffle, with their ``text`` if they have one."""
+    text = F.octet_length(text_or_empty()) if "text" in docs.columns else F.lit(0)
+    return docs.agg(F.sum(text.cast("long") + ROW_BYTES)).first()[0] or 0
+
+
+def shuffled(rows: DataFrame, tasks: int, *keys: str, by_range: bool = False) -> DataFrame:
+    """Rows partitioned by their keys, into ``tasks`` partitions if the session's setting gives fewer.
+
+    Where it gives enough, the number is left open, so that adaptive execution may still merge small partitions.
+    """
+    shuffle = rows.repartitionByRange if by_range else rows.repartition
+    enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= tasks
+    return shuffle(*keys) if enough else shuffle(tasks, *keys)

@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import binary_array, raw_bytes, row_chunks, spans
-from funnelworks.llm.corpus import KEY_TYPE, keep_documents, keyed_texts, store
+from funnelworks.llm.corpus import (
+    KEY_TYPE,
+    ROW_BYTES,
+    TASK_BYTES,
+    corpus_bytes,
+    keep_documents,
+    keyed_texts,
+    shuffled,
+    store,
+    task_count,
+)
 from funnelworks.operators.joins import enrich
 
 BLOCK_BYTES = 4096
@@ -68,7 +78,7 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(edges, named.schema)
 
 
-def name_symbols(symbols: DataFrame) -> DataFrame:
+def name_symbols(symbols: DataFrame, tasks: int = 1) -> DataFrame:
     """Replace the binary ``symbol`` at each ``doc`` and ``position`` with a ``name`` that only equal symbols share.
 
     The sort is by hash and then by bytes. Ranges are cut by hash and place, so that the sample for them is
@@ -77,8 +87,7 @@ def name_symbols(symbols: DataFrame) -> DataFrame:
     """
     places = [name for name in symbols.columns if name != "symbol"]
     ordered = (
-        symbols.withColumn("lot", F.xxhash64("symbol"))
-        .repartitionByRange("lot", "doc", "position")
+        shuffled(symbols.withColumn("lot", F.xxhash64("symbol")), tasks, "lot", "doc", "position", by_range=True)
         .sortWithinPartitions("lot", "symbol")
         .select("lot", "symbol", F.struct(*places).alias("place"))
     )
@@ -104,19 +113,21 @@ def _pair_up(names: DataFrame) -> DataFrame:
     )
 
 
-def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Group the texts that are equal after lower-casing A to Z.
 
     Returns each row's ``doc`` key and ``doc_id``, the largest id of its group as ``keep_id``, ``group_size``,
     ``kept`` and the ``text_sha256`` of the lower-cased text. Null and empty texts form one group. Exactly one
     row of a group is kept, even if that row is repeated or all ids are null. The texts are shuffled once, and a
-    text of n blocks takes part in log2(n) further levels, each half as large as the last.
+    text of n blocks takes part in log2(n) further levels, each half as large as the last. Every level is sorted
+    in a partition per ``task_bytes``.
     """
     schema = f"doc {KEY_TYPE}, position long, length long, sha256 binary, symbol binary"
-    levels = [name_symbols(keyed_texts(docs).mapInArrow(partial(_cut_blocks, block_bytes), schema))]
-    longest = levels[0].agg(F.max("length")).first()[0] or 1
-    for _ in range((longest - 1).bit_length()):
-        levels.append(name_symbols(_pair_up(levels[-1])))
+    texts, tasks_for = keyed_texts(docs), partial(task_count, docs.sparkSession, per_task=task_bytes)
+    levels = [name_symbols(texts.mapInArrow(partial(_cut_blocks, block_bytes), schema), tasks_for(corpus_bytes(texts)))]
+    longest, unfinished = levels[0].selectExpr("coalesce(max(length), 1)", "count_if(length > 1)").first()
+    for level in range((longest - 1).bit_length()):
+        levels.append(name_symbols(_pair_up(levels[-1]), tasks_for(ROW_BYTES * unfinished >> level)))
 
     finished = [
         names.where("length = 1").select("doc", F.lit(level).alias("level"), "name")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import bounds_of
-from funnelworks.llm.corpus import store, text_or_empty
+from funnelworks.llm.corpus import TASK_BYTES, corpus_bytes, shuffled, store, task_count, text_or_empty
 
 
 def text_size() -> Column:
@@ -40,21 +40,22 @@ def _sums_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen_bytes, seen_rows = sums[-1], seen_rows + len(sizes)
 
 
-def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard from 0; columns of those names are replaced.
 
     Rows are laid end to end by ``doc_id``, nulls first and equal ids by size, and the line is cut into equal
     lengths. A row goes where its middle falls, so a shard misses its target by less than the largest row, and
     stays empty only beside a row larger than a shard. ``size`` defaults to ``text_size``; null or less than 1
-    counts as 1. Only the totals of the partitions ever meet in one place.
+    counts as 1. The sort has a partition for every ``task_bytes``, and only their totals ever meet in one place.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     size = F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
     sums_before = F.arrow_udf(_sums_before, "bytes long, rows long").asNondeterministic()
+    sized = docs.select("doc_id", size.alias("size"), F.struct("*").alias("row"))
+    tasks = task_count(docs.sparkSession, corpus_bytes(docs), task_bytes)
     ordered = store(
-        docs.select("doc_id", size.alias("size"), F.struct("*").alias("row"))
-        .repartitionByRange("doc_id", "size")
+        shuffled(sized, tasks, "doc_id", "size", by_range=True)
         .sortWithinPartitions("doc_id", "size")
         .select("row", "size", F.spark_partition_id().alias("part"), sums_before("size").alias("local")),
         "ordered-documents",
