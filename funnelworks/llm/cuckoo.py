@@ -1,6 +1,5 @@
 """A cuckoo filter (Fan et al., CoNEXT 2014) over 16-byte digests: about two bytes per key, and deletable."""
 
-import random
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,6 +23,9 @@ class CuckooFilter:
             buckets *= 2
         return made
 
+    def __len__(self) -> int:
+        return np.count_nonzero(self._buckets)
+
     def to_bytes(self) -> bytes:
         return self._buckets.tobytes()
 
@@ -32,26 +34,31 @@ class CuckooFilter:
         return ((self._buckets[first] == prints[:, None]) | (self._buckets[second] == prints[:, None])).any(axis=1)
 
     def insert(self, keys: Sequence[bytes]) -> bool:
-        """Add keys. False means that the filter overflowed and has to be built anew."""
-        lots = random.Random(0)
-        for fingerprint, bucket, second in zip(*(column.tolist() for column in self._locate(keys))):
-            if self._replace(second, 0, fingerprint):
-                continue
-            for _ in range(_MAX_EVICTIONS):
-                if self._replace(bucket, 0, fingerprint):
-                    break
-                slot = lots.randrange(_SLOTS)
-                self._buckets[bucket, slot], fingerprint = fingerprint, int(self._buckets[bucket, slot])
-                bucket = self._other_bucket(bucket, fingerprint)
-            else:
-                return False
-        return True
+        """Add keys, all at once. False means that the filter overflowed and has to be built anew."""
+        lots = np.random.default_rng(0)
+        prints, buckets, _ = self._locate(keys)
+        if len(prints) > np.count_nonzero(self._buckets == 0):
+            return False
+        for turn in range(_MAX_EVICTIONS):
+            homeless = ~self._replace(buckets, np.zeros_like(prints), prints)
+            prints, buckets = prints[homeless], buckets[homeless]
+            if not len(prints):
+                return True
+            if turn:
+                # Both buckets were full. One newcomer per bucket takes a slot, and its tenant moves on instead.
+                full, movers = np.unique(buckets, return_index=True)
+                slots = lots.integers(_SLOTS, size=len(full))
+                self._buckets[full, slots], prints[movers] = prints[movers], self._buckets[full, slots]
+            buckets = self._other_bucket(buckets, prints)
+        return False
 
     def delete(self, keys: Sequence[bytes]) -> None:
         """Remove keys that were inserted. Any other key could take a look-alike's fingerprint with it."""
-        for fingerprint, first, second in zip(*(column.tolist() for column in self._locate(keys))):
-            if not (self._replace(first, fingerprint, 0) or self._replace(second, fingerprint, 0)):
-                raise KeyError("the filter does not hold this key")
+        prints, first, second = self._locate(keys)
+        nothing = np.zeros_like(prints)
+        left = ~self._replace(first, prints, nothing)
+        if not self._replace(second[left], prints[left], nothing[left]).all():
+            raise KeyError("the filter does not hold this key")
 
     def _locate(self, keys: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each key's fingerprint, which is never the 0 of an empty slot, and its two buckets."""
@@ -59,11 +66,19 @@ class CuckooFilter:
         prints, first = halves[:, 0] % 0xFFFF + 1, halves[:, 1] % len(self._buckets)
         return prints, first, self._other_bucket(first, prints)
 
-    def _other_bucket(self, bucket, fingerprint):
-        return bucket ^ (((fingerprint * 0x9E3779B97F4B) >> 16) % len(self._buckets))
+    def _other_bucket(self, buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
+        return buckets ^ (((prints * 0x9E3779B97F4B) >> 16) % len(self._buckets))
+
+    def _replace(self, buckets: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Overwrite one slot that holds ``old`` in each bucket, and say where there was one.
 
-    def _replace(self, bucket: int, old: int, new: int) -> bool:
-        slots = self._buckets[bucket].tolist()
-        if old in slots:
-            self._buckets[bucket, slots.index(old)] = new
-        return old in slots
+        Of the requests for the same value in the same bucket, the n-th gets the n-th such slot.
+        """
+        requests = buckets << 16 | old
+        order = np.argsort(requests, kind="stable")
+        turns = np.empty_like(order)
+        turns[order] = np.arange(len(order)) - np.searchsorted(requests[order], requests[order])
+        offered = (self._buckets[buckets] == old[:, None]).cumsum(axis=1, dtype=np.int8) > turns[:, None]
+        served = offered[:, -1]
+        self._buckets[buckets[served], offered[served].argmax(axis=1)] = new[served]
+        return served

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import owners, row_chunks, run_starts
-from funnelworks.llm.corpus import KEY_TYPE, keyed_texts, store
+from funnelworks.llm.corpus import KEY_TYPE, TASK_BYTES, corpus_bytes, keyed_texts, shuffled, store, task_count
 from funnelworks.llm.cuckoo import CuckooFilter
-from funnelworks.operators.joins import enrich
+from funnelworks.operators.joins import enrich, filter_by_dimension
 from funnelworks.sources.files import child
 
 _TABLES = {
@@ -23,20 +23,34 @@ _TABLES = {
     "counts": "key binary, documents long, keeper long",
     "filters": "shard long, filter binary",
 }
+# So many changes lie on top of each other before the tables are written whole again.
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class LineSettings:
     """A line is *repeated* if its key has ``min_length`` code points and occurs in ``min_documents`` documents.
 
-    One task holds the repeated keys of one of the ``shards``, so allow a shard for every million of them.
-    The lookups of a shard are dealt to ``lanes`` tasks, which splits a line that is in most documents.
+    One task holds the repeated keys of a shard, so an index doubles its ``shards`` whenever they average more than
+    ``keys_per_shard``. The lookups of a shard are dealt to at least ``lanes`` tasks, and to more by its share
+    of all lines, which splits a line that is in most documents.
     """
 
     min_length: int = 40
     min_documents: int = 5
-    shards: int = 256
-    lanes: int = 64
+    shards: int = 1
+    lanes: int = 1
+    keys_per_shard: int = 200_000
+
+    def shard(self) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.shards)).alias("shard")
+
+    def is_repeated(self, documents: str = "documents") -> Column:
+        return F.col(documents) >= self.min_documents
+
+    def grown_for(self, repeated_keys: int) -> "LineSettings":
+        excess = max(repeated_keys - 1, 0) // (self.shards * self.keys_per_shard)
+        return replace(self, shards=self.shards << excess.bit_length())
 
 
 def _keyed_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,16 +65,29 @@ def _keyed_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"doc": rows["doc"].take(texts), "line": np.int32(long - bounds[texts]), "key": keys})
 
 
-def _update_filter(stored: pa.Table, keys: pa.Table) -> pa.Table:
-    """A shard's filter after some keys began or ceased to be repeated. The exact keys rebuild a full one."""
-    keys = keys.sort_by("key")
-    digests, was, now = (keys[name].to_numpy() for name in ("key", "was_repeated", "is_repeated"))
-    cuckoo = CuckooFilter(stored["filter"][0].as_py()) if len(stored) else CuckooFilter.of([])
-    cuckoo.delete(digests[was & ~now])
-    if not cuckoo.insert(digests[now & ~was]):
-        cuckoo = CuckooFilter.of(digests[now])
-    updated = pa.table({"shard": keys["shard"][:1], "filter": [cuckoo.to_bytes()]})
-    return updated if now.any() else updated[:0]
+def _build_filter(keys: pa.Table) -> pa.Table:
+    cuckoo = CuckooFilter.of(keys.sort_by("key")["key"].to_numpy())
+    return pa.table({"shard": keys["shard"][:1], "filter": [cuckoo.to_bytes()]})
+
+
+def _patch_filter(stored: pa.Table, crossing: pa.Table) -> pa.Table:
+    """A shard's filter after some keys began or ceased to be repeated: no row if it is empty, null if it overflows."""
+    if not len(stored):
+        return _build_filter(crossing)
+    crossing = crossing.sort_by("key")
+    digests, enters = crossing["key"].to_numpy(), crossing["enters"].to_numpy()
+    cuckoo = CuckooFilter(stored["filter"][0].as_py())
+    cuckoo.delete(digests[~enters])
+    fits = cuckoo.insert(digests[enters])
+    table = pa.array([cuckoo.to_bytes() if fits else None], pa.binary())
+    patched = pa.table({"shard": stored["shard"], "filter": table})
+    return patched[:0] if fits and not len(cuckoo) else patched
+
+
+def _built_filters(keys: DataFrame, shards: int) -> DataFrame:
+    """The filters of the shards whose repeated keys are given, all of them."""
+    by_shard = shuffled(keys, shards, "shard").groupBy("shard")
+    return store(by_shard.applyInArrow(_build_filter, _TABLES["filters"]), "line-filters")
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +112,16 @@ class LineIndex:
     the repeated keys; the counts say when a key enters or leaves it, which is what makes deleting safe.
 
     Documents are told apart by id here: rows with the same id, null included, are one document, and inserting
-    a document again changes nothing. An index is immutable, and its tables lie on shared storage.
+    a document again changes nothing. An index is immutable, and its tables lie on shared storage. A change writes
+    only its own references, the counts of their keys and the filters that a key enters or leaves, as one more of
+    the ``layers`` over the tables before it.
     """
 
     settings: LineSettings
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    layers: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, settings: LineSettings = LineSettings()) -> "LineIndex":
@@ -121,18 +151,16 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """The index as if the documents with these ``doc_id`` had never been inserted; unknown ids do nothing."""
-        gone = docs.select(F.col("doc_id").cast("long").alias("gone_id")).distinct()
+        gone = store(docs.select(F.col("doc_id").cast("long").alias("gone_id")).distinct(), "removed-documents")
         removed = store(self.references.join(gone, F.expr("doc_id <=> gone_id"), "left_semi"), "removed-references")
-        remaining = store(self.references.join(gone, F.expr("doc_id <=> gone_id"), "left_anti"), "line-references")
+        remaining = self.references.join(gone, F.expr("doc_id <=> gone_id"), "left_anti")
 
         # A key that loses a reference elects its keeper anew among the documents that still hold it.
-        touched = removed.select("key", F.lit(True).alias("touched")).distinct()
-        counts = self.counts.join(touched, "key", "left").withColumn("keeper", F.expr("if(touched, NULL, keeper)"))
-        holders = enrich(remaining, touched, ["key"], "left_semi")
+        holders = filter_by_dimension(remaining, removed, ["key"])
         changes = removed.selectExpr("key", "-1L AS documents", "CAST(NULL AS long) AS keeper").unionByName(
             holders.selectExpr("key", "0L AS documents", "doc_id AS keeper")
         )
-        return self._recount(remaining, counts.drop("touched"), changes)
+        return self._recount(remaining, self.counts.withColumn("keeper", F.lit(None).cast("long")), changes)
 
     def remove_repeated_lines(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``text`` without the repeated lines of which it is not the keeper.
@@ -141,16 +169,18 @@ class LineIndex:
         line, and a text that loses all its lines becomes empty. The filters clear most lines, and what they
         claim is confirmed in the exact counts, so a false positive costs time but never a line.
         """
-        lanes = self.settings.lanes
-        lookups = self._lines(docs).withColumns({"shard": self._shard(), "lane": F.pmod(F.hash("doc"), F.lit(lanes))})
+        tasks = task_count(docs.sparkSession, corpus_bytes(docs), TASK_BYTES)
+        lanes = self.lanes(tasks)
+        lines = enrich(self._lines(docs).select("*", self.settings.shard()), lanes, ["shard"], "inner")
+        lookups = lines.selectExpr("shard", "pmod(hash(doc), lanes) AS lane", "doc", "line", "key")
+        copies = F.explode(F.expr("sequence(0, lanes - 1)")).alias("lane")
+        filters = self.filters.join(lanes, "shard").select("shard", copies, "filter")
         suspects = (
-            self.filters.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-            .unionByName(lookups, allowMissingColumns=True)
-            .repartition("shard", "lane")
+            shuffled(filters.unionByName(lookups, allowMissingColumns=True), tasks, "shard", "lane")
             .sortWithinPartitions("shard", F.col("filter").isNull())
             .mapInArrow(_probe, f"doc {KEY_TYPE}, line int, key binary")
         )
-        repeated = self.counts.where(F.col("documents") >= self.settings.min_documents)
+        repeated = self.counts.where(self.settings.is_repeated())
         dropped = (
             enrich(suspects, repeated, ["key"], "inner")
             .where("NOT doc.id <=> keeper")
@@ -170,31 +200,50 @@ class LineIndex:
             )
         )
 
+    def lanes(self, tasks: int) -> DataFrame:
+        """How many ``lanes`` each ``shard`` with a filter gets out of so many tasks. A lane needs a copy of it."""
+        loads = self.counts.groupBy(self.settings.shard()).agg(F.sum("documents").alias("load"))
+        fair = F.ceil(F.col("load") / self.counts.agg(F.sum("documents")).scalar() * tasks).cast("int")
+        lanes = loads.select("shard", F.greatest(fair, F.lit(self.settings.lanes)).alias("lanes"))
+        return store(lanes.join(self.filters, "shard", "left_semi"), "line-lanes")
+
     def _lines(self, docs: DataFrame) -> DataFrame:
         cut = partial(_keyed_lines, self.settings.min_length)
         return keyed_texts(docs).mapInArrow(cut, f"doc {KEY_TYPE}, line int, key binary")
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("key"), F.lit(self.settings.shards))
-
     def _recount(self, references: DataFrame, counts: DataFrame, changes: DataFrame) -> "LineIndex":
-        """Add signed changes to the counts, and pass the keys that cross the threshold on to the filters."""
-        counts = store(
-            counts.withColumn("before", F.col("documents"))
+        """Add signed changes to their keys' counts, and pass the keys that cross the threshold on to the filters."""
+        changed = store(
+            filter_by_dimension(counts, changes, ["key"])
+            .withColumn("before", F.col("documents"))
             .unionByName(changes.withColumn("before", F.lit(0)))
             .groupBy("key")
             .agg(*map(F.expr, ["sum(documents) AS documents", "max(keeper) AS keeper", "sum(before) AS before"])),
             "line-counts",
         )
-        repeated = counts.select(
-            self._shard().alias("shard"),
-            "key",
-            (F.col("before") >= self.settings.min_documents).alias("was_repeated"),
-            (F.col("documents") >= self.settings.min_documents).alias("is_repeated"),
-        ).where("was_repeated OR is_repeated")
-        shards = self.filters.groupBy("shard").cogroup(repeated.groupBy("shard"))
-        filters = store(shards.applyInArrow(_update_filter, _TABLES["filters"]), "line-filters")
-        return LineIndex(self.settings, references, counts.where("documents > 0").drop("before"), filters)
+        unchanged = self.counts.join(changed, "key", "left_anti")
+        counts = unchanged.unionByName(changed.where("documents > 0").drop("before"))
+        repeated = counts.where(self.settings.is_repeated())
+        settings = self.settings.grown_for(repeated.count())
+        keys = repeated.select(settings.shard(), "key")
+        filters = self._patched(changed, keys) if settings == self.settings else _built_filters(keys, settings.shards)
+        if self.layers < MAX_LAYERS:
+            return LineIndex(settings, references, counts, filters, self.layers + 1)
+        return LineIndex(settings, *[store(table, "line-index") for table in (references, counts, filters)])
+
+    def _patched(self, changed: DataFrame, keys: DataFrame) -> DataFrame:
+        """The filters after some counts have ``changed``. One that overflows is built from its repeated ``keys``."""
+        was, now = self.settings.is_repeated("before"), self.settings.is_repeated()
+        crossing = changed.where(was != now).select(self.settings.shard(), "key", now.alias("enters"))
+        affected = crossing.select("shard").distinct()
+        stored = self.filters.join(affected, "shard", "left_semi").groupBy("shard")
+        shards = stored.cogroup(shuffled(crossing, self.settings.shards, "shard").groupBy("shard"))
+        patched = store(shards.applyInArrow(_patch_filter, _TABLES["filters"]), "line-filters")
+        filters = self.filters.join(affected, "shard", "left_anti").unionByName(patched.dropna())
+        overflowed = patched.where(F.isnull("filter"))
+        if overflowed.isEmpty():
+            return filters
+        return filters.unionByName(_built_filters(keys.join(overflowed, "shard", "left_semi"), self.settings.shards))
 
 
 def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from funnelworks.llm import line_dedup
 from funnelworks.llm.cuckoo import CuckooFilter
 from funnelworks.llm.line_dedup import LineIndex, LineSettings, dedup_lines
 from tests.llm.corpora import awkward_rows, counted, documents, lower_ascii, prose
@@ -48,6 +49,21 @@ def test_the_filter_finds_what_it_holds_and_forgets_what_is_deleted():
     assert not cuckoo.insert(keys)
 
 
+def test_a_bulk_insert_fills_a_filter_to_nine_tenths_and_look_alikes_keep_a_slot_each():
+    keys = [random.Random(number).randbytes(16) for number in range(3700)]
+    cuckoo = CuckooFilter(bytes(2 * 4096))
+    assert cuckoo.insert(keys + keys[:1] * 2) and len(cuckoo) == 3702
+    cuckoo.delete(keys[:1] * 2)
+    assert cuckoo.contains(keys).all() and len(cuckoo) == 3700
+    cuckoo.delete(keys)
+    assert len(cuckoo) == 0
+
+
+@pytest.mark.parametrize(("keys", "shards"), [(0, 3), (30, 3), (31, 6), (60, 6), (61, 12), (10**6, 3 * 2**16)])
+def test_shards_double_until_their_keys_fit(keys, shards):
+    assert LineSettings(shards=3, keys_per_shard=10).grown_for(keys).shards == shards
+
+
 def test_thresholds_normalisation_and_awkward_rows(spark):
     forty, short, rare = "é" * 39 + "x", "é" * 39, prose("rare", 20)
     rows = [(n, f" {forty}\r\n{short}\nown {n}\n\t{forty[:-1]}X\n") for n in (1, 2, 3, 4, None)]
@@ -72,6 +88,51 @@ def test_inserting_and_deleting_equals_building_anew(spark, many_partitions, tmp
     assert emptied.counts.isEmpty() and emptied.filters.isEmpty()
 
 
+def copies_of_lines(first_id, lines):
+    return [(first_id + copy, "\n".join(prose(number, 20) for number in lines)) for copy in range(5)]
+
+
+def test_an_index_gains_shards_as_it_grows_and_a_small_change_writes_little(spark, monkeypatch):
+    few, many, one = copies_of_lines(0, range(40)), copies_of_lines(10, range(40, 700)), copies_of_lines(20, [700])
+    small = LineIndex.empty(spark, LineSettings(lanes=2, keys_per_shard=50)).insert(documents(spark, few))
+    large = small.insert(documents(spark, many))
+    assert (small.filters.count(), large.filters.count()) == (1, 16)
+
+    written, store = Counter(), line_dedup.store
+
+    def noted(rows, purpose):
+        stored = store(rows, purpose)
+        written[purpose] += stored.count()
+        return stored
+
+    monkeypatch.setattr(line_dedup, "store", noted)
+    changed = large.insert(documents(spark, one))
+    assert written == {"line-references": 5, "line-counts": 1, "line-filters": 1}
+    rows = few + many + one
+    assert counted(changed.remove_repeated_lines(documents(spark, rows))) == expected_texts(rows, rows)
+    written.clear()
+    reverted = changed.delete(documents(spark, one[-1:]))
+    assert written == {"removed-documents": 1, "removed-references": 1, "line-counts": 1, "line-filters": 1}
+    assert counted(reverted.remove_repeated_lines(documents(spark, rows))) == expected_texts(rows[:-1], rows)
+
+
+def test_a_full_filter_is_rebuilt_and_layers_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_LAYERS", 3)
+    first, second = copies_of_lines(0, range(2)), copies_of_lines(10, range(2, 90))
+    index = LineIndex.empty(spark).insert(documents(spark, first)).insert(documents(spark, second))
+    index = index.delete(documents(spark, first[-1:])).insert(documents(spark, first[-1:]))
+    assert index.layers == 0 and len(CuckooFilter(index.filters.first()["filter"])) == 90
+    rows = first + second
+    assert counted(index.remove_repeated_lines(documents(spark, rows))) == expected_texts(rows, rows)
+
+
+def test_only_the_filter_of_a_very_common_line_is_copied_often(spark):
+    rows = copies_of_lines(0, range(100)) + [(number, prose("footer", 20)) for number in range(10, 1510)]
+    index = LineIndex.empty(spark, LineSettings(shards=8)).insert(documents(spark, rows))
+    *quiet, busy = sorted(row.lanes for row in index.lanes(tasks=16).collect())
+    assert quiet == [1] * 7 and busy >= 12
+
+
 def test_a_false_positive_of_a_filter_drops_no_line(spark):
     docs = documents(spark, pages_with_boilerplate(range(1, 5)))
     claims_all = LineIndex.empty(spark, replace(FEW_SHARDS, min_documents=1)).insert(docs)
