@@ -13,10 +13,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.llm.arrays import piece_sums, raw_bytes, row_chunks, run_starts, text_chunks
+from funnelworks.llm.arrays import CHUNK_BYTES, piece_sums, raw_bytes, row_chunks, run_starts, text_chunks
 from funnelworks.llm.corpus import store, text_or_empty
 
 UNDETERMINED = "und"
@@ -26,27 +26,41 @@ MIN_LEAD = 0.2
 
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 17
+_PIECE_BYTES = 2 * CHUNK_BYTES
+_TEXTS_PER_TRIAL = 8
 _ROWS_PER_LEARNER = 2_000
 _EPOCHS = 3
 _LEAST_STEPS = 2_000
 _LEARNING_RATE = 0.5
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors as columns, values and bounds: root counts of hashed byte n-grams of length 2 to 4."""
-    space, padding, nothing = (pa.scalar(text, texts.type) for text in (" ", " " * (_LONGEST_GRAM - 1), ""))
-    data, offsets = raw_bytes(pc.binary_join_element_wise(padding, pc.ascii_lower(texts), space, nothing))
-    # The n-grams at a text's end reach into the spaces that open the next text, and never further.
-    padded = np.append(data, np.full(_LONGEST_GRAM - 1, ord(" "), np.uint8)).astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
-    grams, cells = padded[: len(data)], []
+def _count_grams(padded: np.ndarray, offsets: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that start in one piece of the bytes, as ascending cells (a text and a column) with their counts."""
+    sizes = np.diff(offsets.clip(first, first + _PIECE_BYTES))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.uint32) << _FEATURE_BITS, sizes)
+    piece = padded[first : first + len(rows) + _LONGEST_GRAM - 1].astype(np.uint32)
+    grams, cells = piece[: len(rows)], []
     for last in range(1, _LONGEST_GRAM):
-        grams = (grams << 8) | padded[last : last + len(data)]
+        grams = (grams << 8) | piece[last : last + len(rows)]
         cells.append(rows | ((grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)))
     cells = np.concatenate(cells)
     cells.sort()
     firsts = np.flatnonzero(run_starts(cells))
-    counts, cells = np.diff(firsts, append=len(cells)).astype(np.float32), cells[firsts]
+    return cells[firsts], np.diff(firsts, append=len(cells))
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse unit vectors as columns, values and bounds: root counts of hashed byte n-grams of length 2 to 4."""
+    space, padding, nothing = (pa.scalar(text, texts.type) for text in (" ", " " * (_LONGEST_GRAM - 1), ""))
+    data, offsets = raw_bytes(pc.binary_join_element_wise(padding, pc.ascii_lower(texts), space, nothing))
+    # The n-grams at a text's end reach into the spaces that open the next text, and never further.
+    padded = np.append(data, np.full(_LONGEST_GRAM - 1, ord(" "), np.uint8))
+    cells, counts = _count_grams(padded, offsets, 0)
+    for first in range(_PIECE_BYTES, len(data), _PIECE_BYTES):
+        more_cells, more_counts = _count_grams(padded, offsets, first)
+        cells, places = np.unique(np.append(cells, more_cells), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+    counts = counts.astype(np.float32)
     bounds = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS)
     values = np.sqrt(counts / np.repeat(piece_sums(counts, bounds), np.diff(bounds)))
     return cells & ((1 << _FEATURE_BITS) - 1), values, bounds
@@ -104,6 +118,7 @@ class LanguageIdentifier:
         A text is ambiguous if the runner-up is less than ``min_lead`` behind; ties go to the first language in
         the alphabet. A null text or one without a letter is ``und`` with score 0. Both kinds are rejected.
         A model that saw no labels answers ``und`` throughout, but rejects only the texts without a letter.
+        N-grams are counted two megabytes at a time, so a very long text costs only a few copies of itself.
         """
 
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -144,7 +159,9 @@ class LanguageIdentifier:
             yield pa.record_batch({"cell": np.arange(right.size), "right": right.ravel()})
 
         counts = sample.mapInArrow(count_right, "cell long, right double").groupBy("cell").sum("right")
-        right = 1.0 + np.reshape([total for _, total in sorted(counts.collect())], self.code.shape)
+        right = np.ones(self.code.shape)
+        for cell, total in counts.collect():
+            right.flat[cell] += total
         return right / right.mean(axis=1, keepdims=True)
 
 
@@ -186,16 +203,19 @@ def fit_language_identifier(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     """Learn from ``text`` and ``lang``, leaving out rows without a label or without a letter.
 
     At most ``max_rows`` rows are used, drawn by hash in equal numbers per language where there are enough.
-    Learners work on shares of that sample side by side, and their weights are averaged.
+    Learners work on shares of that sample side by side, and their weights are averaged. Every eighth text of a
+    language is kept from them to measure the bits' reliability on, since any bit is right on the texts that it has
+    learned. A language with fewer texts trusts all bits alike.
     """
     languages, sample = _draw_sample(docs, max_rows)
     code = codewords(len(languages))
     model = LanguageIdentifier(languages, code, np.zeros((0, 1 << _FEATURE_BITS), np.float32), np.ones(code.shape))
     if len(languages) < 2:
         return model
-    sample = store(sample, "language-sample")
-    model = replace(model, weights=_train(code, sample))
-    return replace(model, reliability=model.measure_reliability(sample))
+    place = F.dense_rank().over(Window.partitionBy("language").orderBy(F.xxhash64("text")))
+    sample = store(sample.withColumn("on_trial", place % _TEXTS_PER_TRIAL == 0), "language-sample")
+    model = replace(model, weights=_train(code, sample.where("NOT on_trial")))
+    return replace(model, reliability=model.measure_reliability(sample.where("on_trial")))
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_lead: float = MIN_LEAD) -> DataFrame:

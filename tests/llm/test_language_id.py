@@ -1,12 +1,14 @@
 """Codewords, held-out accuracy and the texts that get no language."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from funnelworks.llm import queries
+from funnelworks.llm import language_id, queries
 from funnelworks.llm.language_id import codewords, drop_unidentified, fit_language_identifier
 from tests.llm.corpora import awkward_rows, counted, documents, lower_ascii, prose
 
@@ -62,6 +64,43 @@ def test_guesses_equal_those_of_a_plain_featurizer_and_weighted_decoder(spark, i
     assert [guess[:2] for guess in guesses(spark, weighted, texts)] == [plain_guess(weighted, text) for text in texts]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 100])
+def test_n_grams_are_counted_alike_in_pieces_of_any_size(monkeypatch, piece_bytes):
+    texts = pa.array(["", prose(1, 40, "ru"), "a", "", prose(2, 60).title()])
+    whole = language_id._features(texts)
+    monkeypatch.setattr(language_id, "_PIECE_BYTES", piece_bytes)
+    assert all(map(np.array_equal, language_id._features(texts), whole))
+
+
+def test_the_memory_for_n_grams_does_not_follow_a_long_text():
+    def peak(megabytes):
+        texts = pa.array([prose(1, 1000)[:1024] * 1024 * megabytes])
+        tracemalloc.start()
+        try:
+            language_id._features(texts)
+            return tracemalloc.get_traced_memory()[1] >> 20
+        finally:
+            tracemalloc.stop()
+
+    assert peak(24) - peak(4) < 2 * 20
+
+
+def test_bits_that_only_memorise_their_texts_get_less_weight(spark):
+    rows = [(n, prose(n, 20, "de" if lang == "de" else "en"), lang) for n, lang in enumerate(("a", "b", "de") * 200)]
+    fitted = fit_language_identifier(labelled(spark, rows))
+    splits_the_twins = fitted.code[0] != fitted.code[1]
+    twins = fitted.reliability[:2]
+    assert twins[:, splits_the_twins].max() < 0.9 and twins[:, ~splits_the_twins].min() > 1.25
+    assert fitted.reliability[2] == pytest.approx(1, abs=0.1)
+
+
+def test_languages_with_a_single_text_are_learned_and_trust_all_bits(spark):
+    fitted = fit_language_identifier(labelled(spark, [(1, prose(1, 200, lang), lang) for lang in LANGUAGES]))
+    assert (fitted.reliability == 1).all()
+    found = guesses(spark, fitted, [prose("unseen", 50, lang) for lang in LANGUAGES])
+    assert tuple(guess.lang for guess in found) == LANGUAGES
+
+
 def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark, identifier):
     undecided = replace(identifier, weights=0 * identifier.weights, reliability=0 * identifier.reliability)
     assert guesses(spark, undecided, ["word"]) == [("de", 0.25, True, True)]
