@@ -5,7 +5,7 @@ that contains the window has all of them, so the prefix that any match must shar
 Its occurrences are joined to the windows, checked against length and position, and verified word by word.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -92,20 +92,21 @@ def _count_tokens(widths: Sequence[int], sieve: _Sieve, batches: Iterator[pa.Rec
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
 
 
-def _probe(
-    widths: Sequence[int], sieve: _Sieve, window_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row without a token for each text, and one for each possible prefix token with the words around it."""
+def _probe(longest: Mapping[int, int], sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row without a token for each text, and one for each possible prefix token with the words around it.
+
+    Those reach only as far as the ``longest`` window with shingles of the token's width can.
+    """
     for rows in row_chunks(batches):
         words = Words.of(rows["text"], alphanumeric)
         documents = pa.record_batch({"doc": rows["doc"], "n_words": np.diff(words.bounds)})
         names = [*documents.column_names, "token", "position", "context_start", "context"]
         nothing = pa.nulls(len(rows), pa.int64())
         yield pa.record_batch([*documents.columns, *[nothing] * 3, pa.nulls(len(rows), pa.list_(pa.string()))], names)
-        for texts, starts, tokens in _sift(words, widths, sieve):
+        for (width, size), (texts, starts, tokens) in zip(longest.items(), _sift(words, list(longest), sieve)):
             origins = words.bounds[texts]
-            firsts = np.maximum(starts - window_words + 1, origins)
-            lengths = np.minimum(starts + window_words, words.bounds[texts + 1]) - firsts
+            firsts = np.maximum(starts + width - size, origins)
+            lengths = np.minimum(starts + size, words.bounds[texts + 1]) - firsts
             context = list_array(words.take(spans(firsts, lengths)), bounds_of(lengths))
             found = [tokens, starts - origins, firsts - origins, context]
             yield pa.record_batch([*documents.take(texts).columns, *found], names)
@@ -148,18 +149,18 @@ def find_contamination(
     texts = keyed_texts(docs)
     item_windows = store(_item_windows(benchmark, window_words), "benchmark-windows")
     windows = item_windows.selectExpr("window AS text", "size", f"least(size, {shingle_words}) AS width").distinct()
-    widths = sorted(windows.agg(F.collect_set("width")).first()[0])
+    longest = dict(sorted(windows.groupBy("width").max("size").collect()))
     shingles = windows.mapInArrow(_window_shingles, "window string, size int, offset long, token long")
     shingles = store(shingles, "window-shingles")
-    prefixes = store(_prefixes(texts, shingles, widths), "window-prefixes")
+    prefixes = store(_prefixes(texts, shingles, list(longest)), "window-prefixes")
 
     schema = f"doc {KEY_TYPE}, n_words long, token long, position long, context_start long, context array<string>"
-    probes = store(texts.mapInArrow(partial(_probe, widths, _Sieve(prefixes), window_words), schema), "probes")
+    probes = store(texts.mapInArrow(partial(_probe, longest, _Sieve(prefixes)), schema), "probes")
     occurrences = store(
         enrich(probes.where("token IS NOT NULL"), prefixes, ["token"], "inner")
         .withColumn("start", F.expr("position - offset"))
         .where(
-            "CASE WHEN size <= n_words AND start BETWEEN 0 AND n_words - size "
+            "CASE WHEN size <= n_words AND start BETWEEN context_start AND n_words - size "
             "THEN array_join(slice(context, start - context_start + 1, size), ' ') = window END"
         )
         .selectExpr("doc", "window", "start", "start + size AS end"),

@@ -67,6 +67,17 @@ def test_a_tiny_vocabulary_and_a_sieve_that_lets_everything_through(spark, many_
     assert found_hits(spark, rows, items, window_words=6, shingle_words=5) == expected_hits(rows, items, 6)
 
 
+def test_a_hit_carries_only_the_words_that_its_windows_can_reach(spark, monkeypatch):
+    stored, store = {}, decontamination.store
+    monkeypatch.setattr(decontamination, "store", lambda rows, name: stored.setdefault(name, store(rows, name)))
+    passage = prose("item", 10)
+    items = [(1, "needle"), (2, "two needles"), (3, passage)]
+    rows = [(1, f"{prose(1, 30)} needle {prose(2, 30)} two needles {passage} {prose(3, 30)}")]
+    assert found_hits(spark, rows, items) == expected_hits(rows, items)
+    contexts = stored["probes"].where("token IS NOT NULL").selectExpr("size(context)")
+    assert counted(contexts) == {(1,): 1, (2,): 1, (16,): 1}
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, "a secret answer"), (1, "clean"), (None, "Secret, answer!"), (2, None), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "secret answer")]))
