@@ -22,9 +22,9 @@ PROPOSED_RULES = Rules(
 )
 
 
-def _account_steps(tables: Tables) -> DataFrame:
-    deals = milestones.latest_enrollment(tables.opportunities)
-    return journeys.account_steps(tables.touches, tables.crm_parties, deals)
+def _account_steps(tables: Tables, rules: Rules) -> DataFrame:
+    deals = milestones.latest_enrollment(tables.opportunities, rules)
+    return journeys.account_steps(tables.touches, tables.crm_parties, deals, rules)
 
 
 def _stored_steps(tables: Tables, rules: Rules) -> DataFrame:
@@ -117,24 +117,24 @@ def funnel_conversion(spark: SparkSession, data_dir: str, rules: Rules = RULES)
     return journeys.funnel_conversion(entity_funnel(spark, data_dir, rules))
 
 
-def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_attribution(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """First-touch, last-touch and equal-weight credit side by side, per channel."""
-    return credit.channel_attribution(_account_steps(Tables(spark, data_dir)))
+    return credit.channel_attribution(_account_steps(Tables(spark, data_dir), rules))
 
 
-def top_conversion_paths(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+def top_conversion_paths(spark: SparkSession, data_dir: str, count: int = 50, rules: Rules = RULES) -> DataFrame:
     """The journeys that most often end in an enrollment."""
-    return credit.top_conversion_paths(_account_steps(Tables(spark, data_dir)), count)
+    return credit.top_conversion_paths(_account_steps(Tables(spark, data_dir), rules), count)
 
 
-def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_transitions(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How often account journeys go from one channel to the next, and where they start and end."""
-    return credit.channel_moves(_account_steps(Tables(spark, data_dir)))
+    return credit.channel_moves(_account_steps(Tables(spark, data_dir), rules))
 
 
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Credit per channel, by how much the chance of enrolling would drop without it."""
-    return credit.markov_attribution(_account_steps(Tables(spark, data_dir)))
+    return credit.markov_attribution(_account_steps(Tables(spark, data_dir), rules))
 
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +147,10 @@ def average_eltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.average_eltv(Tables(spark, data_dir).orgs)
 
 
-def observed_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_spine(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Touches and spend on a full grid of days and channels, which exposes silent channels."""
     tables = Tables(spark, data_dir)
-    return spend.channel_grid(tables.touches, tables.ad_spend)
+    return spend.channel_grid(tables.touches, tables.ad_spend, rules.zone)
 
 
 def channel_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +159,12 @@ def channel_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.channel_return(tables.ad_spend, tables.orgs)
 
 
-def spend_response(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def spend_response(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """How many extra touches a unit of daily spend brings on each channel."""
     tables = Tables(spark, data_dir)
-    return spend.spend_response(tables.touches, tables.ad_spend, calendar)
+    return spend.spend_response(tables.touches, tables.ad_spend, calendar, rules.zone)
 
 
 def spend_pacing(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -170,9 +172,9 @@ def spend_pacing(spark: SparkSession, data_dir: str, calendar: Calendar = CALEND
     return spend.spend_pacing(Tables(spark, data_dir).ad_spend, calendar)
 
 
-def average_deal_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_deal_size(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The mean enrollment deal of each sales pod, per period and to date."""
-    return milestones.average_deal_size(latest_enrollment(spark, data_dir))
+    return milestones.average_deal_size(latest_enrollment(spark, data_dir, rules))
 
 
 def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import sums
-from funnelworks.functions.dates import month_of
+from funnelworks.functions.dates import UTC, local_date, month_of
 from funnelworks.functions.numbers import money
 from funnelworks.operators import spines
 from funnelworks.operators.filters import filter_as_of, having, live_rows
@@ -57,18 +57,18 @@ def average_eltv(orgs: DataFrame) -> DataFrame:
     )
 
 
-def _touches_and_spend(touches: DataFrame, ad_spend: DataFrame) -> DataFrame:
+def _touches_and_spend(touches: DataFrame, ad_spend: DataFrame, zone: str) -> DataFrame:
     """Live touches, copies counted once, and cost lines as facts by ``date`` and ``channel``."""
-    once = live_rows(touches, "ts", "channel").selectExpr("touch_id", "to_date(ts) AS date", "channel").distinct()
+    dated = live_rows(touches, "ts", "channel").withColumn("date", local_date("ts", zone))
+    once = dated.select("touch_id", "date", "channel").distinct()
     counted = once.selectExpr("date", "lower(channel) AS channel", "1 AS touch_count")
     return union_all(counted, _cost_lines(ad_spend).select("date", "channel", "spend"))
 
 
-def channel_grid(touches: DataFrame, ad_spend: DataFrame) -> DataFrame:
+def channel_grid(touches: DataFrame, ad_spend: DataFrame, zone: str = UTC) -> DataFrame:
     """Touches and spend for every day with any touch and every channel that either table names."""
-    once = touches.selectExpr(
-        "if(is_deleted = false, touch_id, NULL) AS live_id", "to_date(ts) AS date", "lower(channel) AS channel"
-    ).distinct()
+    live_id = F.expr("if(is_deleted = false, touch_id, NULL) AS live_id")
+    once = touches.select(live_id, local_date("ts", zone).alias("date"), F.lower("channel").alias("channel")).distinct()
     lines = ad_spend.selectExpr("spend_date AS date", "lower(channel) AS channel", "spend")
     totals = [F.count("live_id").alias("touch_count"), F.sum("spend").alias("spend"), F.max("touched").alias("touched")]
     days = union_all(once.withColumn("touched", F.lit(True)), lines).groupBy("date", "channel").agg(*totals)
@@ -77,11 +77,11 @@ def channel_grid(touches: DataFrame, ad_spend: DataFrame) -> DataFrame:
     return spines.densify(grid, days, ["touch_count", "spend"]).withColumn("spend", money("spend"))
 
 
-def spend_response(touches: DataFrame, ad_spend: DataFrame, calendar: Calendar) -> DataFrame:
+def spend_response(touches: DataFrame, ad_spend: DataFrame, calendar: Calendar, zone: str = UTC) -> DataFrame:
     """Per channel whose spend varies, the least-squares line of daily touches on daily spend."""
     first, last = calendar.start, calendar.report_date
     spine = spines.date_spine(_cost_lines(ad_spend).select("channel").distinct(), first, last)
-    facts = _touches_and_spend(filter_as_of(touches, "ts", last, first), ad_spend)
+    facts = _touches_and_spend(filter_as_of(touches, "ts", last, first, zone), ad_spend, zone)
     fits = (
         spines.densify(spine, facts, ["touch_count", "spend"])
         .groupBy("channel")

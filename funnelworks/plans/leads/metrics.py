@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL
+from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL, UTC
 from funnelworks.functions.numbers import round_metric, safe_ratio
 from funnelworks.operators.filters import filter_as_of
 from funnelworks.operators.joins import enrich
@@ -41,8 +41,8 @@ def with_efficiency(totals: DataFrame) -> DataFrame:
     )
 
 
-def _leads(touches: DataFrame, channels: DataFrame, calendar: Calendar) -> DataFrame:
-    leads = last_touch(touches, channels, calendar.report_date, calendar.start)
+def _leads(touches: DataFrame, channels: DataFrame, calendar: Calendar, zone: str) -> DataFrame:
+    leads = last_touch(touches, channels, calendar.report_date, calendar.start, zone)
     return leads.selectExpr("date", "category", "1 AS lead_count")
 
 
@@ -57,9 +57,9 @@ def _per_period(
     return period_totals(daily, ["category"], measures, grains)
 
 
-def lead_counts(touches: DataFrame, channels: DataFrame, calendar: Calendar) -> DataFrame:
+def lead_counts(touches: DataFrame, channels: DataFrame, calendar: Calendar, zone: str = UTC) -> DataFrame:
     """Leads per category and period. An entity is one lead, on the day of its last touch."""
-    leads = _leads(touches, channels, calendar)
+    leads = _leads(touches, channels, calendar, zone)
     return _per_period(leads, lead_categories(touched_channels(touches, channels)), ("lead_count",), calendar)
 
 
@@ -78,12 +78,17 @@ def attributed_enrollments(credited: DataFrame, channels: DataFrame, calendar: C
 
 
 def lead_efficiency(
-    credited: DataFrame, ad_spend: DataFrame, touches: DataFrame, channels: DataFrame, calendar: Calendar
+    credited: DataFrame,
+    ad_spend: DataFrame,
+    touches: DataFrame,
+    channels: DataFrame,
+    calendar: Calendar,
+    zone: str = UTC,
 ) -> DataFrame:
     """Cost per lead and lead-to-enrollment conversion per category and period."""
     touched = materialize(touched_channels(touches, channels), "channels")
     facts = union_all(
-        _leads(touches, channels, calendar),
+        _leads(touches, channels, calendar, zone),
         category_spend(ad_spend, touched, calendar.start, calendar.report_date),
         credited.selectExpr("date", "category", "1 AS enrollments"),
     )

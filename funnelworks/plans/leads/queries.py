@@ -8,13 +8,14 @@ from funnelworks.functions.dates import UTC
 from funnelworks.plans.leads import closes, metrics, touches
 from funnelworks.plans.subscriptions.events import clean_enrollments
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
 
-def _credited_enrollments(tables: Tables, calendar: Calendar) -> DataFrame:
-    enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
-    return touches.enrollment_last_touch(enrollments, tables.touches, tables.crm_parties, tables.channels)
+def _credited_enrollments(tables: Tables, calendar: Calendar, rules: Rules) -> DataFrame:
+    enrollments = clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date, rules)
+    return touches.enrollment_last_touch(enrollments, tables.touches, tables.crm_parties, tables.channels, rules.zone)
 
 
 def resolve_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,16 +24,16 @@ def resolve_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return touches.resolve_entity(tables.touches, tables.crm_parties)
 
 
-def last_touch(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def last_touch(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """The last touch of each lead or account; a converted lead counts once, as its account."""
     tables = Tables(spark, data_dir)
-    return touches.last_touch(tables.touches, tables.channels, calendar.report_date)
+    return touches.last_touch(tables.touches, tables.channels, calendar.report_date, zone=rules.zone)
 
 
-def lead_counts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def lead_counts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Last-touch leads per category for each day, week, month, quarter and year."""
     tables = Tables(spark, data_dir)
-    return metrics.lead_counts(tables.touches, tables.channels, calendar)
+    return metrics.lead_counts(tables.touches, tables.channels, calendar, rules.zone)
 
 
 def lead_closes(
@@ -56,25 +57,31 @@ def lead_spend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
     return metrics.lead_spend(tables.ad_spend, tables.touches, tables.channels, calendar)
 
 
-def enrollment_last_touch(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def enrollment_last_touch(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Each subscription start with the touch and category that get the credit for it."""
-    return _credited_enrollments(Tables(spark, data_dir), calendar)
+    return _credited_enrollments(Tables(spark, data_dir), calendar, rules)
 
 
-def attributed_enrollments(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def attributed_enrollments(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Subscription starts credited to each category, per period and to date."""
     tables = Tables(spark, data_dir)
-    return metrics.attributed_enrollments(_credited_enrollments(tables, calendar), tables.channels, calendar)
+    return metrics.attributed_enrollments(_credited_enrollments(tables, calendar, rules), tables.channels, calendar)
 
 
-def lead_efficiency(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def lead_efficiency(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """What a lead costs and how often it enrolls, per category and period."""
     tables = Tables(spark, data_dir)
-    credited = _credited_enrollments(tables, calendar)
-    return metrics.lead_efficiency(credited, tables.ad_spend, tables.touches, tables.channels, calendar)
+    credited = _credited_enrollments(tables, calendar, rules)
+    return metrics.lead_efficiency(credited, tables.ad_spend, tables.touches, tables.channels, calendar, rules.zone)
 
 
-def time_to_enroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_enroll(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Mean, median and 90th-percentile days from first touch to enrollment, per first channel."""
     tables = Tables(spark, data_dir)
-    return touches.time_to_enroll(tables.touches, tables.crm_parties, tables.orgs)
+    return touches.time_to_enroll(tables.touches, tables.crm_parties, tables.orgs, rules.zone)

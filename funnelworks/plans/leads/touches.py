@@ -92,7 +92,7 @@ def enrollment_last_touch(
     return categorize(credited.drop("ts"), channels)
 
 
-def time_to_enroll(touches: DataFrame, parties: DataFrame, orgs: DataFrame) -> DataFrame:
+def time_to_enroll(touches: DataFrame, parties: DataFrame, orgs: DataFrame, zone: str = UTC) -> DataFrame:
     """Days from an organization's first touch to its enrollment, per channel of that touch.
 
     The quantiles are exact and come from a histogram of whole days, so no channel's rows are gathered.
@@ -104,7 +104,7 @@ def time_to_enroll(touches: DataFrame, parties: DataFrame, orgs: DataFrame) -> D
     histogram = (
         with_channel_label(first_touches)
         .join(orgs.select("org_id", "enrollment_date"), "org_id")
-        .groupBy("channel", F.datediff("enrollment_date", F.to_date("ts")).alias("days"))
+        .groupBy("channel", F.datediff("enrollment_date", local_date("ts", zone)).alias("days"))
         .agg(F.count("*").alias("orgs"))
         .where("days >= 0")
     )

@@ -8,117 +8,137 @@ from funnelworks.functions.dates import GRAINS, GRAINS_AND_TOTAL, TOTAL
 from funnelworks.plans.attribution.milestones import latest_enrollment
 from funnelworks.plans.subscriptions import events, metrics, retention, revenue
 from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
 
 
-def _enrollments(tables: Tables, calendar: Calendar) -> DataFrame:
-    return events.clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date)
+def _enrollments(tables: Tables, calendar: Calendar, rules: Rules) -> DataFrame:
+    return events.clean_enrollments(tables.plan_history, tables.orgs, calendar.report_date, rules)
 
 
-def _exits(tables: Tables, calendar: Calendar) -> DataFrame:
-    return events.subscription_exits(tables.plan_history, tables.orgs, calendar.report_date)
+def _exits(tables: Tables, calendar: Calendar, rules: Rules) -> DataFrame:
+    return events.subscription_exits(tables.plan_history, tables.orgs, calendar.report_date, rules)
 
 
-def _enrollments_and_exits(tables: Tables, calendar: Calendar) -> tuple[DataFrame, DataFrame]:
-    return _enrollments(tables, calendar), _exits(tables, calendar)
+def _enrollments_and_exits(tables: Tables, calendar: Calendar, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    return _enrollments(tables, calendar, rules), _exits(tables, calendar, rules)
 
 
 def _tier_report(
     tables: Tables,
     calendar: Calendar,
+    rules: Rules,
     columns: Sequence[str],
     grains: Sequence[str],
     date_basis: str = "enrollment",
 ) -> DataFrame:
-    facts = metrics.subscription_facts(*_enrollments_and_exits(tables, calendar), date_basis)
-    totals = metrics.tier_totals(facts, metrics.paying_tiers(tables.plan_history), calendar, grains)
+    facts = metrics.subscription_facts(*_enrollments_and_exits(tables, calendar, rules), date_basis, rules.zone)
+    totals = metrics.tier_totals(facts, metrics.paying_tiers(tables.plan_history, rules), calendar, grains)
     return metrics.with_all_metrics(totals).select("date", "tier", "grain", *columns)
 
 
-def exclude_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_accounts(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Which history rows belong to internal, test or suspended accounts, and why."""
     tables = Tables(spark, data_dir)
-    marked = events.exclude_accounts(tables.plan_history, tables.orgs)
+    marked = events.exclude_accounts(tables.plan_history, tables.orgs, rules)
     return marked.select("history_id", "org_id", "kept", "reason")
 
 
-def clean_enrollments(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def clean_enrollments(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Real customers' subscription starts, one per organization and day, with tier and price."""
-    return _enrollments(Tables(spark, data_dir), calendar)
+    return _enrollments(Tables(spark, data_dir), calendar, rules)
 
 
-def subscription_exits(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def subscription_exits(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Real customers' cancellations, with the tier and price they gave up."""
-    return _exits(Tables(spark, data_dir), calendar)
+    return _exits(Tables(spark, data_dir), calendar, rules)
 
 
-def match_exits(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def match_exits(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Each subscription start beside the cancellations, if any, that ended it."""
-    return events.match_exits(*_enrollments_and_exits(Tables(spark, data_dir), calendar))
+    return events.match_exits(*_enrollments_and_exits(Tables(spark, data_dir), calendar, rules))
 
 
-def gross_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def gross_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Starts, their mean price and the new recurring revenue, per tier and period and to date."""
     tables = Tables(spark, data_dir)
-    facts = metrics.start_facts(_enrollments(tables, calendar))
-    totals = metrics.tier_totals(facts, metrics.paying_tiers(tables.plan_history), calendar)
+    facts = metrics.start_facts(_enrollments(tables, calendar, rules), rules.zone)
+    totals = metrics.tier_totals(facts, metrics.paying_tiers(tables.plan_history, rules), calendar)
     return metrics.with_gross_metrics(totals).select("date", "tier", "grain", *metrics.GROSS_METRICS)
 
 
-def lit_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def lit_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Early exits with their price and revenue, per tier and period of enrollment."""
-    return _tier_report(Tables(spark, data_dir), calendar, metrics.LIT_METRICS, GRAINS_AND_TOTAL)
+    return _tier_report(Tables(spark, data_dir), calendar, rules, metrics.LIT_METRICS, GRAINS_AND_TOTAL)
 
 
-def churn_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def churn_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Churned subscriptions with their last price and revenue, per tier and period of enrollment."""
-    return _tier_report(Tables(spark, data_dir), calendar, metrics.CHURN_METRICS, GRAINS_AND_TOTAL)
+    return _tier_report(Tables(spark, data_dir), calendar, rules, metrics.CHURN_METRICS, GRAINS_AND_TOTAL)
 
 
-def churn_by_exit_date(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def churn_by_exit_date(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Churn per tier and period in which it was recorded, so that closed periods are never restated."""
-    return _tier_report(Tables(spark, data_dir), calendar, metrics.CHURN_METRICS, GRAINS_AND_TOTAL, "exit")
+    return _tier_report(Tables(spark, data_dir), calendar, rules, metrics.CHURN_METRICS, GRAINS_AND_TOTAL, "exit")
 
 
-def net_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def net_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Starts and recurring revenue that outlasted the early exits, per tier and period."""
-    return _tier_report(Tables(spark, data_dir), calendar, metrics.NET_METRICS, GRAINS)
+    return _tier_report(Tables(spark, data_dir), calendar, rules, metrics.NET_METRICS, GRAINS)
 
 
-def ending_accounts(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def ending_accounts(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Each day's balance of paying accounts and their recurring revenue, per tier."""
-    return _tier_report(Tables(spark, data_dir), calendar, metrics.ENDING_METRICS, [TOTAL]).drop("grain")
+    return _tier_report(Tables(spark, data_dir), calendar, rules, metrics.ENDING_METRICS, [TOTAL]).drop("grain")
 
 
-def account_growth(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def account_growth(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """How many paying accounts each tier has gained so far this month, on every day."""
-    return metrics.account_growth(ending_accounts(spark, data_dir, calendar))
+    return metrics.account_growth(ending_accounts(spark, data_dir, calendar, rules))
 
 
-def loss_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def loss_rates(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES) -> DataFrame:
     """Monthly churn against opening accounts and early exits against starts, per tier."""
     tables = Tables(spark, data_dir)
-    facts = metrics.subscription_facts(*_enrollments_and_exits(tables, calendar))
-    return metrics.loss_rates(facts, metrics.paying_tiers(tables.plan_history), calendar)
+    facts = metrics.subscription_facts(*_enrollments_and_exits(tables, calendar, rules), zone=rules.zone)
+    return metrics.loss_rates(facts, metrics.paying_tiers(tables.plan_history, rules), calendar)
 
 
-def losses_by_exit_month(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def losses_by_exit_month(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Cancellations and lost revenue per tier, by the month in which they happened."""
-    return retention.losses_by_exit_month(*_enrollments_and_exits(Tables(spark, data_dir), calendar))
+    enrollments, exits = _enrollments_and_exits(Tables(spark, data_dir), calendar, rules)
+    return retention.losses_by_exit_month(enrollments, exits, rules.zone)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """How much of each monthly cohort is still subscribed, month by month and per tier."""
-    return retention.cohort_retention(*_enrollments_and_exits(Tables(spark, data_dir), calendar), calendar)
+    enrollments, exits = _enrollments_and_exits(Tables(spark, data_dir), calendar, rules)
+    return retention.cohort_retention(enrollments, exits, calendar, rules.zone)
 
 
-def enrollment_reconciliation(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def enrollment_reconciliation(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> DataFrame:
     """Where the CRM and billing agree or disagree on an organization's enrollment."""
     tables = Tables(spark, data_dir)
-    deals, enrollments = latest_enrollment(tables.opportunities), _enrollments(tables, calendar)
-    return retention.enrollment_reconciliation(deals, tables.crm_parties, enrollments, calendar.report_date)
+    deals, enrollments = latest_enrollment(tables.opportunities, rules), _enrollments(tables, calendar, rules)
+    return retention.enrollment_reconciliation(deals, tables.crm_parties, enrollments, calendar.report_date, rules.zone)
 
 
 def mrr_movements(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:

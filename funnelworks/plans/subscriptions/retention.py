@@ -6,34 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import case_when
-from funnelworks.functions.dates import month_of
+from funnelworks.functions.dates import UTC, local_date, month_of
 from funnelworks.operators.filters import filter_as_of, having
 from funnelworks.plans.subscriptions.events import ENROLLMENT_KEY, ended_enrollments, exits_by_enrollment
 from funnelworks.reporting_calendar import Calendar
 
 
-def losses_by_exit_month(enrollments: DataFrame, exits: DataFrame) -> DataFrame:
+def losses_by_exit_month(enrollments: DataFrame, exits: DataFrame, zone: str = UTC) -> DataFrame:
     """Cancellations and the revenue they took, by the month of the exit and the tier of the enrollment."""
     ended = having(ended_enrollments(enrollments, exits), "exit_ts")
-    return ended.groupBy(month_of("exit_ts").alias("month"), "tier").agg(
+    start_day, exit_day = local_date("enrollment_ts", zone), local_date("exit_ts", zone)
+    return ended.groupBy(month_of(exit_day).alias("month"), "tier").agg(
         F.count("*").alias("exits"),
         F.sum("lit").alias("lit_count"),
         F.sum("churn").alias("churn_count"),
         F.sum("previous_asp").alias("lost_mrr"),
-        F.avg(F.datediff(F.to_date("exit_ts"), F.to_date("enrollment_ts"))).alias("mean_days"),
+        F.avg(F.datediff(exit_day, start_day)).alias("mean_days"),
     )
 
 
-def cohort_retention(enrollments: DataFrame, exits: DataFrame, calendar: Calendar) -> DataFrame:
+def cohort_retention(enrollments: DataFrame, exits: DataFrame, calendar: Calendar, zone: str = UTC) -> DataFrame:
     """The share of each month's enrollments per tier that is still running, month by month.
 
     Enrollments are counted by start and end month first; only those counts are spread over the months.
     """
     endings = exits_by_enrollment(exits).groupBy(*ENROLLMENT_KEY).agg(F.min("exit_ts").alias("ended_at"))
+    began, ended = (month_of(local_date(time, zone)) for time in ("enrollment_ts", "ended_at"))
     lifespans = (
-        filter_as_of(enrollments, "enrollment_ts", calendar.report_date, calendar.start)
+        filter_as_of(enrollments, "enrollment_ts", calendar.report_date, calendar.start, zone)
         .join(endings, list(ENROLLMENT_KEY), "left")
-        .groupBy(month_of("enrollment_ts").alias("cohort_month"), "tier", month_of("ended_at").alias("ended"))
+        .groupBy(began.alias("cohort_month"), "tier", ended.alias("ended"))
         .agg(F.count("*").alias("enrollments"))
     )
     months = F.sequence("cohort_month", F.lit(calendar.last_month), F.expr("INTERVAL 1 MONTH"))
@@ -49,13 +51,13 @@ def cohort_retention(enrollments: DataFrame, exits: DataFrame, calendar: Calenda
 
 
 def enrollment_reconciliation(
-    deals: DataFrame, parties: DataFrame, enrollments: DataFrame, as_of: date
+    deals: DataFrame, parties: DataFrame, enrollments: DataFrame, as_of: date, zone: str = UTC
 ) -> DataFrame:
     """Each organization's latest enrollment date in the CRM beside that in billing, with a ``finding``."""
     accounts = having(parties, "org_id").selectExpr("party_id AS account_id", "org_id")
     in_crm = filter_as_of(deals, "enrollment_date", as_of).join(accounts, "account_id")
     crm = in_crm.groupBy("org_id").agg(F.max("enrollment_date").alias("crm_date"))
-    billing = enrollments.groupBy("org_id").agg(F.to_date(F.max("enrollment_ts")).alias("billing_date"))
+    billing = enrollments.groupBy("org_id").agg(F.max(local_date("enrollment_ts", zone)).alias("billing_date"))
     finding = case_when(
         [
             (F.isnull("billing_date"), "crm_only"),

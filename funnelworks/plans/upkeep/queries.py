@@ -9,6 +9,7 @@ from funnelworks.operators.filters import split_at
 from funnelworks.plans.subscriptions.events import is_internal
 from funnelworks.plans.upkeep import audit, coverage, identity, touch_loads
 from funnelworks.reporting_calendar import LOAD_CUTOVER
+from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import publish
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import work_folder
@@ -32,10 +33,10 @@ def update_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publish(updated, output_dir or work_folder(spark, "touches"), "touches")
 
 
-def delete_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delete_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = RULES) -> DataFrame:
     """Store a version of the payments without those of internal organizations."""
     tables = Tables(spark, data_dir)
-    internal = tables.orgs.where(is_internal()).select("org_id")
+    internal = tables.orgs.where(is_internal(rules)).select("org_id")
     remaining = changes.delete_by_key(tables.payments, internal)
     return publish(remaining, output_dir or work_folder(spark, "payments"), "payments")
 
