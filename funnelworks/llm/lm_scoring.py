@@ -5,21 +5,22 @@ fetches the corpus counts of its own n-grams, builds the part of the automaton t
 Allauzen, Mohri and Roark, ACL 2003), and walks it from left to right.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.arrays import find, piece_sums, spans
+from funnelworks.llm.arrays import find, piece_sums, row_chunks, spans
 from funnelworks.llm.block_counts import BLOCK_BYTES, CountedBlocks, block_count, corpus_counts
-from funnelworks.llm.corpus import keyed_texts
+from funnelworks.llm.corpus import KEY_TYPE, keyed_texts
 from funnelworks.llm.words import sequence_hashes, spaced_word_hashes
 
-ORDER = 2
+ORDER = 3
 
 # The hash that stands for the token at the end of a text, which is also the context of its first word.
 _END = 0
@@ -48,9 +49,23 @@ class _Grams:
     position_of: np.ndarray
 
 
+def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with each text compressed for its way to a block; the default shuffle codec barely shrinks prose."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for rows in row_chunks(batches):
+        packed = pa.array([compress(text) for text in rows["text"].cast(pa.binary()).to_pylist()], pa.binary())
+        yield rows.drop_columns("text").append_column("packed", packed)
+
+
+def _texts(block: pa.Table) -> Iterator[pa.Array]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for chunk in block["packed"].chunks:
+        yield pa.array([decompress(text) for text in chunk.to_pylist()], pa.binary()).view(pa.string())
+
+
 def _read_block(block: pa.Table, order: int) -> tuple[list[_Grams], np.ndarray]:
     """The n-grams of each order in the stream "end, text, end, text, ..., end", and each text's token count."""
-    hashes, bounds = spaced_word_hashes(block["text"].chunks)
+    hashes, bounds = spaced_word_hashes(_texts(block))
     stream = np.insert(hashes, bounds, _END)
     lengths, openings = np.diff(bounds) + 1, bounds[:-1] + np.arange(len(block))
     levels = []
@@ -166,7 +181,10 @@ def score_documents(
     null or empty text has. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, the text's log10 probability ``score``, and ``base_score``, the same under the
     add-one unigram model at the automaton's root. Without training rows both are 0. Words and n-grams are told
-    apart by 64-bit hashes. A task needs about 30 times ``block_bytes``; larger blocks shuffle less.
+    apart by 64-bit hashes. A repeated row is learned from and scored each time.
+
+    A task needs about 15 times ``block_bytes`` for each order; larger blocks shuffle less. A longer text, or a
+    group of rows that are equal in both id and text, lies in one block and costs as much for its size.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -176,6 +194,7 @@ def score_documents(
 
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = keyed_texts(docs, held_out.alias("held_out"))
-    blocks = CountedBlocks(texts, block_count(texts, block_bytes), partial(_tally, order))
+    packed = texts.mapInArrow(_compress_texts, f"doc {KEY_TYPE}, held_out boolean, packed binary")
+    blocks = CountedBlocks(packed, block_count(texts, block_bytes), partial(_tally, order))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long"
     return blocks.apply(score, f"{schema}, base_score double, score double", words=blocks.totals(kind=0))

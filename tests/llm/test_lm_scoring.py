@@ -57,7 +57,7 @@ def test_the_formula_is_a_distribution_over_known_words_and_the_unknown_one():
         assert sum(model.chance(history, word) for word in [*model.vocabulary, "unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_the_formula_whatever_the_blocks(spark, order):
     def by_id_and_length(row):
         return row[0] is not None, row[0] or 0, row[2]
@@ -81,6 +81,13 @@ def test_held_out_texts_beat_the_unigram_model_and_their_own_reversal(spark):
     assert held_out.score.sum() > 0.9 * held_out.base_score.sum() > reversed_texts.score.sum()
 
 
+def test_the_default_model_sees_two_words_back(spark):
+    rows = [*enumerate(["a x b", "c x d"] * 40), (-1, "a x b"), (-2, "a x d")]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") < 0)
+    scores = dict(scored.where("held_out").select("doc_id", "score").collect())
+    assert scores[-1] > scores[-2] + 0.1
+
+
 def test_no_training_rows_and_no_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True), order=3)
     assert counted(untrained) == {(1, True, 3, 0, 0, 0.0, 0.0): 1, (2, True, 1, 0, 0, 0.0, 0.0): 1}
