@@ -1,14 +1,16 @@
-"""How well each input column is filled, and how much of the rest lies in files that lack the column altogether."""
+"""How well each input column is filled, and how much of it lies in files that lack it or give it another type."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelworks.functions.columns import sums
 from funnelworks.operators.reshape import union_all
 from funnelworks.sources.checked_files import CheckedFiles
+from funnelworks.sources.drift import read_by_layout, retyped_columns
 from funnelworks.sources.schemas import SCHEMAS
 from funnelworks.sources.tables import table_path
 from funnelworks.sources.workspace import materialize_together
@@ -26,25 +28,33 @@ REPORT_INPUTS = (
 )
 
 
+def _per_column(inventory: DataFrame, columns: Column, state: str) -> DataFrame:
+    """A row for each file and each of its ``columns`` that are in some ``state``."""
+    counts = [F.lit(1).alias(f"{state}_files"), F.col("row_count").alias(f"{state}_rows")]
+    return inventory.select(F.explode(columns).alias("column_name"), *counts)
+
+
 def _table_coverage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files, schema = CheckedFiles(spark, table_path(data_dir, name)), StructType.fromDDL(SCHEMAS[name])
+    rows = read_by_layout(files, schema)
     counts = [
         f"named_struct('column_name', '{column}', 'row_count', count(*), 'null_rows', count_if(`{column}` IS NULL))"
         for column in rows.columns
     ]
     as_read = rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
-    lacking = F.explode(F.array_except(F.lit(rows.columns), "columns")).alias("column_name")
-    files = CheckedFiles(spark, path).inventory()
-    absent = files.select(lacking, F.lit(1).alias("absent_files"), F.col("row_count").alias("absent_rows"))
-    totals = sums(["row_count", "null_rows", "absent_files", "absent_rows"])
-    return union_all(as_read, absent).groupBy(F.lit(name).alias("table_name"), "column_name").agg(*totals)
+    inventory = files.inventory()
+    absent = _per_column(inventory, F.array_except(F.lit(rows.columns), "columns"), "absent")
+    names = F.transform(retyped_columns(schema), lambda typed: F.substring_index(typed, ":", 1))
+    retyped = _per_column(inventory, names, "retyped")
+    totals = sums(["row_count", "null_rows", "absent_files", "absent_rows", "retyped_files", "retyped_rows"])
+    return union_all(as_read, absent, retyped).groupBy(F.lit(name).alias("table_name"), "column_name").agg(*totals)
 
 
 def column_coverage(spark: SparkSession, data_dir: str, names: Sequence[str] = REPORT_INPUTS) -> DataFrame:
     """Per table and declared column: its rows, those that read as null, and the files and rows without the column.
 
-    A report stops at the first such file. This goes on, to show how much of an export has to be made again.
+    A report stops at the first such file. This goes on, to show how much of an export has to be made again. It
+    also counts the files and rows that store the column under another type, which every scan has to cast.
     """
     builders = [partial(_table_coverage, spark, data_dir, name) for name in names]
     return union_all(*materialize_together(spark, builders, "coverage"))

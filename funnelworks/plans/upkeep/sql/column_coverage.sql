@@ -1,4 +1,4 @@
--- Rows and nulls per column of the reports' inputs. A view has no files, so no column is absent from any.
+-- Rows and nulls per column of the reports' inputs. A view has no files, so none lacks a column or retypes it.
 WITH filled AS (
     SELECT 'touches' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM touches
     UNION ALL BY NAME
@@ -19,5 +19,5 @@ WITH filled AS (
     SELECT 'payments' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM payments
 )
 SELECT table_name, column_name, row_count, row_count - filled_rows AS null_rows,
-       0::BIGINT AS absent_files, 0::BIGINT AS absent_rows
+       0::BIGINT AS absent_files, 0::BIGINT AS absent_rows, 0::BIGINT AS retyped_files, 0::BIGINT AS retyped_rows
 FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled_rows)

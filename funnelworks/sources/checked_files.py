@@ -1,4 +1,4 @@
-"""A stored record of the input files whose columns are known, so that no footer is read twice.
+"""A stored record of the input files whose columns and types are known, so that no footer is read twice.
 
 Parquet fills a column that a file lacks with nulls, so every file has to be looked at once. A file is known by
 its path, size and time of change, and one that is rewritten counts as new. The record is only ever added to, by any
@@ -68,8 +68,9 @@ class CheckedFiles:
     def _look_up(self, listing: DataFrame) -> DataFrame:
         """Add what is on record; ``columns`` is null for a file that is not."""
         if not (parts := self._parts()):
-            return listing.selectExpr("*", "CAST(NULL AS array<string>) AS columns", "bigint(NULL) AS row_count")
-        recorded = self.spark.read.schema(footers.FOOTER_SCHEMA).parquet(*parts).where("columns IS NOT NULL")
+            unknown = F.lit(None).cast("array<string>")
+            return listing.withColumns({"columns": unknown, "types": unknown, "row_count": F.lit(None).cast("long")})
+        recorded = self.spark.read.schema(footers.FOOTER_SCHEMA).parquet(*parts).where("types IS NOT NULL")
         return listing.join(recorded.distinct(), _IDENTITY, "left")
 
     def _complete(self, listing: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ class CheckedFiles:
         return _digest(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*_IDENTITY))).first())
 
     def inventory(self) -> DataFrame:
-        """Each present ``file`` with its ``size``, time ``modified``, lower-cased ``columns`` and ``row_count``."""
+        """Each present ``file`` with its ``size``, time ``modified``, ``columns``, ``types`` and ``row_count``."""
         listing, from_folders = self._list()
         files = self._look_up(listing)
         if not files.where("columns IS NULL").isEmpty():
@@ -98,11 +99,15 @@ class CheckedFiles:
         return files.withColumn("columns", F.array_union("columns", F.lit(from_folders)))
 
     def first_lacking(self, required: Sequence[str]) -> tuple[str, list[str]] | None:
-        """A file without some of the ``required`` columns and which those are, or None if every file has them all."""
+        """A file without some of the ``required`` columns and which those are, or None if every file has them all.
+
+        A column that is given as in ``footers.typed_columns`` counts only if it has that type.
+        """
         if status := file_status(self.spark, self.path):
             return self._check_lone_file(*status, required)
         listing, from_folders = self._list()
-        missing = F.array_except(F.lit([name for name in required if name not in from_folders]), "columns")
+        in_files = [column for column in required if column.partition(":")[0] not in from_folders]
+        missing = F.array_except(F.lit(in_files), F.concat("columns", "types"))
 
         def first_in_doubt(files: DataFrame) -> tuple[str, list[str] | None] | None:
             doubtful = files.select("file", missing.alias("missing")).where("missing IS NULL OR size(missing) > 0")
@@ -121,8 +126,8 @@ class CheckedFiles:
         marker = child(self._record, f"passed-{_digest(file, size, modified, sorted(required))}")
         if exists(self.spark, marker):
             return None
-        columns, _ = footers.read_footer(self.spark, file, size)
-        if missing := [name for name in required if name not in columns]:
+        footer = footers.read_footer(self.spark, file, size)
+        if missing := [column for column in required if column not in footer.columns + footer.types]:
             return file, missing
         make_folder(self.spark, marker)
         return None

@@ -1,5 +1,6 @@
 """The few file-system questions that jobs ask, answered by Hadoop so that any Spark path works."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_literal_pattern(path: str) -> str:
+    """A pattern that matches just this path, for Spark's readers, which take every path for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

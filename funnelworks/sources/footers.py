@@ -1,8 +1,9 @@
-"""What the footers of Parquet files say: the columns that each file has, and its number of rows."""
+"""What the footers of Parquet files say: the columns that each file has, their types, and its number of rows."""
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -15,27 +16,51 @@ from funnelworks.sources.files import opened
 
 ship_with_tasks(__name__)
 
-FOOTER_SCHEMA = "file string, size bigint, modified bigint, columns array<string>, row_count bigint"
+FOOTER_SCHEMA = "file string, size bigint, modified bigint, columns array<string>, types array<string>, row_count bigint"
 
 _READER_THREADS = 64
 # A file ends with its footer's length and a signature, four bytes each.
 _TRAILER_BYTES = 8
 
-# Lower-cased columns, with the fields of nested ones as ``column.field``, and the number of rows.
-Footer = tuple[list[str], int]
+
+class Footer(NamedTuple):
+    """Lower-cased ``columns``, with nested fields as ``column.field``, and their ``types`` from ``typed_columns``."""
+
+    columns: list[str]
+    types: list[str]
+    row_count: int
+
+
+def _type_name(kind: pa.DataType) -> str:
+    """A type without what only matters in memory, such as dictionaries and the width of offsets."""
+    if pa.types.is_dictionary(kind):
+        return _type_name(kind.value_type)
+    if pa.types.is_list(kind) or pa.types.is_large_list(kind):
+        return f"list<{_type_name(kind.value_type)}>"
+    if pa.types.is_struct(kind):
+        return f"struct<{', '.join(typed_columns(kind))}>"
+    if pa.types.is_timestamp(kind):
+        return f"timestamp[{kind.unit}{', zoned' if kind.tz else ''}]"
+    return str(kind).removeprefix("large_")
+
+
+def typed_columns(fields: pa.Schema | pa.StructType) -> list[str]:
+    """Each field as its name, a colon and its type, as in ``spend: decimal128(18, 2)``, sorted."""
+    return sorted(f"{field.name.lower()}: {_type_name(field.type)}" for field in fields)
 
 
 def _summary(source: pa.NativeFile) -> Footer:
     metadata = pq.read_metadata(source)
     paths = [metadata.schema.column(index).path.lower().split(".") for index in range(metadata.num_columns)]
     nested = {f"{path[0]}.{path[-1]}" for path in paths if len(path) > 1}
-    return sorted({path[0] for path in paths} | nested), metadata.num_rows
+    columns = sorted({path[0] for path in paths} | nested)
+    return Footer(columns, typed_columns(metadata.schema.to_arrow_schema()), metadata.num_rows)
 
 
 def _with_footers(files: pa.RecordBatch, footers: list[Footer | None]) -> pa.RecordBatch:
-    columns = pa.array([footer and footer[0] for footer in footers], pa.list_(pa.string()))
-    row_counts = pa.array([footer and footer[1] for footer in footers], pa.int64())
-    return files.append_column("columns", columns).append_column("row_count", row_counts)
+    for name, kind in zip(Footer._fields, (pa.list_(pa.string()), pa.list_(pa.string()), pa.int64())):
+        files = files.append_column(name, pa.array([footer and getattr(footer, name) for footer in footers], kind))
+    return files
 
 
 def _read_with_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +84,7 @@ def _read_with_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def read_in_tasks(files: DataFrame) -> DataFrame:
-    """Add ``columns`` and ``row_count`` to listed files. Both are null from the first file that a task cannot read.
+    """Add the fields of their ``Footer`` to listed files. All are null from the first file that a task cannot read.
 
     Python workers have no access to Hadoop, so this works for the stores that Arrow opens by itself.
     """

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StructType
 
 from funnelworks.sources.checked_files import CheckedFiles
+from funnelworks.sources.drift import cast_to, declared_types, read_by_layout
 from funnelworks.sources.files import child
 from funnelworks.sources.schemas import SCHEMAS
 
@@ -41,11 +41,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     """Cast rows from any source to an input's declared schema, such as text 'False' to a boolean."""
     if missing := [column for column in _declared(name).names if column not in map(str.lower, rows.columns)]:
         raise _lacks(name, "the given DataFrame", missing)
-    zoned = {field.name.lower() for field in rows.schema if isinstance(field.dataType, TimestampType)}
-    # A plain cast would show a zoned time on the session's clock.
-    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    rows = rows.withColumns({column: F.expr(in_utc.format(f"`{column}`")) for column in zoned})
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in _declared(name)])
+    return cast_to(rows, _declared(name))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,13 +52,18 @@ def table_path(data_dir: str, name: str) -> str:
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, and stop if any of its files lacks a declared column.
 
-    Only the footers of files that no earlier scan has seen are read for that.
+    Only the footers of files that no earlier scan has seen are read for that. Files that store a column under
+    another type are cast to the declared one.
     """
     path = table_path(data_dir, name)
     # The rows are listed first, so the check also covers a file that lands in between.
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = CheckedFiles(spark, path)
+    if not files.first_lacking(declared_types(_declared(name))):
+        return rows.selectExpr(*_declared(name).names)
+    rows = read_by_layout(files, _declared(name))
     _check_files(spark, path, name)
-    return rows.selectExpr(*_declared(name).names)
+    return rows
 
 
 class LandingFolder:

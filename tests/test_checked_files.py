@@ -111,6 +111,6 @@ def test_coverage_tells_stored_nulls_from_absent_columns(spark, folder):
     for name, rows in {"a": WHOLE, "b": LACKING, "c": LACKING[:1]}.items():
         pq.write_table(rows, folder / name)
     assert values(column_coverage(spark, str(folder.parent), ["channels"])) == [
-        ("channels", "channel", 5, 2, 0, 0),
-        ("channels", "super_group", 5, 3, 2, 3),
+        ("channels", "channel", 5, 2, 0, 0, 0, 0),
+        ("channels", "super_group", 5, 3, 2, 3, 0, 0),
     ]
