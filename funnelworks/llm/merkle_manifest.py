@@ -162,6 +162,34 @@ class Manifest:
         """
         return self._with_proofs(self.entries)
 
+    def sources(self) -> DataFrame:
+        """Each ``source`` with its number of ``documents`` and its ``subroot``, which no other source affects."""
+        first = F.min(F.struct(*LABEL, "slot", "leaf")).alias("first")
+        counted = self.entries.groupBy("source").agg(F.count("*").alias("documents"), first)
+        proved = self._with_proofs(counted.select("source", "documents", "first.*"))
+        return proved.select("source", "documents", "subroot")
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two releases, from their manifests alone.
+
+        An id has ``gained`` and ``lost`` some rows, and its ``change`` is 'added' if it is new, 'removed' if it is
+        gone, and else 'altered'. Repeated rows count each time, and null ids count as one id.
+        """
+        if self.fields != earlier.fields:
+            raise ValueError("the manifests cover different fields, so no leaf of one can be found in the other")
+        both = union_all(
+            self.entries.selectExpr("doc_id", "leaf", "true AS is_new"),
+            earlier.entries.selectExpr("doc_id", "leaf", "false AS is_new"),
+        )
+        counts = F.expr("count_if(is_new) AS now"), F.expr("count_if(NOT is_new) AS before")
+        per_leaf = both.groupBy("doc_id", "leaf").agg(*counts)
+        per_id = per_leaf.groupBy("doc_id").agg(
+            F.expr("CASE WHEN sum(before) = 0 THEN 'added' WHEN sum(now) = 0 THEN 'removed' ELSE 'altered' END change"),
+            F.expr("sum(greatest(now - before, 0)) AS gained"),
+            F.expr("sum(greatest(before - now, 0)) AS lost"),
+        )
+        return per_id.where("gained + lost > 0")
+
     def _unlisted(self, leaves: DataFrame) -> DataFrame:
         return enrich(leaves, self.entries.select("leaf").distinct(), ["leaf"], "left_anti")
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -110,6 +111,29 @@ def test_a_saved_manifest_exposes_altered_missing_and_added_rows(spark, manifest
     assert counted(loaded.unlisted(shown), "leaf") == Counter((leaf_of(row),) for row in (*altered.values(), added))
 
 
+def test_each_source_is_listed_with_its_size_and_subroot(manifest):
+    sizes = Counter((source, subroot) for _, source, _, subroot, *_ in plain_proofs(MIXED + ODD, 16).elements())
+    assert counted(manifest.sources()) == Counter((source, size, subroot) for (source, subroot), size in sizes.items())
+
+
+def test_two_manifests_tell_what_changed_between_their_releases(spark, manifest):
+    edited, moved, removed, repeated, *others = MIXED
+    release = [(edited[0], None, *edited[2:]), (*moved[:2], "lone", *moved[3:]), repeated, repeated, *others, *ODD]
+    release += [(5000, "new", None, "en", 3), (None, "new", "", "", 3)]
+    later = build_manifest(corpus(spark, release), fan_out=512)
+    assert set(later.changes_since(manifest).collect()) == {
+        (edited[0], "altered", 1, 1),
+        (moved[0], "altered", 1, 1),
+        (removed[0], "removed", 0, 1),
+        (repeated[0], "altered", 1, 0),
+        (5000, "added", 1, 0),
+        (None, "altered", 1, 0),
+    }
+    assert manifest.changes_since(manifest).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        replace(later, fields=("text",)).changes_since(manifest)
+
+
 def test_an_empty_table_has_no_root(spark, tmp_path):
     build_manifest(corpus(spark, [])).save(str(tmp_path))
     empty = Manifest.load(spark, str(tmp_path))
