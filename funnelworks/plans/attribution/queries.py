@@ -1,13 +1,15 @@
 """Attribution reports over a folder of input tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.reshape import union_all
 from funnelworks.plans.attribution import credit, journeys, lineage, milestones, reach, report, spend, weights
+from funnelworks.plans.attribution.restatements import restated_since
 from funnelworks.plans.subscriptions.events import clean_enrollments
-from funnelworks.reporting_calendar import CALENDAR, Calendar
+from funnelworks.reporting_calendar import CALENDAR, LOAD_CUTOVER, Calendar
 from funnelworks.rules import RULES, Rules
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.workspace import materialize, materialize_together, work_folder
@@ -59,6 +61,13 @@ def attribution_lineage(spark: SparkSession, data_dir: str, rules: Rules = PROPO
     return lineage.attribution_lineage(tables.touches, tables.crm_activities, tables.opportunities, rules)
 
 
+def attribution_restatements(
+    spark: SparkSession, data_dir: str, cutover: date = LOAD_CUTOVER, rules: Rules = RULES
+) -> DataFrame:
+    """How each channel's credit for the days before the cutover has moved since, split into its causes."""
+    return restated_since(Tables(spark, data_dir), cutover, rules)
+
+
 def collapse_fanout(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The attribution report per day and channel, without multiplying the spend that its touches repeat."""
     tables = Tables(spark, data_dir)

@@ -96,6 +96,10 @@ class Tables:
         self.data_dir = data_dir
         self._opened = {name: conform(rows, name) for name, rows in given.items()}
 
+    def replacing(self, **given: DataFrame) -> "Tables":
+        """The same inputs, but for the given ones."""
+        return Tables(self.spark, self.data_dir, **self._opened | given)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no input table is called {name!r}")

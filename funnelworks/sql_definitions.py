@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They are written the obvious way, with inequality joins and whole-key windows, so that they check the
-distributed plans independently. A file's ``-- uses:`` line names the definitions that it builds on.
+distributed plans independently. A file's ``-- uses:`` line names the definitions that it builds on, and
+``{{name}}`` stands for a whole definition as a subquery, which sees the tables as they are named at that place.
 """
 
 import re
@@ -20,7 +21,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
     for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
         for dependency in line.split(", "):
             ordered |= _with_dependencies(dependency)
-    return ordered | {name: text}
+    return ordered | {name: re.sub(r"\{\{(\w+)\}\}", lambda inner: definition(inner[1]), text)}
 
 
 def has_definition(name: str) -> bool:
