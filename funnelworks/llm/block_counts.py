@@ -30,13 +30,15 @@ BLOCKS_PER_TASK = 16
 _ADDRESS = ("kind", "bucket", "team")
 _REQUESTS = "sender long, kind long, bucket long, team long, keys binary, counts binary"
 _ANSWERS = "sender long, kind long, bucket long, counts binary"
+# Among a million sorted hashes, this many low bytes of the gap between two are as good as random.
+_RANDOM_PLANES = 5
 
 # For each kind of key, a block's distinct 64-bit hashes in ascending order with their counts.
 Tally = Callable[[pa.Table], Sequence[tuple[np.ndarray, np.ndarray]]]
 
 
 def _pack(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
-    """Each piece compressed by byte planes, so that the high bytes of counts and of sorted keys take no room."""
+    """Each piece compressed by byte planes, so that the high bytes of small values take no room."""
     planes = values.view(np.uint8).reshape(-1, 8)
     compressor = zstandard.ZstdCompressor(level=1)
     return pa.array([compressor.compress(planes[a:b].T.tobytes()) for a, b in pairwise(bounds)], pa.binary())
@@ -49,6 +51,29 @@ def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return planes.T.ravel().view(np.int64), bounds_of([piece.shape[1] for piece in pieces])
 
 
+def _pack_keys(keys: np.ndarray, bounds: Sequence[int]) -> pa.Array:
+    """``_pack`` for ascending hashes: each piece holds its first one and the gaps to the others.
+
+    The random planes end a block of the compressor, so that they do not blur the statistics of the high ones.
+    """
+    gaps = np.diff(keys, prepend=keys[:1])
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
+    planes, compressor = gaps.view(np.uint8).reshape(-1, 8).T, zstandard.ZstdCompressor(level=1)
+
+    def compress(piece: np.ndarray) -> bytes:
+        frame = compressor.compressobj(piece.size)
+        low = frame.compress(piece[:_RANDOM_PLANES].tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return low + frame.compress(piece[_RANDOM_PLANES:].tobytes()) + frame.flush()
+
+    return pa.array([compress(planes[:, a:b]) for a, b in pairwise(bounds)], pa.binary())
+
+
+def _unpack_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    gaps, bounds = _unpack(packed)
+    sums = np.append(np.uint64(0), np.cumsum(gaps.view(np.uint64)))
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds
+
+
 def _requests(sender: int, kind: int, keys: np.ndarray, counts: np.ndarray, fan_out: int, level: int) -> pa.Table:
     """A sender's ascending keys and their counts, as one row for each bucket of the level that they fall in."""
     buckets = (((keys >> 32) * np.uint64(fan_out**level)) >> 32).view(np.int64)
@@ -60,7 +85,7 @@ def _requests(sender: int, kind: int, keys: np.ndarray, counts: np.ndarray, fan_
             "kind": np.full(len(firsts), kind),
             "bucket": buckets[firsts],
             "team": np.full(len(firsts), sender // fan_out),
-            "keys": _pack(keys, bounds),
+            "keys": _pack_keys(keys, bounds),
             "counts": _pack(counts.astype(np.int64), bounds),
         }
     )
@@ -68,8 +93,8 @@ def _requests(sender: int, kind: int, keys: np.ndarray, counts: np.ndarray, fan_
 
 def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]:
     """A bucket's ascending keys and their sums, and a function that turns a total per key into its answers."""
-    keys, bounds = _unpack(requests["keys"])
-    distinct, places = np.unique(keys.view(np.uint64), return_inverse=True)
+    keys, bounds = _unpack_keys(requests["keys"])
+    distinct, places = np.unique(keys, return_inverse=True)
     sums = np.zeros(len(distinct), np.int64)
     np.add.at(sums, places, _unpack(requests["counts"])[0])
 
