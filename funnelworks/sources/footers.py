@@ -16,7 +16,9 @@ from funnelworks.sources.files import opened
 
 ship_with_tasks(__name__)
 
-FOOTER_SCHEMA = "file string, size bigint, modified bigint, columns array<string>, types array<string>, row_count bigint"
+FOOTER_SCHEMA = """
+    file string, size bigint, modified bigint, columns array<string>, types array<string>, row_count bigint
+"""
 
 _READER_THREADS = 64
 # A file ends with its footer's length and a signature, four bytes each.

@@ -61,7 +61,9 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     files = CheckedFiles(spark, path)
     if not files.first_lacking(declared_types(_declared(name))):
         return rows.selectExpr(*_declared(name).names)
+    _check_files(spark, path, name)
     rows = read_by_layout(files, _declared(name))
+    # That listed the files anew, and more may have landed.
     _check_files(spark, path, name)
     return rows
 
