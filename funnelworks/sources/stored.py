@@ -7,7 +7,7 @@ Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 from uuid import uuid4
 
@@ -173,7 +173,7 @@ class BatchLog(_NumberedWrites):
 
     def _buckets(self, folders: Sequence[str], matching: DataFrame) -> list[str]:
         """The parts of the segments' folders that can hold the keys of ``matching``."""
-        wanted = set(matching.agg(F.collect_set(self._slot())).first()[0])
+        wanted = {row[0] for row in matching.select(self._slot()).distinct().collect()}
 
         def is_needed(path: str) -> bool:
             bucket = re.search(r"/slots=(\d+)-(\d+)$", path)
@@ -181,11 +181,14 @@ class BatchLog(_NumberedWrites):
 
         return [path for folder in folders for path in matching_paths(self.spark, folder, "[^_.]*") if is_needed(path)]
 
-    def _rows(self, matching: DataFrame | None = None, first_batch: int = 0) -> DataFrame:
+    def _scan_buckets(self, matching: DataFrame | None, first_batch: int = 0) -> DataFrame:
         folders = [folder for batches, folder in self._current().items() if batches.start >= first_batch]
         if folders and matching is not None and self.bucket_by in matching.columns:
             folders = self._buckets(folders, matching)
-        rows = self._scan(folders, recursiveFileLookup="true")
+        return self._scan(folders, recursiveFileLookup="true")
+
+    def _rows(self, matching: DataFrame | None = None, first_batch: int = 0) -> DataFrame:
+        rows = self._scan_buckets(matching, first_batch)
         if matching is None:
             return rows
         return filter_by_dimension(rows, matching, matching.columns).select(*rows.columns)
@@ -257,10 +260,19 @@ class KeyedTable(BatchLog):
         winners = self._winners(self._rows(first_batch=first_batch))
         return winners if first_batch else winners.where(~F.col(WITHDRAWN))
 
+    def _live(self, versions: DataFrame) -> DataFrame:
+        return self._winners(versions).where(~F.col(WITHDRAWN)).drop("batch_id", WITHDRAWN)
+
     def read(self, matching: DataFrame | None = None, condition: Column | str = "true") -> DataFrame:
         """The current rows. ``condition`` reaches the files, so it must stay true as a key's row is replaced."""
-        winners = self._winners(self._rows(matching).where(condition))
-        return winners.where(~F.col(WITHDRAWN)).drop("batch_id", WITHDRAWN)
+        return self._live(self._rows(matching).where(condition))
+
+    def read_narrowed(self, keys: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` picks from the buckets of ``keys``, for a lookup with a join of its own.
+
+        It sees every stored version before the newest is chosen, so it must keep a row if it keeps one it replaced.
+        """
+        return self._live(narrow(self._scan_buckets(keys)))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if WITHDRAWN not in rows.columns:

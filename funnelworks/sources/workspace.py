@@ -50,10 +50,10 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
             remove_temporary_folder(spark, folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, session: SparkSession | None = None) -> DataFrame:
     path = child(folder, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -62,11 +62,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream leaves no table behind for each batch."""
+def materialized(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves no table behind for each batch.
+
+    The rows are read back in ``session``, if one is given, so that further work on them follows its settings.
+    """
     folder = work_folder(rows.sparkSession, purpose)
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, session)
     finally:
         remove_temporary_folder(rows.sparkSession, folder)
 

@@ -19,6 +19,8 @@ from funnelworks.sources.stored import BatchLog, KeyedTable, SnapshotTable
 from funnelworks.sources.tables import LandingFolder, scan_table
 
 _ORIGIN = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS origin"
+# A batch has only a few pieces and a task reads whole row groups, so small ones let all cores share the reading.
+_PIECE_OPTIONS = {"parquet.block.size": 4 << 20}
 
 
 class InputChangedError(ValueError):
@@ -133,7 +135,7 @@ class LiveTable(ABC):
         new_rows = history.count()
         files_per_batch = None
         if new_rows or not earlier:
-            cut = pieces.replace(history, maxRecordsPerFile=math.ceil(new_rows / batches))
+            cut = pieces.replace(history, maxRecordsPerFile=math.ceil(new_rows / batches), **_PIECE_OPTIONS)
             files_per_batch = max(1, round(len(cut.inputFiles()) / batches))
         finished = ",".join(version.rpartition("/")[2] for version in pieces.versions().values())
         return LandingFolder(self.spark, child(folder, f"{{{finished}}}"), source).stream(files_per_batch)

@@ -10,7 +10,7 @@ from funnelworks.plans.leads.categories import categorize
 from funnelworks.plans.leads.touches import TOUCH_ORDER, with_channel_label, with_entity
 from funnelworks.rules import RULES, Rules
 from funnelworks.sources.stored import WITHDRAWN
-from funnelworks.sources.workspace import cached
+from funnelworks.sources.workspace import materialized
 from funnelworks.streaming.copies import first_arrivals
 from funnelworks.streaming.live_table import KeyedLiveTable
 
@@ -90,7 +90,8 @@ def merge_sessions(stored: DataFrame, touches: DataFrame, gap_minutes: int = SES
     """The sessions that new touches create or change, and as withdrawn, the stored ones they absorb.
 
     Touches within one slot of the gap's length always share a session, so they are reduced to an interval
-    first. The calendar then bounds the intervals of an entity, however many touches it has.
+    first. The calendar then bounds the intervals of an entity, however many touches it has. They are sorted once,
+    and running totals let the last interval of each session report the whole of it.
     """
     arrived = (
         touches.groupBy("entity_id", clock_slot("ts", 60 * gap_minutes).alias("slot"))
@@ -99,21 +100,40 @@ def merge_sessions(stored: DataFrame, touches: DataFrame, gap_minutes: int = SES
     )
     intervals = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     timeline = Window.partitionBy("entity_id").orderBy("session_start", "is_new")
-    reach = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("session_start") <= reach + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    openers = intervals.withColumn("opens_at", F.when(~continues.eqNullSafe(True), F.col("session_start")))
-    assigned = openers.withColumn("merged_start", F.max("opens_at").over(timeline))
-
-    session = Window.partitionBy("entity_id", "merged_start")
-    merged = assigned.select(
-        "entity_id",
+    earlier, so_far = (timeline.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+    placed = intervals.withColumns(
+        {
+            "reach": F.max("session_end").over(earlier),
+            "counted": F.zeroifnull(F.sum("touch_count").over(earlier)),
+            "next_start": F.lead("session_start").over(timeline),
+        }
+    )
+    start, end = F.col("session_start"), F.greatest("reach", "session_end")
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    opens = F.isnull("reach") | (start > F.col("reach") + gap)
+    closes = F.isnull("next_start") | (F.col("next_start") > end + gap)
+    assigned = placed.withColumns(
+        {
+            "merged_start": F.max(F.when(opens, start)).over(so_far),
+            "counted_before": F.max(F.when(opens, F.col("counted"))).over(so_far),
+            "last_new_start": F.max(F.when(F.col("is_new"), start)).over(so_far),
+        }
+    )
+    merged = F.struct(
+        F.col("merged_start").alias("session_start"),
+        end.alias("session_end"),
+        F.expr("counted + touch_count - counted_before").alias("touch_count"),
+        F.lit(False).alias(WITHDRAWN),
+        (closes & F.expr("last_new_start >= merged_start")).alias("is_change"),
+    )
+    absorbed = F.struct(
         "session_start",
-        F.max("session_end").over(session).alias("session_end"),
-        F.sum("touch_count").over(session).alias("touch_count"),
-        (F.col("session_start") != F.col("merged_start")).alias(WITHDRAWN),
-        (F.max("is_new").over(session) & (F.isnotnull("opens_at") | ~F.col("is_new"))).alias("is_change"),
+        "session_end",
+        "touch_count",
+        F.lit(True).alias(WITHDRAWN),
+        F.expr("NOT is_new AND last_new_start >= merged_start").alias("is_change"),
     )
-    return merged.where("is_change").drop("is_change")
+    return assigned.select("entity_id", F.inline(F.array(merged, absorbed))).where("is_change").drop("is_change")
 
 
 class TouchSessions(KeyedLiveTable):
@@ -144,10 +164,15 @@ class TouchSessions(KeyedLiveTable):
             return (F.col("session_end") >= first) & (F.col("session_start") <= last)
 
         in_time = overlaps(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
-        stored = self.table.read(touches.select("entity_id"), in_time)
-        spanned = enrich(stored, touches.groupBy("entity_id").agg(*reach), ["entity_id"], "inner")
-        return spanned.where(overlaps(F.col("since"), F.col("until"))).drop("since", "until")
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            spanned = enrich(stored.where(in_time), touches.groupBy("entity_id").agg(*reach), ["entity_id"], "inner")
+            return spanned.where(overlaps(F.col("since"), F.col("until"))).drop("since", "until")
+
+        return self.table.read_narrowed(touches.select("entity_id"), within_reach)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.write_batch(merge_sessions(self.nearby_sessions(batch), batch), batch_id)
+        # Where a plan names a cached batch twice, Spark misses the cache and drops the copies anew from reloaded
+        # state. The merge also leaves the stream's session, which cannot size its shuffles or files by the data.
+        with materialized(batch, "touches", self.spark) as arrived:
+            self.table.write_batch(merge_sessions(self.nearby_sessions(arrived), arrived), batch_id)
